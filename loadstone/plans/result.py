@@ -1,0 +1,28 @@
+"""What a load tells its caller."""
+
+from __future__ import annotations
+
+from collections import Counter
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+LOADED = "loaded"
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    """The work of one load.
+
+    Attributes:
+        outcomes: How many of the batches that were new to the warehouse ended in each way.
+        merged_rows: The rows inserted or overwritten in each of the feed's keyed tables.
+    """
+
+    outcomes: Counter[str]
+    merged_rows: int = 0
+
+
+def count_outcomes(judged: DataFrame) -> Counter[str]:
+    """Count batches by `outcome`, of which a feed has a handful."""
+    return Counter(dict(judged.groupBy("outcome").count().collect()))
