@@ -7,7 +7,7 @@ corrected by what the slices before it hand on, which is one small row per slice
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,19 @@ from loadstone.session import checkpointed
 _SLICE = "_slice"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`, which counts the rows from 1 in `order`, without gaps."""
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    materialise: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
+    """Add the column `name`, which counts the rows from 1 in `order`, without gaps.
+
+    The rows are computed once, by `materialise`, so the result is cheap to read again.
+    """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = checkpointed(
-        in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    within_slice = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialise(in_order.withColumns(within_slice))
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (slices[-1][_SLICE] + 1 if slices else 1)
     next_number = 1

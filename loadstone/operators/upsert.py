@@ -40,26 +40,14 @@ def lowest_id_per_key(stored: DataFrame, key: str, columns: Sequence[str] = ())
     return keyed.groupBy(key).agg(F.min("id").alias("id"), *values)
 
 
-def highest_id(stored: DataFrame) -> int:
-    """The highest surrogate `id` in use, or 0 for an empty table."""
-    return stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+def highest_id(stored: DataFrame, column: str = "id") -> int:
+    """The highest id in use, or 0 for an empty table."""
+    return stored.agg(F.zeroifnull(F.max(column))).first()[0]
 
 
-def keep_identity(changes: DataFrame, stored: DataFrame, key: str, standing_id: int) -> DataFrame:
-    """Give the `changes` whose natural `key` is already stored that row's `id`.
-
-    Each change arrives with the `id` and `created_at` that it gets if it is new. A row with an id
-    up to `standing_id` keeps its `created_at` too. Later rows take the change's, so that a
-    delivery which arrives late can correct it.
-    """
-    known = lowest_id_per_key(stored, key, ["created_at"]).toDF(key, "_id", "_created_at")
-    # Spark moves this semi join below the aggregation when the changes can be broadcast.
-    matched = known.join(changes.select(key), key, "left_semi")
-    is_standing = F.col("_id") <= standing_id
-    identity = {
-        "id": F.coalesce("_id", "id"),
-        "created_at": F.when(is_standing, F.col("_created_at")).otherwise(F.col("created_at")),
-    }
-    keyed = changes.where(F.col(key).isNotNull()).join(matched, key, "left")
-    keyless = changes.where(F.col(key).isNull())
-    return keyed.withColumns(identity).drop("_id", "_created_at").unionByName(keyless)
+def stored_identities(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Return those of the natural `keys` that have a row, with its `id` and `created_at` as `stored`."""
+    (key,) = keys.columns
+    # Spark moves this semi join below the aggregation when the keys can be broadcast.
+    matched = lowest_id_per_key(stored, key, ["created_at"]).join(keys, key, "left_semi")
+    return matched.select(key, F.struct("id", "created_at").alias("stored"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.names import clean_name
 from loadstone.operators.constraints import orphan_keys, require_none
 from loadstone.operators.ordered import number_rows
-from loadstone.operators.upsert import highest_id, keep_identity
+from loadstone.operators.upsert import highest_id, stored_identities
 from loadstone.plans.polls.feeds import RECORD_ORDER, PollFeed, accepted_records, judge_polls
 from loadstone.plans.result import LOADED, LoadResult, count_outcomes
 from loadstone.session import cached, concurrently
@@ -79,67 +79,93 @@ def replace_stage(batch: DataFrame, warehouse: Warehouse, feed: PollFeed) -> boo
 
 
 def _merge(load: Load, feed: PollFeed, stage: DataFrame, children: Sequence[Table]) -> int:
-    """Merge the parent and then the children. Return the number of rows merged into each."""
-    key = F.col(feed.parent.natural_key)
-    changes = number_rows(_newest_per_key(load, feed, stage), ["first_arrival"], "arrival")
-    parents = _identify(load, feed.parent, changes)
-    merged, *_ = concurrently(
+    """Merge the parent, check the links, then merge the children. Return the rows merged in each."""
+    changes, *last_ids = concurrently(
         load.spark,
         [
-            parents.count,
-            lambda: load.merge(feed.parent, parents),
-            lambda: load.merge(
-                feed.newest, parents.where(key.isNotNull()).drop("id", "created_at", "arrival")
-            ),
+            lambda: number_rows(_changes(load, feed, stage), ["first_arrival"], "arrival", load.hold),
+            *(partial(_last_id, load, table, children) for table in (feed.parent, *children)),
         ],
     )
+    last_id = dict(zip((feed.parent, *children), last_ids))
+    parents = _with_identity(load, feed.parent, changes, last_id[feed.parent])
+    has_key = F.isnotnull(feed.parent.natural_key)
 
-    def merge_child(child: Table) -> None:
-        link = child.natural_key
-        linked = parents.withColumn(link, F.when(key.isNotNull(), F.col("id")))
-        rows = _identify(load, child, linked.select(*child.columns, "first_arrival", "arrival"))
-        orphans = orphan_keys(rows, link, load.read(feed.parent), "id")
-        require_none(orphans, f"{child.name} refers to ids that {feed.parent.name} lacks")
-        load.merge(child, rows)
+    def merge_parent() -> None:
+        load.merge(feed.parent, parents)
+        if children:
+            orphans = orphan_keys(parents.where(has_key), "id", load.read(feed.parent), "id")
+            require_none(orphans, f"Child rows would refer to ids that {feed.parent.name} lacks")
 
-    concurrently(load.spark, [partial(merge_child, child) for child in children])
+    def child_changes(child: Table) -> DataFrame:
+        link = child.natural_key
+        rows = parents.withColumn(link, F.when(has_key, F.col("id"))).select(
+            *child.columns, "first_arrival", "arrival"
+        )
+        linked = rows.where(F.isnotnull(link))
+        linked = linked.join(stored_identities(load.read(child), linked.select(link)), link, "left")
+        matched = linked.unionByName(rows.where(F.isnull(link)), allowMissingColumns=True)
+        return load.hold(_with_identity(load, child, matched, last_id[child]))
+
+    newest = changes.where(has_key).drop("stored", "arrival")
+    merged, _, _, *child_rows = concurrently(
+        load.spark,
+        [
+            changes.count,
+            merge_parent,
+            lambda: load.merge(feed.newest, newest),
+            *(partial(child_changes, child) for child in children),
+        ],
+    )
+    concurrently(load.spark, [partial(load.merge, *pair) for pair in zip(children, child_rows)])
     return merged
 
 
-def _newest_per_key(load: Load, feed: PollFeed, stage: DataFrame) -> DataFrame:
-    """Reduce the stage to each key's newest record so far, with the key's `first_arrival`.
+def _changes(load: Load, feed: PollFeed, stage: DataFrame) -> DataFrame:
+    """Return each key's newest record so far, its `first_arrival` and its `stored` parent row.
 
     Records without a key are all kept, since each is a row of its own.
     """
     limited = set(map(clean_name, feed.limited))
-    stored = stage.selectExpr(
-        *(f"left({name}, {feed.limit}) AS {name}" if name in limited else name for name in stage.columns)
-    ).withColumnsRenamed(dict(feed.renames))
+    cut = (f"left({name}, {feed.limit}) AS {name}" if name in limited else name for name in stage.columns)
+    values = stage.selectExpr(*cut).withColumnsRenamed(dict(feed.renames))
     arrival = F.struct(*RECORD_ORDER)
-    records = stored.withColumn("first_arrival", arrival)
+    records = values.withColumn("first_arrival", arrival)
 
     key = feed.parent.natural_key
-    keyed = records.dropna(subset=key)
+    keyed = records.where(F.isnotnull(key))
+    keys = keyed.select(key).distinct()
     if load.has(feed.newest):
-        earlier = load.read(feed.newest).join(keyed.select(key).distinct(), key, "left_semi")
-        keyed = keyed.unionByName(earlier)
-    newest = keyed.groupBy(key).agg(
-        F.max_by(F.struct(*stored.columns), arrival).alias("record"),
-        F.min("first_arrival").alias("first_arrival"),
+        keyed = keyed.unionByName(load.read(feed.newest).join(keys, key, "left_semi"))
+    newest = (
+        keyed.groupBy(key)
+        .agg(
+            F.max_by(F.struct(*values.drop(key).columns), arrival).alias("record"),
+            F.min("first_arrival").alias("first_arrival"),
+        )
+        .select(key, "record.*", "first_arrival")
+        .join(stored_identities(load.read(feed.parent), keys), key, "left")
     )
-    return newest.select("record.*", "first_arrival").unionByName(records.where(F.isnull(key)))
+    return newest.unionByName(records.where(F.isnull(key)), allowMissingColumns=True)
+
 
+def _last_id(load: Load, table: Table, children: Sequence[Table]) -> int:
+    """The highest id that a table has or that a child refers to, lest a new row adopt an orphan."""
+    ids = load.read(table).select("id")
+    for child in children:
+        if child.references[child.natural_key] is table:
+            ids = ids.union(load.read(child).select(child.natural_key))
+    return highest_id(ids)
 
-def _identify(load: Load, table: Table, changes: DataFrame) -> DataFrame:
-    """Give each change its `id` and `created_at` in `table`.
 
-    Like a database sequence, every change uses up a number in order of arrival, so new ids rise
-    with arrival and have gaps where a change turned out to be an update.
+def _with_identity(load: Load, table: Table, changes: DataFrame, last_id: int) -> DataFrame:
+    """Give each change the `id` and `created_at` of its `stored` row, or else new ones.
+
+    As with a database sequence, every change uses up a number, so new ids rise with arrival and
+    have gaps where a change was an update. A row that the feed itself inserted takes its key's
+    first arrival as `created_at` each time, so that a late poll can correct it.
     """
-    stored = load.read(table)
-    last_id = highest_id(stored)
-    standing_id = load.record.standing_ids.setdefault(table.name, last_id)
-    as_new = changes.withColumns(
-        {"id": F.col("arrival") + last_id, "created_at": F.col("first_arrival.fetched_at")}
-    )
-    return load.hold(keep_identity(as_new, stored, table.natural_key, standing_id))
+    is_standing = F.col("stored.id") <= load.record.standing_ids.setdefault(table.name, last_id)
+    created_at = F.when(is_standing, F.col("stored.created_at")).otherwise(F.col("first_arrival.fetched_at"))
+    new_id = F.col("arrival") + last_id
+    return changes.withColumns({"id": F.coalesce("stored.id", new_id), "created_at": created_at})

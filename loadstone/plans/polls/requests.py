@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.operators.upsert import highest_id
 from loadstone.plans.polls.feeds import PollFeed
 from loadstone.sources.http import Fetcher
 from loadstone.sources.landing import land, read_landed
@@ -12,8 +13,7 @@ from loadstone.sources.landing import land, read_landed
 
 def next_polls(spark: SparkSession, feed: PollFeed, landing: str, count: int) -> DataFrame:
     """The `poll_id` of the `count` polls that follow the last one landed."""
-    landed = read_landed(spark, landing, feed.landing)
-    first = landed.agg(F.zeroifnull(F.max("poll_id"))).first()[0] + 1
+    first = highest_id(read_landed(spark, landing, feed.landing), "poll_id") + 1
     return spark.range(first, first + count).toDF("poll_id")
 
 

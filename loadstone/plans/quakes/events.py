@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.operators.reshape import computed_once
 from loadstone.operators.upsert import last_per_key
 from loadstone.plans.quakes.responses import UNFIT
 from loadstone.plans.quakes.stage import (
@@ -55,10 +56,9 @@ def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table] = EVEN
     stamped = winners.withColumn("updated_at", F.col("loaded_at"))
     needed = {"id"}.union(*(table.columns for table in tables))
     held = load.hold(stamped.select(*(name for name in stamped.columns if name in needed)))
-    count = held.count()
-    if count:
-        changes = held.withColumn("event_id", F.col("id"))
-        concurrently(load.spark, [partial(load.merge, table, changes) for table in tables])
+    changes = held.withColumn("event_id", F.col("id"))
+    merges = (partial(load.merge, table, changes) for table in tables)
+    count, *_ = concurrently(load.spark, [held.count, *merges])
     return count
 
 
@@ -89,7 +89,7 @@ def merge_with_quarantine(
     on the fact, which is `inserted`, `updated`, or null if the id had no good row.
     """
     reason = F.when(F.isnull("id"), "null_key").when(holds_unfit_value(), UNFIT)
-    judged = stage.where(reaches_warehouse()).withColumn("reason", reason)
+    judged = computed_once(stage.where(reaches_warehouse()), "reason", reason)
     good = judged.where(F.isnull("reason"))
     bad = judged.where(F.col("reason").isNotNull()).dropDuplicates(["batch_id", "line_no"])
 

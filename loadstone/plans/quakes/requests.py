@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.functions.values import request_failed
+from loadstone.operators.upsert import highest_id
 from loadstone.plans.quakes.responses import FIRST_DATE, QUAKE_CSV, daily
 from loadstone.plans.quakes.stage import reaches_warehouse
 from loadstone.sources.http import Fetcher
@@ -131,7 +132,7 @@ def _url(endpoint: str, start: Column, end: Column) -> Column:
 def _fetch_and_land(requests: DataFrame, ordinal: Column, landing: str, fetcher: Fetcher) -> None:
     """Land answers under ids above all landed ones. `ordinal` tells this run's requests apart."""
     landed = read_landed(requests.sparkSession, landing, QUAKE_RESPONSES)
-    last_id = landed.agg(F.zeroifnull(F.max("request_id"))).first()[0]
+    last_id = highest_id(landed, "request_id")
     numbered = requests.withColumn("request_id", ordinal.cast("long") + last_id + 1)
     answers = fetcher.fetch(numbered, ["request_id", "logical_date", "probe_year"])
     land(answers, landing, QUAKE_RESPONSES)

@@ -88,12 +88,13 @@ def _outcome() -> Column:
         values = F.concat(*(f"rows.{name}" for name in names))
         return F.exists(values, lambda value: unfit_as(stored_type, value))
 
+    unfit = any_of(map(any_unfit, ("float", "string", "timestamp")))
     ids = F.col("rows.id")
     return (
         F.when(request_failed(), FAILED)
         .when(F.isnull("rows"), MALFORMED)
         .when(F.size("rows") == 0, EMPTY)
-        .when(any_of(map(any_unfit, ("float", "string", "timestamp"))), UNFIT)
+        .when(F.array_contains("rows.bad_number", True) | unfit, UNFIT)
         .when(F.col("logical_date") < WAREHOUSE_START, BEFORE_CUTOFF)
         .when(F.exists(ids, F.isnull) | has_repeats(ids), BAD_KEY)
         .otherwise(LOADED)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadstone.plans.bootstrap import create_missing
 from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.load import load_polls
 from loadstone.plans.quakes.load import load_quakes
 from loadstone.plans.result import LoadResult
-from loadstone.session import concurrently
-from loadstone.sources.landing import read_bodies
+from loadstone.session import concurrently, literal_table
+from loadstone.sources.landing import over_all_cores, read_landed
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import EVENT_TABLES, QUAKE_HISTORY, QUAKE_RESPONSES, Table
 
@@ -23,55 +24,51 @@ FEED_TARGETS = {
     QUAKES: (QUAKE_HISTORY, *EVENT_TABLES),
     **{feed.name: (feed.parent, *feed.children) for feed in POLL_FEEDS.values()},
 }
-RUN_REPORT = Table("run_report", "stage", "run_report")
-
-
-def load_feed(feed: str, landing: str, warehouse: Warehouse) -> LoadResult:
-    """Load whatever is new of one feed in the landing folder."""
-    if feed == QUAKES:
-        return load_quakes(read_bodies(warehouse.spark, landing, QUAKE_RESPONSES), warehouse)
-    polled = POLL_FEEDS[feed]
-    return load_polls(read_bodies(warehouse.spark, landing, polled.landing), warehouse, polled)
+RUN_REPORT = Table(
+    "run_report",
+    layer="stage",
+    group="run_report",
+    columns={
+        "table_name": "string",
+        **dict.fromkeys(("rows_before", "inserted", "overwritten", "rows_after"), "bigint"),
+    },
+)
 
 
 def run_feeds(
-    landing: str, warehouse: Warehouse, feeds: Sequence[str] = tuple(FEED_TARGETS)
+    landing: str,
+    warehouse: Warehouse,
+    feeds: Sequence[str] = tuple(FEED_TARGETS),
+    dates: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Load the feeds side by side, then publish and return the `RUN_REPORT`.
+    """Load whatever is new of the feeds, side by side; then publish and return the `RUN_REPORT`.
 
-    A refused batch holds up nothing. If a feed's load fails, the others still finish.
+    `dates` narrows the seismic feed to some logical dates. A refused batch holds up nothing, and
+    if a feed's load fails, the others still finish.
     """
+    spark = warehouse.spark
 
-    def run(feed: str) -> DataFrame:
-        before = {table: warehouse.read(table) for table in FEED_TARGETS[feed]}
-        merged_rows = load_feed(feed, landing, warehouse).merged_rows
-        create_missing(warehouse, FEED_TARGETS[feed])
-        counts = (
-            _tagged_rows(table, rows, warehouse.read(table), merged_rows)
-            for table, rows in before.items()
-        )
-        return reduce(DataFrame.union, counts)
+    def landed(table: Table) -> DataFrame:
+        return over_all_cores(read_landed(spark, landing, table))
 
-    tagged = reduce(DataFrame.union, concurrently(warehouse.spark, [partial(run, feed) for feed in feeds]))
-    totals = tagged.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in tagged.columns[1:]))
-    inserted = F.col("rows_after") - F.col("rows_before")
-    report = totals.select(
-        "table_name",
-        "rows_before",
-        inserted.alias("inserted"),
-        F.zeroifnull(F.col("merged") - inserted).alias("overwritten"),
-        "rows_after",
-    )
-    return warehouse.publish(RUN_REPORT, report)
+    def load(feed: str) -> LoadResult:
+        if feed == QUAKES:
+            return load_quakes(landed(QUAKE_RESPONSES), warehouse, dates=dates)
+        return load_polls(landed(POLL_FEEDS[feed].landing), warehouse, POLL_FEEDS[feed])
 
+    def run(feed: str) -> list[tuple]:
+        tables = FEED_TARGETS[feed]
+        # Files never change, so the earlier state can be counted while the load runs.
+        counts = [warehouse.read(table).count for table in tables]
+        result, *counts_before = concurrently(spark, [partial(load, feed), *counts])
+        create_missing(warehouse, tables)
+        counts_after = concurrently(spark, [warehouse.read(table).count for table in tables])
+        lines = []
+        for table, before, after in zip(tables, counts_before, counts_after):
+            inserted = after - before
+            overwritten = result.merged_rows - inserted if table.key else 0
+            lines.append((table.name, before, inserted, overwritten, after))
+        return lines
 
-def _tagged_rows(table: Table, before: DataFrame, after: DataFrame, merged_rows: int) -> DataFrame:
-    """Rows whose sums are a table's line in the report. History, which has no key, merges none."""
-    name = f"'{table.name}'"
-    merged = f"{merged_rows}L" if table.key else "CAST(NULL AS bigint)"
-    return (
-        before.sparkSession.sql(f"SELECT {name}, 0, 0, {merged}")
-        .toDF("table_name", "rows_before", "rows_after", "merged")
-        .union(before.selectExpr(name, "1", "0", "NULL"))
-        .union(after.selectExpr(name, "0", "1", "NULL"))
-    )
+    lines = chain.from_iterable(concurrently(spark, [partial(run, feed) for feed in set(feeds)]))
+    return warehouse.publish(RUN_REPORT, literal_table(spark, sorted(lines), RUN_REPORT.ddl))

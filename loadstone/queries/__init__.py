@@ -4,3 +4,24 @@ Each query is a function of `(spark, data_dir)` that returns a DataFrame. It onl
 whatever it stores goes to a new warehouse in the session's checkpoint folder. Where plain SQL can
 state a query's result, the statement stands beside it, in DuckDB's dialect, and is tested too.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries in this package, by name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

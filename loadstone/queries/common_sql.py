@@ -85,7 +85,7 @@ catalog AS (
 ),
 placed AS (
     SELECT *, radians(latitude::DOUBLE) AS phi, radians(longitude::DOUBLE) AS theta FROM catalog
-    WHERE time IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE time IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
 )"""
 
 # `requests` has each request of the three feeds once.

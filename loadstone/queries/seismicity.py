@@ -60,7 +60,7 @@ SELECT least(floor(latitude), 89)::INT AS cell_lat,
     max({finite("mag")}) AS max_mag,
     first(id ORDER BY mag DESC, id) FILTER (isfinite(mag)) AS strongest_id,
     avg({finite("depth")}) AS mean_depth
-FROM catalog WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY 1, 2
+FROM catalog WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY 1, 2
 """
 
 
@@ -69,11 +69,11 @@ def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return seismicity.by_magnitude(standing_events(spark, data_dir))
 
 
-MAGNITUDE_FREQUENCY_SQL = """
+MAGNITUDE_FREQUENCY_SQL = f"""
 WITH bins AS (
     SELECT coalesce(lower(trim(mag_type, ' ')), 'unknown') AS mag_scale,
         floor(mag::DOUBLE * 4) / 4 AS bin_start, count(*) AS events
-    FROM quake_events WHERE type = 'earthquake' AND mag BETWEEN -2 AND 10 GROUP BY 1, 2
+    FROM quake_events WHERE type = 'earthquake' AND {finite("mag")} BETWEEN -2 AND 10 GROUP BY 1, 2
 )
 SELECT *, sum(events) OVER (PARTITION BY mag_scale ORDER BY bin_start DESC)::BIGINT AS at_or_above,
     at_or_above / sum(events) OVER (PARTITION BY mag_scale) AS share_at_or_above
@@ -140,7 +140,7 @@ def aftershock_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AFTERSHOCK_CHAINS_SQL = f"""
 WITH RECURSIVE {CATALOG_SQL},
-used AS (SELECT * FROM placed WHERE mag BETWEEN -2 AND 10),
+used AS (SELECT * FROM placed WHERE {finite("mag")} BETWEEN -2 AND 10),
 parents AS (
     SELECT a.id, first(b.id ORDER BY b.time DESC, b.id) AS parent_id
     FROM used a JOIN used b ON b.time < a.time AND b.time >= a.time - INTERVAL 72 HOUR

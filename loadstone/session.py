@@ -48,7 +48,7 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataF
     """A few rows as part of the plan itself, so that reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)
     columns = {name: [row[at] for row in rows] for at, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns), schema).coalesce(1)
 
 
 @contextmanager

@@ -33,14 +33,17 @@ def read_landed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_bodies(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read raw answers that are about to be decoded.
+    """Read raw answers that are about to be decoded."""
+    return over_all_cores(read_table(spark, folder, table))
 
-    Bodies compress well and are costly to decode, so an input with fewer splits than the cluster
-    has cores is dealt out over all of them. A larger input is not shuffled.
+
+def over_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than the cluster has cores; leave a larger one alone.
+
+    Bodies compress well and are costly to decode, so even a small file is worth spreading.
     """
-    answers = read_table(spark, folder, table)
-    cores = spark.sparkContext.defaultParallelism
-    return answers.repartition(cores) if answers.rdd.getNumPartitions() < cores else answers
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def read_stream(

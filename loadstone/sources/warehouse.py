@@ -74,6 +74,12 @@ class Warehouse:
         """A table's rows as last published."""
         return self.snapshot(table.group).read(table)
 
+    def create_views(self, tables: Sequence[Table]) -> None:
+        """Let the session's SQL read the tables by name, as last published."""
+        snapshots = {group: self.snapshot(group) for group in {table.group for table in tables}}
+        for table in tables:
+            snapshots[table.group].read(table).createOrReplaceTempView(table.name)
+
     @contextmanager
     def load(self, group: str) -> Iterator[Load]:
         """Change tables of one group. The changes are published if the block ends without error."""
