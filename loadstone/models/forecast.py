@@ -12,10 +12,12 @@ most one row per day however busy it is. Both functions take the fact joined wit
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from datetime import date
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,17 +131,22 @@ def _maximise_likelihood(active_days: DataFrame, first: int, last: int) -> dict[
     total, *exposed = active_days.selectExpr("sum(events)", *exposures.values()).first()
     exposure = {name: amount for name, amount in zip(exposures, exposed) if amount > 0}
 
-    weights = {name: total / len(exposure) / amount for name, amount in exposure.items()}
+    design = active_days.selectExpr(
+        "events", f"CAST(array({', '.join(map(causes.get, exposure))}) AS array<double>) AS causes"
+    )
+    sums = [f"sum(events * causes[{at}] / rate)" for at in range(len(exposure))]
+    amounts = np.array(list(exposure.values()), float)
+    weights = total / len(amounts) / amounts
     best = float("-inf")
     for _ in range(_MOST_STEPS):
-        rated = active_days.withColumn("rate", linear.weighted_sum(weights, causes))
-        shares = (f"sum(events * {causes[name]} / rate)" for name in weights)
-        likelihood, *ratios = rated.selectExpr("sum(events * ln(rate))", *shares).first()
-        weights = {name: weights[name] * ratio / exposure[name] for name, ratio in zip(weights, ratios)}
+        rates = F.zip_with("causes", F.lit(weights), operator.mul)
+        rated = design.withColumn("rate", F.aggregate(rates, F.lit(0.0), operator.add))
+        likelihood, *shares = rated.selectExpr("sum(events * ln(rate))", *sums).first()
+        weights = weights * shares / amounts
         if likelihood - best < _TOLERANCE * total:
             break
         best = likelihood
-    return weights
+    return dict(zip(exposure, weights.tolist()))
 
 
 def _rate(weights: Mapping[str, float], magnitude: str, age: int) -> float:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadstone.functions.values import any_of
 from loadstone.session import checkpointed
 
 _SLICE = "_slice"
@@ -40,8 +41,13 @@ def number_rows(
     return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
+def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Fix each row's slice, for `with_preceding`. `key` is never null, and `order` is unique in it."""
+    return checkpointed(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
+
+
 def with_preceding(
-    rows: DataFrame,
+    sliced: DataFrame,
     key: str,
     order: Sequence[str],
     *,
@@ -50,35 +56,30 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the rows that come strictly earlier in `order` within the same `key`.
 
-    `key` is never null, and `order` is unique within it. A sum over no rows is 0, and a maximum is
-    null. The maximum of a struct that starts with the `order` columns is the previous row.
+    `sliced` comes from `in_slices`. A sum over no rows is 0, and a maximum is null. The maximum of
+    a struct that starts with the `order` columns is the previous row.
     """
     sums, maxima = sums or {}, maxima or {}
-    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    sliced = checkpointed(
-        rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumns({**sums, **maxima})
+    folds = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+    values = sliced.withColumns({**sums, **maxima})
+
+    def over_earlier(ordered: WindowSpec) -> dict[str, Column]:
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: fold.over(earlier) for name, fold in folds.items()}
 
-    earlier_slices = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(key, _SLICE).agg(*(fold(name).alias(name) for name, fold in folds.items()))
     # Only the first key of a slice can have begun in an earlier one: one row per slice at most.
-    carried = totals.select(
-        key,
-        _SLICE,
-        F.count("*").over(earlier_slices).alias("_earlier"),
-        F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold in folds.items())).alias("_carried"),
-    ).where(F.col("_earlier") > 0)
-
-    earlier_rows = (
-        Window.partitionBy(key, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        values.groupBy(key, _SLICE)
+        .agg(*(fold.alias(name) for name, fold in folds.items()))
+        .withColumns(over_earlier(Window.partitionBy(key).orderBy(_SLICE)))
+        .where(any_of(map(F.isnotnull, folds)))
+        .select(key, _SLICE, F.struct(*folds).alias("_carried"))
     )
-    within = sliced.withColumns({name: fold(name).over(earlier_rows) for name, fold in folds.items()})
-    corrected = {
-        **{name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums},
-        **{name: F.greatest(name, f"_carried.{name}") for name in maxima},
-    }
+    corrected = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
+    corrected |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     return (
-        within.join(F.broadcast(carried), [key, _SLICE], "left")
+        values.withColumns(over_earlier(Window.partitionBy(key, _SLICE).orderBy(*order)))
+        .join(F.broadcast(carried), [key, _SLICE], "left")
         .withColumns(corrected)
-        .drop(_SLICE, "_earlier", "_carried")
+        .drop("_carried")
     )

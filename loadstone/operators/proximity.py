@@ -1,17 +1,17 @@
 """Exact searches for what lies near a place and time, without pairing up crowded places.
 
-Points are gathered into boxes on a grid of space and time, and each seeker looks at the boxes of
-the few cells that it overlaps. A box out of reach is skipped, and a box whose summary answers for
-all of its points is taken whole. Any other box is opened if it is small. A crowded one is instead
-split, along space or time as its seekers need, and the search goes on among the parts.
+Points are placed on a grid of space and time, and each seeker looks into the few cells that it
+overlaps. A cell with few points is opened, and its points are compared one by one.
 
-So a seeker meets a bounded number of rows for each box that it opens, however many points share a
-cell, and sparse data takes a single pass.
+A crowded cell is treated as a box, with bounds and a summary. A box out of reach is skipped, and
+one whose summary answers for all of its points is taken whole. Any other is split, along space or
+time as its seekers need, and the search goes on among the parts until they are small enough to
+open. So a seeker meets a bounded number of rows per box, however many points share a cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
@@ -49,7 +49,7 @@ class Reach:
     def holds(self, point: str) -> Column:
         """True if the summary named `point`, a struct with `x`, `y`, `z` and `t`, is in reach."""
         near = self._within(f"{point}.{axis} - {axis}" for axis in AXES)
-        return near & F.expr(f"{point}.t BETWEEN t_from AND t_to")
+        return F.expr(f"{point}.t >= t_from AND {point}.t <= t_to") & near
 
     def touches_box(self) -> Column:
         """False only if no point of the box can be in reach."""
@@ -98,32 +98,41 @@ class Search:
         Both have a unique `id` and the coordinates `x`, `y` and `z`. Points have the time `t` in
         microseconds, and seekers `t_from` and `t_to`. No point is found twice by one seeker.
         """
-        columns = [*seekers.columns, *self.summaries]
         frontier = self._with_cells_in_reach(seekers)
-        cell = F.xxhash64(*(self._cell_index(F.col(name), name) for name in _DIMENSIONS))
         points = points.select(
             "id",
             *_DIMENSIONS,
             *(value.alias(name) for name, (_, value) in self.summaries.items()),
-            cell.alias("parent"),
-            F.xxhash64(cell, *self.keep_apart).alias("box"),
+            F.xxhash64(*(self._cell_index(F.col(name), name) for name in _DIMENSIONS)).alias("box"),
         )
+        sizes = points.groupBy("box").count()
+        crowded = checkpointed(sizes.where(F.col("count") > SMALL_BOX).select("box"))
+        if crowded.isEmpty():
+            return self._open(frontier, points)
 
-        found = []
+        sparse, dense = (
+            salted_join(points, crowded, "box", how, spread="id") for how in ("left_anti", "left_semi")
+        )
+        boxed = dense.withColumns({"parent": F.col("box"), "box": F.xxhash64("box", *self.keep_apart)})
+        found = self._descend(frontier.withColumnRenamed("box", "parent"), checkpointed(boxed))
+        return reduce(DataFrame.union, found, self._open(frontier, sparse))
+
+    def _descend(self, frontier: DataFrame, points: DataFrame) -> Iterator[DataFrame]:
+        """Yield what seekers find among the boxes of their `parent`, level by level."""
+        seeker = frontier.drop("parent").columns
         while True:
-            met = checkpointed(self._meet(frontier, self._boxes(points), columns))
-            settled = met.where("settled")
+            met = checkpointed(self._meet(frontier, self._boxes(points)))
+            settled = met.where("settled").select(*seeker, *self.summaries)
             unsettled = self._still_promising(met.where("NOT settled"), settled)
-            small = unsettled.where(F.isnull("split")).select(*seekers.columns, "box")
-            found += [settled.select(*columns), self._open(small, points).select(*columns)]
+            yield settled
+            yield self._open(unsettled.where(F.isnull("split")).select(*seeker, "box"), points)
 
-            crowded = unsettled.dropna(subset="split")
+            crowded = unsettled.where(F.isnotnull("split"))
             if crowded.isEmpty():
-                return reduce(DataFrame.union, found)
-            part_of = F.xxhash64("box", "split.by").alias("parent")
-            frontier = crowded.select(*seekers.columns, part_of)
-            splits = crowded.select("box", "split", part_of).distinct()
-            points = checkpointed(_split(points, splits))
+                return
+            parent = F.xxhash64("box", "split.by").alias("parent")
+            frontier = crowded.select(*seeker, parent)
+            points = checkpointed(_split(points, crowded.select("box", "split", parent).distinct()))
 
     def _cell_index(self, coordinate: Column, dimension: str) -> Column:
         """Cells are twice as wide as a neighbourhood, so it overlaps at most two per dimension."""
@@ -139,7 +148,7 @@ class Search:
             indexes = F.sequence(*(self._cell_index(end, name) for end in ends))
             placed = placed.withColumn(f"cell_{name}", F.explode(indexes))
         cell = F.xxhash64(*(f"cell_{name}" for name in _DIMENSIONS))
-        return placed.select(*seekers.columns, cell.alias("parent"))
+        return placed.select(*seekers.columns, cell.alias("box"))
 
     def _boxes(self, points: DataFrame) -> DataFrame:
         return points.groupBy("parent", "box").agg(
@@ -149,7 +158,7 @@ class Search:
             *(aggregate(name).alias(name) for name, (aggregate, _) in self.summaries.items()),
         )
 
-    def _meet(self, frontier: DataFrame, boxes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _meet(self, frontier: DataFrame, boxes: DataFrame) -> DataFrame:
         """Pair seekers with the boxes that matter to them. A crowded one says how to `split` it."""
         has_duration = F.col("low_t") < F.col("high_t")
         by = (
@@ -163,7 +172,8 @@ class Search:
         return (
             salted_join(frontier, boxes, "parent", spread="id")
             .where(self.relevant & self.reach.touches_box())
-            .select(*columns, "box", self.settled.alias("settled"), split.alias("split"))
+            .withColumns({"settled": self.settled, "split": split})
+            .select(*frontier.drop("parent").columns, *self.summaries, "box", "settled", "split")
         )
 
     def _still_promising(self, unsettled: DataFrame, settled: DataFrame) -> DataFrame:
@@ -172,12 +182,13 @@ class Search:
         goal, summary = self.least
         best = settled.groupBy(goal.alias("goal")).agg(F.min(summary).alias("best"))
         compared = salted_join(unsettled.withColumn("goal", goal), best, "goal", "left", spread="id")
-        return compared.where(F.isnull("best") | (F.col(summary) < F.col("best")))
+        promising = compared.where(F.isnull("best") | (F.col(summary) < F.col("best")))
+        return checkpointed(promising.drop("goal", "best", *self.summaries))
 
     def _open(self, seekers: DataFrame, points: DataFrame) -> DataFrame:
         contents = points.select("box", F.struct(*_DIMENSIONS).alias("point"), *self.summaries)
         pairs = salted_join(seekers, contents, "box", spread="id")
-        return pairs.where(self.relevant & self.reach.holds("point"))
+        return pairs.where(self.relevant & self.reach.holds("point")).drop("box", "point")
 
 
 def _split(points: DataFrame, splits: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def load_polls(
     with warehouse.load(feed.name) as load:
         if load.has(feed.ledger):
             polls = polls.join(load.read(feed.ledger), "poll_id", "left_anti")
-        with cached(judge_polls(polls, feed)) as judged:
+        refused_body = F.when(F.col("outcome") != LOADED, F.col("body"))
+        with cached(judge_polls(polls, feed).withColumn("body", refused_body)) as judged:
             outcomes = count_outcomes(judged)
             if not outcomes:
                 return LoadResult(outcomes)
@@ -49,11 +50,8 @@ def load_polls(
                 stage = load.replace(feed.stage, accepted_records(judged))
                 return _merge(load, feed, stage, feed.children if children is None else children)
 
-            refused_body = F.when(F.col("outcome") != LOADED, F.col("body"))
-            entries = judged.drop("records").withColumn("body", refused_body)
-            merged, _ = concurrently(
-                load.spark, [store_records, lambda: load.append(feed.ledger, entries)]
-            )
+            store_ledger = partial(load.append, feed.ledger, judged.drop("records"))
+            merged, _ = concurrently(load.spark, [store_records, store_ledger])
     return LoadResult(outcomes, merged)
 
 

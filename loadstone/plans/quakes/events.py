@@ -51,15 +51,17 @@ def winning_rows(accepted: DataFrame, order: Sequence[str] = BATCH_ORDER) -> Dat
     return last_per_key(as_stored(accepted, ["logical_date", *ROW_ORDER]), "id", order)
 
 
-def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table] = EVENT_TABLES) -> int:
-    """Upsert winning rows into each table, stamped with their load time. Return their number."""
+def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Upsert winning rows into each table, stamped with their load time.
+
+    Returns the merged ids, which can be read until the load ends.
+    """
     stamped = winners.withColumn("updated_at", F.col("loaded_at"))
     needed = {"id"}.union(*(table.columns for table in tables))
     held = load.hold(stamped.select(*(name for name in stamped.columns if name in needed)))
     changes = held.withColumn("event_id", F.col("id"))
-    merges = (partial(load.merge, table, changes) for table in tables)
-    count, *_ = concurrently(load.spark, [held.count, *merges])
-    return count
+    concurrently(load.spark, [partial(load.merge, table, changes) for table in tables])
+    return held.select("id")
 
 
 def merge_stage(
@@ -95,15 +97,15 @@ def merge_with_quarantine(
 
     with warehouse.load(QUAKE_EVENTS.group) as load:
         known = load.read(QUAKE_EVENTS).select("id", F.lit("updated").alias("action"))
-        winners, bad = concurrently(
-            load.spark, [partial(checkpointed, rows) for rows in (winning_rows(good, ROW_ORDER), bad)]
-        )
-        concurrently(
+        merged, bad = concurrently(
             load.spark,
-            [lambda: merge_winners(load, winners, tables), lambda: load.append(QUARANTINE, bad)],
+            [
+                lambda: checkpointed(merge_winners(load, winning_rows(good, ROW_ORDER), tables)),
+                partial(load.append, QUARANTINE, bad),
+            ],
         )
 
-    actions = winners.select("id").join(known, "id", "left").fillna({"action": "inserted"})
+    actions = merged.join(known, "id", "left").fillna({"action": "inserted"})
     set_aside = bad.dropna(subset="id").groupBy("id").agg(F.count("*").alias("quarantined"))
     return actions.join(set_aside, "id", "full").fillna({"quarantined": 0})
 

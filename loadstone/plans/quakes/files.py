@@ -33,9 +33,11 @@ def stage_folder(folder: str, warehouse: Warehouse) -> None:
         F.regexp_extract(path, _DATE_IN_FILE_NAME, 1).try_cast("date").alias("logical_date"),
         F.col("value").alias("body"),
     )
+    # A scan task takes only a few dozen files, too few to be worth a decoding task of their own.
+    gathered = files.hint("rebalance")
     origin = ["source_file", "logical_date"]
     with (
-        cached(QUAKE_CSV.with_rows(files).drop("body")) as decoded,
+        cached(QUAKE_CSV.with_rows(gathered).drop("body")) as decoded,
         warehouse.load(FILE_STAGE.group) as load,
     ):
         listed = decoded.select(*origin, F.isnull("rows").alias("malformed"))

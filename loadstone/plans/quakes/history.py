@@ -16,7 +16,7 @@ from loadstone.functions.times import (
     partitions_between,
     utc,
 )
-from loadstone.operators.ordered import with_preceding
+from loadstone.operators.ordered import in_slices, with_preceding
 from loadstone.plans.quakes.stage import (
     ROW_ORDER,
     as_stored,
@@ -149,9 +149,9 @@ def versions(deliveries: DataFrame, tracked: Sequence[str]) -> DataFrame:
         .groupBy("id", *ROW_ORDER, F.struct(*tracked).alias("state"))
         .agg(F.count("*").alias("copies"))
     )
-    compared = with_preceding(
-        distinct, "id", ROW_ORDER, maxima={"previous": F.struct(*ROW_ORDER, "state")}
-    )
+    sliced = in_slices(distinct, "id", ROW_ORDER)
+    row = F.struct(*ROW_ORDER, "state")
+    compared = with_preceding(sliced, "id", ROW_ORDER, maxima={"previous": row})
     flagged = compared.withColumn("opens", ~F.col("state").eqNullSafe(F.col("previous.state")))
     opens = F.col("opens")
     numbered = with_preceding(

@@ -102,7 +102,8 @@ def trace_main_shocks(events: DataFrame, reach: Reach = PARENTS) -> DataFrame:
         time_first=True,
     )
     seekers = points.withColumns({"t_from": t - micros(reach.span), "t_to": t - 1})
-    parents = search.run(seekers, points).groupBy("id").agg(F.min("latest")["id"].alias("parent_id"))
+    latest = F.min(F.struct(-F.col("latest.t"), "latest.id"))
+    parents = search.run(seekers, points).groupBy("id").agg(latest["id"].alias("parent_id"))
     return points.join(follow_to_root(parents), "id", "left").select(
         "id",
         "parent_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.names import cleaned_name
 from loadstone.functions.values import request_failed
-from loadstone.operators.ordered import with_preceding
+from loadstone.operators.ordered import in_slices, with_preceding
 from loadstone.plans.polls.feeds import PollFeed, distinct_polls, judge_polls
 from loadstone.plans.result import LOADED
 from loadstone.sources.warehouse import Warehouse
@@ -105,12 +105,9 @@ def outages(requests: DataFrame) -> DataFrame:
     """
     failed = F.col("failed")
     order = ["fetched_at", "request_id"]
-    counted = with_preceding(
-        requests.distinct().withColumn("failed", request_failed()),
-        "feed",
-        order,
-        sums={"earlier_successes": (~failed).cast("int")},
-    )
+    sliced = in_slices(requests.distinct().withColumn("failed", request_failed()), "feed", order)
+    success = (~failed).cast("int")
+    counted = with_preceding(sliced, "feed", order, sums={"earlier_successes": success})
     return (
         counted.groupBy("feed", "earlier_successes")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import parse_instant
-from loadstone.operators.ordered import with_preceding
+from loadstone.operators.ordered import in_slices, with_preceding
 from loadstone.plans.quakes.requests import daily_window
 from loadstone.plans.quakes.responses import FIRST_DATE
 from loadstone.plans.quakes.stage import ROW_ORDER, is_unfit
@@ -24,8 +24,11 @@ _PLACEMENTS = ("inside", "before_start", "at_end", "after_end", "no_time")
 def key_faults(stage: DataFrame) -> DataFrame:
     """List each batch's null and repeated ids. One variant means that their rows all agree."""
     problem = F.when(F.isnull("id"), "null_key").when(F.col("row_count") > 1, "repeated_key")
+    # A 128-bit fingerprint is shuffled in place of the values. Hashing alone would skip nulls.
+    values = ", ".join(f"{field.staged} IS NULL, {field.staged}" for field in QUAKE_FIELDS)
+    fingerprint = (F.expr(f"xxhash64({seed}, {values})").alias(f"half_{seed}") for seed in (1, 2))
     return (
-        stage.groupBy("batch_id", *(field.staged for field in QUAKE_FIELDS))
+        stage.groupBy("batch_id", "id", *fingerprint)
         .count()
         .groupBy("batch_id", "id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
@@ -84,8 +87,9 @@ def stale_rows(stage: DataFrame, sources: DataFrame) -> DataFrame:
         .distinct()
         .unionByName(sources.select(F.col("event_id").alias("id"), "updated"), True)
     )
+    sliced = in_slices(deliveries, "id", ROW_ORDER)
     return (
-        with_preceding(deliveries, "id", ROW_ORDER, maxima={"newest_known": F.col("updated")})
+        with_preceding(sliced, "id", ROW_ORDER, maxima={"newest_known": F.col("updated")})
         .where(F.col("updated") < F.col("newest_known"))
         .select("batch_id", "line_no", "id", "loaded_at", "updated", "newest_known")
     )

@@ -23,11 +23,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # History reaches back to 1661, which other readers misread in the INT96 encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a small, cached batch is written as one file for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Tuning is left to the session's owner."""
+    """Apply the settings that the stored tables depend on. Tuning is left to the session's owner."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

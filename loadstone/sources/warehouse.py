@@ -147,12 +147,11 @@ class Load(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's only rows, and return them as stored."""
-        self._write(table, rows, keep=[])
-        return self.read(table)
+        return self._write(table, rows, keep=[])
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` without touching the table's existing files."""
-        self._write(table, rows, keep=self.record.paths.get(table.name, []))
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` without touching the table's existing files, and return them as stored."""
+        return self._write(table, rows, keep=self.record.paths.get(table.name, []))
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Upsert `changes`, one row per primary key, rewriting only the files that they affect.
@@ -185,7 +184,7 @@ class Load(Snapshot):
         rows = self._read_paths(table, sorted(affected)) if affected else stored.limit(0)
         return rows, sorted(untouched)
 
-    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> None:
+    def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         if table.group != self._group:
             raise ValueError(f"A load of {self._group} cannot write {table.name}")
         if table.columns:
@@ -197,3 +196,4 @@ class Load(Snapshot):
         rows.write.partitionBy(*table.partition_by).parquet(folder)
         self.record.schemas[table.name] = rows.schema.jsonValue()
         self.record.paths[table.name] = [*keep, path]
+        return self._read_paths(table, [path])

@@ -6,6 +6,9 @@ every key. Run these with the RocksDB state store, as the command line does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,10 +119,16 @@ def alert_strong_events(
     return start_stream(strong, warehouse, STRONG_ALERTS.name, raise_alerts, every)
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
+def _distinct(stream: DataFrame) -> DataFrame:
     """Each row of a stream once, however far apart its copies arrive.
 
-    Streaming deduplication shuffles rows as they are, so a first, salted step thins out a hot one.
+    Streaming deduplication has no step before its shuffle, so a hot row is first thinned out to
+    one copy for each Arrow batch.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
