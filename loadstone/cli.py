@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.plans.bootstrap import create_missing
+from loadstone.plans.maintenance import consolidate, superseded_folders
 from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.requests import fetch_polls, next_polls
 from loadstone.plans.quakes import requests
 from loadstone.plans.quakes.events import read_catalog
 from loadstone.plans.quakes.files import export_catalog, stage_folder, staged_folder_summary
-from loadstone.plans.quakes.load import EVENTS, backfill, run_day
-from loadstone.plans.quakes.responses import FIRST_DATE
+from loadstone.plans.quakes.load import backfill, rebuild_events, run_day
+from loadstone.plans.quakes.responses import FIRST_DATE, REFUSALS
 from loadstone.plans.result import LoadResult
 from loadstone.plans.run import FEED_TARGETS, QUAKES, run_feeds
 from loadstone.queries import find_queries
@@ -70,6 +71,13 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
     requests.fetch_days(dates, options.endpoint, options.landing, Fetcher(tasks=options.tasks))
 
 
+def _refetch(spark: SparkSession, options: Namespace) -> None:
+    """Fetch and land again the seismic windows whose latest answer cannot be loaded."""
+    landed = read_landed(spark, options.landing, QUAKE_RESPONSES)
+    dates = requests.refused_days(landed, options.endpoint)
+    requests.fetch_days(dates, options.endpoint, options.landing, Fetcher(tasks=options.tasks))
+
+
 def _poll(spark: SparkSession, options: Namespace) -> None:
     """Poll a JSON endpoint and land the answers."""
     feed = POLL_FEEDS[options.feed]
@@ -104,6 +112,19 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
     return _report(result, options)
 
 
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Build the event tables from history, without the raw responses."""
+    rebuild_events(_warehouse(spark, options))
+
+
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """Consolidate the tables that loads append to, and list the folders no longer in use."""
+    warehouse = _warehouse(spark, options)
+    consolidate(warehouse)
+    for folder in superseded_folders(warehouse):
+        print(folder)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Stage a folder of seismic CSV files, and sum it up by logical date."""
     warehouse = _warehouse(spark, options)
@@ -167,7 +188,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 def _report(result: LoadResult, options: Namespace) -> int:
     print(f"Batches: {dict(result.outcomes)}. Events merged: {result.merged_rows}.")
-    return int(options.strict and any(result.outcomes[outcome] for outcome in EVENTS.refuses))
+    return int(options.strict and any(result.outcomes[outcome] for outcome in REFUSALS))
 
 
 def _parser() -> ArgumentParser:
@@ -195,6 +216,8 @@ def _parser() -> ArgumentParser:
     add("last", type=date.fromisoformat, nargs="?", help="the last one; by default the first")
     add("--again", action="store_true", help="also ask for dates that have a good answer")
 
+    command("refetch", _refetch, service, landing)
+
     add = command("poll", _poll, service, landing)
     add("feed", choices=POLL_FEEDS)
     add("--count", type=int, default=1, help="how many polls to make")
@@ -214,6 +237,9 @@ def _parser() -> ArgumentParser:
     add("--first", type=date.fromisoformat, default=FIRST_DATE)
     add("--last", type=date.fromisoformat, default=date.max)
 
+    command("rebuild", _rebuild, warehouse)
+    command("maintain", _maintain, warehouse)
+
     add = command("ingest", _ingest, warehouse, output)
     add("folder")
 

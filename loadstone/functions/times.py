@@ -29,6 +29,11 @@ def instant_text(instant: Column | str) -> Column:
     return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
+def micros(span: timedelta) -> int:
+    """A span of time in microseconds, the unit of `unix_micros`."""
+    return span // timedelta(microseconds=1)
+
+
 def utc(moment: date | datetime) -> datetime:
     """A date's first instant, or a datetime, in UTC. A datetime without a zone is taken as UTC."""
     if not isinstance(moment, datetime):

@@ -19,7 +19,18 @@ from loadstone.tables import Table
 
 USUAL_RANGES = Table("usual_ranges", "model", "usual_ranges")
 
-MEASURES = ("mag", "depth", "nst", "gap", "dmin", "rms", "horizontalerror", "deptherror", "magerror", "magnst")
+MEASURES = (
+    "mag",
+    "depth",
+    "nst",
+    "gap",
+    "dmin",
+    "rms",
+    "horizontalerror",
+    "deptherror",
+    "magerror",
+    "magnst",
+)
 # With fewer values than this, a network is judged by the range of all networks together.
 FEWEST_VALUES = 50
 
@@ -50,7 +61,9 @@ def flag_anomalies(stage: DataFrame, warehouse: Warehouse, threshold: float = 2.
     """List the values that are `impossible`, or `unusual` with a `score` above the threshold."""
     ranges = warehouse.read(USUAL_RANGES)
     overall = ranges.where(F.isnull("net")).select("usual").scalar()
-    compared = salted_join(_storable(stage), ranges.dropna(subset="net"), "net", "left", spread="batch_id")
+    compared = salted_join(
+        _storable(stage), ranges.dropna(subset="net"), "net", "left", spread="batch_id"
+    )
     learned = (f"'{name}', {name}, coalesce(usual.{name}, overall.{name})" for name in MEASURES)
     fixed = (
         f"'{name}', {name}, CAST(array(-{bound}, {bound}) AS array<double>)"

@@ -25,7 +25,9 @@ _FEATURES = {
         scaled="asinh(depth)",
         near_surface="asinh(least(depth, 4))",
     ),
-    **linear.when_known("mag", "mag BETWEEN -2 AND 10", value="mag", excess="greatest(mag - 1.75, 0)"),
+    **linear.when_known(
+        "mag", "mag BETWEEN -2 AND 10", value="mag", excess="greatest(mag - 1.75, 0)"
+    ),
     **linear.when_known(
         "hour",
         "time IS NOT NULL AND longitude BETWEEN -180 AND 180",
@@ -44,7 +46,9 @@ def fit_event_types(events: DataFrame, warehouse: Warehouse) -> None:
     """Fit a logistic regression to the reviewed, labelled events, and publish it."""
     trusted = events.where((F.col("status") == "reviewed") & F.isnotnull("type"))
     estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    linear.store_weights(warehouse, EVENT_TYPE_MODEL, linear.fit(estimator, trusted, _FEATURES, is_other()))
+    linear.store_weights(
+        warehouse, EVENT_TYPE_MODEL, linear.fit(estimator, trusted, _FEATURES, is_other())
+    )
 
 
 def score_event_types(events: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -72,7 +72,9 @@ def forecast_week(events: DataFrame, warehouse: Warehouse, start: date | None =
     `background_events` and `triggered_events`, each with what they go on to trigger in that week.
     """
     weights = linear.read_weights(warehouse, TRIGGERING_MODEL)
-    past = checkpointed(_cell_days(events if start is None else events.where(F.col("time") < start)))
+    past = checkpointed(
+        _cell_days(events if start is None else events.where(F.col("time") < start))
+    )
     catalog = past.agg(
         F.zeroifnull(F.min("day")).alias("first"),
         F.coalesce(F.unix_date(F.lit(start)), F.max("day") + 1, F.lit(0)).alias("start"),
@@ -83,7 +85,9 @@ def forecast_week(events: DataFrame, warehouse: Warehouse, start: date | None =
     def still_triggered(magnitude: str) -> Column:
         """The events that a past day's events of one magnitude class cause in the week."""
         by_age = [
-            sum(_rate(weights, magnitude, age + day) * cascade for day, cascade in enumerate(yields))
+            sum(
+                _rate(weights, magnitude, age + day) * cascade for day, cascade in enumerate(yields)
+            )
             for age in range(_AGES_IN_DAYS[-1][-1] + 1)
         ]
         return F.col(magnitude) * F.zeroifnull(F.get(F.lit(by_age), catalog.start - F.col("day")))
@@ -166,6 +170,8 @@ def _cascade_yields(weights: Mapping[str, float], shares: Mapping[str, float]) -
     yields = [1.0] * FORECAST_DAYS
     for day in reversed(range(FORECAST_DAYS)):
         for later in range(day + 1, FORECAST_DAYS):
-            offspring = sum(shares[name] * _rate(weights, name, later - day) for name in _MAGNITUDES)
+            offspring = sum(
+                shares[name] * _rate(weights, name, later - day) for name in _MAGNITUDES
+            )
             yields[day] += offspring * yields[later]
     return yields

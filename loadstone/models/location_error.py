@@ -22,7 +22,9 @@ _LOG_ERROR_BOUND = 20.0
 _CAUSES = {
     **linear.when_known("nst", "nst BETWEEN 0 AND 1e5", log="ln(nst + 1)"),
     **linear.when_known("gap", "gap BETWEEN 0 AND 360", value="gap", log="ln(gap + 1)"),
-    **linear.when_known("dmin", "dmin BETWEEN 0 AND 180", log="ln(dmin + 0.01)", far="ln(dmin + 1)"),
+    **linear.when_known(
+        "dmin", "dmin BETWEEN 0 AND 180", log="ln(dmin + 0.01)", far="ln(dmin + 1)"
+    ),
     **linear.when_known("rms", "rms BETWEEN 0 AND 1000", log="ln(rms + 0.01)"),
     **linear.when_known("depth", "depth BETWEEN -100 AND 1000", scaled="asinh(depth)"),
     **linear.when_known("mag", "mag BETWEEN -2 AND 10", value="mag"),
@@ -45,7 +47,9 @@ def known_error() -> Column:
 def fit_location_error(events: DataFrame, warehouse: Warehouse) -> None:
     """Fit a ridge regression to the events with a known error, in one pass, and publish it."""
     estimator = LinearRegression(solver="normal", regParam=1e-4)
-    weights = linear.fit(estimator, events.where(known_error().isNotNull()), _FEATURES, F.ln("horizontal_error"))
+    weights = linear.fit(
+        estimator, events.where(known_error().isNotNull()), _FEATURES, F.ln("horizontal_error")
+    )
     linear.store_weights(warehouse, LOCATION_ERROR_MODEL, weights)
 
 

@@ -6,10 +6,17 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.geo import AXES, cartesian, degree_cell, great_circle_km, valid_position
+from loadstone.functions.geo import (
+    AXES,
+    cartesian,
+    degree_cell,
+    great_circle_km,
+    squared_length,
+    valid_position,
+)
 from loadstone.session import checkpointed, literal_table
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import Table
@@ -32,7 +39,10 @@ def fit_zones(locations: DataFrame, warehouse: Warehouse, zones: int = 20) -> No
         locations.where(valid_position())
         .withColumns({**degree_cell(), **cartesian()})
         .groupBy("cell_lat", "cell_lon")
-        .agg(array_to_vector(F.array(*map(F.avg, AXES))).alias("features"), F.count("*").alias("events"))
+        .agg(
+            array_to_vector(F.array(*map(F.avg, AXES))).alias("features"),
+            F.count("*").alias("events"),
+        )
     )
     learner = KMeans(k=zones, weightCol="events", maxIter=10, seed=0)
     centres = [] if cells.isEmpty() else learner.fit(cells).clusterCenters()
@@ -45,18 +55,22 @@ def fit_zones(locations: DataFrame, warehouse: Warehouse, zones: int = 20) -> No
 
 def assign_zones(locations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give each location with a valid position its nearest published centre and the distance."""
-    options = [
-        " + ".join(f"power({axis} - {centre[axis]!r}D, 2)" for axis in AXES)
-        + f", {centre.zone}, {centre.latitude!r}D, {centre.longitude!r}D"
-        for centre in warehouse.read(ZONE_CENTRES).withColumns(cartesian()).collect()
-    ]
-    option_type = "struct<squared_chord: double, zone: int, centre_latitude: double, centre_longitude: double>"
-    candidates = F.expr(f"array({', '.join(f'struct({option})' for option in options)})")
-    nearest = F.array_min(candidates.cast(f"array<{option_type}>"))
+    centres = warehouse.read(ZONE_CENTRES).withColumns(cartesian())
+
+    def option(centre: Column) -> Column:
+        return F.struct(
+            squared_length(*(F.col(axis) - centre[axis] for axis in AXES)).alias("squared_chord"),
+            centre["zone"].alias("zone"),
+            centre["latitude"].alias("centre_latitude"),
+            centre["longitude"].alias("centre_longitude"),
+        )
+
     return (
         locations.where(valid_position())
-        .withColumns(cartesian())
-        .select("event_id", nearest.alias("nearest"))
+        .withColumns(
+            {**cartesian(), "centres": centres.agg(F.collect_list(F.struct("*"))).scalar()}
+        )
+        .select("event_id", F.array_min(F.transform("centres", option)).alias("nearest"))
         .select("event_id", "nearest.*")
         .withColumn("distance_km", great_circle_km(F.col("squared_chord")))
         .drop("squared_chord")

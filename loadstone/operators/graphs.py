@@ -90,7 +90,10 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Return each `node` with its own `leader` and the `leaders` of all chunks that mention it."""
-    ends = (F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
+    ends = (
+        F.struct("node", "other"),
+        F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
+    )
     ordered = (
         edges.select(F.inline(F.array(*ends)))
         .distinct()

@@ -42,8 +42,10 @@ def number_rows(
 
 
 def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Fix each row's slice, for `with_preceding`. `key` is never null, and `order` is unique in it."""
-    return checkpointed(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
+    """Slice rows for `with_preceding`. `key` is never null, and `order` is unique within it."""
+    return checkpointed(
+        rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
+    )
 
 
 def with_preceding(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.geo import AXES, chord_km
+from loadstone.functions.times import micros
 from loadstone.operators.skew import salted_join
 from loadstone.session import checkpointed
 
@@ -31,11 +32,6 @@ _PARTS_BY_ID = 16
 _DIMENSIONS = (*AXES, "t")
 
 
-def micros(span: timedelta) -> int:
-    """A span of time in the unit of `t`."""
-    return span // timedelta(microseconds=1)
-
-
 @dataclass(frozen=True)
 class Reach:
     """The neighbourhood of a seeker: within `radius_km` of it, from its `t_from` through `t_to`.
@@ -53,7 +49,9 @@ class Reach:
 
     def touches_box(self) -> Column:
         """False only if no point of the box can be in reach."""
-        near = self._within(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)" for axis in AXES)
+        near = self._within(
+            f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)" for axis in AXES
+        )
         return F.expr("low_t <= t_to AND high_t >= t_from") & near
 
     def covers_box(self) -> Column:
@@ -78,7 +76,7 @@ class Search:
         summaries: Name to an aggregate (sum, min or max) and the value that a point gives it.
         settled: True if a box's summaries are the answer for all of its points.
         relevant: False if a box, or a single point, cannot matter to the seeker.
-        keep_apart: Columns of the points whose values never share a box.
+        keep_apart: Summaries in which all points of a box must agree.
         least: If only the least value of one summary is wanted for each goal, the goal and the
             summary's name. Boxes that cannot beat what has been found are then left unopened.
         time_first: Split crowded boxes by time before space, as a search for the latest should.
@@ -111,9 +109,14 @@ class Search:
             return self._open(frontier, points)
 
         sparse, dense = (
-            salted_join(points, crowded, "box", how, spread="id") for how in ("left_anti", "left_semi")
+            salted_join(points, crowded, "box", how, spread="id") for how in (
+                "left_anti",
+                "left_semi",
+            )
+        )
+        boxed = dense.withColumns(
+            {"parent": F.col("box"), "box": F.xxhash64("box", *self.keep_apart)}
         )
-        boxed = dense.withColumns({"parent": F.col("box"), "box": F.xxhash64("box", *self.keep_apart)})
         found = self._descend(frontier.withColumnRenamed("box", "parent"), checkpointed(boxed))
         return reduce(DataFrame.union, found, self._open(frontier, sparse))
 
@@ -125,7 +128,9 @@ class Search:
             settled = met.where("settled").select(*seeker, *self.summaries)
             unsettled = self._still_promising(met.where("NOT settled"), settled)
             yield settled
-            yield self._open(unsettled.where(F.isnull("split")).select(*seeker, "box"), points)
+            opening = unsettled.where(F.isnull("split")).select(*seeker, "box")
+            opened = opening.select("box").distinct()
+            yield self._open(opening, salted_join(points, opened, "box", "left_semi", spread="id"))
 
             crowded = unsettled.where(F.isnotnull("split"))
             if crowded.isEmpty():
@@ -181,7 +186,9 @@ class Search:
             return unsettled
         goal, summary = self.least
         best = settled.groupBy(goal.alias("goal")).agg(F.min(summary).alias("best"))
-        compared = salted_join(unsettled.withColumn("goal", goal), best, "goal", "left", spread="id")
+        compared = salted_join(
+            unsettled.withColumn("goal", goal), best, "goal", "left", spread="id"
+        )
         promising = compared.where(F.isnull("best") | (F.col(summary) < F.col("best")))
         return checkpointed(promising.drop("goal", "best", *self.summaries))
 
@@ -195,7 +202,9 @@ def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
     """Move the points of crowded boxes into parts, once for each way that a box is split."""
 
     def part(dimension: str, parts: int) -> Column:
-        bucket = F.width_bucket(dimension, f"split.low_{dimension}", f"split.high_{dimension}", parts)
+        bucket = F.width_bucket(
+            dimension, f"split.low_{dimension}", f"split.high_{dimension}", parts
+        )
         return F.least(bucket, F.lit(parts))
 
     by = F.col("split.by")

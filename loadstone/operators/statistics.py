@@ -62,11 +62,15 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -
 def with_subtotals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by the non-null text `keys`, by each shorter prefix of them, and in total.
 
-    `level` counts the keys that a row is grouped by, and the others read `all`.
+    `level` counts the keys that a row is grouped by, and the others read `all`. Unlike a rollup,
+    this gives the total even of no rows. It reads `rows` twice, so aggregate them beforehand.
     """
+    prefixes = [keys[:length] for length in range(1, len(keys) + 1)]
     level = len(keys) - F.bit_count(F.grouping_id())
-    totals = rows.rollup(*keys).agg(level.alias("level"), *aggregates).fillna("all", list(keys))
-    return totals.select("level", *(name for name in totals.columns if name != "level"))
+    subtotals = rows.groupingSets(prefixes, *keys).agg(level.alias("level"), *aggregates)
+    total = rows.agg(F.lit(0).alias("level"), *aggregates)
+    combined = subtotals.unionByName(total, allowMissingColumns=True).fillna("all", list(keys))
+    return combined.select("level", *keys, *total.columns[1:])
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,15 +80,13 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kinds = dict(rows.dtypes)
     cells = ", ".join(
-        f"{at}, NULL, `{name}`" if kinds[name] == "double" else f"{at}, `{name}`, NULL"
+        f"{at}, string(NULL), `{name}`" if kinds[
+            name
+        ] == "double" else f"{at}, `{name}`, double(NULL)"
         for at, name in enumerate(columns)
     )
-    values = (
-        rows.selectExpr(f"stack({len(columns)}, {cells}) AS (position, text, number)")
-        .groupBy("position", F.col("text").cast("string"), F.col("number").cast("double"))
-        .count()
-        .toDF("position", "text", "number", "count")
-    )
+    stacked = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (position, text, number)")
+    values = stacked.groupBy("position", "text", "number").count()
     filled = F.isnotnull("text") | F.isnotnull("number")
     profiles = values.groupBy("position").agg(
         F.sum(F.when(~filled, F.col("count"))).alias("null_rows"),
@@ -105,21 +107,25 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     Each task keeps one frequent-items sketch of fixed size per column, so no value is shuffled.
     `approx_rows` is off by less than 0.1 percent of all rows.
     """
-    # Sketches are merged in two steps, so that no task receives one from every other task.
-    merger = F.spark_partition_id() % _SKETCH_MERGERS
-    sketches = rows.select(*columns, merger.alias("merger")).groupBy("merger").agg(
-        F.count("*").alias("total"),
-        *(F.expr(f"approx_top_k_accumulate(`{name}`, {_TRACKED_VALUES})").alias(name) for name in columns),
-    )
     most = min(int(1 / share) + 2, _TRACKED_VALUES)
-    estimates = ", ".join(
-        f"'{name}', approx_top_k_estimate(approx_top_k_combine(`{name}`, {_TRACKED_VALUES}), {most})"
-        for name in columns
-    )
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", name, F.lit(_TRACKED_VALUES)).alias(name)
+
+    def estimate(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", name, F.lit(_TRACKED_VALUES))
+        items = F.call_function("approx_top_k_estimate", merged, F.lit(most))
+        return F.struct(F.lit(name).alias("column_name"), items.alias("items"))
+
+    # Sketches are merged in two steps, so that no task receives one from every other task. The
+    # second step has a key that is always true, because Spark cannot merge no sketches at all.
     return (
-        sketches.groupBy(F.isnotnull("merger"))
-        .agg(F.sum("total").alias("total"), F.expr(f"map({estimates})").alias("estimates"))
-        .select("total", F.explode("estimates").alias("column_name", "items"))
+        rows.select(*columns, (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.count("*").alias("total"), *map(sketch, columns))
+        .groupBy(F.isnotnull("merger"))
+        .agg(F.sum("total").alias("total"), F.array(*map(estimate, columns)).alias("estimates"))
+        .select("total", F.inline("estimates"))
         .select("total", "column_name", F.inline("items").alias("value", "approx_rows"))
         .where(F.isnotnull("value") & (F.col("approx_rows") >= F.col("total") * share))
         .drop("total")

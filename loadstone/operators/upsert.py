@@ -46,7 +46,7 @@ def highest_id(stored: DataFrame, column: str = "id") -> int:
 
 
 def stored_identities(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Return those of the natural `keys` that have a row, with its `id` and `created_at` as `stored`."""
+    """Return the natural `keys` that have a row, with its `id` and `created_at` as `stored`."""
     (key,) = keys.columns
     # Spark moves this semi join below the aggregation when the keys can be broadcast.
     matched = lowest_id_per_key(stored, key, ["created_at"]).join(keys, key, "left_semi")

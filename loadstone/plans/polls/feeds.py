@@ -141,10 +141,11 @@ def usable_polls(polls: DataFrame, feed: PollFeed) -> DataFrame:
     return feed.format.with_records(answered).where(F.isnull("fault")).drop("fault")
 
 
-def judge_polls(polls: DataFrame, feed: PollFeed) -> DataFrame:
-    """The distinct polls with their `records` and `outcome`: `loaded`, or why a load refuses it."""
-    decoded = feed.format.with_records(distinct_polls(polls, feed))
-    return computed_once(decoded, "outcome", _outcome(feed)).drop("fault")
+def judge_polls(distinct: DataFrame, feed: PollFeed) -> DataFrame:
+    """Add each distinct poll's `records` and `outcome`: `loaded`, or why a load refuses it."""
+    return computed_once(feed.format.with_records(distinct), "outcome", _outcome(feed)).drop(
+        "fault"
+    )
 
 
 def flatten_records(decoded: DataFrame) -> DataFrame:

@@ -17,7 +17,13 @@ from loadstone.functions.names import clean_name
 from loadstone.operators.constraints import orphan_keys, require_none
 from loadstone.operators.ordered import number_rows
 from loadstone.operators.upsert import highest_id, stored_identities
-from loadstone.plans.polls.feeds import RECORD_ORDER, PollFeed, accepted_records, judge_polls
+from loadstone.plans.polls.feeds import (
+    RECORD_ORDER,
+    PollFeed,
+    accepted_records,
+    distinct_polls,
+    judge_polls,
+)
 from loadstone.plans.result import LOADED, LoadResult, count_outcomes
 from loadstone.session import cached, concurrently
 from loadstone.sources.warehouse import Load, Snapshot, Warehouse
@@ -35,6 +41,7 @@ def load_polls(
     A record with a known key overwrites that row, nulls included, and the row keeps its id. A
     record without a key is always inserted, and its child rows are linked to nobody.
     """
+    polls = distinct_polls(polls, feed)
     with warehouse.load(feed.name) as load:
         if load.has(feed.ledger):
             polls = polls.join(load.read(feed.ledger), "poll_id", "left_anti")
@@ -61,7 +68,7 @@ def refused_polls(warehouse: Warehouse, feed: PollFeed) -> DataFrame:
 
 
 def read_with_standing_id(stored: Snapshot, table: Table) -> DataFrame:
-    """Read a table with `standing_id`: the `id` of a row that preceded the feed's loads, or null."""
+    """Read a table with `standing_id`: the `id` of a row older than the feed's loads, or null."""
     highest = stored.record.standing_ids.get(table.name)
     standing_id = F.col("id") if highest is None else F.when(F.col("id") <= highest, F.col("id"))
     values = (name for name in table.columns if name != "id")
@@ -77,11 +84,13 @@ def replace_stage(batch: DataFrame, warehouse: Warehouse, feed: PollFeed) -> boo
 
 
 def _merge(load: Load, feed: PollFeed, stage: DataFrame, children: Sequence[Table]) -> int:
-    """Merge the parent, check the links, then merge the children. Return the rows merged in each."""
+    """Merge the parent, check the links, then merge the children. Return the rows per table."""
     changes, *last_ids = concurrently(
         load.spark,
         [
-            lambda: number_rows(_changes(load, feed, stage), ["first_arrival"], "arrival", load.hold),
+            lambda: number_rows(
+                _changes(load, feed, stage), ["first_arrival"], "arrival", load.hold
+            ),
             *(partial(_last_id, load, table, children) for table in (feed.parent, *children)),
         ],
     )
@@ -125,7 +134,10 @@ def _changes(load: Load, feed: PollFeed, stage: DataFrame) -> DataFrame:
     Records without a key are all kept, since each is a row of its own.
     """
     limited = set(map(clean_name, feed.limited))
-    cut = (f"left({name}, {feed.limit}) AS {name}" if name in limited else name for name in stage.columns)
+    cut = (
+        f"left({name}, {feed.limit}) AS {name}" if name in limited else name
+        for name in stage.columns
+    )
     values = stage.selectExpr(*cut).withColumnsRenamed(dict(feed.renames))
     arrival = F.struct(*RECORD_ORDER)
     records = values.withColumn("first_arrival", arrival)
@@ -164,6 +176,8 @@ def _with_identity(load: Load, table: Table, changes: DataFrame, last_id: int) -
     first arrival as `created_at` each time, so that a late poll can correct it.
     """
     is_standing = F.col("stored.id") <= load.record.standing_ids.setdefault(table.name, last_id)
-    created_at = F.when(is_standing, F.col("stored.created_at")).otherwise(F.col("first_arrival.fetched_at"))
+    created_at = F.when(is_standing, F.col("stored.created_at")).otherwise(
+        F.col("first_arrival.fetched_at")
+    )
     new_id = F.col("arrival") + last_id
     return changes.withColumns({"id": F.coalesce("stored.id", new_id), "created_at": created_at})

@@ -135,7 +135,9 @@ def as_of(deliveries: DataFrame, moments: Sequence[date], columns: Sequence[str]
         .where(F.col("loaded_at") < F.col("as_of"))
         .groupBy("as_of", "id")
         .agg(last_row, F.count("*").alias("deliveries"))
-        .select("as_of", "id", *(f"last_row.{name}" for name in (*columns, "loaded_at")), "deliveries")
+        .select(
+            "as_of", "id", *(f"last_row.{name}" for name in (*columns, "loaded_at")), "deliveries"
+        )
     )
 
 
@@ -171,7 +173,9 @@ def versions(deliveries: DataFrame, tracked: Sequence[str]) -> DataFrame:
             F.min(F.when(~belongs, F.col("loaded_at"))).alias("valid_to"),
             F.sum(F.when(belongs, F.col("copies"))).alias("deliveries"),
         )
-        .select("id", F.col("version").cast("int"), "state.*", "valid_from", "valid_to", "deliveries")
+        .select(
+            "id", F.col("version").cast("int"), "state.*", "valid_from", "valid_to", "deliveries"
+        )
     )
 
 

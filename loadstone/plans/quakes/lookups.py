@@ -20,7 +20,9 @@ from loadstone.tables import Table
 
 BY_TIME = Table("quake_events_by_time", "fact", "quakes_by_time", partition_by=("band",))
 BY_MAGNITUDE = Table("quake_events_by_mag", "fact", "quakes_by_mag", partition_by=("band",))
-BY_POSITION = Table("quake_locations_by_position", "detail", "quakes_by_position", partition_by=("band",))
+BY_POSITION = Table(
+    "quake_locations_by_position", "detail", "quakes_by_position", partition_by=("band",)
+)
 
 LATITUDE_BAND_DEGREES = 15
 # Implausible values share the outermost bands, so that they cannot create folders without end.
@@ -70,7 +72,7 @@ def bounding_box(south: float, north: float, west: float = -180, east: float = 1
 
 
 def serve(copy: DataFrame, lookups: Mapping[str, Column], name_column: str) -> DataFrame:
-    """Answer several named lookups in one scan of a copy. A row appears under each that it meets."""
+    """Answer named lookups in one scan of a copy. A row appears under each that it meets."""
     names = F.array(*(F.when(lookup, name) for name, lookup in lookups.items()))
     matches = copy.where(any_of(lookups.values()))
     named = matches.select(F.explode(names).alias(name_column), "*")

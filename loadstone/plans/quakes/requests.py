@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.values import request_failed
 from loadstone.operators.upsert import highest_id
-from loadstone.plans.quakes.responses import FIRST_DATE, QUAKE_CSV, daily
+from loadstone.plans.quakes.responses import FIRST_DATE, QUAKE_CSV, REFUSALS, daily, judge_responses
 from loadstone.plans.quakes.stage import reaches_warehouse
 from loadstone.sources.http import Fetcher
 from loadstone.sources.landing import land, read_landed
@@ -30,7 +30,9 @@ def daily_window() -> tuple[Column, Column]:
 def with_daily_request(dates: DataFrame, endpoint: str) -> DataFrame:
     """Add the `starttime`, `endtime` and `url` for each `logical_date`."""
     start, end = daily_window()
-    return dates.withColumns({"starttime": start, "endtime": end, "url": _url(endpoint, start, end)})
+    return dates.withColumns(
+        {"starttime": start, "endtime": end, "url": _url(endpoint, start, end)}
+    )
 
 
 def yearly_requests(spark: SparkSession, endpoint: str, years: range = PROBED_YEARS) -> DataFrame:
@@ -67,6 +69,26 @@ def owed_requests(
     )
 
 
+def refused_days(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Plan another request for each logical date whose latest response a load refuses.
+
+    `owed_requests` goes by status alone, so it takes a date with a broken body for done.
+    """
+    refused = F.col("outcome").isin(*REFUSALS)
+    days = (
+        judge_responses(daily(responses))
+        .groupBy("logical_date")
+        .agg(
+            F.max_by("outcome", F.struct("fetched_at", "request_id")).alias("last_outcome"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.count_if(refused).alias("refused_responses"),
+            F.count_if(~refused).alias("accepted_responses"),
+        )
+        .where(F.col("last_outcome").isin(*REFUSALS))
+    )
+    return with_daily_request(days, endpoint).drop("starttime", "endtime")
+
+
 def fetch_days(dates: DataFrame, endpoint: str, landing: str, fetcher: Fetcher = Fetcher()) -> None:
     """Request the window of each `logical_date`, given once each, and land all the answers."""
     requests = with_daily_request(dates, endpoint).withColumn("probe_year", F.lit(None).cast("int"))

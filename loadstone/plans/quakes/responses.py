@@ -39,6 +39,7 @@ UNFIT = "unfit"
 BEFORE_CUTOFF = "before_cutoff"
 BAD_KEY = "bad_key"
 REACHES_HISTORY = (BEFORE_CUTOFF, BAD_KEY, LOADED)
+REFUSALS = (FAILED, MALFORMED, UNFIT, BAD_KEY)
 
 
 def daily(responses: DataFrame) -> DataFrame:

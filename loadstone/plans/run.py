@@ -13,9 +13,8 @@ from loadstone.plans.bootstrap import create_missing
 from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.load import load_polls
 from loadstone.plans.quakes.load import load_quakes
-from loadstone.plans.result import LoadResult
 from loadstone.session import concurrently, literal_table
-from loadstone.sources.landing import over_all_cores, read_landed
+from loadstone.sources.landing import has_landed, read_bodies
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import EVENT_TABLES, QUAKE_HISTORY, QUAKE_RESPONSES, Table
 
@@ -48,25 +47,27 @@ def run_feeds(
     """
     spark = warehouse.spark
 
-    def landed(table: Table) -> DataFrame:
-        return over_all_cores(read_landed(spark, landing, table))
-
-    def load(feed: str) -> LoadResult:
-        if feed == QUAKES:
-            return load_quakes(landed(QUAKE_RESPONSES), warehouse, dates=dates)
-        return load_polls(landed(POLL_FEEDS[feed].landing), warehouse, POLL_FEEDS[feed])
+    def load(feed: str) -> int:
+        polled = POLL_FEEDS.get(feed)
+        table = polled.landing if polled else QUAKE_RESPONSES
+        if not has_landed(spark, landing, table):
+            return 0
+        answers = read_bodies(spark, landing, table)
+        if polled:
+            return load_polls(answers, warehouse, polled).merged_rows
+        return load_quakes(answers, warehouse, dates=dates).merged_rows
 
     def run(feed: str) -> list[tuple]:
         tables = FEED_TARGETS[feed]
         # Files never change, so the earlier state can be counted while the load runs.
         counts = [warehouse.read(table).count for table in tables]
-        result, *counts_before = concurrently(spark, [partial(load, feed), *counts])
+        merged_rows, *counts_before = concurrently(spark, [partial(load, feed), *counts])
         create_missing(warehouse, tables)
         counts_after = concurrently(spark, [warehouse.read(table).count for table in tables])
         lines = []
         for table, before, after in zip(tables, counts_before, counts_after):
             inserted = after - before
-            overwritten = result.merged_rows - inserted if table.key else 0
+            overwritten = merged_rows - inserted if table.key else 0
             lines.append((table.name, before, inserted, overwritten, after))
         return lines
 

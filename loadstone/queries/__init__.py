@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries in this package, by name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (
+        import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
+    )
     return {
         name: function
         for module in modules

@@ -95,6 +95,27 @@ QUALIFY used.updated < newest_known
 """
 
 
+def revision_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per network how many events are final one, two, seven and thirty days after them."""
+    return stage.settling_times(read_table(spark, data_dir, QUAKE_STAGE))
+
+
+REVISION_LAG_SQL = f"""
+WITH {sql.STAGE_SQL},
+newest AS (
+    SELECT DISTINCT ON (raw.id) coalesce(raw.net, 'unknown') AS network, updated - time AS lag
+    FROM staged WHERE id IS NOT NULL AND lag IS NOT NULL
+    ORDER BY updated DESC, time DESC, network DESC
+)
+SELECT network AS net, count(*) AS events,
+    avg((lag <= INTERVAL 1 DAY)::INT) AS settled_in_1d,
+    avg((lag <= INTERVAL 2 DAY)::INT) AS settled_in_2d,
+    avg((lag <= INTERVAL 7 DAY)::INT) AS settled_in_7d,
+    avg((lag <= INTERVAL 30 DAY)::INT) AS settled_in_30d
+FROM newest GROUP BY network
+"""
+
+
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feed field of the stage."""
     return profile_columns(read_table(spark, data_dir, QUAKE_STAGE), _FEED_FIELDS)
@@ -118,7 +139,8 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COVERAGE_GAPS_SQL = """
 WITH calendar AS (
-    SELECT unnest(generate_series(DATE '1661-02-11', max(logical_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(DATE '1661-02-11', max(logical_date), INTERVAL 1 DAY))::DATE
+        AS day
     FROM quake_stage
 ),
 days AS (

@@ -47,14 +47,17 @@ def unfit(stored_type: str, value: str) -> str:
     return f"({value} IS NOT NULL AND ({_FITS[stored_type](value)}) IS NOT TRUE)"
 
 
+_STORED_FIELDS = ", ".join(
+    f"{_STORED[field.stored_type]('s.' + field.staged)} AS {field.stored}" for field in QUAKE_FIELDS
+)
+_ANY_UNFIT = " OR ".join(unfit(field.stored_type, f"s.{field.staged}") for field in QUAKE_FIELDS)
+
 # `staged` is the stage as it would be stored, `history` and `accepted` are the rows that history
 # and the event tables take, and `winners` has each event's last accepted row.
 STAGE_SQL = f"""
 staged AS (
     SELECT batch_id, line_no, logical_date, timezone('UTC', s.loaded_at) AS loaded_at,
-        {", ".join(f"{_STORED[f.stored_type]('s.' + f.staged)} AS {f.stored}" for f in QUAKE_FIELDS)},
-        {" OR ".join(unfit(f.stored_type, "s." + f.staged) for f in QUAKE_FIELDS)} AS unfit,
-        s AS raw
+        {_STORED_FIELDS}, {_ANY_UNFIT} AS unfit, s AS raw
     FROM quake_stage s
 ),
 batches AS (

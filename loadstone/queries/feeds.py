@@ -20,10 +20,13 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_HEADER_DRIFT_SQL = rf"""
 WITH headers AS (
     SELECT regexp_replace(split_part(body, chr(10), 1), '\r$', '') AS header, count(*) AS responses,
-        timezone('UTC', min(fetched_at)) AS first_seen, timezone('UTC', max(fetched_at)) AS last_seen
+        timezone('UTC', min(fetched_at)) AS first_seen,
+        timezone('UTC', max(fetched_at)) AS last_seen
     FROM quake_responses WHERE http_status NOT BETWEEN 400 AND 599 AND body != '' GROUP BY header
 ),
-named AS (SELECT *, string_split(header, ',') AS sent, {list(QUAKE_HEADER)} AS declared FROM headers)
+named AS (
+    SELECT *, string_split(header, ',') AS sent, {list(QUAKE_HEADER)} AS declared FROM headers
+)
 SELECT header, responses, first_seen, last_seen,
     coalesce(array_to_string([n FOR n IN declared IF n NOT IN sent], ','), '') AS missing,
     coalesce(array_to_string([n FOR n IN sent IF n NOT IN declared], ','), '') AS extra,
@@ -47,7 +50,9 @@ def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each feed's runs of failed requests, and when it recovered."""
     tables = (QUAKE_RESPONSES, PERSON_POLLS, JOKE_POLLS)
-    return feeds.outages(feeds.request_log(*(read_table(spark, data_dir, table) for table in tables)))
+    return feeds.outages(
+        feeds.request_log(*(read_table(spark, data_dir, table) for table in tables))
+    )
 
 
 FEED_OUTAGES_SQL = f"""

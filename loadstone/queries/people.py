@@ -21,7 +21,9 @@ persons AS (
 
 def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one typed profile per person, without password or hashes, and return them."""
-    tables = (read_table(spark, data_dir, table) for table in (PEOPLE, PERSON_LOCATIONS, PERSON_LOGINS))
+    tables = (
+        read_table(spark, data_dir, table) for table in (PEOPLE, PERSON_LOCATIONS, PERSON_LOGINS)
+    )
     return people.publish_profiles(*tables, new_warehouse(spark))
 
 

@@ -10,6 +10,7 @@ from loadstone.plans.polls.feeds import (
     JOKES_FEED,
     PEOPLE_FEED,
     accepted_records,
+    distinct_polls,
     judge_polls,
     usable_records,
 )
@@ -82,8 +83,9 @@ def person_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joke_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allot consecutive ids to the jokes that are new, in order of arrival."""
-    records = accepted_records(judge_polls(read_table(spark, data_dir, JOKE_POLLS), JOKES_FEED))
-    new = allot_ids(records.withColumnRenamed("id", "joke_id"), read_table(spark, data_dir, JOKES), "joke_id")
+    polls = distinct_polls(read_table(spark, data_dir, JOKE_POLLS), JOKES_FEED)
+    records = accepted_records(judge_polls(polls, JOKES_FEED)).withColumnRenamed("id", "joke_id")
+    new = allot_ids(records, read_table(spark, data_dir, JOKES), "joke_id")
     return new.select("poll_id", "id", "joke_id", F.col("fetched_at").alias("created_at"))
 
 

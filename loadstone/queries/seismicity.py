@@ -40,7 +40,8 @@ def strongest_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 STRONGEST_BY_REGION_SQL = f"""
 WITH {CATALOG_SQL}
 SELECT lower(trim(string_split(place, ',')[-1], ' ')) AS region, year(time)::INT AS event_year,
-    row_number() OVER (PARTITION BY region, event_year ORDER BY mag DESC, time, id)::INT AS position,
+    row_number() OVER (PARTITION BY region, event_year ORDER BY mag DESC, time, id)::INT
+        AS position,
     id, time, mag, place
 FROM catalog WHERE type = 'earthquake' AND time IS NOT NULL AND isfinite(mag) AND region != ''
 QUALIFY position <= 3

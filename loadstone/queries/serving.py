@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +15,10 @@ from loadstone.sources.jdbc import DatabaseTable
 from loadstone.sources.landing import read_table
 from loadstone.tables import QUAKE_DETAILS, QUAKE_EVENTS, QUAKE_FIELDS, QUAKE_LOCATIONS
 
-# The session setting that names the database to export to. Without it, the export goes to a
-# database inside Spark's own process, which the tasks of a local session alone can reach.
-DATABASE_SETTING = "spark.loadstone.export.url"
+# The session settings that name where to export to. Without an address, the export goes to a
+# database inside Spark's own process, which only the tasks of a local session can reach.
+URL_SETTING = "spark.loadstone.export.url"
+TABLE_SETTING = "spark.loadstone.export.table"
 _EMBEDDED_DATABASE = "jdbc:derby:memory:loadstone;create=true"
 
 
@@ -111,9 +111,9 @@ SELECT * REPLACE ({_EMPTY_AS_NULL}), coalesce(year(time)::VARCHAR, 'unknown') AS
 
 
 def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fact to a new database table, replace it once, and return it as read back."""
-    url = spark.conf.get(DATABASE_SETTING, _EMBEDDED_DATABASE)
-    table = DatabaseTable(url, f"quake_events_{uuid4().hex}")
+    """Write the fact to a database table, replace it once more, and return it as read back."""
+    url = spark.conf.get(URL_SETTING, _EMBEDDED_DATABASE)
+    table = DatabaseTable(url, spark.conf.get(TABLE_SETTING, "quake_events_export"))
     events = read_table(spark, data_dir, QUAKE_EVENTS)
     for _ in range(2):
         table.replace(events)

@@ -21,9 +21,10 @@ from loadstone.functions.geo import (
     squared_length,
     valid_position,
 )
+from loadstone.functions.times import micros
 from loadstone.functions.values import finite
 from loadstone.operators.graphs import follow_to_root, with_component_totals
-from loadstone.operators.proximity import Reach, Search, micros
+from loadstone.operators.proximity import Reach, Search
 from loadstone.reports.seismicity import plausible_magnitude
 from loadstone.session import checkpointed
 
@@ -124,7 +125,7 @@ def group_sequences(events: DataFrame, reach: Reach = SEQUENCE_LINKS) -> DataFra
     search = Search(
         reach,
         summaries={"other": (F.min, F.col("clique")), "last": (F.max, F.struct("t", *AXES))},
-        keep_apart=["clique"],
+        keep_apart=["other"],
         relevant=F.col("other") < F.col("clique"),
         settled=reach.holds("last"),
         least=(F.struct("clique", "other"), "other"),

@@ -46,7 +46,7 @@ DECLARED_LINKS = tuple(
 
 
 def audit_keys(tables: Mapping[Table, DataFrame], keys: Sequence[Key] = DECLARED_KEYS) -> DataFrame:
-    """Return one row per key: its table's rows, the null and repeated ones, and whether it holds."""
+    """Count each key's rows, the null and the repeated ones, and tell whether it holds."""
     values = (
         tables[key.table].selectExpr(f"{at} AS position", f"string(`{key.column}`) AS value")
         for at, key in enumerate(keys)
@@ -71,7 +71,9 @@ def audit_keys(tables: Mapping[Table, DataFrame], keys: Sequence[Key] = DECLARED
         "position int, table_name string, column_name string, kind string",
     )
     holds = F.expr("repeated_keys = 0 AND (kind != 'primary' OR null_rows = 0)")
-    return names.join(counts, "position", "left").drop("position").fillna(0).withColumn("holds", holds)
+    return (
+        names.join(counts, "position", "left").drop("position").fillna(0).withColumn("holds", holds)
+    )
 
 
 def audit_links(
@@ -79,16 +81,24 @@ def audit_links(
 ) -> DataFrame:
     """Return one row of counts per link, and publish the keys without a parent as `ORPHAN_KEYS`."""
     sides = (
-        tables[table].selectExpr(f"{at} AS position", f"string(`{column}`) AS key", f"{is_child} AS is_child")
+        tables[table].selectExpr(
+            f"{at} AS position", f"string(`{column}`) AS key", f"{is_child} AS is_child"
+        )
         for at, link in enumerate(links)
-        for table, column, is_child in ((link.child, link.column, True), (link.parent, *link.parent.key, False))
+        for table, column, is_child in (
+            (link.child, link.column, True),
+            (link.parent, *link.parent.key, False),
+        )
     )
     children, parents = F.col("children"), F.col("parents")
     # What is left after this is one row per orphan key, and one per link for all its other keys.
     tallies = checkpointed(
         reduce(DataFrame.union, sides)
         .groupBy("position", "key")
-        .agg(F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents"))
+        .agg(
+            F.count_if("is_child").alias("children"),
+            F.count_if(~F.col("is_child")).alias("parents"),
+        )
         .groupBy("position", F.when(parents == 0, F.col("key")).alias("orphan_key"))
         .agg(
             F.sum(children).alias("child_rows"),

@@ -76,7 +76,7 @@ def schema_drift(polls: Mapping[PollFeed, DataFrame]) -> DataFrame:
 def quarantine_polls(polls: Mapping[PollFeed, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Publish and return `POLL_REJECTS`: each poll that a load would refuse, with the `reason`."""
     rejects = (
-        judge_polls(rows, feed)
+        judge_polls(distinct_polls(rows, feed), feed)
         .where(F.col("outcome") != LOADED)
         .select(F.lit(feed.name).alias("feed"), *rows.columns, F.col("outcome").alias("reason"))
         for feed, rows in polls.items()

@@ -26,7 +26,9 @@ def with_children(people: DataFrame, **children: DataFrame) -> DataFrame:
     for name, child in children.items():
         columns = [column for column in child.columns if column not in ("id", "user_id")]
         linked = lowest_id_per_key(child, "user_id", columns).toDF("id", f"has_{name}", *columns)
-        people = people.join(linked, "id", "left").withColumn(f"has_{name}", F.isnotnull(f"has_{name}"))
+        people = people.join(linked, "id", "left").withColumn(
+            f"has_{name}", F.isnotnull(f"has_{name}")
+        )
     return people
 
 
@@ -47,7 +49,9 @@ def publish_profiles(
     address = ["city", "country", "postcode"]
     joined = with_children(
         people,
-        location=locations.select("id", "user_id", *address, "coordinates_latitude", "coordinates_longitude"),
+        location=locations.select(
+            "id", "user_id", *address, "coordinates_latitude", "coordinates_longitude"
+        ),
         login=logins.select("id", "user_id", "username"),
     )
     profiles = joined.select(
@@ -68,17 +72,22 @@ def publish_profiles(
 
 def demographics(people: DataFrame, locations: DataFrame) -> DataFrame:
     """Count people and average their ages by country, gender and decade of age, with subtotals."""
-    described = with_children(people, location=locations.select("id", "user_id", "country")).select(
-        or_unknown("country").alias("country"),
-        or_unknown("gender").alias("gender"),
-        or_unknown(F.floor(_age(), -1).cast("string")).alias("age_band"),
-        _age().alias("age"),
+    groups = {
+        "country": F.col("country"),
+        "gender": F.col("gender"),
+        "age_band": F.floor("age", -1).cast("string"),
+    }
+    finest = (
+        with_children(people, location=locations.select("id", "user_id", "country"))
+        .withColumn("age", _age())
+        .groupBy(*(or_unknown(value).alias(name) for name, value in groups.items()))
+        .agg(
+            F.count("*").alias("people"), F.sum("age").alias("years"), F.count("age").alias("ages")
+        )
     )
+    mean_age = F.try_divide(F.sum("years"), F.sum("ages")).alias("mean_age")
     return with_subtotals(
-        described,
-        ["country", "gender", "age_band"],
-        F.count("*").alias("people"),
-        F.avg("age").alias("mean_age"),
+        finest, list(groups), F.zeroifnull(F.sum("people")).alias("people"), mean_age
     )
 
 
@@ -86,7 +95,9 @@ def contested_keys(records: DataFrame, people: DataFrame, logins: DataFrame) ->
     """Find each `id_value` that polled records and stored logins show with several login uuids."""
     keyed = people.select(F.col("id").alias("user_id"), "id_value").dropna()
     stored = salted_join(logins.dropna(subset="user_id"), keyed, "user_id", spread="id")
-    sightings = records.select("id_value", F.col("login_uuid").alias("uuid")).union(stored.select("id_value", "uuid"))
+    sightings = records.select("id_value", F.col("login_uuid").alias("uuid")).union(
+        stored.select("id_value", "uuid")
+    )
     standing = keyed.select("id_value").distinct().withColumn("is_standing", F.lit(True))
     return (
         sightings.dropna()
@@ -104,21 +115,27 @@ def identity_groups(records: DataFrame, people: DataFrame, logins: DataFrame) ->
     Members that share a value are each linked to the least of them, never all to all.
     """
     polled = records.select(
-        F.concat_ws(":", F.lit("poll"), "poll_id", "position").alias("member"), "id_value", "email", "login_uuid"
+        F.concat_ws(":", F.lit("poll"), "poll_id", "position").alias(
+            "member"
+        ), "id_value", "email", "login_uuid"
     )
     stored = people.select(_stored_member("id"), "id_value", "email")
     members = checkpointed(polled.unionByName(stored, allowMissingColumns=True))
 
     identifiers = F.array("login_uuid", "id_value", F.lower(F.trim("email")))
     owners = people.select(F.col("id").alias("user_id"))
-    owned = salted_join(logins.dropna(subset="user_id"), owners, "user_id", "left_semi", spread="id")
+    owned = salted_join(
+        logins.dropna(subset="user_id"), owners, "user_id", "left_semi", spread="id"
+    )
     claims = (
         members.select("member", F.posexplode(identifiers).alias("kind", "value"))
         .union(owned.select(_stored_member("user_id"), F.lit(0), "uuid"))
         .where(F.col("value") != "")
         .select("member", F.concat_ws(":", "kind", "value").alias("identifier"))
     )
-    shared = claims.groupBy("identifier").agg(F.min("member").alias("least"), F.count("*").alias("claims"))
+    shared = claims.groupBy("identifier").agg(
+        F.min("member").alias("least"), F.count("*").alias("claims")
+    )
     edges = salted_join(claims, shared.where(F.col("claims") > 1), "identifier", spread="member")
     return with_component_totals(
         members.select("member"),

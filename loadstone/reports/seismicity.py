@@ -46,14 +46,18 @@ def by_day(events: DataFrame, strong_mag: float = 4.5) -> DataFrame:
 
 
 def strongest_per_region(events: DataFrame, top: int = 3) -> DataFrame:
-    """List the strongest earthquakes of each year and region, the text after a `place`'s last comma.
+    """List the strongest earthquakes per year and region: what follows a `place`'s last comma.
 
     Spark applies the limit before the shuffle too, so a busy region sends on few rows per task.
     """
     region = F.lower(F.trim(F.substring_index("place", ",", -1)))
-    strongest_first = Window.partitionBy("region", "event_year").orderBy(F.desc("mag"), "time", "id")
+    strongest_first = Window.partitionBy("region", "event_year").orderBy(
+        F.desc("mag"), "time", "id"
+    )
     return (
-        events.where((F.col("type") == EARTHQUAKE) & F.isnotnull("time") & finite("mag").isNotNull())
+        events.where(
+            (F.col("type") == EARTHQUAKE) & F.isnotnull("time") & finite("mag").isNotNull()
+        )
         .withColumns({"region": region, "event_year": F.year("time")})
         .where(F.col("region") != "")
         .withColumn("position", F.row_number().over(strongest_first))

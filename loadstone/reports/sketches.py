@@ -27,7 +27,10 @@ def store_event_sketches(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
         stage.dropna(subset="id")
         .groupBy(or_unknown("net").alias("net"), F.trunc("loaded_at", "month").alias("load_month"))
         # The sketch ignores empty text, which is an id like any other, so ids go in as hashes.
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("id"), _LOG_REGISTERS).alias("ids"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.xxhash64("id"), _LOG_REGISTERS).alias("ids"),
+        )
         .withColumn("load_month", F.date_format("load_month", "yyyy-MM"))
     )
     return warehouse.publish(EVENT_SKETCHES, sketches)
@@ -49,7 +52,9 @@ def measure_quantiles(stage: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(finite(measure)).alias("value_count"),
-            F.percentile_approx(finite(measure), list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+            F.percentile_approx(
+                finite(measure), list(_QUANTILES.values()), _QUANTILE_ACCURACY
+            ).alias("quantiles"),
         )
         for measure in measures
     )

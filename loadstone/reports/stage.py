@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstone.functions.times import parse_instant
+from loadstone.functions.times import micros, parse_instant
+from loadstone.functions.values import or_unknown
 from loadstone.operators.ordered import in_slices, with_preceding
 from loadstone.plans.quakes.requests import daily_window
 from loadstone.plans.quakes.responses import FIRST_DATE
@@ -15,7 +17,9 @@ from loadstone.plans.quakes.stage import ROW_ORDER, is_unfit
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import QUAKE_FIELDS, Table
 
-WINDOWED_STAGE = Table("quake_stage_windowed", "stage", "quake_windows", partition_by=("in_window",))
+WINDOWED_STAGE = Table(
+    "quake_stage_windowed", "stage", "quake_windows", partition_by=("in_window",)
+)
 
 FAULT_BY_TYPE = {"timestamp": "bad_time", "float": "out_of_range", "string": "too_long"}
 _PLACEMENTS = ("inside", "before_start", "at_end", "after_end", "no_time")
@@ -74,7 +78,10 @@ def window_counts(windowed: DataFrame) -> DataFrame:
         windowed.groupBy("logical_date", inside_id)
         .agg(*counts)
         .groupBy("logical_date")
-        .agg(*(F.sum(name).alias(name) for name in _PLACEMENTS), F.count("inside_id").alias("events_inside"))
+        .agg(
+            *(F.sum(name).alias(name) for name in _PLACEMENTS),
+            F.count("inside_id").alias("events_inside"),
+        )
     )
 
 
@@ -95,6 +102,27 @@ def stale_rows(stage: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def settling_times(stage: DataFrame, lags: Sequence[int] = (1, 2, 7, 30)) -> DataFrame:
+    """Give per network the share of events whose newest revision came within each lag, in days.
+
+    A daily run sees an event once, a fixed lag after it. This shows what a longer lag would gain.
+    """
+    instants = (parse_instant(F.col(name)).alias(name) for name in ("updated", "time"))
+    settled_after = F.unix_micros("newest.updated") - F.unix_micros("newest.time")
+    shares = (
+        F.avg((settled_after <= micros(timedelta(days))).cast("int")).alias(f"settled_in_{days}d")
+        for days in lags
+    )
+    return (
+        stage.select("id", *instants, or_unknown("net").alias("net"))
+        .dropna()
+        .groupBy("id")
+        .agg(F.max(F.struct("updated", "time", "net")).alias("newest"))
+        .groupBy("newest.net")
+        .agg(F.count("*").alias("events"), *shares)
+    )
+
+
 def calendar_stretches(stage: DataFrame, first: date = FIRST_DATE) -> DataFrame:
     """Cut the calendar from `first` into alternating stretches of dates with and without rows."""
     # The windows run over at most one row per day of the calendar.

@@ -29,7 +29,7 @@ REQUIRED_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the stored tables depend on. Tuning is left to the session's owner."""
+    """Apply the settings that the stored tables depend on. Tuning is left to the caller."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

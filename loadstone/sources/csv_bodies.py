@@ -66,7 +66,9 @@ class CsvFormat:
         """Decode one batch of bodies. The few irregular ones are first rewritten as regular."""
         header = [column.header for column in self.columns]
         line = rf"{_FILLED_FIELD}(?:,{_FILLED_FIELD}?){{{len(header) - 1}}}\r?\n"
-        regular = pc.match_substring_regex(bodies, rf"^{re.escape(','.join(header))}\r?\n(?:{line})*$")
+        regular = pc.match_substring_regex(
+            bodies, rf"^{re.escape(','.join(header))}\r?\n(?:{line})*$"
+        )
         texts = [
             body.partition("\n")[2] if is_regular else _as_regular(body, header)
             for body, is_regular in zip(bodies.to_pylist(), regular.to_pylist())
@@ -104,7 +106,7 @@ class CsvFormat:
 
 
 def _as_regular(body: str | None, declared: Sequence[str]) -> str | None:
-    """Rewrite a body's rows with exactly the declared columns, or return None if it is malformed."""
+    """Rewrite a body's rows with just the declared columns. Return None if it is malformed."""
     if not body:
         return None
     csv.field_size_limit(max(csv.field_size_limit(), len(body)))

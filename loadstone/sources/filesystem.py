@@ -19,6 +19,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    files, path = _locate(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, in order."""
+    files, path = _locate(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(path) or ()]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, where absent."""
     files, path = _locate(spark, location)

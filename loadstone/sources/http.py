@@ -70,7 +70,10 @@ class Fetcher:
                     for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                         asked = batch.slice(start, _ANSWERS_PER_BATCH)
                         answers = zip(*pool.map(self._ask, asked.to_pylist()))
-                        columns = [*asked.select(keep).columns, *map(pa.array, answers, _ANSWER_TYPES)]
+                        columns = [
+                            *asked.select(keep).columns,
+                            *map(pa.array, answers, _ANSWER_TYPES),
+                        ]
                         yield pa.record_batch(columns, schema.names)
 
         schema = StructType([*requests.select(*keep).schema.fields, *_ANSWER_FIELDS])

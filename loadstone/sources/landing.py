@@ -8,6 +8,8 @@ from loadstone.session import prepare
 from loadstone.sources import filesystem
 from loadstone.tables import Table
 
+_BYTES_PER_CORE = 16 * 2**20
+
 
 def table_path(folder: str, table: Table) -> str:
     """The file or folder that holds a table."""
@@ -25,25 +27,28 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return prepare(spark).read.schema(table.ddl).parquet(table_path(folder, table))
 
 
+def has_landed(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Tell whether a feed has ever been fetched into the folder."""
+    return filesystem.exists(spark, table_path(folder, table))
+
+
 def read_landed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read what has landed of a feed so far, which is nothing before its first fetch."""
-    if filesystem.exists(spark, table_path(folder, table)):
+    if has_landed(spark, folder, table):
         return read_table(spark, folder, table)
     return empty_table(prepare(spark), table)
 
 
 def read_bodies(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read raw answers that are about to be decoded."""
-    return over_all_cores(read_table(spark, folder, table))
-
-
-def over_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores; leave a larger one alone.
+    """Read raw answers that are about to be decoded.
 
-    Bodies compress well and are costly to decode, so even a small file is worth spreading.
+    Bodies compress well and are costly to decode, so an input too small to keep every core busy
+    is dealt out over all of them. A larger input is not shuffled.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    answers = read_table(spark, folder, table)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = filesystem.size_of(spark, table_path(folder, table)) < cores * _BYTES_PER_CORE
+    return answers.repartition(cores) if is_small else answers
 
 
 def read_stream(

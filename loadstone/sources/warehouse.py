@@ -27,7 +27,7 @@ from loadstone.sources.landing import empty_table, read_table
 from loadstone.tables import KEYED_TARGETS, Table
 
 # A merge rewrites a table of at most this many files whole; looking for matches would cost more.
-FEW_FILES = 64
+FEW_FILES = 16
 # A merge also rewrites files below this size, so that small increments do not pile up.
 SMALL_FILE_BYTES = 16 * 2**20
 

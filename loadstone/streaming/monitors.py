@@ -36,13 +36,15 @@ STRONG_ALERTS = Table(
     },
 )
 
-_SALTS = 64
 
-
-def count_by_day(stage: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def count_by_day(
+    stage: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Maintain `DAILY_COUNTS`: each event day's deliveries, distinct events and top magnitude."""
     deliveries = stage.select(
-        F.to_date(parse_instant(F.col("time"))).alias("event_date"), "id", finite("mag").alias("mag")
+        F.to_date(parse_instant(F.col("time"))).alias("event_date"), "id", finite("mag").alias(
+            "mag"
+        )
     ).dropna(subset=["event_date", "id"])
     events = _distinct(deliveries.drop("mag")).withColumn("is_event", F.lit(True))
     totals = (
@@ -57,9 +59,13 @@ def count_by_day(stage: DataFrame, warehouse: Warehouse, every: str | None = Non
     return keep_current(totals, warehouse, DAILY_COUNTS, every)
 
 
-def track_events(stage: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_events(
+    stage: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Maintain `EVENT_STATES`: each event's deliveries, range of magnitude and newest revision."""
-    revision = F.struct(parse_instant(F.col("updated")).alias("updated"), *ROW_ORDER, "status", "mag")
+    revision = F.struct(
+        parse_instant(F.col("updated")).alias("updated"), *ROW_ORDER, "status", "mag"
+    )
     states = (
         stage.dropna(subset="id")
         .groupBy("id")
@@ -71,7 +77,9 @@ def track_events(stage: DataFrame, warehouse: Warehouse, every: str | None = Non
             F.max(finite("mag")).alias("max_mag"),
             F.max(revision).alias("newest"),
         )
-        .withColumns({f"newest_{name}": F.col(f"newest.{name}") for name in ("updated", "status", "mag")})
+        .withColumns(
+            {f"newest_{name}": F.col(f"newest.{name}") for name in ("updated", "status", "mag")}
+        )
     )
     return keep_current(states.drop("newest"), warehouse, EVENT_STATES, every)
 
@@ -101,7 +109,9 @@ def alert_strong_events(
 
     The alerts already raised are the only state, so a replayed batch raises none again.
     """
-    known = standing_events.select("id", F.lit("upgraded").alias("kind"), F.col("mag").alias("standing_mag"))
+    known = standing_events.select(
+        "id", F.lit("upgraded").alias("kind"), F.col("mag").alias("standing_mag")
+    )
     already_strong = F.coalesce(finite("standing_mag") >= strong_mag, F.lit(False))
 
     def raise_alerts(batch: DataFrame) -> None:
@@ -110,7 +120,10 @@ def alert_strong_events(
             candidates = load.hold(batch.groupBy("id").agg(first).select("id", "first.*"))
             # The semi joins spare the large tables a shuffle when the batch can be broadcast.
             raised, standing = (
-                table.join(candidates, "id", "left_semi") for table in (load.read(STRONG_ALERTS), known)
+                table.join(candidates, "id", "left_semi") for table in (
+                    load.read(STRONG_ALERTS),
+                    known,
+                )
             )
             alerts = candidates.join(raised, "id", "left_anti").join(standing, "id", "left")
             load.append(STRONG_ALERTS, alerts.where(~already_strong).fillna({"kind": "new"}))

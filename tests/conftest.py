@@ -26,13 +26,13 @@ TABLE_SETS = os.environ.get("TEST_TABLE_SETS", f"sf0.01,{AWKWARD}").split(",")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # The inputs are tiny, so a quick start matters more than the optimising compiler.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.system.home={scratch}")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(scratch / "tables"))

@@ -68,7 +68,10 @@ def test_approx_frequent_keys(spark, data_dir):
     columns = ("id", "net", "place", "magtype")
     counts = Counter((name, row[name]) for row in rows for name in columns if row[name] is not None)
 
-    found = {row[:2]: row.approx_rows for row in estimates.approx_frequent_keys(spark, data_dir).collect()}
+    found = {
+        row[:2]: row.approx_rows
+        for row in estimates.approx_frequent_keys(spark, data_dir).collect()
+    }
     assert {key for key, count in counts.items() if count >= 0.02 * len(rows)} <= found.keys()
     for key, estimate in found.items():
         assert counts[key] >= 0.01 * len(rows)
@@ -138,7 +141,9 @@ def test_aftershock_forecast(spark, data_dir):
     }
     found = estimates.aftershock_forecast(spark, data_dir).collect()
     assert sorted((row.cell_lat, row.cell_lon) for row in found) == sorted(cells)
-    assert {row.week_start for row in found} == {max(row["time"] for row in placed).date() + timedelta(1)}
+    assert {row.week_start for row in found} == {
+        max(row["time"] for row in placed).date() + timedelta(1)
+    }
     for row in found:
         assert row.background_events > 0 and row.triggered_events >= 0
         assert row.expected_events == pytest.approx(row.background_events + row.triggered_events)
@@ -147,7 +152,9 @@ def test_aftershock_forecast(spark, data_dir):
 def test_measurement_anomalies(spark, data_dir):
     stage = {(row["batch_id"], row["line_no"]): row for row in read_rows(data_dir, QUAKE_STAGE)}
     found = collect(estimates.measurement_anomalies(spark, data_dir))
-    assert len({(row["batch_id"], row["line_no"], row["measure"]) for row in found}) == len(found) > 0
+    assert len({(row["batch_id"], row["line_no"], row["measure"]) for row in found}) == len(
+        found
+    ) > 0
     for row in found:
         assert stage[row["batch_id"], row["line_no"]][row["measure"]] == row["value"]
         assert not row["usual_low"] <= row["value"] <= row["usual_high"]

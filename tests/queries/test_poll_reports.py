@@ -78,7 +78,9 @@ def test_joke_discovery(spark, data_dir):
 def test_identity_overwrites(spark, data_dir):
     keys = {row["id"]: row["id_value"] for row in read_rows(data_dir, PEOPLE)}
     sightings = [(record["id_value"], record["login_uuid"]) for record in flat_people(data_dir)]
-    sightings += [(keys.get(row["user_id"]), row["uuid"]) for row in read_rows(data_dir, PERSON_LOGINS)]
+    sightings += [
+        (keys.get(row["user_id"]), row["uuid"]) for row in read_rows(data_dir, PERSON_LOGINS)
+    ]
     uuids = defaultdict(list)
     for key, uuid in sightings:
         if key is not None and uuid is not None:
@@ -86,7 +88,12 @@ def test_identity_overwrites(spark, data_dir):
 
     standing = set(keys.values())
     expected = (
-        {"id_value": key, "sightings": len(seen), "uuids": len(set(seen)), "is_standing": key in standing}
+        {
+            "id_value": key,
+            "sightings": len(seen),
+            "uuids": len(set(seen)),
+            "is_standing": key in standing,
+        }
         for key, seen in uuids.items()
         if len(set(seen)) > 1
     )

@@ -17,7 +17,18 @@ from tests.support.rows import write_table
 NAN, INFINITY = float("nan"), float("inf")
 
 IDS = [*(f"ev{number}" for number in range(160)), "", "EV1", "ev1 ", " ev1", "é🌋", "￮"]
-ODD_TEXTS = [None, "", " ", " Padded ", 'a "quoted", one', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "🌋"]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    " Padded ",
+    'a "quoted", one',
+    '"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf",
+    "🌋",
+]
 PLACES = ["3 km N of Alpha, Östland", "Beta, ÖSTLAND ", "Gamma", "Delta,", "a, b, Westmark"]
 LOGICAL_DATES = [
     *(date(1661, 2, day) for day in (10, 11, 12)),
@@ -96,7 +107,11 @@ class _Maker(random.Random):
     def stage(self) -> list[dict]:
         rows = []
         for batch_id in self.sample(range(1000), 150):
-            batch = {"batch_id": batch_id, "logical_date": self.choice(LOGICAL_DATES), "loaded_at": self.moment()}
+            batch = {
+                "batch_id": batch_id,
+                "logical_date": self.choice(LOGICAL_DATES),
+                "loaded_at": self.moment(),
+            }
             for line_no in range(1, self.randint(2, 5)):
                 values = {field.staged: value for field, value in self.feed_row().items()}
                 stray = self.mostly({}, [{"logical_date": self.choice(LOGICAL_DATES)}], 0.05)
@@ -110,7 +125,10 @@ class _Maker(random.Random):
         usual = list(tables.QUAKE_HEADER)
         for request_id in range(130):
             events = [
-                {field.header: self.mostly(value, ["deep", "null", "NaN"], 0.004) for field, value in self.feed_row().items()}
+                {
+                    field.header: self.mostly(value, ["deep", "null", "NaN"], 0.004)
+                    for field, value in self.feed_row().items()
+                }
                 for _ in range(self.randint(0, 4))
             ]
             header = self.mostly(usual, [usual[::-1], ["extra", *usual], usual[1:]], 0.2)
@@ -121,12 +139,20 @@ class _Maker(random.Random):
                 [{"probe_year": year} for year in (999, 1500, 1660, 1661, 2000, 2024, None)],
                 0.25,
             )
-            rows.append({"request_id": request_id, **asked, **self.answer(self.mostly(body, [body.rstrip()]))})
+            rows.append(
+                {
+                    "request_id": request_id,
+                    **asked,
+                    **self.answer(self.mostly(body, [body.rstrip()])),
+                }
+            )
         return rows
 
     def person_values(self) -> dict:
         return {
-            "email": self.mostly(f"p{self.randrange(300)}@example.com", [None, "", " P1@Example.com "]),
+            "email": self.mostly(
+                f"p{self.randrange(300)}@example.com", [None, "", " P1@Example.com "]
+            ),
             "login_uuid": self.mostly(f"u{self.randrange(300)}", [None, "", "DOC-1"]),
             "location_city": self.mostly(f"City {self.randrange(1000)}", ODD_TEXTS),
             "phone": self.mostly("555-0100", [None, "z" * 255 + " "]),
@@ -142,10 +168,16 @@ class _Maker(random.Random):
                     location_postcode=self.choice([12345, "00123", -1, 10**25, None]),
                     nat=self.mostly("XA", [ABSENT, ABSENT, "x" * 256], 0.1),
                 )
-                | self.mostly({}, [{"geo": {"tag": 1.5, "deep": {"er": [], "none": {}}}}, {"Geo Tag?": True}])
+                | self.mostly(
+                    {}, [{"geo": {"tag": 1.5, "deep": {"er": [], "none": {}}}}, {"Geo Tag?": True}]
+                )
                 for _ in range(self.mostly(1, [0, 2, 3, 5], 0.4))
             ]
-            document = self.mostly({"results": records}, [{"results": "none"}, [records], {"results": [*records, 1]}], 0.06)
+            document = self.mostly(
+                {"results": records},
+                [{"results": "none"}, [records], {"results": [*records, 1]}],
+                0.06,
+            )
             rows.append({"poll_id": poll_id, **self.answer(json.dumps(document))})
         return rows
 
@@ -153,11 +185,15 @@ class _Maker(random.Random):
         rows = []
         for poll_id in range(120):
             document = joke(
-                self.mostly(self.randrange(30), [None, None, "7", 1.0, True, 2**63 - 1, 2**63], 0.2),
+                self.mostly(
+                    self.randrange(30), [None, None, "7", 1.0, True, 2**63 - 1, 2**63], 0.2
+                ),
                 type=self.mostly("general", [None, "t" * 50 + "  ", "t" * 51, 3]),
                 punchline=self.mostly(f"Line {poll_id}", ODD_TEXTS),
             )
-            body = json.dumps(self.mostly(document, [[document], {"setup": "only"}, document | {"votes": 3}], 0.1))
+            body = json.dumps(
+                self.mostly(document, [[document], {"setup": "only"}, document | {"votes": 3}], 0.1)
+            )
             rows += [{"poll_id": poll_id, **self.answer(body)}] * self.mostly(1, [2, 4])
         return rows
 
@@ -165,8 +201,15 @@ class _Maker(random.Random):
         events = []
         for event_id in IDS[:130] + IDS[-4:]:
             start = self.choice([datetime(2000, 12, 31), datetime(2021, 3, 31)])
-            time = start + timedelta(hours=self.choice([0, 1, 24, 72, 168]), seconds=self.choice([0, 0, 16, 17]))
-            near = [degrees + self.choice([0, 0.01, -0.08, -0.4]) for degrees in self.choice(HOT_SPOTS)]
+            time = (
+                start
+                + timedelta(
+                    hours=self.choice([0, 1, 24, 72, 168]), seconds=self.choice([0, 0, 16, 17])
+                )
+            )
+            near = [
+                degrees + self.choice([0, 0.01, -0.08, -0.4]) for degrees in self.choice(HOT_SPOTS)
+            ]
             latitude, longitude = self.mostly(near, ODD_POSITIONS)
             measures = {
                 name: self.mostly(self.randrange(1, 40) / 8, [None, NAN, INFINITY, 0.0, -1.0, 1e30])
@@ -181,38 +224,54 @@ class _Maker(random.Random):
                     "type": self.mostly("earthquake", [None, "Earthquake", "quarry blast"]),
                     "status": self.mostly("reviewed", ["automatic", *ODD_TEXTS], 0.3),
                     "time": self.mostly(time, [None, time + timedelta(microseconds=1)]),
-                    "mag": self.mostly(self.randrange(8, 28) / 4, [None, NAN, INFINITY, -9.99, -2, -0.1, 10], 0.2),
+                    "mag": self.mostly(
+                        self.randrange(8, 28) / 4, [None, NAN, INFINITY, -9.99, -2, -0.1, 10], 0.2
+                    ),
                     "mag_type": self.choice(["ml", "mb", "ML", " mb ", "", None]),
                     "latitude": latitude,
                     "longitude": longitude,
                     "place": self.mostly(self.choice(PLACES), ODD_TEXTS, 0.3),
                     "net": self.choice(["aa", "bb", "AA", "", "unknown", None]),
-                    "updated": self.choice([None, datetime(2021, 3, 14, 12, 0, 0, 500000), self.moment()]),
+                    "updated": self.choice(
+                        [None, datetime(2021, 3, 14, 12, 0, 0, 500000), self.moment()]
+                    ),
                     "mag_source": self.choice(["NA", "null", *ODD_TEXTS]),
                     "updated_at": self.choice([None, datetime(2023, 1, 1), datetime(2030, 1, 1)]),
                 }
             )
-        return {table: [row for row in events if self.random() < 0.93] for table in tables.EVENT_TABLES}
+        return {
+            table: [row for row in events if self.random() < 0.93] for table in tables.EVENT_TABLES
+        }
 
     def standing_people(self) -> dict:
         def rows() -> list[dict]:
             return [
                 {
-                    **{name.partition("_")[2] or name: value for name, value in self.person_values().items()},
+                    **{
+                        name.partition("_")[2] or name: value
+                        for name, value in self.person_values().items()
+                    },
                     "id": row_id,
                     "user_id": self.mostly(self.randrange(45), [None]),
                     "id_value": self.choice(KEYS[10:]),
                     "gender": self.choice(["female", "male", "Male", "all", None]),
-                    "dob_age": self.choice(["7", "043", "49", "120", "1200", "-3", "4 ", "٤٣", "12\n", None]),
+                    "dob_age": self.choice(
+                        ["7", "043", "49", "120", "1200", "-3", "4 ", "٤٣", "12\n", None]
+                    ),
                     "country": self.choice(["Xanadu", "unknown", "", None]),
-                    "coordinates_latitude": self.choice(["10.50", "+3", "-0", "1e3", ".5", "5.", "NaN", None]),
+                    "coordinates_latitude": self.choice(
+                        ["10.50", "+3", "-0", "1e3", ".5", "5.", "NaN", None]
+                    ),
                     "username": f"user{row_id}",
                     "created_at": self.choice([None, datetime(2023, 1, 1), datetime(2030, 1, 1)]),
                 }
                 for row_id in self.sample(range(40), 30)
             ]
 
-        return {table: rows() for table in (tables.PEOPLE, tables.PERSON_LOCATIONS, tables.PERSON_LOGINS)}
+        return {
+            table: rows()
+            for table in (tables.PEOPLE, tables.PERSON_LOCATIONS, tables.PERSON_LOGINS)
+        }
 
     def standing_jokes(self) -> list[dict]:
         return [

@@ -83,5 +83,9 @@ def person_poll(poll_id: int, *records: dict, **columns: object) -> dict:
 
 
 def joke(joke_id: object, **members: object) -> dict:
-    usual = {"type": "general", "setup": "Why was the row late?", "punchline": "It missed its window."}
+    usual = {
+        "type": "general",
+        "setup": "Why was the row late?",
+        "punchline": "It missed its window.",
+    }
     return {"id": joke_id, **usual, **members}

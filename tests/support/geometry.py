@@ -15,7 +15,11 @@ def is_valid(row: dict) -> bool:
 def unit_vectors(positions: Sequence[Sequence[float]]) -> np.ndarray:
     latitude, longitude = np.radians(positions).T
     return np.column_stack(
-        [np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]
+        [
+            np.cos(latitude) * np.cos(longitude),
+            np.cos(latitude) * np.sin(longitude),
+            np.sin(latitude),
+        ]
     )
 
 

@@ -71,7 +71,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]
+) -> None:
     """Compare rows in any order, allowing floating-point numbers to differ by rounding."""
     actual, expected = collect(actual), collect(expected)
     inexact = {name for row in actual for name, value in row.items() if isinstance(value, float)}

@@ -37,7 +37,10 @@ def csv_rows(body: str | None) -> list[dict] | None:
     if not set(QUAKE_HEADER) <= set(reader.fieldnames or ()) or any(None in row for row in rows):
         return None
     return [
-        {name: None if row[name] in ("", "NA", "NaN", "null") else row[name] for name in QUAKE_HEADER}
+        {
+            name: None if row[name] in ("", "NA", "NaN", "null") else row[name]
+            for name in QUAKE_HEADER
+        }
         for row in rows
     ]
 
@@ -85,7 +88,9 @@ def judge_response(response: dict) -> tuple[str, list[dict]]:
 
 
 def daily_responses(folder: str) -> list[dict]:
-    responses = sorted(read_rows(folder, tables.QUAKE_RESPONSES), key=itemgetter("fetched_at", "request_id"))
+    responses = sorted(
+        read_rows(folder, tables.QUAKE_RESPONSES), key=itemgetter("fetched_at", "request_id")
+    )
     return [response for response in responses if response["logical_date"]]
 
 
@@ -104,9 +109,14 @@ class Quakes:
         for response in responses:
             outcome, rows = judge_response(response)
             for row in rows:
-                row |= {"updated_at": response["fetched_at"], **pick(response, "logical_date request_id")}
+                row |= {
+                    "updated_at": response["fetched_at"],
+                    **pick(response, "logical_date request_id"),
+                }
                 year = row["time"].year if row["time"] else 0
-                row["partition_name"] = "default" if year < 1661 else "old" if year < 2000 else str(year)
+                row["partition_name"] = (
+                    "default" if year < 1661 else "old" if year < 2000 else str(year)
+                )
                 self.history.append(row)
                 if outcome == "loaded":
                     self.events[row["id"]] = row
@@ -161,7 +171,9 @@ def judged_polls(folder: str, feed: str) -> list[dict]:
             return "bad_json", []
         if records is None:
             return "bad_shape", []
-        if any(len(str(record.get(path)).rstrip(" ")) > limit for record in records for path in limited):
+        if any(
+            len(str(record.get(path)).rstrip(" ")) > limit for record in records for path in limited
+        ):
             return "too_long", records
         keys = [str(record[key]) for record in records if record.get(key) is not None]
         return None if len(set(keys)) == len(keys) else "repeated_key", records
@@ -204,7 +216,11 @@ class SerialTable:
         key = values[self._table.natural_key]
         row = self.by_key.get(key)
         if row is None:
-            row = {"id": 2**62 + len(self.rows), "standing_id": None, "created_at": poll["fetched_at"]}
+            row = {
+                "id": 2**62 + len(self.rows),
+                "standing_id": None,
+                "created_at": poll["fetched_at"],
+            }
             self.rows.append(row)
             if key is not None:
                 self.by_key[key] = row
@@ -221,7 +237,9 @@ def loaded_people(folder: str) -> dict[Table, list[dict]]:
     for record in flat_people(folder):
         if record["reason"] is None:
             values = {
-                name.removeprefix("location_").removeprefix("login_"): value[:255] if isinstance(value, str) else value
+                name.removeprefix("location_").removeprefix("login_"): value[:255]
+                if isinstance(value, str)
+                else value
                 for name, value in record.items()
             }
             stored = people.upsert(values, record)
@@ -235,7 +253,11 @@ def loaded_people(folder: str) -> dict[Table, list[dict]]:
     keys = {row["id"]: row["id_value"] for row in people.rows}
     for row in locations.rows + logins.rows:
         row["id_value"] = keys.get(row["user_id"])
-    return {tables.PEOPLE: people.rows, tables.PERSON_LOCATIONS: locations.rows, tables.PERSON_LOGINS: logins.rows}
+    return {
+        tables.PEOPLE: people.rows,
+        tables.PERSON_LOCATIONS: locations.rows,
+        tables.PERSON_LOGINS: logins.rows,
+    }
 
 
 def loaded_jokes(folder: str) -> list[dict]:
@@ -244,7 +266,10 @@ def loaded_jokes(folder: str) -> list[dict]:
     for poll in judged_polls(folder, "jokes"):
         if poll["reason"] is None:
             (record,) = poll["records"]
-            values = record | {"joke_id": record["id"], "joke_type": record["type"] and record["type"][:50]}
+            values = (
+                record
+                | {"joke_id": record["id"], "joke_type": record["type"] and record["type"][:50]}
+            )
             jokes.upsert(values, poll)
     return jokes.rows
 

@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 from loadstone.sources.csv_bodies import CsvColumn, CsvFormat
 from loadstone.sources.json_bodies import JsonFormat, Leaf
 
-CSV = CsvFormat((CsvColumn("Id", "id"), CsvColumn("mag", "mag", numeric=True), CsvColumn("place", "place")))
+CSV = CsvFormat(
+    (CsvColumn("Id", "id"), CsvColumn("mag", "mag", numeric=True), CsvColumn("place", "place"))
+)
 JSON = JsonFormat((Leaf("n", (int,)), Leaf("name.first", (str, int))), envelope="results")
 
 
@@ -45,11 +47,23 @@ def test_csv_rows(body, rows):
 
 @pytest.mark.parametrize(
     "body",
-    [None, "", "\n", "<html>", "id,mag,place\n", 'Id,mag,place\na,1,"cut', "Id,mag,place\na,1,p,\n"],
+    [
+        None,
+        "",
+        "\n",
+        "<html>",
+        "id,mag,place\n",
+        'Id,mag,place\na,1,"cut',
+        "Id,mag,place\na,1,p,\n",
+    ],
 )
 def test_a_malformed_csv_body_spoils_no_other(body):
     good = "Id,mag,place\na,1,p\n"
-    assert decode_csv(good, body, good) == [[("a", 1.0, "p", False)], None, [("a", 1.0, "p", False)]]
+    assert decode_csv(good, body, good) == [
+        [("a", 1.0, "p", False)],
+        None,
+        [("a", 1.0, "p", False)],
+    ]
 
 
 @pytest.mark.parametrize("header", ["Id,mag,place", "Id,mag,place,spare"])
@@ -59,7 +73,9 @@ def test_a_very_long_csv_field_is_kept_whole(header):
 
 
 TEXTS = st.text(alphabet='a ,"\\\r\n\0é🌋﻿', min_size=1)
-ROWS = st.lists(st.tuples(TEXTS, st.none() | st.floats(allow_nan=False), st.none() | TEXTS), max_size=4)
+ROWS = st.lists(
+    st.tuples(TEXTS, st.none() | st.floats(allow_nan=False), st.none() | TEXTS), max_size=4
+)
 HEADERS = st.just(["Id", "mag", "place"]) | st.permutations(["Id", "mag", "place", "spare"])
 
 
@@ -77,7 +93,11 @@ def test_any_written_csv_reads_back(documents):
 
 
 def test_json_records_keep_null_empty_and_digits_apart():
-    records = [{"n": 1, "name": {"first": 10**30, "extra": []}}, {"name": {"first": ""}}, {"name": None}]
+    records = [
+        {"n": 1, "name": {"first": 10**30, "extra": []}},
+        {"name": {"first": ""}},
+        {"name": None},
+    ]
     assert decode_json(json.dumps({"results": records}, indent=1)) == {
         "records": [
             {"n": 1, "name": {"first": "1" + "0" * 30}},
@@ -94,7 +114,15 @@ def test_half_a_surrogate_pair_does_not_fail_the_task():
 
 
 @pytest.mark.parametrize(
-    "body", [None, "", "{", '{"results": []} more', "{'results': []}", '{"results": NaN}', "[" * 100_000],
+    "body", [
+        None,
+        "",
+        "{",
+        '{"results": []} more',
+        "{'results': []}",
+        '{"results": NaN}',
+        "[" * 100_000,
+    ],
     ids=lambda body: repr(body)[:24],
 )
 def test_bad_json(body):

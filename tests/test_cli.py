@@ -36,7 +36,9 @@ def test_a_strict_day_reports_refusals_and_its_events_can_be_exported(spark, pla
     assert main(["backfill", "--strict", *places]) == 0
 
     assert main(["export-csv", str(tmp_path / "catalog"), at]) == 0
-    assert tuples(read_exported_catalog(spark, str(tmp_path / "catalog")), "id", "year") == [("a", "2024")]
+    assert tuples(read_exported_catalog(spark, str(tmp_path / "catalog")), "id", "year") == [
+        ("a", "2024")
+    ]
 
     url = "jdbc:derby:memory:commands;create=true"
     assert main(["export-jdbc", "quake_events", f"--url={url}", at]) == 0
@@ -45,5 +47,7 @@ def test_a_strict_day_reports_refusals_and_its_events_can_be_exported(spark, pla
 
 def test_a_query_writes_its_result(spark, tmp_path):
     write_table(tmp_path, QUAKE_RESPONSES, [response(1)])
-    assert main(["query", "quake_run_ledger", f"--data={tmp_path}", f"--output={tmp_path}/out"]) == 0
+    assert main(
+        ["query", "quake_run_ledger", f"--data={tmp_path}", f"--output={tmp_path}/out"]
+    ) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out"), "outcome") == [("empty",)]

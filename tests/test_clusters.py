@@ -36,7 +36,9 @@ def swarms(tmp_path_factory) -> str:
                     "id": event_id,
                     "event_id": event_id,
                     "time": datetime(1970, 1, 2) + timedelta(hours=chance.gauss(0, hours)),
-                    "mag": chance.choice([round(3 + chance.expovariate(0.7), 1)] * 20 + [None, math.nan]),
+                    "mag": chance.choice(
+                        [round(3 + chance.expovariate(0.7), 1)] * 20 + [None, math.nan]
+                    ),
                     "latitude": latitude - abs(chance.gauss(0, degrees)),
                     "longitude": (east + 180) % 360 - 180,
                     "net": chance.choice(["aa"] * 6 + ["bb", "cc", None]),
@@ -58,6 +60,8 @@ def swarms(tmp_path_factory) -> str:
     ],
     ids=["followers", "duplicates", "chains", "sequences"],
 )
-def test_splitting_crowded_boxes_loses_and_doubles_nothing(spark, swarms, monkeypatch, query, all_pairs):
+def test_splitting_crowded_boxes_loses_and_doubles_nothing(
+    spark, swarms, monkeypatch, query, all_pairs
+):
     monkeypatch.setattr(proximity, "SMALL_BOX", 12)
     assert_same_rows(query(spark, swarms), run_sql(swarms, all_pairs))

@@ -65,14 +65,18 @@ def test_a_landed_poll_is_never_asked_again(spark, tmp_path):
         return 500, None
 
     for count in (3, 5):
-        fetch_polls(spark.range(count).toDF("poll_id"), JOKES_FEED, ENDPOINT, landing, Fetcher(counting))
+        fetch_polls(
+            spark.range(count).toDF("poll_id"), JOKES_FEED, ENDPOINT, landing, Fetcher(counting)
+        )
     assert sorted(call.stem for call in calls.iterdir()) == list("01234")
     assert read_landed(spark, landing, JOKE_POLLS).count() == 5
     assert tuples(next_polls(spark, JOKES_FEED, landing, 2)) == [(5,), (6,)]
 
 
 def test_the_probe_ignores_modern_rows_that_stray_into_old_years(spark, tmp_path):
-    stray, old = event("stray", time="2019-05-17T11:27:14Z"), event("old", time="1661-02-11T12:00:00Z")
+    stray, old = event("stray", time="2019-05-17T11:27:14Z"), event(
+        "old", time="1661-02-11T12:00:00Z"
+    )
     bodies = {1659: csv_body([]), 1660: csv_body([stray]), 1661: csv_body([stray, old])}
     service = Fetcher(lambda request, timeout: (200, bodies[request["probe_year"]]))
     fetch_years(spark, ENDPOINT, str(tmp_path), range(1659, 1662), service)

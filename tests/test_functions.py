@@ -13,7 +13,9 @@ from loadstone.session import literal_table
 
 def assert_maps(spark, function, kind, cases):
     rows = literal_table(spark, [(value,) for value in cases], f"value {kind}")
-    assert [row[0] for row in rows.select(function(F.col("value"))).collect()] == list(cases.values())
+    assert [row[0] for row in rows.select(function(F.col("value"))).collect()] == list(
+        cases.values()
+    )
 
 
 def test_only_existing_iso_instants_are_readable(spark):
@@ -40,7 +42,15 @@ def test_partition_name(spark, dec31_to_default, expected):
     def route(text):
         return partition_name(text.cast("timestamp"), dec31_to_default=dec31_to_default)
 
-    days = ["1660-06-01", "1661-01-01", "1998-12-31", "1999-12-31", "2000-01-01", "2000-12-31", None]
+    days = [
+        "1660-06-01",
+        "1661-01-01",
+        "1998-12-31",
+        "1999-12-31",
+        "2000-01-01",
+        "2000-12-31",
+        None,
+    ]
     assert_maps(spark, route, "string", dict(zip(days, expected.split())))
 
 

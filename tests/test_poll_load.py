@@ -40,26 +40,36 @@ def test_a_poll_counts_once_however_often_it_is_loaded(warehouse, load_jokes):
     assert load_jokes(keyless, keyless, refused).outcomes == {"loaded": 1, "bad_shape": 1}
     assert not load_jokes(keyless, refused).outcomes
     assert warehouse.read(JOKES).count() == 1
-    assert tuples(refused_polls(warehouse, JOKES_FEED), "outcome", "body") == [("bad_shape", refused["body"])]
+    assert tuples(refused_polls(warehouse, JOKES_FEED), "outcome", "body") == [
+        ("bad_shape", refused["body"])
+    ]
 
 
 def test_children_follow_their_person_and_keyless_ones_stay_unlinked(warehouse, load_people):
     load_people(person_poll(1, person("", location_city="Old"), person(None, location_city="Lone")))
     load_people(person_poll(2, person("", location_city="New"), person(None, location_city="Lone")))
 
-    assert tuples(warehouse.read(PEOPLE), "id_value", "created_at") == [(None, hour(1)), (None, hour(2)), ("", hour(1))]
+    assert tuples(warehouse.read(PEOPLE), "id_value", "created_at") == [
+        (None, hour(1)),
+        (None, hour(2)),
+        ("", hour(1)),
+    ]
     locations = tuples(warehouse.read(PERSON_LOCATIONS), "id", "user_id", "city")
     assert [row[1:] for row in locations] == [(1, "New"), (None, "Lone"), (None, "Lone")]
     assert tuples(warehouse.read(PERSON_LOGINS), "user_id") == [(None,), (None,), (1,)]
 
 
 def test_a_new_person_does_not_adopt_an_orphaned_login(spark, warehouse, load_people):
-    warehouse.publish(PERSON_LOGINS, frame(spark, PERSON_LOGINS, [{"id": 1, "user_id": 1, "uuid": "orphan"}]))
+    warehouse.publish(
+        PERSON_LOGINS, frame(spark, PERSON_LOGINS, [{"id": 1, "user_id": 1, "uuid": "orphan"}])
+    )
     load_people(person_poll(1, person("A-1", login_uuid="own")))
     assert tuples(warehouse.read(PERSON_LOGINS), "user_id", "uuid") == [(1, "orphan"), (2, "own")]
 
 
-def test_a_failed_child_merge_publishes_no_parent_and_can_be_run_again(warehouse, load_people, monkeypatch):
+def test_a_failed_child_merge_publishes_no_parent_and_can_be_run_again(
+    warehouse, load_people, monkeypatch
+):
     merge = Load.merge
 
     def fail_on_logins(load, table, changes):

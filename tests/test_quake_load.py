@@ -53,7 +53,12 @@ def test_a_late_answer_wins_only_in_a_daily_run(warehouse, answers):
 def test_backfilled_ranges_let_the_later_date_beat_the_later_fetch(warehouse, answers):
     responses = answers(
         response(1, event("a", mag=1), logical_date=date(2001, 1, 1)),
-        response(2, event("a", mag=2), event("b", time="1999-12-30T00:00:00Z"), logical_date=date(2000, 1, 1)),
+        response(
+            2,
+            event("a", mag=2),
+            event("b", time="1999-12-30T00:00:00Z"),
+            logical_date=date(2000, 1, 1),
+        ),
         response(3, event("c"), logical_date=date(1999, 12, 31)),
     )
     backfill(responses, warehouse, last=date(2000, 6, 1))
@@ -83,7 +88,11 @@ def test_refused_responses_are_kept_and_a_day_without_rows_keeps_the_stage(wareh
     assert warehouse.read(QUAKE_EVENTS).isEmpty()
     reasons = [(3, "failed"), (4, "malformed"), (5, "unfit")]
     assert tuples(refused_responses(warehouse, HISTORY), "request_id", "outcome") == reasons
-    assert tuples(refused_responses(warehouse), "request_id", "outcome", "body")[0] == (1, "bad_key", repeated["body"])
+    assert tuples(refused_responses(warehouse), "request_id", "outcome", "body")[0] == (
+        1,
+        "bad_key",
+        repeated["body"],
+    )
 
 
 def test_a_load_that_fails_after_history_resumes_and_then_rests(warehouse, answers, monkeypatch):
@@ -112,7 +121,9 @@ def test_a_load_that_fails_after_history_resumes_and_then_rests(warehouse, answe
         (merge_with_quarantine, QUARANTINE, [(1, 2, "unfit"), (2, 1, "null_key")]),
     ],
 )
-def test_what_a_stage_load_refuses_is_kept_with_its_reason(spark, warehouse, job, kept_in, expected):
+def test_what_a_stage_load_refuses_is_kept_with_its_reason(
+    spark, warehouse, job, kept_in, expected
+):
     run = {"logical_date": date(2024, 1, 10), "loaded_at": hour(0)}
     rows = [
         {**run, "batch_id": 1, "line_no": 1, "id": "a"},

@@ -31,7 +31,9 @@ def run_with_replay(spark, warehouse, tmp_path):
         for attempt in range(2):
             for table, parts in deliveries.items():
                 land(frame(spark, table, parts[attempt]), landing, table)
-            query = start(*(read_stream(spark, landing, table) for table in deliveries), warehouse=warehouse)
+            query = start(
+                *(read_stream(spark, landing, table) for table in deliveries), warehouse=warehouse
+            )
             query.awaitTermination()
             if attempt == 0:
                 (commit,) = Path(warehouse.root).glob("_streams/*/commits/0")
@@ -43,12 +45,19 @@ def run_with_replay(spark, warehouse, tmp_path):
 
 
 def staged(batch_id, event_id, **values):
-    run = {"batch_id": batch_id, "line_no": 1, "logical_date": date(2024, 1, 10), "loaded_at": hour(batch_id)}
+    run = {
+        "batch_id": batch_id,
+        "line_no": 1,
+        "logical_date": date(2024, 1, 10),
+        "loaded_at": hour(batch_id),
+    }
     return {**run, "id": event_id, "time": "1661-02-11T12:00:00Z", **values}
 
 
 def test_quakes(warehouse, run_with_replay):
-    deliveries = [response(2, event("a", mag=2))], [response(1, event("a", mag=1), event("b", mag=1))]
+    deliveries = [response(2, event("a", mag=2))], [
+        response(1, event("a", mag=1), event("b", mag=1))
+    ]
     run_with_replay(stream_quakes, {QUAKE_RESPONSES: deliveries})
     assert tuples(warehouse.read(QUAKE_EVENTS), "id", "mag") == [("a", 2), ("b", 1)]
     assert warehouse.read(QUAKE_HISTORY).count() == 3
@@ -63,7 +72,12 @@ def test_polls(warehouse, run_with_replay):
 
 
 def test_daily_counts(warehouse, run_with_replay):
-    late = [staged(1, "a", mag=float("nan")), staged(3, "b"), staged(4, None), staged(5, "c", time="soon")]
+    late = [
+        staged(1, "a", mag=float("nan")),
+        staged(3, "b"),
+        staged(4, None),
+        staged(5, "c", time="soon"),
+    ]
     run_with_replay(monitors.count_by_day, {QUAKE_STAGE: ([staged(2, "a", mag=2.0)] * 2, late)})
     assert tuples(warehouse.read(monitors.DAILY_COUNTS)) == [(date(1661, 2, 11), 4, 2, 2.0)]
 
@@ -83,7 +97,8 @@ def test_feed_health(warehouse, run_with_replay):
     timeout = poll(24, None, http_status=None)
     jokes = [timeout], [timeout, poll(23, None)]
     run_with_replay(start, {QUAKE_RESPONSES: ([], []), PERSON_POLLS: ([], []), JOKE_POLLS: jokes})
-    assert tuples(warehouse.read(monitors.FEED_HEALTH), "window_start", "requests", "failure_rate") == [
+    windows = warehouse.read(monitors.FEED_HEALTH)
+    assert tuples(windows, "window_start", "requests", "failure_rate") == [
         (hour(0), 1, 0.0),
         *((hour(start), 2, 0.5) for start in (6, 12, 18)),
         (hour(24), 1, 1.0),
@@ -91,9 +106,18 @@ def test_feed_health(warehouse, run_with_replay):
 
 
 def test_strong_alerts(spark, warehouse, run_with_replay):
-    standing = frame(spark, QUAKE_EVENTS, [{"id": "weak", "mag": 4.0}, {"id": "strong", "mag": 5.0}])
+    standing = frame(
+        spark, QUAKE_EVENTS, [{"id": "weak", "mag": 4.0}, {"id": "strong", "mag": 5.0}]
+    )
     first = [staged(3, "weak", mag=5.0), staged(4, "strong", mag=7.0)]
-    late = [staged(1, "weak", mag=6.0), staged(2, "fresh", mag=6.0), staged(5, "endless", mag=float("inf"))]
-    run_with_replay(partial(monitors.alert_strong_events, standing_events=standing), {QUAKE_STAGE: (first, late)})
+    late = [
+        staged(1, "weak", mag=6.0),
+        staged(2, "fresh", mag=6.0),
+        staged(5, "endless", mag=float("inf")),
+    ]
+    run_with_replay(
+        partial(monitors.alert_strong_events, standing_events=standing),
+        {QUAKE_STAGE: (first, late)},
+    )
     alerts = [("fresh", "new", None, 2, 6.0), ("weak", "upgraded", 4.0, 3, 5.0)]
     assert tuples(warehouse.read(monitors.STRONG_ALERTS)) == alerts

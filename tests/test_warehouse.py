@@ -55,11 +55,15 @@ def test_held_rows_go_when_the_load_ends(spark, warehouse):
 
 
 @pytest.mark.parametrize(("changed", "rewritten"), [([5, 1_000], 1), ([1_000], 0)])
-def test_a_small_merge_leaves_the_other_files_alone(spark, tmp_path, monkeypatch, changed, rewritten):
+def test_a_small_merge_leaves_the_other_files_alone(
+    spark, tmp_path, monkeypatch, changed, rewritten
+):
     monkeypatch.setattr(warehouse_module, "FEW_FILES", 2)
     monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", 0)
     warehouse = Warehouse(spark, str(tmp_path / "name with spaces"))
-    before = warehouse.publish(FIRST, spark.range(100, numPartitions=10).withColumn("value", F.lit("old")))
+    before = warehouse.publish(
+        FIRST, spark.range(100, numPartitions=10).withColumn("value", F.lit("old"))
+    )
     with warehouse.load("pair") as load:
         load.merge(FIRST, frame(spark, FIRST, ({"id": key, "value": "new"} for key in changed)))
 
