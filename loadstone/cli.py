@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.plans.bootstrap import create_missing
+from loadstone.plans.ledger import LoadResult
 from loadstone.plans.maintenance import consolidate, superseded_folders
 from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.requests import fetch_polls, next_polls
@@ -18,7 +19,6 @@ from loadstone.plans.quakes.events import read_catalog
 from loadstone.plans.quakes.files import export_catalog, stage_folder, staged_folder_summary
 from loadstone.plans.quakes.load import backfill, rebuild_events, run_day
 from loadstone.plans.quakes.responses import FIRST_DATE, REFUSALS
-from loadstone.plans.result import LoadResult
 from loadstone.plans.run import FEED_TARGETS, QUAKES, run_feeds
 from loadstone.queries import find_queries
 from loadstone.reports.feeds import request_log

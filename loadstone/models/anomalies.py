@@ -45,7 +45,7 @@ def fit_usual_ranges(stage: DataFrame, warehouse: Warehouse) -> None:
 
     Each event counts once, by its last delivery, so that a stuck event cannot become the norm.
     """
-    events = last_per_key(_storable(stage).dropna(subset="id"), "id", ROW_ORDER)
+    events = last_per_key(_storable(stage).where(F.isnotnull("id")), "id", ROW_ORDER)
     ranges = (
         F.expr(
             f"if(count({name}) >= {FEWEST_VALUES},"
@@ -62,7 +62,7 @@ def flag_anomalies(stage: DataFrame, warehouse: Warehouse, threshold: float = 2.
     ranges = warehouse.read(USUAL_RANGES)
     overall = ranges.where(F.isnull("net")).select("usual").scalar()
     compared = salted_join(
-        _storable(stage), ranges.dropna(subset="net"), "net", "left", spread="batch_id"
+        _storable(stage), ranges.where(F.isnotnull("net")), "net", "left", spread="batch_id"
     )
     learned = (f"'{name}', {name}, coalesce(usual.{name}, overall.{name})" for name in MEASURES)
     fixed = (

@@ -30,7 +30,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -
     band = F.zeroifnull(F.signum(value) * F.floor(octave * _BANDS_PER_OCTAVE)).cast("int")
     values = (
         rows.select(*keys, finite(column).cast("double").alias("value"))
-        .dropna(subset="value")
+        .where(F.isnotnull("value"))
         .groupBy(*keys, "value")
         .count()
         .withColumn("band", band)

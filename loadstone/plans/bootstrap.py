@@ -60,7 +60,7 @@ def _for_each_table(
     def for_group(group: str) -> None:
         with warehouse.load(group) as load:
             steps = [partial(step, load, table) for table in tables if table.group == group]
-            concurrently(load.spark, steps)
+            concurrently(load.spark, *steps)
 
     groups = {table.group for table in tables}
-    concurrently(warehouse.spark, [partial(for_group, group) for group in groups])
+    concurrently(warehouse.spark, *(partial(for_group, group) for group in groups))

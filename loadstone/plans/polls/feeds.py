@@ -17,7 +17,7 @@ from loadstone.operators.reshape import (
     explode_numbered,
     flatten_structs,
 )
-from loadstone.plans.result import LOADED
+from loadstone.plans.ledger import LOADED
 from loadstone.sources.json_bodies import JsonFormat, Leaf
 from loadstone.tables import (
     JOKE_POLLS,
@@ -65,6 +65,11 @@ class PollFeed:
     parent: Table
     children: tuple[Table, ...] = ()
 
+    @property
+    def key(self) -> str:
+        """The parent's column that holds the key leaf."""
+        return self.parent.natural_key
+
     @property
     def stage(self) -> Table:
         """The flattened records of the last load."""
@@ -78,7 +83,7 @@ class PollFeed:
     @property
     def newest(self) -> Table:
         """Each key's newest record and first arrival, against which late polls are weighed."""
-        return Table(f"{self.name}_newest", "stage", self.name, key=(self.parent.natural_key,))
+        return Table(f"{self.name}_newest", "stage", self.name, key=(self.key,))
 
 
 # The leaves of a person record.

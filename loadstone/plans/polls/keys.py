@@ -30,7 +30,7 @@ def allot_ids(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """
     arrivals = checkpointed(records.select(key, *RECORD_ORDER))
     first = F.min(F.struct(*RECORD_ORDER)).alias("first")
-    firsts = arrivals.dropna(subset=key).groupBy(key).agg(first)
+    firsts = arrivals.where(F.isnotnull(key)).groupBy(key).agg(first)
     new = firsts.join(stored.select(key).distinct(), key, "left_anti").select(key, "first.*")
     keyless = arrivals.where(F.isnull(key))
     numbered = number_rows(new.unionByName(keyless), RECORD_ORDER, "id")

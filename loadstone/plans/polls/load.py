@@ -7,46 +7,30 @@ whatever order those run, the tables end the same but for the values of new ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.names import clean_name
-from loadstone.operators.constraints import orphan_keys, require_none
-from loadstone.operators.ordered import number_rows
-from loadstone.operators.upsert import highest_id, stored_identities
-from loadstone.plans.polls.feeds import (
-    RECORD_ORDER,
-    PollFeed,
-    accepted_records,
-    distinct_polls,
-    judge_polls,
-)
-from loadstone.plans.result import LOADED, LoadResult, count_outcomes
+from loadstone.plans.ledger import LOADED, LoadResult, count_outcomes, unlisted
+from loadstone.plans.polls.feeds import PollFeed, accepted_records, distinct_polls, judge_polls
+from loadstone.plans.polls.merge import RecordMerge
 from loadstone.session import cached, concurrently
-from loadstone.sources.warehouse import Load, Snapshot, Warehouse
+from loadstone.sources.warehouse import Snapshot, Warehouse
 from loadstone.tables import Table
 
 
-def load_polls(
-    polls: DataFrame,
-    warehouse: Warehouse,
-    feed: PollFeed,
-    children: Sequence[Table] | None = None,
-) -> LoadResult:
-    """Load the polls that the warehouse has not dealt with, into all or the given child tables.
+def load_polls(polls: DataFrame, warehouse: Warehouse, feed: PollFeed) -> LoadResult:
+    """Load the polls that are new to the warehouse. Refused ones stay in the ledger, whole.
 
     A record with a known key overwrites that row, nulls included, and the row keeps its id. A
     record without a key is always inserted, and its child rows are linked to nobody.
     """
-    polls = distinct_polls(polls, feed)
     with warehouse.load(feed.name) as load:
-        if load.has(feed.ledger):
-            polls = polls.join(load.read(feed.ledger), "poll_id", "left_anti")
+        ledger = {"is_new": load.read_if_written(feed.ledger)}
+        new = unlisted(distinct_polls(polls, feed), "poll_id", ledger).drop(*ledger)
         refused_body = F.when(F.col("outcome") != LOADED, F.col("body"))
-        with cached(judge_polls(polls, feed).withColumn("body", refused_body)) as judged:
+        with cached(judge_polls(new, feed).withColumn("body", refused_body)) as judged:
             outcomes = count_outcomes(judged)
             if not outcomes:
                 return LoadResult(outcomes)
@@ -55,11 +39,11 @@ def load_polls(
                 if not outcomes[LOADED]:
                     return 0
                 stage = load.replace(feed.stage, accepted_records(judged))
-                return _merge(load, feed, stage, feed.children if children is None else children)
+                return RecordMerge(load, feed).run(stage)
 
             store_ledger = partial(load.append, feed.ledger, judged.drop("records"))
-            merged, _ = concurrently(load.spark, [store_records, store_ledger])
-    return LoadResult(outcomes, merged)
+            merged_rows, _ = concurrently(load.spark, store_records, store_ledger)
+    return LoadResult(outcomes, merged_rows)
 
 
 def refused_polls(warehouse: Warehouse, feed: PollFeed) -> DataFrame:
@@ -81,103 +65,3 @@ def replace_stage(batch: DataFrame, warehouse: Warehouse, feed: PollFeed) -> boo
         return False
     warehouse.publish(feed.stage, batch)
     return True
-
-
-def _merge(load: Load, feed: PollFeed, stage: DataFrame, children: Sequence[Table]) -> int:
-    """Merge the parent, check the links, then merge the children. Return the rows per table."""
-    changes, *last_ids = concurrently(
-        load.spark,
-        [
-            lambda: number_rows(
-                _changes(load, feed, stage), ["first_arrival"], "arrival", load.hold
-            ),
-            *(partial(_last_id, load, table, children) for table in (feed.parent, *children)),
-        ],
-    )
-    last_id = dict(zip((feed.parent, *children), last_ids))
-    parents = _with_identity(load, feed.parent, changes, last_id[feed.parent])
-    has_key = F.isnotnull(feed.parent.natural_key)
-
-    def merge_parent() -> None:
-        load.merge(feed.parent, parents)
-        if children:
-            orphans = orphan_keys(parents.where(has_key), "id", load.read(feed.parent), "id")
-            require_none(orphans, f"Child rows would refer to ids that {feed.parent.name} lacks")
-
-    def child_changes(child: Table) -> DataFrame:
-        link = child.natural_key
-        rows = parents.withColumn(link, F.when(has_key, F.col("id"))).select(
-            *child.columns, "first_arrival", "arrival"
-        )
-        linked = rows.where(F.isnotnull(link))
-        linked = linked.join(stored_identities(load.read(child), linked.select(link)), link, "left")
-        matched = linked.unionByName(rows.where(F.isnull(link)), allowMissingColumns=True)
-        return load.hold(_with_identity(load, child, matched, last_id[child]))
-
-    newest = changes.where(has_key).drop("stored", "arrival")
-    merged, _, _, *child_rows = concurrently(
-        load.spark,
-        [
-            changes.count,
-            merge_parent,
-            lambda: load.merge(feed.newest, newest),
-            *(partial(child_changes, child) for child in children),
-        ],
-    )
-    concurrently(load.spark, [partial(load.merge, *pair) for pair in zip(children, child_rows)])
-    return merged
-
-
-def _changes(load: Load, feed: PollFeed, stage: DataFrame) -> DataFrame:
-    """Return each key's newest record so far, its `first_arrival` and its `stored` parent row.
-
-    Records without a key are all kept, since each is a row of its own.
-    """
-    limited = set(map(clean_name, feed.limited))
-    cut = (
-        f"left({name}, {feed.limit}) AS {name}" if name in limited else name
-        for name in stage.columns
-    )
-    values = stage.selectExpr(*cut).withColumnsRenamed(dict(feed.renames))
-    arrival = F.struct(*RECORD_ORDER)
-    records = values.withColumn("first_arrival", arrival)
-
-    key = feed.parent.natural_key
-    keyed = records.where(F.isnotnull(key))
-    keys = keyed.select(key).distinct()
-    if load.has(feed.newest):
-        keyed = keyed.unionByName(load.read(feed.newest).join(keys, key, "left_semi"))
-    newest = (
-        keyed.groupBy(key)
-        .agg(
-            F.max_by(F.struct(*values.drop(key).columns), arrival).alias("record"),
-            F.min("first_arrival").alias("first_arrival"),
-        )
-        .select(key, "record.*", "first_arrival")
-        .join(stored_identities(load.read(feed.parent), keys), key, "left")
-    )
-    return newest.unionByName(records.where(F.isnull(key)), allowMissingColumns=True)
-
-
-def _last_id(load: Load, table: Table, children: Sequence[Table]) -> int:
-    """The highest id that a table has or that a child refers to, lest a new row adopt an orphan."""
-    ids = load.read(table).select("id")
-    for child in children:
-        if child.references[child.natural_key] is table:
-            ids = ids.union(load.read(child).select(child.natural_key))
-    return highest_id(ids)
-
-
-def _with_identity(load: Load, table: Table, changes: DataFrame, last_id: int) -> DataFrame:
-    """Give each change the `id` and `created_at` of its `stored` row, or else new ones.
-
-    As with a database sequence, every change uses up a number, so new ids rise with arrival and
-    have gaps where a change was an update. A row that the feed itself inserted takes its key's
-    first arrival as `created_at` each time, so that a late poll can correct it.
-    """
-    is_standing = F.col("stored.id") <= load.record.standing_ids.setdefault(table.name, last_id)
-    created_at = F.when(is_standing, F.col("stored.created_at")).otherwise(
-        F.col("first_arrival.fetched_at")
-    )
-    new_id = F.col("arrival") + last_id
-    return changes.withColumns({"id": F.coalesce("stored.id", new_id), "created_at": created_at})

@@ -60,7 +60,7 @@ def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table]) -> Da
     needed = {"id"}.union(*(table.columns for table in tables))
     held = load.hold(stamped.select(*(name for name in stamped.columns if name in needed)))
     changes = held.withColumn("event_id", F.col("id"))
-    concurrently(load.spark, [partial(load.merge, table, changes) for table in tables])
+    concurrently(load.spark, *(partial(load.merge, table, changes) for table in tables))
     return held.select("id")
 
 
@@ -75,10 +75,8 @@ def merge_stage(
         refused = load.hold(refused_by_warehouse(stage))
         concurrently(
             load.spark,
-            [
-                lambda: merge_winners(load, winning_rows(_accepted(stage, refused)), tables),
-                lambda: load.append(REFUSED_BY_EVENTS, rows_of_batches(stage, refused)),
-            ],
+            lambda: merge_winners(load, winning_rows(_accepted(stage, refused)), tables),
+            lambda: load.append(REFUSED_BY_EVENTS, rows_of_batches(stage, refused)),
         )
 
 
@@ -99,14 +97,12 @@ def merge_with_quarantine(
         known = load.read(QUAKE_EVENTS).select("id", F.lit("updated").alias("action"))
         merged, bad = concurrently(
             load.spark,
-            [
-                lambda: checkpointed(merge_winners(load, winning_rows(good, ROW_ORDER), tables)),
-                partial(load.append, QUARANTINE, bad),
-            ],
+            lambda: checkpointed(merge_winners(load, winning_rows(good, ROW_ORDER), tables)),
+            partial(load.append, QUARANTINE, bad),
         )
 
     actions = merged.join(known, "id", "left").fillna({"action": "inserted"})
-    set_aside = bad.dropna(subset="id").groupBy("id").agg(F.count("*").alias("quarantined"))
+    set_aside = bad.where(F.isnotnull("id")).groupBy("id").agg(F.count("*").alias("quarantined"))
     return actions.join(set_aside, "id", "full").fillna({"quarantined": 0})
 
 

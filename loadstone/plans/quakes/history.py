@@ -68,10 +68,8 @@ def append_stage(stage: DataFrame, warehouse: Warehouse, refused: DataFrame | No
             refused = load.hold(refused_by_history(stage))
         concurrently(
             load.spark,
-            [
-                lambda: append_accepted(load, without_batches(stage, refused)),
-                lambda: load.append(REFUSED_BY_HISTORY, rows_of_batches(stage, refused)),
-            ],
+            lambda: append_accepted(load, without_batches(stage, refused)),
+            lambda: load.append(REFUSED_BY_HISTORY, rows_of_batches(stage, refused)),
         )
 
 
@@ -129,7 +127,7 @@ def as_of(deliveries: DataFrame, moments: Sequence[date], columns: Sequence[str]
     """Return, per moment and event, the `columns` of its last row loaded before that day began."""
     last_row = F.max(F.struct(*ROW_ORDER, *columns)).alias("last_row")
     return (
-        deliveries.dropna(subset="id")
+        deliveries.where(F.isnotnull("id"))
         .where(F.col("loaded_at") < utc(max(moments)))
         .withColumn("as_of", F.explode(F.lit(sorted(set(moments)))))
         .where(F.col("loaded_at") < F.col("as_of"))
@@ -147,7 +145,7 @@ def versions(deliveries: DataFrame, tracked: Sequence[str]) -> DataFrame:
     A return to an earlier state is a new version. `valid_to` is null for the current one.
     """
     distinct = (
-        deliveries.dropna(subset="id")
+        deliveries.where(F.isnotnull("id"))
         .groupBy("id", *ROW_ORDER, F.struct(*tracked).alias("state"))
         .agg(F.count("*").alias("copies"))
     )

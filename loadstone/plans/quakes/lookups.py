@@ -76,7 +76,7 @@ def serve(copy: DataFrame, lookups: Mapping[str, Column], name_column: str) -> D
     names = F.array(*(F.when(lookup, name) for name, lookup in lookups.items()))
     matches = copy.where(any_of(lookups.values()))
     named = matches.select(F.explode(names).alias(name_column), "*")
-    return named.dropna(subset=name_column).drop("band")
+    return named.where(F.isnotnull(name_column)).drop("band")
 
 
 def _store(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.times import parse_instant
 from loadstone.functions.values import any_of, beyond_float, has_repeats, request_failed, too_long
 from loadstone.operators.reshape import computed_once, explode_numbered
-from loadstone.plans.result import LOADED
+from loadstone.plans.ledger import LOADED
 from loadstone.sources.csv_bodies import CsvColumn, CsvFormat
 from loadstone.tables import QUAKE_FIELDS, TEXT_LIMIT
 

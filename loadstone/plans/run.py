@@ -61,9 +61,9 @@ def run_feeds(
         tables = FEED_TARGETS[feed]
         # Files never change, so the earlier state can be counted while the load runs.
         counts = [warehouse.read(table).count for table in tables]
-        merged_rows, *counts_before = concurrently(spark, [partial(load, feed), *counts])
+        merged_rows, *counts_before = concurrently(spark, partial(load, feed), *counts)
         create_missing(warehouse, tables)
-        counts_after = concurrently(spark, [warehouse.read(table).count for table in tables])
+        counts_after = concurrently(spark, *(warehouse.read(table).count for table in tables))
         lines = []
         for table, before, after in zip(tables, counts_before, counts_after):
             inserted = after - before
@@ -71,5 +71,5 @@ def run_feeds(
             lines.append((table.name, before, inserted, overwritten, after))
         return lines
 
-    lines = chain.from_iterable(concurrently(spark, [partial(run, feed) for feed in set(feeds)]))
+    lines = chain.from_iterable(concurrently(spark, *(partial(run, feed) for feed in set(feeds))))
     return warehouse.publish(RUN_REPORT, literal_table(spark, sorted(lines), RUN_REPORT.ddl))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,8 @@ def joke_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_child(spark: SparkSession, data_dir: str, child: Table) -> DataFrame:
     warehouse = new_warehouse(spark, standing=data_dir)
-    load_polls(read_bodies(spark, data_dir, PERSON_POLLS), warehouse, PEOPLE_FEED, children=[child])
+    feed = replace(PEOPLE_FEED, children=(child,))
+    load_polls(read_bodies(spark, data_dir, PERSON_POLLS), warehouse, feed)
     stored = warehouse.snapshot(PEOPLE.group)
     keys = stored.read(PEOPLE).select(F.col("id").alias("user_id"), "id_value")
     rows = salted_join(read_with_standing_id(stored, child), keys, "user_id", "left", spread="id")

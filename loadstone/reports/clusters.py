@@ -69,7 +69,7 @@ def duplicate_pairs(events: DataFrame, reach: Reach = SAME_SHOCK) -> DataFrame:
     An event looks only for networks that sort after its own, so a burst that a single network
     reports is never searched.
     """
-    points = _placed(events.dropna(subset="net"), "net")
+    points = _placed(events.where(F.isnotnull("net")), "net")
     t, span = F.col("t"), micros(reach.span)
     search = Search(
         reach,

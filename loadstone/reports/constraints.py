@@ -111,7 +111,7 @@ def audit_links(
         [(at, link.child.name) for at, link in enumerate(links)],
         "position int, child_table string",
     )
-    orphans = tallies.dropna(subset="orphan_key").join(names, "position")
+    orphans = tallies.where(F.isnotnull("orphan_key")).join(names, "position")
     warehouse.publish(ORPHAN_KEYS, orphans.select("child_table", "orphan_key", "child_rows"))
 
     counts = tallies.groupBy("position").agg(

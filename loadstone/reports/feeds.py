@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from loadstone.functions.names import cleaned_name
 from loadstone.functions.values import request_failed
 from loadstone.operators.ordered import in_slices, with_preceding
+from loadstone.plans.ledger import LOADED
 from loadstone.plans.polls.feeds import PollFeed, distinct_polls, judge_polls
-from loadstone.plans.result import LOADED
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import QUAKE_HEADER, Table
 
@@ -130,7 +130,7 @@ def joke_yield(records: DataFrame, jokes: DataFrame) -> DataFrame:
     is_first_day = F.col("poll_date") == F.min("poll_date").over(Window.partitionBy("id"))
     found_so_far = F.sum("new_jokes").over(Window.orderBy("poll_date"))
     return (
-        records.dropna(subset="id")
+        records.where(F.isnotnull("id"))
         .groupBy("id", F.to_date("fetched_at").alias("poll_date"))
         .count()
         .join(known.withColumn("known", F.lit(True)), "id", "left")

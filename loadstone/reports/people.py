@@ -94,7 +94,7 @@ def demographics(people: DataFrame, locations: DataFrame) -> DataFrame:
 def contested_keys(records: DataFrame, people: DataFrame, logins: DataFrame) -> DataFrame:
     """Find each `id_value` that polled records and stored logins show with several login uuids."""
     keyed = people.select(F.col("id").alias("user_id"), "id_value").dropna()
-    stored = salted_join(logins.dropna(subset="user_id"), keyed, "user_id", spread="id")
+    stored = salted_join(logins.where(F.isnotnull("user_id")), keyed, "user_id", spread="id")
     sightings = records.select("id_value", F.col("login_uuid").alias("uuid")).union(
         stored.select("id_value", "uuid")
     )
@@ -125,7 +125,7 @@ def identity_groups(records: DataFrame, people: DataFrame, logins: DataFrame) ->
     identifiers = F.array("login_uuid", "id_value", F.lower(F.trim("email")))
     owners = people.select(F.col("id").alias("user_id"))
     owned = salted_join(
-        logins.dropna(subset="user_id"), owners, "user_id", "left_semi", spread="id"
+        logins.where(F.isnotnull("user_id")), owners, "user_id", "left_semi", spread="id"
     )
     claims = (
         members.select("member", F.posexplode(identifiers).alias("kind", "value"))

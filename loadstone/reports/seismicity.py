@@ -23,7 +23,7 @@ def plausible_magnitude() -> Column:
 
 def by_day(events: DataFrame, strong_mag: float = 4.5) -> DataFrame:
     """Count events for every day from the first event's to the last's, with a 30-day total."""
-    timed = events.dropna(subset="time").withColumn("event_date", F.to_date("time"))
+    timed = events.where(F.isnotnull("time")).withColumn("event_date", F.to_date("time"))
     days = timed.groupBy("event_date").agg(
         F.count("*").alias("events"),
         F.count_if(finite("mag") >= strong_mag).alias("strong_events"),
@@ -101,7 +101,7 @@ def by_network(events: DataFrame) -> DataFrame:
     """Compare each `net` year by year on review rate, stations used and `horizontal_error`."""
     keys = ["net", "event_year"]
     measured = checkpointed(
-        events.dropna(subset="time").select(
+        events.where(F.isnotnull("time")).select(
             or_unknown("net").alias("net"),
             F.year("time").alias("event_year"),
             F.col("status").eqNullSafe("reviewed").alias("reviewed"),

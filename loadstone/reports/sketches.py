@@ -24,7 +24,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def store_event_sketches(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish and return `EVENT_SKETCHES`: a HyperLogLog of the ids per network and load month."""
     sketches = (
-        stage.dropna(subset="id")
+        stage.where(F.isnotnull("id"))
         .groupBy(or_unknown("net").alias("net"), F.trunc("loaded_at", "month").alias("load_month"))
         # The sketch ignores empty text, which is an id like any other, so ids go in as hashes.
         .agg(

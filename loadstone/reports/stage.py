@@ -37,7 +37,7 @@ def key_faults(stage: DataFrame) -> DataFrame:
         .groupBy("batch_id", "id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
         .select("batch_id", "id", problem.alias("problem"), "row_count", "variants")
-        .dropna(subset="problem")
+        .where(F.isnotnull("problem"))
     )
 
 
@@ -48,7 +48,7 @@ def value_faults(stage: DataFrame) -> DataFrame:
         for field in QUAKE_FIELDS
     )
     found = F.inline(F.array(*faults)).alias("column_name", "fault")
-    return stage.select("batch_id", "line_no", found).dropna(subset="fault").distinct()
+    return stage.select("batch_id", "line_no", found).where(F.isnotnull("fault")).distinct()
 
 
 def split_by_window(stage: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -90,7 +90,7 @@ def stale_rows(stage: DataFrame, sources: DataFrame) -> DataFrame:
     # The stored revision goes in as one more delivery, whose null order puts it first.
     deliveries = (
         stage.select("id", *ROW_ORDER, parse_instant(F.col("updated")).alias("updated"))
-        .dropna(subset="id")
+        .where(F.isnotnull("id"))
         .distinct()
         .unionByName(sources.select(F.col("event_id").alias("id"), "updated"), True)
     )

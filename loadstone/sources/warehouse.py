@@ -120,6 +120,10 @@ class Snapshot:
             raise LookupError(f"{table.name} has not been written in {self.warehouse.root}")
         return empty_table(self.spark, table)
 
+    def read_if_written(self, table: Table) -> DataFrame | None:
+        """The stored rows, or None before the table's first write."""
+        return self.read(table) if self.has(table) else None
+
     def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
         folder = self.warehouse.folder(table)
         schema = table.ddl or StructType.fromJson(self.record.schemas[table.name])

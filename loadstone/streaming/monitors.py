@@ -67,7 +67,7 @@ def track_events(
         parse_instant(F.col("updated")).alias("updated"), *ROW_ORDER, "status", "mag"
     )
     states = (
-        stage.dropna(subset="id")
+        stage.where(F.isnotnull("id"))
         .groupBy("id")
         .agg(
             F.count("*").alias("deliveries"),
