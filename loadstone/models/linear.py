@@ -47,19 +47,13 @@ def fit(
     estimator: Estimator, rows: DataFrame, features: Features, label: Column
 ) -> dict[str, float]:
     """Fit one of Spark's linear estimators and return its weights, or none if there are no rows."""
-    vector = array_to_vector(
-        F.expr(f"CAST(array({', '.join(features.values())}) AS array<double>)")
-    )
-    examples = checkpointed(
-        rows.select(vector.alias("features"), label.cast("double").alias("label"))
-    )
+    values = F.array(*map(F.expr, features.values())).cast("array<double>")
+    labelled = rows.select(array_to_vector(values), label.cast("double")).toDF("features", "label")
+    examples = checkpointed(labelled)
     if examples.isEmpty():
         return {}
     model = estimator.fit(examples)
-    return {
-        INTERCEPT: model.intercept,
-        **dict(zip(features, model.coefficients.toArray().tolist())),
-    }
+    return {INTERCEPT: model.intercept} | dict(zip(features, model.coefficients.tolist()))
 
 
 def weighted_sum(weights: Mapping[str, float], features: Features) -> Column:

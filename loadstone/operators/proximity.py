@@ -24,7 +24,9 @@ from loadstone.functions.times import micros
 from loadstone.operators.skew import salted_join
 from loadstone.session import checkpointed
 
-# The most points that are compared one by one with a seeker who opens their box.
+# The most points of a cell, and of a part of one, that a seeker compares one by one. The first is
+# higher because splitting even one cell takes several more passes.
+SMALL_CELL = 2048
 SMALL_BOX = 512
 _PARTS_BY_TIME = 16
 _PARTS_BY_AXIS = 4
@@ -36,7 +38,7 @@ _DIMENSIONS = (*AXES, "t")
 class Reach:
     """The neighbourhood of a seeker: within `radius_km` of it, from its `t_from` through `t_to`.
 
-    `span` is the longest such stretch of time. The methods give conditions on a seeker and a box.
+    Those times are at most `span` from its own. The methods give conditions on a seeker and a box.
     """
 
     radius_km: float
@@ -80,6 +82,8 @@ class Search:
         least: If only the least value of one summary is wanted for each goal, the goal and the
             summary's name. Boxes that cannot beat what has been found are then left unopened.
         time_first: Split crowded boxes by time before space, as a search for the latest should.
+        cell_size: A cell's width in neighbourhoods. Seekers overlap fewer cells if these are wide,
+            which pays where points are rarely near each other.
     """
 
     reach: Reach
@@ -89,6 +93,7 @@ class Search:
     keep_apart: Sequence[str] = ()
     least: tuple[Column, str] | None = None
     time_first: bool = False
+    cell_size: int = 2
 
     def run(self, seekers: DataFrame, points: DataFrame) -> DataFrame:
         """Return the seekers' columns with the summaries of each box or point that they find.
@@ -104,7 +109,7 @@ class Search:
             F.xxhash64(*(self._cell_index(F.col(name), name) for name in _DIMENSIONS)).alias("box"),
         )
         sizes = points.groupBy("box").count()
-        crowded = checkpointed(sizes.where(F.col("count") > SMALL_BOX).select("box"))
+        crowded = checkpointed(sizes.where(F.col("count") > SMALL_CELL).select("box"))
         if crowded.isEmpty():
             return self._open(frontier, points)
 
@@ -140,9 +145,8 @@ class Search:
             points = checkpointed(_split(points, crowded.select("box", "split", parent).distinct()))
 
     def _cell_index(self, coordinate: Column, dimension: str) -> Column:
-        """Cells are twice as wide as a neighbourhood, so it overlaps at most two per dimension."""
-        width = 2 * micros(self.reach.span) if dimension == "t" else 4 * self.reach.radius_km
-        return F.floor(coordinate / width)
+        extent = micros(self.reach.span) if dimension == "t" else 2 * self.reach.radius_km
+        return F.floor(coordinate / (extent * self.cell_size))
 
     def _with_cells_in_reach(self, seekers: DataFrame) -> DataFrame:
         radius = self.reach.radius_km

@@ -76,6 +76,7 @@ def duplicate_pairs(events: DataFrame, reach: Reach = SAME_SHOCK) -> DataFrame:
         summaries={"other": (F.max, F.struct("net", "id", *AXES, "t"))},
         relevant=F.col("other.net") > F.col("net"),
         settled=F.col("points") == 1,
+        cell_size=8,
     )
     pairs = search.run(points.withColumns({"t_from": t - span, "t_to": t + span}), points)
     ends = F.struct("id", "net"), F.struct("other.id", "other.net")

@@ -63,5 +63,6 @@ def swarms(tmp_path_factory) -> str:
 def test_splitting_crowded_boxes_loses_and_doubles_nothing(
     spark, swarms, monkeypatch, query, all_pairs
 ):
+    monkeypatch.setattr(proximity, "SMALL_CELL", 12)
     monkeypatch.setattr(proximity, "SMALL_BOX", 12)
     assert_same_rows(query(spark, swarms), run_sql(swarms, all_pairs))
