@@ -53,7 +53,8 @@ def fit(
     if examples.isEmpty():
         return {}
     model = estimator.fit(examples)
-    return {INTERCEPT: model.intercept} | dict(zip(features, model.coefficients.tolist()))
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    return {INTERCEPT: model.intercept, **weights}
 
 
 def weighted_sum(weights: Mapping[str, float], features: Features) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.values import any_of
+from loadstone.tables import Table
 
 LOADED = "loaded"
 
@@ -31,6 +32,11 @@ class LoadResult:
     merged_rows: int = 0
 
 
+def ledger_table(name: str, group: str, landing: Table) -> Table:
+    """A ledger: the landed columns, with the `body` only if it was refused, and the `outcome`."""
+    return Table(name, "stage", group, columns={**landing.columns, "outcome": "string"})
+
+
 def unlisted(answers: DataFrame, key: str, ledgers: Mapping[str, DataFrame | None]) -> DataFrame:
     """Keep the answers whose `key` some ledger lacks. None stands for a ledger not yet written.
 
@@ -46,7 +52,7 @@ def unlisted(answers: DataFrame, key: str, ledgers: Mapping[str, DataFrame | Non
                 rows = rows.join(listed, key, "left").fillna({name: True})
         return rows.where(any_of(map(F.col, ledgers)))
 
-    if all(ledger is not None for ledger in ledgers.values()):
+    if all(ledger is not None for ledger in ledgers.values()) and answers.inputFiles():
         # Ids rise as answers land, so a pass over ids alone lets the scan skip the old bodies.
         first_new = compare(answers.select(key)).agg(F.min(key)).first()[0]
         answers = answers.where(F.col(key) >= F.lit(first_new))

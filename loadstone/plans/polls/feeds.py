@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -17,7 +17,7 @@ from loadstone.operators.reshape import (
     explode_numbered,
     flatten_structs,
 )
-from loadstone.plans.ledger import LOADED
+from loadstone.plans.ledger import LOADED, ledger_table
 from loadstone.sources.json_bodies import JsonFormat, Leaf
 from loadstone.tables import (
     JOKE_POLLS,
@@ -78,7 +78,7 @@ class PollFeed:
     @property
     def ledger(self) -> Table:
         """Every poll that a load has dealt with, its outcome, and its body if it was refused."""
-        return Table(f"{self.name}_ledger", "stage", self.name)
+        return ledger_table(f"{self.name}_ledger", self.name, self.landing)
 
     @property
     def newest(self) -> Table:
@@ -140,12 +140,6 @@ def distinct_polls(polls: DataFrame, feed: PollFeed) -> DataFrame:
     return polls.dropDuplicates(["poll_id"]) if feed.lands_twice else polls
 
 
-def usable_polls(polls: DataFrame, feed: PollFeed) -> DataFrame:
-    """The distinct polls that neither failed nor are malformed, with their `records`."""
-    answered = distinct_polls(polls.where(~request_failed()), feed)
-    return feed.format.with_records(answered).where(F.isnull("fault")).drop("fault")
-
-
 def judge_polls(distinct: DataFrame, feed: PollFeed) -> DataFrame:
     """Add each distinct poll's `records` and `outcome`: `loaded`, or why a load refuses it."""
     return computed_once(feed.format.with_records(distinct), "outcome", _outcome(feed)).drop(
@@ -159,9 +153,15 @@ def flatten_records(decoded: DataFrame) -> DataFrame:
     return clean_columns(flatten_structs(records.select(*RECORD_ORDER, "record.*")))
 
 
-def usable_records(polls: DataFrame, feed: PollFeed) -> DataFrame:
-    """The flattened records of all usable polls."""
-    return flatten_records(usable_polls(polls, feed))
+def usable_records(
+    polls: DataFrame, feed: PollFeed, only: Collection[str] | None = None
+) -> DataFrame:
+    """The flattened records of the distinct polls that neither failed nor are malformed.
+
+    `only` names the leaves that are needed, which spares decoding the others.
+    """
+    answered = distinct_polls(polls.where(~request_failed()), feed)
+    return flatten_records(feed.format.with_records(answered, only))
 
 
 def accepted_records(judged: DataFrame) -> DataFrame:

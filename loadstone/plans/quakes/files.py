@@ -19,7 +19,7 @@ _DATE_IN_FILE_NAME = r"(\d{4}-\d\d-\d\d)[^/]*$"
 
 
 def stage_folder(folder: str, warehouse: Warehouse) -> None:
-    """Stage all CSV files below a folder, each by its own header, and list the malformed ones.
+    """Stage the UTF-8 CSV files below a folder, each by its own header, and list the bad ones.
 
     A file's name holds its logical date, as in `2024-01-10_17.csv`. `FILE_STAGE` gets the rows
     with their `source_file`, and `FILE_LIST` gets every file and whether it is `malformed`.
@@ -31,7 +31,7 @@ def stage_folder(folder: str, warehouse: Warehouse) -> None:
     files = texts.select(
         path.alias("source_file"),
         F.regexp_extract(path, _DATE_IN_FILE_NAME, 1).try_cast("date").alias("logical_date"),
-        F.col("value").alias("body"),
+        F.try_validate_utf8("value").alias("body"),
     )
     # A scan task takes only a few dozen files, too few to be worth a decoding task of their own.
     gathered = files.hint("rebalance")

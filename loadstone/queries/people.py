@@ -68,8 +68,9 @@ def person_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_and_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    polls = read_bodies(spark, data_dir, PERSON_POLLS)
     return (
-        usable_records(read_bodies(spark, data_dir, PERSON_POLLS), PEOPLE_FEED),
+        usable_records(polls, PEOPLE_FEED, only=["id.value", "email", "login.uuid"]),
         read_table(spark, data_dir, PEOPLE),
         read_table(spark, data_dir, PERSON_LOGINS),
     )

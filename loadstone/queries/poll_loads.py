@@ -78,7 +78,7 @@ def joke_stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each polled person record the id of the stored person with its document number."""
-    records = usable_records(read_bodies(spark, data_dir, PERSON_POLLS), PEOPLE_FEED)
+    records = usable_records(read_bodies(spark, data_dir, PERSON_POLLS), PEOPLE_FEED, ["id.value"])
     found = look_up_ids(records, read_table(spark, data_dir, PEOPLE), "id_value")
     return found.withColumnRenamed("id", "user_id")
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Any, NoReturn
 
 import pyarrow as pa
@@ -24,6 +23,7 @@ from loadstone.operators.reshape import computed_once
 BAD_JSON = "bad_json"
 BAD_SHAPE = "bad_shape"
 
+_LONGS = range(-(2**63), 2**63)
 _JSON_TYPES = {
     str: "string",
     int: "number",
@@ -57,17 +57,18 @@ class JsonFormat:
     leaves: tuple[Leaf, ...]
     envelope: str | None = None
 
-    def with_records(self, answers: DataFrame) -> DataFrame:
+    def with_records(self, answers: DataFrame, only: Collection[str] | None = None) -> DataFrame:
         """Add the `records` of `body` as nested structs, or else the `fault` that it has.
 
         Undeclared members are dropped, and a leaf that only some records lack is null in those.
         The fault is `bad_json` unless the body is exactly one JSON value. It is `bad_shape` if a
         record is no object, a leaf has a value that it does not accept, or no record has the leaf.
+        All leaves are checked, even if `only` some are returned.
         """
 
-        @F.arrow_udf(from_arrow_type(self.decode(pa.array([], pa.string())).type))
+        @F.arrow_udf(from_arrow_type(self.decode(pa.array([], pa.string()), only).type))
         def decode_json(bodies: pa.Array) -> pa.Array:
-            return self.decode(bodies)
+            return self.decode(bodies, only)
 
         decoded = computed_once(answers, "_decoded", decode_json("body"))
         return decoded.select(*answers.columns, "_decoded.*")
@@ -85,13 +86,22 @@ class JsonFormat:
 
         return json_shapes(body)
 
-    def decode(self, bodies: pa.Array) -> pa.Array:
+    def decode(self, bodies: pa.Array, only: Collection[str] | None = None) -> pa.Array:
         """Decode one batch of bodies to structs of `records` and `fault`."""
-        parsed = [self._parse(body) for body in bodies.to_pylist()]
-        records = [record for body_records, _ in parsed for record in body_records]
-        columns = {leaf.path: _column(leaf, records) for leaf in self.leaves}
-        offsets = pa.array([0, *accumulate(len(found) for found, _ in parsed)], pa.int32())
-        faults = pa.array([fault for _, fault in parsed], pa.string())
+        leaves = [leaf for leaf in self.leaves if only is None or leaf.path in only]
+        paths = [leaf.path for leaf in leaves]
+        values, offsets, faults = [], [0], []
+        for body in bodies.to_pylist():
+            records, fault = self._parse(body)
+            for record in records:
+                values.extend(map(record.get, paths))
+            offsets.append(offsets[-1] + len(records))
+            faults.append(fault)
+
+        columns = {
+            leaf.path: _column(leaf, values[at :: len(leaves)]) for at, leaf in enumerate(leaves)
+        }
+        faults = pa.array(faults, pa.string())
         lists = pa.ListArray.from_arrays(offsets, _nested(columns), mask=faults.is_valid())
         return pa.StructArray.from_arrays([lists, faults], ["records", "fault"])
 
@@ -110,19 +120,14 @@ class JsonFormat:
         return (records, None) if self._conform(records) else ([], BAD_SHAPE)
 
     def _conform(self, records: list[Record]) -> bool:
-        for leaf in self.leaves:
-            present = False
-            for record in records:
-                if leaf.path in record:
-                    present = True
-                    value = record[leaf.path]
-                    if value is not None and type(value) not in leaf.accepts:
-                        return False
-                    if str not in leaf.accepts and not -(2**63) <= (value or 0) < 2**63:
-                        return False
-            if not present:
-                return False
-        return True
+        for record in records:
+            for leaf in self.leaves:
+                value = record.get(leaf.path)
+                if value is not None and type(value) not in leaf.accepts:
+                    return False
+                if type(value) is int and str not in leaf.accepts and value not in _LONGS:
+                    return False
+        return not {leaf.path for leaf in self.leaves}.difference(*records)
 
 
 def _reject_constant(name: str) -> NoReturn:
@@ -138,8 +143,7 @@ def _flattened(members: dict, prefix: str, into: Record) -> Record:
     return into
 
 
-def _column(leaf: Leaf, records: list[Record]) -> pa.Array:
-    values = [record.get(leaf.path) for record in records]
+def _column(leaf: Leaf, values: list) -> pa.Array:
     if str not in leaf.accepts:
         return pa.array(values, pa.int64())
     try:

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from loadstone.session import prepare
 from loadstone.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.results import found, running_queries
+
+__all__ = ["found", "running_queries"]
 
 # Spark hands timestamps to Python in the process's own time zone.
 os.environ["TZ"] = "UTC"
@@ -28,7 +31,7 @@ def spark(tmp_path_factory):
     # The inputs are tiny, so a quick start matters more than the optimising compiler.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

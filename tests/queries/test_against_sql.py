@@ -7,14 +7,13 @@ import pytest
 from loadstone.queries import find_queries
 from tests.support.rows import assert_same_rows, run_sql
 
-QUERIES = find_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
+WITH_STATEMENT = [
+    pytest.param(query, statement, id=name)
+    for name, query in find_queries().items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+@pytest.mark.parametrize(("found", "statement"), WITH_STATEMENT, indirect=["found"])
+def test_query_agrees_with_its_sql(found, data_dir, statement):
+    assert_same_rows(found, run_sql(data_dir, statement))

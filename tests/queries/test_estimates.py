@@ -11,7 +11,8 @@ import pytest
 from loadstone.queries import estimates
 from loadstone.tables import QUAKE_LOCATIONS, QUAKE_STAGE
 from tests.support.geometry import distance_km, is_valid, unit_vectors
-from tests.support.rows import collect, read_rows
+from tests.support.results import result_of
+from tests.support.rows import read_rows
 from tests.support.sequential import Quakes
 
 HELD_OUT_FROM = datetime(2018, 1, 1)
@@ -29,7 +30,8 @@ def earlier_and_later(data_dir: str) -> tuple[list[dict], list[dict]]:
     )
 
 
-def test_approx_distinct_events(spark, data_dir):
+@result_of(estimates.approx_distinct_events)
+def test_approx_distinct_events(found, data_dir):
     ids = defaultdict(list)
     for row in read_rows(data_dir, QUAKE_STAGE):
         if row["id"] is not None:
@@ -37,21 +39,20 @@ def test_approx_distinct_events(spark, data_dir):
             for group in ((2, net, month), (1, net, "all"), (0, "all", "all")):
                 ids[group].append(row["id"])
 
-    found = estimates.approx_distinct_events(spark, data_dir).collect()
     assert sorted(row[:3] for row in found) == sorted(ids)
     for row in found:
         assert row.row_count == len(ids[row[:3]])
         assert row.approx_events == pytest.approx(len(set(ids[row[:3]])), rel=0.05, abs=2)
 
 
-def test_approx_measure_quantiles(spark, data_dir):
+@result_of(estimates.approx_measure_quantiles)
+def test_approx_measure_quantiles(found, data_dir):
     values = defaultdict(list)
     for row in read_rows(data_dir, QUAKE_STAGE):
         for measure in ("mag", "depth", "rms"):
             if row[measure] is not None and math.isfinite(row[measure]):
                 values[net_of(row), measure].append(row[measure])
 
-    found = estimates.approx_measure_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(values)
     for row in found:
         ordered = sorted(values[row[:2]])
@@ -63,24 +64,22 @@ def test_approx_measure_quantiles(spark, data_dir):
             assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_approx_frequent_keys(spark, data_dir):
+@result_of(estimates.approx_frequent_keys)
+def test_approx_frequent_keys(found, data_dir):
     rows = read_rows(data_dir, QUAKE_STAGE)
     columns = ("id", "net", "place", "magtype")
     counts = Counter((name, row[name]) for row in rows for name in columns if row[name] is not None)
 
-    found = {
-        row[:2]: row.approx_rows
-        for row in estimates.approx_frequent_keys(spark, data_dir).collect()
-    }
-    assert {key for key, count in counts.items() if count >= 0.02 * len(rows)} <= found.keys()
-    for key, estimate in found.items():
+    estimated = {row[:2]: row.approx_rows for row in found}
+    assert {key for key, count in counts.items() if count >= 0.02 * len(rows)} <= estimated.keys()
+    for key, estimate in estimated.items():
         assert counts[key] >= 0.01 * len(rows)
         assert abs(estimate - counts[key]) <= 0.005 * len(rows)
 
 
-def test_event_type_classifier(spark, data_dir):
+@result_of(estimates.event_type_classifier)
+def test_event_type_classifier(found, data_dir):
     earlier, later = earlier_and_later(data_dir)
-    found = estimates.event_type_classifier(spark, data_dir).collect()
     labels = {row["id"]: row["type"] and row["type"] != "earthquake" for row in later}
     assert {row.id: row.is_other for row in found} == labels
     assert all(0 <= row.score <= 1 for row in found)
@@ -92,13 +91,13 @@ def test_event_type_classifier(spark, data_dir):
         assert area_under_curve >= 0.9
 
 
-def test_location_error_model(spark, data_dir):
+@result_of(estimates.location_error_model)
+def test_location_error_model(found, data_dir):
     def known(row):
         error = row.get("horizontal_error")
         return error if error is not None and 0 < error < math.inf else None
 
     earlier, later = earlier_and_later(data_dir)
-    found = estimates.location_error_model(spark, data_dir).collect()
     observed = {row["id"]: known(row) for row in later if "horizontal_error" in row}
     assert {row.id: row.horizontal_error for row in found} == observed
     assert all(0 < row.predicted_error < math.inf for row in found)
@@ -111,13 +110,13 @@ def test_location_error_model(spark, data_dir):
         assert error <= 0.5 * sum(abs(math.log(median / row.horizontal_error)) for row in tested)
 
 
-def test_seismic_zones(spark, data_dir):
+@result_of(estimates.seismic_zones)
+def test_seismic_zones(found, data_dir):
     positions = {
         row["event_id"]: (row["latitude"], row["longitude"])
         for row in read_rows(data_dir, QUAKE_LOCATIONS)
         if is_valid(row)
     }
-    found = estimates.seismic_zones(spark, data_dir).collect()
     assert sorted(row.event_id for row in found) == sorted(positions)
     centres = {(row.zone, row.centre_latitude, row.centre_longitude) for row in found}
     assert len(centres) == len({zone for zone, *_ in centres} & set(range(20)))
@@ -132,14 +131,14 @@ def test_seismic_zones(spark, data_dir):
     assert np.mean(distances**2) <= 0.04 * np.mean(to_middle**2)
 
 
-def test_aftershock_forecast(spark, data_dir):
+@result_of(estimates.aftershock_forecast)
+def test_aftershock_forecast(found, data_dir):
     earlier, later = earlier_and_later(data_dir)
     placed = [row for row in earlier + later if is_valid(row)]
     cells = {
         (min(math.floor(row["latitude"]), 89), (math.floor(row["longitude"]) + 180) % 360 - 180)
         for row in placed
     }
-    found = estimates.aftershock_forecast(spark, data_dir).collect()
     assert sorted((row.cell_lat, row.cell_lon) for row in found) == sorted(cells)
     assert {row.week_start for row in found} == {
         max(row["time"] for row in placed).date() + timedelta(1)
@@ -149,9 +148,9 @@ def test_aftershock_forecast(spark, data_dir):
         assert row.expected_events == pytest.approx(row.background_events + row.triggered_events)
 
 
-def test_measurement_anomalies(spark, data_dir):
+@result_of(estimates.measurement_anomalies)
+def test_measurement_anomalies(found, data_dir):
     stage = {(row["batch_id"], row["line_no"]): row for row in read_rows(data_dir, QUAKE_STAGE)}
-    found = collect(estimates.measurement_anomalies(spark, data_dir))
     assert len({(row["batch_id"], row["line_no"], row["measure"]) for row in found}) == len(
         found
     ) > 0

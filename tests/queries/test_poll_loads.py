@@ -4,6 +4,7 @@ import pytest
 
 from loadstone.queries import poll_loads
 from loadstone.tables import PEOPLE, PERSON_LOCATIONS, PERSON_LOGINS
+from tests.support.results import result_of
 from tests.support.rows import assert_same_rows
 from tests.support.sequential import (
     SerialTable,
@@ -17,22 +18,25 @@ from tests.support.sequential import (
 
 
 @pytest.mark.parametrize(
-    ("query", "table"),
+    ("found", "table"),
     [
         (poll_loads.people_load, PEOPLE),
         (poll_loads.person_locations_load, PERSON_LOCATIONS),
         (poll_loads.person_logins_load, PERSON_LOGINS),
     ],
+    indirect=["found"],
 )
-def test_people_loads(spark, data_dir, query, table):
-    assert_same_but_for_new_ids(query(spark, data_dir), loaded_people(data_dir)[table])
+def test_people_loads(found, data_dir, table):
+    assert_same_but_for_new_ids(found, loaded_people(data_dir)[table])
 
 
-def test_joke_load(spark, data_dir):
-    assert_same_but_for_new_ids(poll_loads.joke_load(spark, data_dir), loaded_jokes(data_dir))
+@result_of(poll_loads.joke_load)
+def test_joke_load(found, data_dir):
+    assert_same_but_for_new_ids(found, loaded_jokes(data_dir))
 
 
-def test_joke_surrogate_keys(spark, data_dir):
+@result_of(poll_loads.joke_surrogate_keys)
+def test_joke_surrogate_keys(found, data_dir):
     jokes = loaded_jokes(data_dir)
     highest = max((row["id"] for row in jokes if row["standing_id"] is not None), default=0)
     new = (row for row in jokes if row["standing_id"] is None)
@@ -40,32 +44,35 @@ def test_joke_surrogate_keys(spark, data_dir):
         pick(row, "poll_id joke_id created_at") | {"id": new_id}
         for new_id, row in enumerate(new, start=highest + 1)
     )
-    assert_same_rows(poll_loads.joke_surrogate_keys(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_people_flatten(spark, data_dir):
+@result_of(poll_loads.people_flatten)
+def test_people_flatten(found, data_dir):
     expected = (
         pick(record, record.keys() - {"fetched_at", "reason"} | {"user_id"})
         for record in flat_people(data_dir)
     )
-    assert_same_rows(poll_loads.people_flatten(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_joke_stage_replace(spark, data_dir):
+@result_of(poll_loads.joke_stage_replace)
+def test_joke_stage_replace(found, data_dir):
     expected = (
         pick(poll, "poll_id") | pick(record, "id type setup punchline")
         for poll in judged_polls(data_dir, "jokes")
         for record in poll["records"]
     )
-    assert_same_rows(poll_loads.joke_stage_replace(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_person_key_lookup(spark, data_dir):
+@result_of(poll_loads.person_key_lookup)
+def test_person_key_lookup(found, data_dir):
     stored = SerialTable(data_dir, PEOPLE).by_key
     expected = []
     for record in flat_people(data_dir):
         key = record["id_value"]
         outcome = "no_key" if key is None else "known" if key in stored else "new"
-        found = {"user_id": stored.get(key, {}).get("id"), "outcome": outcome}
-        expected.append(pick(record, "poll_id position id_value") | found)
-    assert_same_rows(poll_loads.person_key_lookup(spark, data_dir), expected)
+        looked_up = {"user_id": stored.get(key, {}).get("id"), "outcome": outcome}
+        expected.append(pick(record, "poll_id position id_value") | looked_up)
+    assert_same_rows(found, expected)

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from loadstone.queries import feeds, people
 from loadstone.tables import JOKES, PEOPLE, PERSON_LOGINS
+from tests.support.results import result_of
 from tests.support.rows import assert_same_rows, read_rows
 from tests.support.sequential import components, flat_people, judged_polls, pick
 
@@ -12,17 +13,19 @@ FEEDS = ("people", "jokes")
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
 
 
-def test_poll_rejects(spark, data_dir):
+@result_of(feeds.poll_rejects)
+def test_poll_rejects(found, data_dir):
     expected = (
         {"feed": feed, **pick(poll, "poll_id fetched_at reason")}
         for feed in FEEDS
         for poll in judged_polls(data_dir, feed)
         if poll["reason"]
     )
-    assert_same_rows(feeds.poll_rejects(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_json_schema_drift(spark, data_dir):
+@result_of(feeds.json_schema_drift)
+def test_json_schema_drift(found, data_dir):
     def clean(path):
         return re.sub("[ .-]", "_", re.sub(r"[!-,/:-@\[\]^{|}]", "", path))
 
@@ -48,10 +51,11 @@ def test_json_schema_drift(spark, data_dir):
         }
         for (feed, path, json_type), times in seen.items()
     )
-    assert_same_rows(feeds.json_schema_drift(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_joke_discovery(spark, data_dir):
+@result_of(feeds.joke_discovery)
+def test_joke_discovery(found, data_dir):
     ids_by_day = defaultdict(list)
     for poll in judged_polls(data_dir, "jokes"):
         for record in poll["records"]:
@@ -72,10 +76,11 @@ def test_joke_discovery(spark, data_dir):
                 "known_total": len(known),
             }
         )
-    assert_same_rows(feeds.joke_discovery(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_identity_overwrites(spark, data_dir):
+@result_of(people.identity_overwrites)
+def test_identity_overwrites(found, data_dir):
     keys = {row["id"]: row["id_value"] for row in read_rows(data_dir, PEOPLE)}
     sightings = [(record["id_value"], record["login_uuid"]) for record in flat_people(data_dir)]
     sightings += [
@@ -97,10 +102,11 @@ def test_identity_overwrites(spark, data_dir):
         for key, seen in uuids.items()
         if len(set(seen)) > 1
     )
-    assert_same_rows(people.identity_overwrites(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_person_identity_groups(spark, data_dir):
+@result_of(people.person_identity_groups)
+def test_person_identity_groups(found, data_dir):
     members = {f"people:{row['id']}": row for row in read_rows(data_dir, PEOPLE)}
     members |= {f"poll:{row['poll_id']}:{row['position']}": row for row in flat_people(data_dir)}
     holders = defaultdict(list)
@@ -117,4 +123,4 @@ def test_person_identity_groups(spark, data_dir):
     for group in components(members, links):
         labels = {"group_id": min(group), "group_size": len(group)}
         expected += [{"member": member, **labels} for member in group]
-    assert_same_rows(people.person_identity_groups(spark, data_dir), expected)
+    assert_same_rows(found, expected)

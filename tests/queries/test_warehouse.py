@@ -2,11 +2,13 @@
 
 from loadstone.queries import warehouse as queries
 from loadstone.tables import EVENT_TABLES, JOKES, QUAKE_HISTORY, TARGETS
+from tests.support.results import result_of
 from tests.support.rows import assert_same_rows, read_rows
 from tests.support.sequential import Quakes, daily_responses, loaded_jokes, loaded_people
 
 
-def test_layer_bootstrap(spark, data_dir):
+@result_of(queries.layer_bootstrap)
+def test_layer_bootstrap(found, data_dir):
     expected = []
     for table in TARGETS:
         rows = [] if table is QUAKE_HISTORY else read_rows(data_dir, table)
@@ -22,10 +24,11 @@ def test_layer_bootstrap(spark, data_dir):
             for position, (name, kind) in enumerate(table.columns.items(), start=1)
             if name != "partition_name"
         ]
-    assert_same_rows(queries.layer_bootstrap(spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
-def test_all_feeds_run(spark, data_dir):
+@result_of(queries.all_feeds_run)
+def test_all_feeds_run(found, data_dir):
     quakes = Quakes(daily_responses(data_dir))
     counts = {QUAKE_HISTORY: (0, len(quakes.history), 0)}
     for table in EVENT_TABLES:
@@ -47,4 +50,4 @@ def test_all_feeds_run(spark, data_dir):
         }
         for table, (before, inserted, overwritten) in counts.items()
     )
-    assert_same_rows(queries.all_feeds_run(spark, data_dir), expected)
+    assert_same_rows(found, expected)

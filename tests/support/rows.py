@@ -10,11 +10,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from loadstone.sources.landing import table_path
 from loadstone.tables import Table
 
+Rows = DataFrame | Iterable[Row] | Iterable[dict]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -61,8 +63,9 @@ def run_sql(folder: str, statement: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def collect(rows: DataFrame | Iterable[dict]) -> list[dict]:
-    return [row.asDict() for row in rows.collect()] if isinstance(rows, DataFrame) else list(rows)
+def collect(rows: Rows) -> list[dict]:
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return [row.asDict() if isinstance(row, Row) else row for row in rows]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -71,9 +74,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=_sort_key)
 
 
-def assert_same_rows(
-    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]
-) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Compare rows in any order, allowing floating-point numbers to differ by rounding."""
     actual, expected = collect(actual), collect(expected)
     inexact = {name for row in actual for name, value in row.items() if isinstance(value, float)}

@@ -11,12 +11,10 @@ from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timezone
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
-
 from loadstone import tables
 from loadstone.tables import QUAKE_FIELDS, QUAKE_HEADER, Table
 from tests.support.feeds import PERSON_LEAVES
-from tests.support.rows import assert_same_rows, collect, read_rows
+from tests.support.rows import Rows, assert_same_rows, collect, read_rows
 
 
 def failed(answer: dict) -> bool:
@@ -274,16 +272,16 @@ def loaded_jokes(folder: str) -> list[dict]:
     return jokes.rows
 
 
-def assert_same_but_for_new_ids(actual: DataFrame, expected: list[dict]) -> None:
+def assert_same_but_for_new_ids(actual: Rows, expected: list[dict]) -> None:
     """Compare the columns of `actual`. New ids need only be unique and above the standing ones."""
-    columns, rows = actual.columns, collect(actual)
+    rows = collect(actual)
     standing = [row["id"] for row in rows if row["standing_id"] is not None]
     new = [row["id"] for row in rows if row["standing_id"] is None]
     assert len(set(standing + new)) == len(rows), "Ids repeat"
     assert not standing or not new or min(new) > max(standing), "A new id is not above the standing"
 
     def masked(row: dict) -> dict:
-        row = pick(row, columns)
+        row = pick(row, rows[0])
         return row | {"id": row["id"] == row["standing_id"], "user_id": row.get("user_id") is None}
 
     assert_same_rows(map(masked, rows), map(masked, expected))

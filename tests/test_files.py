@@ -20,12 +20,14 @@ def test_each_file_is_read_by_its_own_header_and_bad_ones_are_listed(warehouse,
         path = tmp_path / "files" / name
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(text.encode())
+    (tmp_path / "files" / "2024-01-11_4.csv").write_bytes(csv_body([event("é")]).encode("latin-1"))
 
     stage_folder(str(tmp_path / "files"), warehouse)
     assert tuples(staged_folder_summary(warehouse)) == [
         (None, 1, 0, 1, 0, None, 0),
         (date(2024, 1, 10), 2, 0, 3, 2, 6.0, 11),
-        (date(2024, 1, 11), 1, 1, 0, 0, None, 0),
+        (date(2024, 1, 11), 2, 2, 0, 0, None, 0),
     ]
-    assert warehouse.read(FILE_LIST).where("malformed").first().source_file.endswith("_3.csv")
+    malformed = tuples(warehouse.read(FILE_LIST).where("malformed"), "source_file")
+    assert [path[-6:] for (path,) in malformed] == ["_3.csv", "_4.csv"]
     assert warehouse.read(FILE_STAGE).where("mag = 6").first().source_file.endswith("_2.csv")
