@@ -16,8 +16,13 @@ from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.requests import fetch_polls, next_polls
 from loadstone.plans.quakes import requests
 from loadstone.plans.quakes.events import read_catalog
-from loadstone.plans.quakes.files import export_catalog, stage_folder, staged_folder_summary
-from loadstone.plans.quakes.load import backfill, rebuild_events, run_day
+from loadstone.plans.quakes.files import (
+    export_catalog,
+    read_folder,
+    stage_folder,
+    staged_folder_summary,
+)
+from loadstone.plans.quakes.load import backfill, load_quakes, rebuild_events, run_day
 from loadstone.plans.quakes.responses import FIRST_DATE, REFUSALS
 from loadstone.plans.run import FEED_TARGETS, QUAKES, run_feeds
 from loadstone.queries import find_queries
@@ -102,14 +107,15 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _day(spark: SparkSession, options: Namespace) -> int:
     """Load the seismic responses of one logical date, overwriting what earlier runs stored."""
     responses = read_landed(spark, options.landing, QUAKE_RESPONSES)
-    return _report(run_day(responses, _warehouse(spark, options), options.date), options)
+    result = run_day(responses, _warehouse(spark, options), options.date)
+    return _report(result, options.strict)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
     """Load a range of logical dates in one job, as if they ran in order."""
     responses = read_landed(spark, options.landing, QUAKE_RESPONSES)
     result = backfill(responses, _warehouse(spark, options), options.first, options.last)
-    return _report(result, options)
+    return _report(result, options.strict)
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
@@ -130,6 +136,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
     stage_folder(options.folder, warehouse)
     _deliver(staged_folder_summary(warehouse), options)
+    if options.load:
+        _report(load_quakes(read_folder(spark, options.folder), warehouse), strict=False)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -186,9 +194,9 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
         rows.show(truncate=False)
 
 
-def _report(result: LoadResult, options: Namespace) -> int:
+def _report(result: LoadResult, strict: bool) -> int:
     print(f"Batches: {dict(result.outcomes)}. Events merged: {result.merged_rows}.")
-    return int(options.strict and any(result.outcomes[outcome] for outcome in REFUSALS))
+    return int(strict and any(result.outcomes[outcome] for outcome in REFUSALS))
 
 
 def _parser() -> ArgumentParser:
@@ -242,6 +250,7 @@ def _parser() -> ArgumentParser:
 
     add = command("ingest", _ingest, warehouse, output)
     add("folder")
+    add("--load", action="store_true", help="also load the new files into the seismic tables")
 
     add = command("stream", _stream, landing, warehouse)
     add("job", choices=[*FEED_TARGETS, *_MONITORS])

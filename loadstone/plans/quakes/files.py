@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,39 @@ FILE_LIST = Table("quake_file_list", "stage", FILE_STAGE.group)
 _DATE_IN_FILE_NAME = r"(\d{4}-\d\d-\d\d)[^/]*$"
 
 
-def stage_folder(folder: str, warehouse: Warehouse) -> None:
-    """Stage the UTF-8 CSV files below a folder, each by its own header, and list the bad ones.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the CSV files below a folder as responses, which any seismic load takes.
 
-    A file's name holds its logical date, as in `2024-01-10_17.csv`. `FILE_STAGE` gets the rows
-    with their `source_file`, and `FILE_LIST` gets every file and whether it is `malformed`.
+    A file's name holds its logical date, as in `2024-01-10_17.csv`. Its path, also given as
+    `source_file`, identifies it. A file that is not UTF-8 has a null body.
     """
-    texts = warehouse.spark.read.text(
+    texts = spark.read.text(
         folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
     )
     path = F.col("_metadata.file_path")
-    files = texts.select(
-        path.alias("source_file"),
+    responses = texts.select(
+        F.xxhash64(path).alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.regexp_extract(path, _DATE_IN_FILE_NAME, 1).try_cast("date").alias("logical_date"),
+        F.lit(None).cast("int").alias("probe_year"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
         F.try_validate_utf8("value").alias("body"),
+        path.alias("source_file"),
     )
     # A scan task takes only a few dozen files, too few to be worth a decoding task of their own.
-    gathered = files.hint("rebalance")
+    return responses.hint("rebalance")
+
+
+def stage_folder(folder: str, warehouse: Warehouse) -> None:
+    """Stage the CSV files below a folder, each by its own header, and list the malformed ones.
+
+    `FILE_STAGE` gets the rows with their `source_file`, and `FILE_LIST` gets every file and whether
+    it is `malformed`.
+    """
+    files = read_folder(warehouse.spark, folder)
     origin = ["source_file", "logical_date"]
     with (
-        cached(QUAKE_CSV.with_rows(gathered).drop("body")) as decoded,
+        cached(QUAKE_CSV.with_rows(files).select(*origin, "rows")) as decoded,
         warehouse.load(FILE_STAGE.group) as load,
     ):
         listed = decoded.select(*origin, F.isnull("rows").alias("malformed"))

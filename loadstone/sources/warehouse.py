@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -68,7 +69,7 @@ class Warehouse:
     def snapshot(self, group: str) -> Snapshot:
         """The tables of a group as last published, unaffected by later loads."""
         text = filesystem.read_last(self.spark, f"{self.root}/_loads/{group}/*.json")
-        return Snapshot(self, LoadRecord(**json.loads(text)) if text else LoadRecord())
+        return Snapshot(self, group, LoadRecord(**json.loads(text)) if text else LoadRecord())
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows as last published."""
@@ -80,17 +81,9 @@ class Warehouse:
         for table in tables:
             snapshots[table.group].read(table).createOrReplaceTempView(table.name)
 
-    @contextmanager
-    def load(self, group: str) -> Iterator[Load]:
-        """Change tables of one group. The changes are published if the block ends without error."""
-        record = self.snapshot(group).record
-        before = asdict(record)
-        with closing(filesystem.TemporaryTables(self.spark)) as scratch:
-            yield Load(self, record, group, scratch)
-        if asdict(record) != before:
-            record.number += 1
-            location = f"{self.root}/_loads/{group}/{record.number:010d}.json"
-            filesystem.write_new(self.spark, location, json.dumps(asdict(record)))
+    def load(self, group: str) -> AbstractContextManager[Load]:
+        """Change the tables of a group, starting from their latest state."""
+        return self.snapshot(group).load()
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a load of its own, and return the stored rows."""
@@ -101,11 +94,26 @@ class Warehouse:
 class Snapshot:
     """A consistent view of one group of tables."""
 
-    def __init__(self, warehouse: Warehouse, record: LoadRecord) -> None:
+    def __init__(self, warehouse: Warehouse, group: str, record: LoadRecord) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.group = group
         self.record = record
 
+    @contextmanager
+    def load(self) -> Iterator[Load]:
+        """Change these tables. The changes are published if the block ends without an error.
+
+        Raises `FileExistsError` if another load has been published since this snapshot.
+        """
+        record = deepcopy(self.record)
+        with closing(filesystem.TemporaryTables(self.spark)) as scratch:
+            yield Load(self.warehouse, self.group, record, scratch)
+        if record != self.record:
+            record.number += 1
+            location = f"{self.warehouse.root}/_loads/{self.group}/{record.number:010d}.json"
+            filesystem.write_new(self.spark, location, json.dumps(asdict(record)))
+
     def has(self, table: Table) -> bool:
         """Tell whether the table has been written in this warehouse."""
         return table.name in self.record.paths
@@ -137,12 +145,11 @@ class Load(Snapshot):
     def __init__(
         self,
         warehouse: Warehouse,
-        record: LoadRecord,
         group: str,
+        record: LoadRecord,
         scratch: filesystem.TemporaryTables,
     ) -> None:
-        super().__init__(warehouse, record)
-        self._group = group
+        super().__init__(warehouse, group, record)
         self._scratch = scratch
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -189,8 +196,8 @@ class Load(Snapshot):
         return rows, sorted(untouched)
 
     def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        if table.group != self._group:
-            raise ValueError(f"A load of {self._group} cannot write {table.name}")
+        if table.group != self.group:
+            raise ValueError(f"A load of {self.group} cannot write {table.name}")
         if table.columns:
             rows = rows.selectExpr(
                 *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())

@@ -8,8 +8,8 @@ import pytest
 from loadstone.cli import main
 from loadstone.plans.quakes.files import read_exported_catalog
 from loadstone.sources.jdbc import DatabaseTable
-from loadstone.tables import JOKES, QUAKE_RESPONSES
-from tests.support.feeds import event, joke, response
+from loadstone.tables import JOKES, QUAKE_HISTORY, QUAKE_RESPONSES
+from tests.support.feeds import csv_body, event, joke, response
 from tests.support.rows import tuples, write_table
 
 
@@ -45,6 +45,15 @@ def test_a_strict_day_reports_refusals_and_its_events_can_be_exported(spark, pla
     assert tuples(DatabaseTable(url, "quake_events").read(spark, "time"), "id") == [("a",)]
 
 
+def test_a_folder_is_loaded_once_however_often_it_is_ingested(warehouse, places, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "2024-01-10.csv").write_text(csv_body([event("a")]))
+    for _ in range(2):
+        assert main(["ingest", str(folder), "--load", places[1]]) == 0
+    assert tuples(warehouse.read(QUAKE_HISTORY), "id") == [("a",)]
+
+
 def test_a_query_writes_its_result(spark, tmp_path):
     write_table(tmp_path, QUAKE_RESPONSES, [response(1)])
     assert main(
