@@ -7,10 +7,10 @@ values, since most measures have a long tail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.values import or_unknown
+from loadstone.functions.values import finite, or_unknown
 from loadstone.operators.skew import salted_join
 from loadstone.operators.upsert import last_per_key
 from loadstone.plans.quakes.stage import ROW_ORDER, holds_unfit_value
@@ -45,15 +45,15 @@ def fit_usual_ranges(stage: DataFrame, warehouse: Warehouse) -> None:
 
     Each event counts once, by its last delivery, so that a stuck event cannot become the norm.
     """
-    events = last_per_key(_storable(stage).where(F.isnotnull("id")), "id", ROW_ORDER)
-    ranges = (
-        F.expr(
-            f"if(count({name}) >= {FEWEST_VALUES},"
-            f" percentile_approx({name}, array(0.05, 0.95), {_QUANTILE_ACCURACY}), NULL) AS {name}"
-        )
-        for name in MEASURES
+
+    def usual_range(name: str) -> Column:
+        bounds = F.percentile_approx(name, [0.05, 0.95], _QUANTILE_ACCURACY)
+        return F.when(F.count(name) >= FEWEST_VALUES, bounds).alias(name)
+
+    events = last_per_key(stage.where(F.isnotnull("id")), "id", ROW_ORDER).withColumns(
+        {"net": or_unknown("net"), **{name: finite(name) for name in MEASURES}}
     )
-    usual = events.rollup("net").agg(*ranges).select("net", F.struct(*MEASURES).alias("usual"))
+    usual = events.rollup("net").agg(F.struct(*map(usual_range, MEASURES)).alias("usual"))
     warehouse.publish(USUAL_RANGES, usual)
 
 
@@ -61,29 +61,23 @@ def flag_anomalies(stage: DataFrame, warehouse: Warehouse, threshold: float = 2.
     """List the values that are `impossible`, or `unusual` with a `score` above the threshold."""
     ranges = warehouse.read(USUAL_RANGES)
     overall = ranges.where(F.isnull("net")).select("usual").scalar()
-    compared = salted_join(
-        _storable(stage), ranges.where(F.isnotnull("net")), "net", "left", spread="batch_id"
-    )
-    learned = (f"'{name}', {name}, coalesce(usual.{name}, overall.{name})" for name in MEASURES)
-    fixed = (
-        f"'{name}', {name}, CAST(array(-{bound}, {bound}) AS array<double>)"
-        for name, bound in _POSSIBLE.items()
-    )
-    checks = [*learned, *fixed]
-    stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (measure, value, bounds)"
-    reason = F.when(F.col("measure").isin(*_POSSIBLE), "impossible").otherwise("unusual")
-    value, low, high = (F.asinh(name) for name in ("value", "usual_low", "usual_high"))
+    storable = stage.where(~holds_unfit_value()).withColumn("net", or_unknown("net"))
+
+    bounds = {name: f"coalesce(usual.{name}, overall.{name})" for name in MEASURES}
+    bounds |= {name: f"array(-{limit}D, {limit}D)" for name, limit in _POSSIBLE.items()}
+    checks = ", ".join(f"'{name}', {name}, {pair}[0], {pair}[1]" for name, pair in bounds.items())
+    one_row_each = f"stack({len(bounds)}, {checks}) AS (measure, value, usual_low, usual_high)"
+
+    value, low, high = map(F.asinh, ("value", "usual_low", "usual_high"))
     score = F.greatest(low - value, value - high) / F.greatest(high - low, F.lit(_NARROWEST_RANGE))
+    impossible = F.col("measure").isin(*_POSSIBLE)
     return (
-        compared.withColumn("overall", overall)
-        .selectExpr("batch_id", "line_no", "id", "net", stacked)
-        .withColumns({"usual_low": F.col("bounds")[0], "usual_high": F.col("bounds")[1]})
-        .withColumns({"score": score, "reason": reason})
-        .where(F.col("score") > F.when(F.col("reason") == "unusual", threshold).otherwise(0))
-        .drop("bounds")
+        salted_join(storable, ranges, "net", "left", spread="batch_id")
+        .withColumn("overall", overall)
+        .selectExpr("batch_id", "line_no", "id", "net", one_row_each)
+        .where("value < usual_low OR value > usual_high")
+        .withColumn("score", score)
+        .where(impossible | (F.col("score") > threshold))
+        .withColumn("reason", F.when(impossible, "impossible").otherwise("unusual"))
         .distinct()
     )
-
-
-def _storable(stage: DataFrame) -> DataFrame:
-    return stage.where(~holds_unfit_value()).withColumn("net", or_unknown("net"))

@@ -5,7 +5,7 @@ Both functions take the fact joined with its locations and observations.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +45,10 @@ def is_other() -> Column:
 def fit_event_types(events: DataFrame, warehouse: Warehouse) -> None:
     """Fit a logistic regression to the reviewed, labelled events, and publish it."""
     trusted = events.where((F.col("status") == "reviewed") & F.isnotnull("type"))
-    estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    linear.store_weights(
-        warehouse, EVENT_TYPE_MODEL, linear.fit(estimator, trusted, _FEATURES, is_other())
-    )
+    # Reweighted least squares needs a handful of passes, where gradient steps need dozens.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-2, maxIter=8, tol=0.05)
+    weights = linear.fit(estimator, trusted, _FEATURES, is_other())
+    linear.store_weights(warehouse, EVENT_TYPE_MODEL, weights)
 
 
 def score_event_types(events: DataFrame, warehouse: Warehouse) -> DataFrame:

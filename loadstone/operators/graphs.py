@@ -14,25 +14,24 @@ from loadstone.session import checkpointed
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
+_ENDS = ("node", "other")
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label each `node` of an undirected graph with a `component`: one of the component's nodes.
 
     `edges` has two columns, of integers or text. Each pass cuts the edges, ordered by node, into
-    chunks, and contracts whatever is connected within a chunk to one leader. The leaders that
+    chunks, and collapses whatever is connected within a chunk to one leader. The leaders that
     share a node form the next pass's graph. Leaders are drawn by a new hash in every pass, which
     shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). A hub's edges simply span several chunks.
     """
-    edges = edges.toDF("node", "other").where(F.col("node") != F.col("other"))
+    edges = edges.toDF(*_ENDS).where("node != other")
     passes = []
     while not passes or not edges.isEmpty():
-        contracted = checkpointed(_contract(edges, len(passes), edges_per_chunk))
-        passes.append(contracted.select("node", F.col("leader").alias("component")))
-        edges = contracted.select(
-            F.col("leader").alias("node"), F.explode("leaders").alias("other")
-        ).where(F.col("node") != F.col("other"))
+        collapsed = checkpointed(_collapse(edges, len(passes), edges_per_chunk))
+        passes.append(collapsed.select("node", F.col("leader").alias("component")))
+        edges = collapsed.select("leader", F.explode("leaders")).toDF(*_ENDS).where("node != other")
 
     labels = passes.pop()
     while passes:
@@ -88,18 +87,14 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     return paths.drop("arrived")
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _collapse(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Return each `node` with its own `leader` and the `leaders` of all chunks that mention it."""
-    ends = (
-        F.struct("node", "other"),
-        F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
-    )
     ordered = (
-        edges.select(F.inline(F.array(*ends)))
+        edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         .distinct()
-        .repartitionByRange("node", "other")
+        .repartitionByRange(*_ENDS)
         .sortWithinPartitions("node")
-        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
+        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in _ENDS})
     )
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

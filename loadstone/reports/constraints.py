@@ -41,7 +41,7 @@ DECLARED_KEYS = (
     *(Key(table, table.natural_key, "unique") for table in KEYED_TARGETS if table.natural_key),
 )
 DECLARED_LINKS = tuple(
-    Link(table, *reference) for table in KEYED_TARGETS for reference in table.references.items()
+    Link(table, *link) for table in KEYED_TARGETS for link in table.foreign_keys.items()
 )
 
 
@@ -71,25 +71,22 @@ def audit_keys(tables: Mapping[Table, DataFrame], keys: Sequence[Key] = DECLARED
         "position int, table_name string, column_name string, kind string",
     )
     holds = F.expr("repeated_keys = 0 AND (kind != 'primary' OR null_rows = 0)")
-    return (
-        names.join(counts, "position", "left").drop("position").fillna(0).withColumn("holds", holds)
-    )
+    named = names.join(counts, "position", "left").drop("position")
+    return named.fillna(0).withColumn("holds", holds)
 
 
 def audit_links(
     tables: Mapping[Table, DataFrame], warehouse: Warehouse, links: Sequence[Link] = DECLARED_LINKS
 ) -> DataFrame:
     """Return one row of counts per link, and publish the keys without a parent as `ORPHAN_KEYS`."""
-    sides = (
-        tables[table].selectExpr(
-            f"{at} AS position", f"string(`{column}`) AS key", f"{is_child} AS is_child"
-        )
-        for at, link in enumerate(links)
-        for table, column, is_child in (
-            (link.child, link.column, True),
-            (link.parent, *link.parent.key, False),
-        )
-    )
+
+    def keys(at: int, table: Table, column: str, is_child: bool) -> DataFrame:
+        values = tables[table].selectExpr(str(at), f"string(`{column}`)", str(is_child))
+        return values.toDF("position", "key", "is_child")
+
+    sides = []
+    for at, (child, column, parent) in enumerate(links):
+        sides += [keys(at, child, column, True), keys(at, parent, *parent.key, False)]
     children, parents = F.col("children"), F.col("parents")
     # What is left after this is one row per orphan key, and one per link for all its other keys.
     tallies = checkpointed(

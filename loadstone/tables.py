@@ -24,7 +24,7 @@ class Table:
         columns: Name to SQL type. A table without any takes the columns of what is written.
         key: The primary key.
         natural_key: A unique, nullable column by which a surrogate-keyed row is recognised.
-        references: Foreign keys, as column to parent table.
+        foreign_keys: Column to the parent table whose primary key it holds.
         partition_by: Columns that become folders.
     """
 
@@ -34,7 +34,7 @@ class Table:
     columns: Mapping[str, str] = field(default_factory=dict, repr=False)
     key: tuple[str, ...] = ()
     natural_key: str | None = None
-    references: Mapping[str, Table] = field(default_factory=dict, repr=False)
+    foreign_keys: Mapping[str, Table] = field(default_factory=dict, repr=False)
     partition_by: tuple[str, ...] = ()
 
     @property
@@ -107,7 +107,7 @@ def _quake_detail(name: str, names: str) -> Table:
         group=QUAKE_EVENTS.group,
         columns=_quake_columns("event_id", names),
         key=("event_id",),
-        references={"event_id": QUAKE_EVENTS},
+        foreign_keys={"event_id": QUAKE_EVENTS},
     )
 
 
@@ -127,7 +127,7 @@ def _person_child(name: str, texts: str) -> Table:
         columns=_polled_columns("id user_id", texts),
         key=("id",),
         natural_key="user_id",
-        references={"user_id": PEOPLE},
+        foreign_keys={"user_id": PEOPLE},
     )
 
 
