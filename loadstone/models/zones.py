@@ -6,17 +6,10 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loadstone.functions.geo import (
-    AXES,
-    cartesian,
-    degree_cell,
-    great_circle_km,
-    squared_length,
-    valid_position,
-)
+from loadstone.functions.geo import AXES, cartesian, degree_cell, great_circle_km, valid_position
 from loadstone.session import checkpointed, literal_table
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import Table
@@ -28,6 +21,8 @@ ZONE_CENTRES = Table(
     columns={"zone": "int", "latitude": "double", "longitude": "double"},
 )
 
+_OPTION_FIELDS = "squared_chord double, zone int, centre_latitude double, centre_longitude double"
+
 
 def fit_zones(locations: DataFrame, warehouse: Warehouse, zones: int = 20) -> None:
     """Learn at most this many centres and publish them.
@@ -55,22 +50,19 @@ def fit_zones(locations: DataFrame, warehouse: Warehouse, zones: int = 20) -> No
 
 def assign_zones(locations: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give each location with a valid position its nearest published centre and the distance."""
-    centres = warehouse.read(ZONE_CENTRES).withColumns(cartesian())
+    centres = warehouse.read(ZONE_CENTRES).withColumns(cartesian()).collect()
 
-    def option(centre: Column) -> Column:
-        return F.struct(
-            squared_length(*(F.col(axis) - centre[axis] for axis in AXES)).alias("squared_chord"),
-            centre["zone"].alias("zone"),
-            centre["latitude"].alias("centre_latitude"),
-            centre["longitude"].alias("centre_longitude"),
-        )
+    def option(centre: Row) -> Column:
+        offsets = (f"({axis} - {centre[axis]}D)" for axis in AXES)
+        squared_chord = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        return F.expr(f"({squared_chord}, {centre.zone}, {centre.latitude}D, {centre.longitude}D)")
 
+    # Spelled out centre by centre, the comparison compiles; a lambda over an array would not.
+    options = F.array(*map(option, centres)).cast(f"array<struct<{_OPTION_FIELDS}>>")
     return (
         locations.where(valid_position())
-        .withColumns(
-            {**cartesian(), "centres": centres.agg(F.collect_list(F.struct("*"))).scalar()}
-        )
-        .select("event_id", F.array_min(F.transform("centres", option)).alias("nearest"))
+        .withColumns(cartesian())
+        .select("event_id", F.array_min(options).alias("nearest"))
         .select("event_id", "nearest.*")
         .withColumn("distance_km", great_circle_km(F.col("squared_chord")))
         .drop("squared_chord")

@@ -179,7 +179,7 @@ class Search:
         bounds = (f"{end}_{name}" for end in ("low", "high") for name in _DIMENSIONS)
         split = F.when(F.col("points") > SMALL_BOX, F.struct(by.alias("by"), *bounds))
         return (
-            salted_join(frontier, boxes, "parent", spread="id")
+            _paired(frontier, boxes, "parent")
             .where(self.relevant & self.reach.touches_box())
             .withColumns({"settled": self.settled, "split": split})
             .select(*frontier.drop("parent").columns, *self.summaries, "box", "settled", "split")
@@ -198,10 +198,15 @@ class Search:
 
     def _open(self, seekers: DataFrame, points: DataFrame) -> DataFrame:
         contents = points.select("box", F.struct(*_DIMENSIONS).alias("point"), *self.summaries)
-        pairs = salted_join(seekers, contents, "box", spread="id")
+        pairs = _paired(seekers, contents, "box")
         return pairs.where(self.relevant & self.reach.holds("point")).drop("box", "point")
 
 
+def _paired(seekers: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """Comparing costs far more than shuffling, so a broadcast must not keep it in few tasks."""
+    return salted_join(seekers, contents.hint("merge"), key, spread="id")
+
+
 def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
     """Move the points of crowded boxes into parts, once for each way that a box is split."""
 

@@ -61,7 +61,8 @@ def read_with_standing_id(stored: Snapshot, table: Table) -> DataFrame:
 
 def replace_stage(batch: DataFrame, warehouse: Warehouse, feed: PollFeed) -> bool:
     """Replace the stage's rows and columns by the batch, unless it is empty. Tell which it was."""
-    if batch.isEmpty():
-        return False
-    warehouse.publish(feed.stage, batch)
-    return True
+    with cached(batch):
+        has_rows = not batch.isEmpty()
+        if has_rows:
+            warehouse.publish(feed.stage, batch)
+    return has_rows
