@@ -8,7 +8,7 @@ import pytest
 from loadstone.cli import main
 from loadstone.plans.quakes.files import read_exported_catalog
 from loadstone.sources.jdbc import DatabaseTable
-from loadstone.tables import JOKES, QUAKE_HISTORY, QUAKE_RESPONSES
+from loadstone.tables import JOKES, QUAKE_EVENTS, QUAKE_HEADER, QUAKE_HISTORY, QUAKE_RESPONSES
 from tests.support.feeds import csv_body, event, joke, response
 from tests.support.rows import tuples, write_table
 
@@ -29,6 +29,28 @@ def test_poll_load_and_query_by_sql(warehouse, places, capsys):
     assert "It missed its window." in capsys.readouterr().out
 
 
+def test_fetch_refetch_probe_and_stream(warehouse, places, capsys):
+    def serving(body):
+        return f"--endpoint=data:text/csv,{quote(body)}"
+
+    landing, at = places
+    # Such an address adds the request's parameters to its body, so a spare column takes them.
+    rows = [event("a", time="1661-02-11T12:00:00Z")]
+    good = serving(csv_body(rows, [*QUAKE_HEADER, "spare"]).rstrip())
+    assert main(["bootstrap", at]) == 0
+    assert main(["fetch", "2024-01-10", "2024-01-11", serving("<html>"), landing]) == 0
+    assert main(["refetch", good, landing]) == 0
+    assert main(["probe", "--first-year=1660", "--last-year=1662", good, landing]) == 0
+    assert "|1661 " in capsys.readouterr().out
+
+    assert main(["stream", "quakes", *places]) == 0
+    assert main(["rebuild", at]) == 0
+    assert tuples(warehouse.read(QUAKE_HISTORY), "id") == [("a",), ("a",)]
+    assert tuples(warehouse.read(QUAKE_EVENTS), "id") == [("a",)]
+    assert main(["maintain", at]) == 0
+    assert "/fact/quake_events/load=" in capsys.readouterr().out
+
+
 def test_a_strict_day_reports_refusals_and_its_events_can_be_exported(spark, places, tmp_path):
     _, at = places
     write_table(tmp_path, QUAKE_RESPONSES, [response(1, event("a")), response(2, http_status=503)])
