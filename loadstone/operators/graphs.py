@@ -87,6 +87,15 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     return paths.drop("arrived")
 
 
+def unite(leader: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Add edges to a graph in memory, which is kept as the least node of each node's component."""
+    while not np.array_equal(left := leader[sources], right := leader[targets]):
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+    return leader
+
+
 def _collapse(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Return each `node` with its own `leader` and the `leaders` of all chunks that mention it."""
     ordered = (
@@ -129,12 +138,7 @@ def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     sources, targets = np.split(np.argsort(by_rank)[codes], 2)
 
-    leader = np.arange(len(by_rank))
-    while not np.array_equal(left := leader[sources], right := leader[targets]):
-        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(leader, leader[leader]):
-            leader = leader[leader]
-
+    leader = unite(np.arange(len(by_rank)), sources, targets)
     at_home = np.zeros(len(leader), bool)
     at_home[sources] = True
     nodes = ends.dictionary.take(by_rank)

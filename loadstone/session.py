@@ -33,6 +33,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session deals shuffled rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
@@ -51,6 +56,17 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataF
     return spark.createDataFrame(pa.table(columns), schema).coalesce(1)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block in which several actions read them."""

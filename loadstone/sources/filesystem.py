@@ -10,7 +10,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.session import scratch_folder
+from loadstone.session import scratch_folder, setting
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def uri_of(spark: SparkSession, location: str) -> str:
+    """Spell out a location with its file system, so that other clients find the same place."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     files, path = _locate(spark, location)
@@ -73,7 +79,7 @@ class TemporaryTables:
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, so that Spark plans with their true size."""
         folder = scratch_folder(self._spark, "held")
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
         self._made.append(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
@@ -84,6 +90,16 @@ class TemporaryTables:
             files.delete(path, True)
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """Compute `rows` into a scratch table that stays, for results that are read later.
+
+    The table outlives any executor, so Spark is told to free the shuffles behind it at once.
+    """
+    spark = rows.sparkSession
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return TemporaryTables(spark).hold(rows)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
