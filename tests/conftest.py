@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import time
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +12,7 @@ from loadstone.session import prepare
 from loadstone.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.results import found, running_queries
+from tests.support.rows import sample_folder
 
 __all__ = ["found", "running_queries"]
 
@@ -49,7 +49,7 @@ def spark(tmp_path_factory):
 def data_dir(request, tmp_path_factory) -> str:
     name, _, seed = request.param.partition("-")
     if name != AWKWARD:
-        return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+        return sample_folder(request.param)
     folder = tmp_path_factory.mktemp(AWKWARD)
     write_awkward_tables(folder, int(seed or 0))
     return str(folder)

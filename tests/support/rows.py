@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from loadstone.sources.landing import table_path
@@ -28,6 +30,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder(name: str) -> str:
+    """The folder of one set of sample tables, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def as_arrow(table: Table, rows: Iterable[dict]) -> pa.Table:
     """Rows with the table's columns. Those that a row leaves out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
