@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from loadstone.llm.vectors import best_matches, places_in_run
+
 _BISECTION_STEPS = 8
-_NEAREST_EDGES = 24
+_NEAREST_EDGES = 32
 _ROWS_AT_ONCE = 256
 
 
@@ -44,7 +46,10 @@ def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Links each centroid to its nearest, and by jumps of 1, 4, 16... places to all the others."""
+    """Links each centroid to its nearest, and to those that it is among the nearest of.
+
+    Jumps of 1, 4, 16 and more places along the list of centroids keep the graph connected.
+    """
 
     def __init__(self, centroids: np.ndarray) -> None:
         self.centroids = centroids
@@ -53,10 +58,18 @@ class CentroidGraph:
             np.argsort(-(some @ centroids.T))[:, :_NEAREST_EDGES].copy()
             for some in np.split(centroids, range(_ROWS_AT_ONCE, count, _ROWS_AT_ONCE))
         ]
-        jumps = np.arange(count)[:, None] + 4 ** np.arange((count.bit_length() + 1) // 2)
-        edges = np.sort(np.hstack([np.vstack(nearest), jumps % count]))
-        # An edge that is there twice becomes a loop, which a search never follows.
-        self._edges = np.where(np.diff(edges, prepend=-1) == 0, np.arange(count)[:, None], edges)
+        jumps = (np.arange(count)[:, None] + 4 ** np.arange((count.bit_length() + 1) // 2)) % count
+        forward = np.hstack([jumps, np.vstack(nearest)])
+        sources, places = np.indices(forward.shape)
+        near = places >= jumps.shape[1]
+        sources, targets, places = (
+            np.append(out, back[near])
+            for out, back in ((sources, forward), (forward, sources), (places, places))
+        )
+        kept = best_matches(sources, targets, -places, forward.shape[1])
+        # Unused edges are loops, which a search never follows.
+        self._edges = np.indices(forward.shape)[0]
+        self._edges[sources[kept], places_in_run(sources[kept])] = targets[kept]
 
     def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Each unit point's `beam` nearest centroids found, in order, with squared distances."""
