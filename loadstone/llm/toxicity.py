@@ -6,16 +6,18 @@ term is paired with a copy in which the term is swapped for another of its kind.
 logistic loss plus the squared change of the logit within each pair (Garg et al., "Counterfactual
 fairness in text classification through robustness", 2019).
 
-The features are the words and word stems that a text has, however often. Their weights are never
-negative, so no amount of harmless text around an insult dilutes it.
+The features are a text's words and their stems, each counted up to three times. Their weights are
+never negative, so no amount of harmless text around an insult dilutes it.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from math import fsum
 
 import numpy as np
@@ -44,12 +46,13 @@ MOST_FEATURES = 4096
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_STEM_LETTERS = (4, 5)
-# The chi-squared statistic, with one degree of freedom, that chance exceeds once in a thousand.
-_SIGNIFICANT = 10.83
+_STEM_LETTERS = (4, 5, 7)
+_MOST_REPEATS = 3
+# A feature's log ratio is discounted by this many standard errors, and then by this much more.
+_STANDARD_ERRORS, _LEAST_LOG_RATIO = 4.0, 1.0
+_RIDGE = 10.0
 _STEPS = 400
 _STEP_SIZE = 0.3
-_SPARSITY = 2.0
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,8 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        known = set(self.weights)
-        logits = [fsum(map(self.weights.get, features(text) & known)) for text in texts]
-        return sigmoid(self.bias + np.array(logits))
+        found = (counted_features(text, self.weights).elements() for text in texts)
+        return sigmoid(self.bias + np.array([fsum(map(self.weights.get, some)) for some in found]))
 
 
 def fit_toxicity(
@@ -89,19 +91,20 @@ def fit_toxicity(
         term: [other for other in kind if other != term] for kind in identity_terms for term in kind
     }
 
-    def indices(found: set[str]) -> list[int]:
-        return sorted(index[feature] for feature in found if feature in index)
+    def indices(found: Counter[str]) -> list[int]:
+        return sorted(map(index.get, found.elements()))
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
-        return pa.array([indices(features(text)) for text in decoded(texts)], pa.list_(pa.int32()))
+        found = [indices(counted_features(text, index)) for text in decoded(texts)]
+        return pa.array(found, pa.list_(pa.int32()))
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lost, gained = [], []
             for text in decoded(batch["text"]):
                 for pair in counterfactual_pairs(text, alternatives):
-                    before, after = map(features, pair)
+                    before, after = (counted_features(sentence, index) for sentence in pair)
                     lost.append(indices(before - after))
                     gained.append(indices(after - before))
             columns = [pa.array(side, pa.list_(pa.int32())) for side in (lost, gained)]
@@ -131,10 +134,17 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(_score(documents, model) < threshold)
 
 
-def features(text: str) -> set[str]:
-    """A text's lower-case words, and their first few letters, which inflected forms share."""
-    words = set(_WORD.findall(text.lower()))
-    return words.union(*([word[:letters] for word in words] for letters in _STEM_LETTERS))
+def features(text: str) -> Iterator[str]:
+    """A text's lower-case words, and the first few letters of longer ones, which forms share."""
+    words = _WORD.findall(text.lower())
+    stems = ([word[:size] for word in words if len(word) > size] for size in _STEM_LETTERS)
+    return chain(words, chain.from_iterable(stems))
+
+
+def counted_features(text: str, known: Container[str]) -> Counter[str]:
+    """How often a text has each of the `known` features, up to a few times."""
+    counts = Counter(filter(known.__contains__, features(text)))
+    return Counter({feature: min(count, _MOST_REPEATS) for feature, count in counts.items()})
 
 
 def counterfactual_pairs(
@@ -160,31 +170,31 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _telling_features(sample: DataFrame, most_features: int) -> dict[str, float]:
-    """The features most clearly commoner in toxic texts, with their chi-squared statistic."""
+    """The features clearly commoner in toxic texts, with a lower bound on their log ratio."""
     sizes = dict(sample.groupBy("label").count().collect())
-    toxic, clean = float(sizes.get(1, 0)), float(sizes.get(0, 0))
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
     @F.arrow_udf("array<string>")
     def features_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(features(text)) for text in decoded(texts)], pa.list_(pa.string()))
+        return pa.array([set(features(text)) for text in decoded(texts)], pa.list_(pa.string()))
 
-    total, having = toxic + clean, F.count("*")
-    # Taking off half a count (Yates) keeps a word from looking toxic for being seen just once.
-    excess = F.greatest(F.sum("label") * total - having * toxic - total / 2, F.lit(0.0))
-    chi_squared = F.try_divide(total * excess * excess, having * (total - having) * toxic * clean)
+    in_toxic, in_clean = F.sum("label") + 0.5, F.sum(1 - F.col("label")) + 1
+    log_ratio = F.log(in_toxic / (toxic + 1)) - F.log(in_clean / (clean + 1))
+    evidence = log_ratio - _STANDARD_ERRORS / F.sqrt(in_toxic) - _LEAST_LOG_RATIO
     return dict(
         sample.select("label", F.explode(features_of("text")).alias("feature"))
         .groupBy("feature")
-        .agg(chi_squared.alias("evidence"))
-        .where(F.col("evidence") >= _SIGNIFICANT)
+        .agg(evidence.alias("evidence"), F.sum("label").alias("toxic"))
+        .where("evidence > 0 AND toxic > 0")
         .orderBy(F.desc("evidence"), "feature")
         .limit(most_features)
+        .drop("toxic")
         .collect()
     )
 
 
-class _Indicators:
-    """A sparse matrix of ones, given as a list of columns for each row."""
+class _Counts:
+    """A sparse matrix of counts, given for each row as a list of columns with repeats."""
 
     def __init__(self, lists: pa.ChunkedArray, width: int) -> None:
         self._rows = pc.list_parent_indices(lists).to_numpy()
@@ -203,30 +213,32 @@ def _minimise(
 ) -> np.ndarray:
     """Find the weights, then the bias, by Adam steps projected onto non-negative weights.
 
-    A weight also costs in inverse proportion to the evidence for its feature, so that a toxic text
-    is explained by well-attested features rather than by the rare words that it happens to have.
+    A weight is the evidence for its feature times a gain that all features share, plus a correction
+    that a ridge keeps small. So every well-attested word counts, even if the examples could be told
+    apart without it (compare Wang and Manning, "Baselines and bigrams", 2012).
     """
     labels, counts = examples["label"].to_numpy(), swaps["count"].to_numpy()
     present, lost, gained = (
-        _Indicators(lists, len(evidence))
+        _Counts(lists, len(evidence))
         for lists in (examples["features"], swaps["lost"], swaps["gained"])
     )
     pair_weights = 2 * fairness * len(labels) * counts / max(1, counts.sum())
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+    def gradient(corrections: np.ndarray, gain: float, bias: float) -> np.ndarray:
+        weights = evidence * (gain + corrections)
         errors = sigmoid(present.times(weights) + bias) - labels
         shifts = pair_weights * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(shifts) - gained.transposed_times(shifts)
-        by_weight = present.transposed_times(errors) + unfairness
+        by_feature = evidence * (present.transposed_times(errors) + unfairness)
         # The empty text counts as one more clean example.
-        by_bias = errors.sum() + sigmoid(bias)
-        return np.append(by_weight + _SPARSITY * _SIGNIFICANT / evidence, by_bias)
+        shared = [by_feature.sum() + gain, errors.sum() + sigmoid(bias)]
+        return np.append(by_feature + _RIDGE * corrections, shared)
 
-    point, momentum, energy = np.zeros((3, len(evidence) + 1))
+    point, momentum, energy = np.zeros((3, len(evidence) + 2))
     for step in range(_STEPS):
-        slope = gradient(point[:-1], point[-1])
+        slope = gradient(point[:-2], *point[-2:])
         momentum = 0.9 * momentum + 0.1 * slope
         energy = 0.9 * energy + 0.1 * slope**2
         point -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(energy) + 1e-9)
-        point[:-1] = np.maximum(point[:-1], 0)
-    return point
+        point[:-2] = np.maximum(point[:-2], -point[-2])
+    return np.append(evidence * (point[-2] + point[:-2]), point[-1])

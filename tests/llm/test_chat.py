@@ -10,7 +10,7 @@ from loadstone.llm.chat import conversation_digests, fold_events, parsed_turns,
 from tests.llm.support import ODD_TEXTS, bag, table
 
 EVENT = "conv_id long, turn long, message_id int, seq long, kind string, role string, text string"
-CONTROL_PARTS = ["<|im_end|>", "<|im_start|>", "assistant", "\n", "<", "|", "&", "lt;", "amp;", "#10;"]
+CONTROL_PARTS = ["<|im_end|>", "<|im_start|>", "assistant", *"\n<|&", "lt;", "amp;", "#10;"]
 
 
 def test_a_log_worked_by_hand(spark):

@@ -17,6 +17,7 @@ from loadstone.llm.quality import (
 )
 from loadstone.llm.toxicity import counterfactual_pairs, drop_toxic, fit_toxicity, with_toxicity
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, sample_rows, table
+from tests.support.rows import sample_folder
 
 CLASSIFIERS = [
     (fit_toxicity, with_toxicity, drop_toxic),
@@ -38,7 +39,9 @@ def examples(spark, labelled):
     ("query", "label", "threshold"),
     [(queries.toxicity_scores, "toxic", 0.5), (queries.quality_scores, "quality", 0.3)],
 )
-def test_held_out_accuracy(spark, corpus_dir, query, label, threshold):
+def test_held_out_accuracy(spark, query, label, threshold):
+    # The smaller samples hold out only a handful of toxic documents.
+    corpus_dir = sample_folder("sf0.1")
     truth = dict(sample_rows(corpus_dir, "labels", "doc_id", label))
     found = query(spark, corpus_dir).collect()
     assert len(found) == len(sample_rows(corpus_dir, "documents", "doc_id"))
@@ -47,7 +50,7 @@ def test_held_out_accuracy(spark, corpus_dir, query, label, threshold):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
     for value in (0, 1):
         judged = [row.predicted for row in found if row.held_out and truth.get(row.doc_id) == value]
-        assert judged.count(value) >= 0.85 * len(judged) > 0
+        assert judged.count(value) >= 0.9 * len(judged) > 0
 
 
 def test_no_held_out_label_is_learned_from(spark, corpus_dir):
@@ -104,12 +107,14 @@ def test_a_ranking_is_recovered_from_noisy_preferences():
     first, second = chance.integers(400, size=(2, 8000))
     first_wins = strengths[first] - strengths[second] > chance.logistic(size=8000)
     pairs = np.where(first_wins, (first, second), (second, first))
-    assert np.corrcoef(fit_ranking(statistics, *pairs).strengths(statistics), strengths)[0, 1] > 0.98
+    learned = fit_ranking(statistics, *pairs).strengths(statistics)
+    assert np.corrcoef(learned, strengths)[0, 1] > 0.98
 
 
 def test_the_cut_is_at_the_quantile_asked_for(spark):
     # Made-up prose, deliberately corrupted by ever more symbols.
-    texts, labels = examples(spark, [(prose(80, at) + " #" * at, int(at < 100)) for at in range(200)])
+    labelled = [(prose(80, at) + " #" * at, int(at < 100)) for at in range(200)]
+    texts, labels = examples(spark, labelled)
     model = fit_quality(texts, labels, rejected_share=0.25)
     kept = drop_low_quality(texts, model)
     assert 0.23 <= model.rejected_share <= 0.25

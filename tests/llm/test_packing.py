@@ -46,7 +46,8 @@ def test_the_plan_is_that_of_matching_and_best_fit(capacity, drawn):
     for run in plan_runs(Counter(lengths), capacity):
         for at in range(run.size):
             sequence, slot = divmod(at, run.per_sequence)
-            places.append((run.first_sequence + sequence, run.offset + slot * run.length, run.length))
+            offset = run.offset + slot * run.length
+            places.append((run.first_sequence + sequence, offset, run.length))
             numbered[run.first + at] = run.length
     assert lengths_by_sequence(places) == packed_one_by_one(lengths, capacity)
     assert numbered == dict(enumerate(sorted(lengths), start=1))

@@ -16,6 +16,20 @@ from tests.llm.support import (
     plain_groups,
     sample_rows,
 )
+from tests.support.rows import sample_folder
+
+
+def test_the_filters_drop_what_the_labels_reject(spark):
+    corpus_dir = sample_folder("sf0.1")
+    given = queries.read_corpus_table(spark, corpus_dir, "documents")
+    passed = held(corpus_pipeline.keep_good_quality(spark, given, corpus_dir))
+    harmless = corpus_pipeline.keep_non_toxic(spark, passed, corpus_dir)
+    good, clean = ({doc_id for (doc_id,) in bag(rows, "doc_id")} for rows in (passed, harmless))
+
+    labels = sample_rows(corpus_dir, "labels", "doc_id", "quality", "toxic")
+    assert sum((doc_id in good) == quality for doc_id, quality, _ in labels) >= 0.98 * len(labels)
+    judged = [(doc_id in clean) != toxic for doc_id, _, toxic in labels if doc_id in good]
+    assert sum(judged) >= 0.98 * len(judged)
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
@@ -24,12 +38,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
         frames.append(held(stage(spark, frames[-1], corpus_dir)))
     *kept, sequences = frames
     assert all(frame.dtypes == frames[0].dtypes for frame in kept)
-    _, good, clean, distinct, cut = (dict(bag(frame, "doc_id", "text").keys()) for frame in kept)
+    given, good, clean, distinct, cut = (dict(bag(frame, "doc_id", "text").keys()) for frame in kept)
 
-    labels = sample_rows(corpus_dir, "labels", "doc_id", "quality", "toxic")
-    assert sum((doc_id in good) == quality for doc_id, quality, _ in labels) >= 0.98 * len(labels)
-    judged = [(doc_id in clean) != toxic for doc_id, _, toxic in labels if doc_id in good]
-    assert sum(judged) >= 0.98 * len(judged) and clean.items() <= good.items()
+    assert clean.items() < good.items() < given.items()
     assert distinct.keys() == {least for _, _, least in plain_groups(clean.items())}
     cuts = plain_cuts(distinct.items(), 50)
     assert cut == {doc_id: text.decode(errors="ignore") for doc_id, _, text in cuts if text}

@@ -61,8 +61,8 @@ def test_the_grid_join_loses_no_link(spark, small_batches, max_distance, tile):
         return value ^ sum(1 << bit for bit in chance.sample(range(64), bits))
 
     centres = [chance.getrandbits(64) for _ in range(120)]
-    values = {*centres, *(flipped(value, max_distance + at % 4 // 3) for at, value in enumerate(centres))}
-    values |= {flipped(centres[0], chance.randint(1, 4)) for _ in range(100)}
+    values = {flipped(value, max_distance + at % 4 // 3) for at, value in enumerate(centres)}
+    values |= {*centres, *(flipped(centres[0], chance.randint(1, 4)) for _ in range(100))}
     prints = table(spark, [(signed(value),) for value in values], "fingerprint long")
     links = {frozenset(link) for link in fingerprint_links(prints, max_distance, tile).collect()}
     found = plain_components(values, lambda a, b: frozenset(map(signed, (a, b))) in links)

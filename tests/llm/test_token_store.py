@@ -59,7 +59,8 @@ def test_skewed_values_take_several_levels_and_a_lookup_reads_few_bytes():
 
 def test_odd_rows_are_stored_in_order(spark, tmp_path, as_on_a_cluster, small_batches):
     rows = [(5 * at % 301 - 9, prose(40, at)) for at in range(300)]
-    rows += [*enumerate(ODD_TEXTS), (None, "no id"), (2**62, prose(90_000, 0)), *[(7, "copy")] * 200]
+    rows += [*enumerate(ODD_TEXTS), (None, "no id"), (2**62, prose(90_000, 0))]
+    rows += [(7, "copy")] * 200
     folder = store(spark, rows, tmp_path / "a store")
     # What a lost attempt might have left behind.
     (tmp_path / "a store" / "tokens-000000-lost.dac").write_bytes(b"half a file")
