@@ -51,3 +51,8 @@ def or_unknown(text: Column | str) -> Column:
 def request_failed() -> Column:
     """True if `http_status` tells of no answer, a client error or a server error."""
     return F.coalesce(F.col("http_status").between(400, 599), F.lit(True))
+
+
+def answered_body() -> Column:
+    """The `body`, or null if the request failed, so that no decoder spends time on it."""
+    return F.when(~request_failed(), F.col("body"))

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import parse_instant
-from loadstone.functions.values import any_of, beyond_float, has_repeats, request_failed, too_long
+from loadstone.functions.values import (
+    answered_body,
+    any_of,
+    beyond_float,
+    has_repeats,
+    request_failed,
+    too_long,
+)
 from loadstone.operators.reshape import computed_once, explode_numbered
 from loadstone.plans.ledger import LOADED
 from loadstone.sources.csv_bodies import CsvColumn, CsvFormat
@@ -56,7 +63,7 @@ def unfit_as(stored_type: str, value: Column) -> Column:
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's decoded `rows` and its `outcome`: the first gate that stops it."""
-    return computed_once(QUAKE_CSV.with_rows(responses), "outcome", _outcome())
+    return computed_once(QUAKE_CSV.with_rows(responses, answered_body()), "outcome", _outcome())
 
 
 def staged_rows(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:

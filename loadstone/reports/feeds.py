@@ -59,14 +59,14 @@ def schema_drift(polls: Mapping[PollFeed, DataFrame]) -> DataFrame:
         )
         for feed, rows in polls.items()
     )
-    leaves = F.explode(F.from_json("shape", "map<string, string>")).alias("path", "json_type")
+    leaves = F.explode(F.from_json("shape", "array<array<string>>")).alias("leaf")
     same_column = Window.partitionBy("feed", F.lower("column_name"))
     return (
         reduce(DataFrame.union, shapes)
         .groupBy("feed", "shape")
         .agg(F.count("*").alias("records"), F.min("fetched_at").alias("fetched_at"))
         .select("feed", "records", "fetched_at", leaves)
-        .groupBy("feed", "path", "json_type")
+        .groupBy("feed", F.col("leaf")[0].alias("path"), F.col("leaf")[1].alias("json_type"))
         .agg(F.sum("records").alias("occurrences"), F.min("fetched_at").alias("first_seen"))
         .withColumn("column_name", cleaned_name("path"))
         .withColumn("collides", F.min("path").over(same_column) != F.max("path").over(same_column))

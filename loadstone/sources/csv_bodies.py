@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.operators.reshape import computed_once
@@ -44,15 +44,15 @@ class CsvFormat:
     columns: tuple[CsvColumn, ...]
     null_tokens: tuple[str, ...] = ("", "NA", "NaN", "null")
 
-    def with_rows(self, answers: DataFrame) -> DataFrame:
+    def with_rows(self, answers: DataFrame, body: Column | str = "body") -> DataFrame:
         """Add `rows`: the CSV rows of `body`, as structs of the columns and `bad_number`.
 
         Columns go by header name, and undeclared ones are dropped. Blank lines are not rows. A
         null token and a field that a short row lacks are null. Other text in a numeric column is
         null too, and sets `bad_number`.
 
-        `rows` is null for a malformed body: its header lacks a column, its quoting is broken, or
-        a row is wider than the header.
+        `rows` is null for a malformed body: its header lacks a column, its quoting is broken, a
+        row is wider than the header, or an unquoted field holds a bare carriage return.
         """
         fields = (f"`{c.name}`: {'double' if c.numeric else 'string'}" for c in self.columns)
 
@@ -60,7 +60,7 @@ class CsvFormat:
         def decode_csv(bodies: pa.Array) -> pa.Array:
             return self.decode(bodies)
 
-        return computed_once(answers, "rows", decode_csv("body"))
+        return computed_once(answers, "rows", decode_csv(body))
 
     def decode(self, bodies: pa.Array) -> pa.Array:
         """Decode one batch of bodies. The few irregular ones are first rewritten as regular."""
@@ -111,7 +111,7 @@ def _as_regular(body: str | None, declared: Sequence[str]) -> str | None:
         return None
     csv.field_size_limit(max(csv.field_size_limit(), len(body)))
     try:
-        header, *rows = filter(None, csv.reader(io.StringIO(body, newline=""), strict=True))
+        header, *rows = filter(None, csv.reader(io.StringIO(body, newline="\n"), strict=True))
         places = [header.index(name) for name in declared]
     except (csv.Error, ValueError):
         return None

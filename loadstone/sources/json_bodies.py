@@ -8,10 +8,12 @@ strictly inside the tasks, an Arrow batch at a time, and come back as typed, nes
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
-from typing import Any, NoReturn
+from functools import cached_property
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,16 +26,19 @@ BAD_JSON = "bad_json"
 BAD_SHAPE = "bad_shape"
 
 _LONGS = range(-(2**63), 2**63)
+_LONGEST_LONG = len(str(_LONGS.start))
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])', re.DOTALL)
+# An integer is kept as the bytes of its digits, since Python refuses to convert very long ones.
 _JSON_TYPES = {
     str: "string",
-    int: "number",
+    bytes: "number",
     float: "number",
     bool: "boolean",
     list: "array",
     type(None): "null",
 }
 
-# A record as its leaves' values by dotted path.
+# The values of the declared leaves that a record has, by their paths.
 Record = dict[str, Any]
 
 
@@ -57,7 +62,9 @@ class JsonFormat:
     leaves: tuple[Leaf, ...]
     envelope: str | None = None
 
-    def with_records(self, answers: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    def with_records(
+        self, answers: DataFrame, only: Collection[str] | None = None, body: Column | str = "body"
+    ) -> DataFrame:
         """Add the `records` of `body` as nested structs, or else the `fault` that it has.
 
         Undeclared members are dropped, and a leaf that only some records lack is null in those.
@@ -70,19 +77,19 @@ class JsonFormat:
         def decode_json(bodies: pa.Array) -> pa.Array:
             return self.decode(bodies, only)
 
-        decoded = computed_once(answers, "_decoded", decode_json("body"))
+        decoded = computed_once(answers, "_decoded", decode_json(body))
         return decoded.select(*answers.columns, "_decoded.*")
 
     def shapes(self, body: Column) -> Column:
-        """For each record of a faultless body, JSON text that maps all its paths to their types."""
+        """For each record of a faultless body, a JSON list of every leaf's path and type."""
 
-        def shape(record: Record) -> str:
-            return json.dumps({path: _JSON_TYPES[type(value)] for path, value in record.items()})
+        def shapes_in(text: str | None) -> list[str]:
+            objects, _, _ = self._parse(text)
+            return [json.dumps(list(_all_leaves(members))) for members in objects]
 
         @F.arrow_udf("array<string>")
         def json_shapes(bodies: pa.Array) -> pa.Array:
-            shapes = [list(map(shape, self._parse(body)[0])) for body in bodies.to_pylist()]
-            return pa.array(shapes, pa.list_(pa.string()))
+            return pa.array(map(shapes_in, bodies.to_pylist()), pa.list_(pa.string()))
 
         return json_shapes(body)
 
@@ -92,7 +99,7 @@ class JsonFormat:
         paths = [leaf.path for leaf in leaves]
         values, offsets, faults = [], [0], []
         for body in bodies.to_pylist():
-            records, fault = self._parse(body)
+            _, records, fault = self._parse(body)
             for record in records:
                 values.extend(map(record.get, paths))
             offsets.append(offsets[-1] + len(records))
@@ -102,64 +109,126 @@ class JsonFormat:
             leaf.path: _column(leaf, values[at :: len(leaves)]) for at, leaf in enumerate(leaves)
         }
         faults = pa.array(faults, pa.string())
-        lists = pa.ListArray.from_arrays(offsets, _nested(columns), mask=faults.is_valid())
+        records = _structs(_nested(columns))
+        lists = pa.ListArray.from_arrays(offsets, records, mask=faults.is_valid())
         return pa.StructArray.from_arrays([lists, faults], ["records", "fault"])
 
-    def _parse(self, body: str | None) -> tuple[list[Record], str | None]:
-        """Return a body's records, or none and its fault."""
+    @cached_property
+    def _declared(self) -> dict:
+        return _nested({leaf.path: leaf for leaf in self.leaves})
+
+    def _parse(self, body: str | None) -> tuple[list[dict], list[Record], str | None]:
+        """Return a body's objects and their records, or none and its fault."""
         try:
-            document = json.loads(body or "", parse_constant=_reject_constant)
-        except (ValueError, RecursionError):
-            return [], BAD_JSON
-        if not isinstance(document, dict):
-            return [], BAD_SHAPE
-        objects = [document] if self.envelope is None else document.get(self.envelope)
+            document = _load(body or "")
+        except ValueError:
+            return [], [], BAD_JSON
+        objects = [document]
+        if self.envelope is not None:
+            objects = isinstance(document, dict) and document.get(self.envelope)
         if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
-            return [], BAD_SHAPE
-        records = [_flattened(item, "", {}) for item in objects]
-        return (records, None) if self._conform(records) else ([], BAD_SHAPE)
-
-    def _conform(self, records: list[Record]) -> bool:
-        for record in records:
-            for leaf in self.leaves:
-                value = record.get(leaf.path)
-                if value is not None and type(value) not in leaf.accepts:
-                    return False
-                if type(value) is int and str not in leaf.accepts and value not in _LONGS:
-                    return False
-        return not {leaf.path for leaf in self.leaves}.difference(*records)
-
-
-def _reject_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
+            return [], [], BAD_SHAPE
+        records: list[Record] = [{} for _ in objects]
+        accepted = all(_pick(self._declared, *pair) for pair in zip(objects, records))
+        if not accepted or len(set().union(*records)) < len(self.leaves):
+            return [], [], BAD_SHAPE
+        return objects, records, None
 
 
-def _flattened(members: dict, prefix: str, into: Record) -> Record:
-    for name, value in members.items():
+def _load(text: str) -> Any:
+    """Parse exactly one JSON value of any depth, or raise `ValueError`."""
+    try:
+        return _load_with(text, [])
+    except RecursionError:
+        return _load_inside_out(text)
+
+
+def _load_with(text: str, inner: list) -> Any:
+    """Parse text in which each `NaN`, which is not JSON, stands for the next `inner` value."""
+    waiting = inner[::-1]
+
+    def stand_in(name: str) -> Any:
+        if not waiting:
+            raise ValueError(f"{name} is not JSON")
+        return waiting.pop()
+
+    return json.loads(text, parse_int=str.encode, parse_constant=stand_in)
+
+
+def _load_inside_out(text: str) -> Any:
+    """Parse each array and object alone as it closes, so that the parser never has to descend."""
+    unclosed: list[tuple[list[str], list]] = [([], [])]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            unclosed.append(([], []))
+        unclosed[-1][0].append(piece)
+        if piece in ("]", "}") and len(unclosed) > 1:
+            pieces, inner = unclosed.pop()
+            unclosed[-1][0].append(" NaN ")
+            unclosed[-1][1].append(_load_with("".join(pieces), inner))
+    pieces, inner = unclosed.pop()
+    if unclosed:
+        raise ValueError("A bracket is never closed")
+    return _load_with("".join(pieces), inner)
+
+
+def _pick(declared: dict, members: dict, into: Record) -> bool:
+    """Copy the declared leaves, member by member. Tell whether all accept their values."""
+    for name, wanted in declared.items():
+        if name not in members:
+            continue
+        value = members[name]
+        if isinstance(wanted, dict):
+            if isinstance(value, dict) and not _pick(wanted, value, into):
+                return False
+        elif value is None or type(value) in wanted.accepts or _takes_as_integer(wanted, value):
+            into[wanted.path] = value
+        elif not isinstance(value, dict):
+            return False
+    return True
+
+
+def _takes_as_integer(leaf: Leaf, value: Any) -> bool:
+    if not isinstance(value, bytes) or int not in leaf.accepts:
+        return False
+    return str in leaf.accepts or (len(value) <= _LONGEST_LONG and int(value) in _LONGS)
+
+
+def _all_leaves(members: dict) -> Iterator[tuple[str, str]]:
+    """The dotted path and JSON type of every value that is no object, at any depth."""
+    path: list[str] = []
+    waiting = [(0, name, value) for name, value in members.items()]
+    while waiting:
+        depth, name, value = waiting.pop()
+        path[depth:] = [name]
         if isinstance(value, dict):
-            _flattened(value, f"{prefix}{name}.", into)
+            waiting += [(depth + 1, *member) for member in value.items()]
         else:
-            into[prefix + name] = value
-    return into
+            yield ".".join(path), _JSON_TYPES[type(value)]
 
 
 def _column(leaf: Leaf, values: list) -> pa.Array:
-    if str not in leaf.accepts:
-        return pa.array(values, pa.int64())
     try:
-        return pa.array(values, pa.string())
-    except (pa.ArrowTypeError, UnicodeEncodeError):
-        # Integers become their digits, and an escaped half of a surrogate pair a question mark.
-        texts = (None if value is None else str(value).encode(errors="replace") for value in values)
-        return pa.array(texts, pa.string())
-
-
-def _nested(columns: Mapping[str, pa.Array]) -> pa.Array:
-    """Assemble columns that are named by dotted path into nested structs."""
-    if "" in columns:
-        return columns[""]
-    members: dict[str, dict[str, pa.Array]] = defaultdict(dict)
-    for path, column in columns.items():
+        texts = pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        # An escaped half of a surrogate pair becomes a question mark.
+        encoded = (one.encode(errors="replace") if isinstance(one, str) else one for one in values)
+        texts = pa.array(encoded, pa.string())
+    return texts if str in leaf.accepts else texts.cast(pa.int64())
+
+
+def _nested(by_path: Mapping[str, Any]) -> Any:
+    """Arrange values that are named by dotted path in nested dictionaries."""
+    if "" in by_path:
+        return by_path[""]
+    members: dict[str, dict[str, Any]] = defaultdict(dict)
+    for path, value in by_path.items():
         name, _, rest = path.partition(".")
-        members[name][rest] = column
-    return pa.StructArray.from_arrays([_nested(inner) for inner in members.values()], list(members))
+        members[name][rest] = value
+    return {name: _nested(inner) for name, inner in members.items()}
+
+
+def _structs(columns: dict | pa.Array) -> pa.Array:
+    if not isinstance(columns, dict):
+        return columns
+    return pa.StructArray.from_arrays(list(map(_structs, columns.values())), list(columns))

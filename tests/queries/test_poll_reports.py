@@ -33,7 +33,7 @@ def test_json_schema_drift(found, data_dir):
     for feed in FEEDS:
         for poll in judged_polls(data_dir, feed):
             for record in poll["records"]:
-                for path, value in record.items():
+                for path, value in record.leaves:
                     seen[feed, path, JSON_TYPES.get(type(value), "null")].append(poll["fetched_at"])
     paths_of_column = defaultdict(set)
     for feed, path, _ in seen:

@@ -120,19 +120,29 @@ class Quakes:
                     self.events[row["id"]] = row
 
 
-def _leaves(members: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
+def _leaves(members: dict, *path: str) -> Iterator[tuple[tuple[str, ...], object]]:
     for name, value in members.items():
         if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{name}.")
+            yield from _leaves(value, *path, name)
         else:
-            yield prefix + name, value
+            yield (*path, name), value
+
+
+class _Record(dict):
+    """The values that a load sees, by path, and in `leaves` every leaf whatever its name."""
+
+    def __init__(self, members: dict) -> None:
+        self.leaves = [(".".join(path), value) for path, value in _leaves(members)]
+        super().__init__(
+            (".".join(path), value) for path, value in _leaves(members) if "." not in "".join(path)
+        )
 
 
 def _person_records(document: object) -> list[dict] | None:
     results = document.get("results") if isinstance(document, dict) else None
     if not isinstance(results, list) or not all(isinstance(record, dict) for record in results):
         return None
-    records = [dict(_leaves(record)) for record in results]
+    records = list(map(_Record, results))
     return records if set(PERSON_LEAVES) <= set().union(*records) else None
 
 
@@ -144,7 +154,7 @@ def _joke_records(document: object) -> list[dict] | None:
     if joke_id is not None and (type(joke_id) is not int or joke_id not in range(-(2**63), 2**63)):
         return None
     all_text = all(isinstance(document[name], str | None) for name in texts)
-    return [dict(_leaves(document))] if all_text else None
+    return [_Record(document)] if all_text else None
 
 
 # Each feed's landing table, marker, decoder, limited leaves, their limit, and its key leaf.

@@ -55,6 +55,7 @@ def test_csv_rows(body, rows):
         "id,mag,place\n",
         'Id,mag,place\na,1,"cut',
         "Id,mag,place\na,1,p,\n",
+        "Id,mag,place\na,1,bare\rreturn\n",
     ],
 )
 def test_a_malformed_csv_body_spoils_no_other(body):
@@ -108,13 +109,29 @@ def test_json_records_keep_null_empty_and_digits_apart():
     }
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '"name.first": "EXTRA"',
+        '"long": ' + "9" * 5_000,
+        '"deep": ' + '{"a": ' * 1_200 + "1" + "}" * 1_200,
+        '"deeper": ' + '{"]\\"": [1, ' * 30_000 + '"{"' + "]}" * 30_000,
+    ],
+    ids=lambda extra: extra[:12],
+)
+def test_no_extra_member_disturbs_the_declared_leaves(extra):
+    decoded = decode_json('{"results": [{"n": -7, "name": {"first": "REAL"}, %s}]}' % extra)
+    assert decoded == {"records": [{"n": -7, "name": {"first": "REAL"}}], "fault": None}
+
+
 def test_half_a_surrogate_pair_does_not_fail_the_task():
     decoded = decode_json(r'{"results": [{"n": null, "name": {"first": "a\ud800"}}]}')
     assert decoded["records"] == [{"n": None, "name": {"first": "a?"}}]
 
 
 @pytest.mark.parametrize(
-    "body", [
+    "body",
+    [
         None,
         "",
         "{",
@@ -122,6 +139,7 @@ def test_half_a_surrogate_pair_does_not_fail_the_task():
         "{'results': []}",
         '{"results": NaN}',
         "[" * 100_000,
+        *("[" * 50_000 + flaw + "]" * 50_000 for flaw in ("[] []", "}", '"', "[], NaN", "]")),
     ],
     ids=lambda body: repr(body)[:24],
 )
