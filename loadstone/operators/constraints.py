@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXAMPLES_SHOWN = 5
-
-
-class ConstraintError(Exception):
-    """Rows break a constraint of the table that they are meant for."""
-
 
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The distinct non-null values of the child's `column` that no parent row has as its key."""
@@ -18,10 +12,3 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: st
     # Narrowing the parent first spares it a shuffle when the child's keys can be broadcast.
     parents = parent.select(F.col(parent_key).alias(column)).join(keys, column, "left_semi")
     return keys.join(parents, column, "left_anti")
-
-
-def require_none(offenders: DataFrame, problem: str) -> None:
-    """Raise `ConstraintError`, with a few examples, if there are any offenders."""
-    examples = offenders.take(EXAMPLES_SHOWN)
-    if examples:
-        raise ConstraintError(f"{problem}, for example {[row.asDict() for row in examples]}")

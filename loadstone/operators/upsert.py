@@ -45,9 +45,8 @@ def highest_id(stored: DataFrame, column: str = "id") -> int:
     return stored.agg(F.zeroifnull(F.max(column))).first()[0]
 
 
-def stored_identities(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Return the natural `keys` that have a row, with its `id` and `created_at` as `stored`."""
+def stored_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Return the natural `keys` that have a row, with that row as the struct `stored`."""
     (key,) = keys.columns
-    # Spark moves this semi join below the aggregation when the keys can be broadcast.
-    matched = lowest_id_per_key(stored, key, ["created_at"]).join(keys, key, "left_semi")
-    return matched.select(key, F.struct("id", "created_at").alias("stored"))
+    matched = stored.join(keys, key, "left_semi").withColumn("stored", F.struct("*"))
+    return lowest_id_per_key(matched, key, ["stored"]).drop("id")

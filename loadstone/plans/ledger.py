@@ -7,7 +7,7 @@ together with the rows of those batches, which is what makes a load safe to repe
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,23 +40,35 @@ def ledger_table(name: str, group: str, landing: Table) -> Table:
 def unlisted(answers: DataFrame, key: str, ledgers: Mapping[str, DataFrame | None]) -> DataFrame:
     """Keep the answers whose `key` some ledger lacks. None stands for a ledger not yet written.
 
-    For each ledger, a column of the same name tells whether it lacks the answer.
+    For each ledger, a column of the same name tells whether it lacks the answer. A ledger is first
+    narrowed to the answers' keys, so it is not shuffled when those can be broadcast.
     """
-
-    def compare(rows: DataFrame) -> DataFrame:
-        for name, ledger in ledgers.items():
-            if ledger is None:
-                rows = rows.withColumn(name, F.lit(True))
-            else:
-                listed = ledger.select(key, F.lit(False).alias(name))
-                rows = rows.join(listed, key, "left").fillna({name: True})
-        return rows.where(any_of(map(F.col, ledgers)))
-
-    if all(ledger is not None for ledger in ledgers.values()) and answers.inputFiles():
-        # Ids rise as answers land, so a pass over ids alone lets the scan skip the old bodies.
-        first_new = compare(answers.select(key)).agg(F.min(key)).first()[0]
-        answers = answers.where(F.col(key) >= F.lit(first_new))
-    return compare(answers)
+    keys = answers.select(key)
+    for name, ledger in ledgers.items():
+        if ledger is None:
+            answers = answers.withColumn(name, F.lit(True))
+        else:
+            listed = ledger.join(keys, key, "left_semi").select(key, F.lit(False).alias(name))
+            answers = answers.join(listed, key, "left").fillna({name: True})
+    return answers.where(any_of(map(F.col, ledgers)))
+
+
+def new_answers(
+    answers: DataFrame,
+    key: str,
+    ledgers: Mapping[str, DataFrame | None],
+    hold: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Like `unlisted`, but sparing a table that has been loaded before the scan of its old bodies.
+
+    Spark takes a filtered table to be as large as the whole, so the keys are held to show how few
+    they are. Ids rise as answers land, so the least new one then lets the scan skip the old files.
+    """
+    if not answers.inputFiles() or any(ledger is None for ledger in ledgers.values()):
+        return unlisted(answers, key, ledgers)
+    new = hold(unlisted(hold(answers.select(key).distinct()), key, ledgers))
+    first_new = new.agg(F.min(key)).first()[0]
+    return answers.where(F.col(key) >= F.lit(first_new)).join(new, key)
 
 
 def count_outcomes(judged: DataFrame) -> Counter[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.names import clean_name
-from loadstone.functions.values import has_repeats, request_failed, too_long
+from loadstone.functions.values import answered_body, has_repeats, request_failed, too_long
 from loadstone.operators.reshape import (
     clean_columns,
     computed_once,
@@ -81,9 +81,16 @@ class PollFeed:
         return ledger_table(f"{self.name}_ledger", self.name, self.landing)
 
     @property
-    def newest(self) -> Table:
-        """Each key's newest record and first arrival, against which late polls are weighed."""
-        return Table(f"{self.name}_newest", "stage", self.name, key=(self.key,))
+    def arrivals(self) -> Table:
+        """Each key's first and last arrival, against which late polls are weighed."""
+        return Table(
+            f"{self.name}_arrivals", "stage", self.name, key=(self.key,), layout=("first_arrival",)
+        )
+
+    def orphans(self, child: Table) -> Table:
+        """The `id` and link of each row of a child table whose parent does not exist."""
+        columns = {name: child.columns[name] for name in ("id", child.natural_key)}
+        return Table(f"{child.name}_orphans", "stage", self.name, columns=columns)
 
 
 # The leaves of a person record.
@@ -142,9 +149,8 @@ def distinct_polls(polls: DataFrame, feed: PollFeed) -> DataFrame:
 
 def judge_polls(distinct: DataFrame, feed: PollFeed) -> DataFrame:
     """Add each distinct poll's `records` and `outcome`: `loaded`, or why a load refuses it."""
-    return computed_once(feed.format.with_records(distinct), "outcome", _outcome(feed)).drop(
-        "fault"
-    )
+    decoded = feed.format.with_records(distinct, body=answered_body())
+    return computed_once(decoded, "outcome", _outcome(feed)).drop("fault")
 
 
 def flatten_records(decoded: DataFrame) -> DataFrame:

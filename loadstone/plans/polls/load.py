@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.plans.ledger import LOADED, LoadResult, count_outcomes, unlisted
+from loadstone.plans.ledger import LOADED, LoadResult, count_outcomes, new_answers
 from loadstone.plans.polls.feeds import PollFeed, accepted_records, distinct_polls, judge_polls
 from loadstone.plans.polls.merge import RecordMerge
 from loadstone.session import cached, concurrently
@@ -24,11 +24,12 @@ def load_polls(polls: DataFrame, warehouse: Warehouse, feed: PollFeed) -> LoadRe
     """Load the polls that are new to the warehouse. Refused ones stay in the ledger, whole.
 
     A record with a known key overwrites that row, nulls included, and the row keeps its id. A
-    record without a key is always inserted, and its child rows are linked to nobody.
+    record without a key is always inserted, and its child rows are linked to nobody. Child rows
+    whose parent is missing stay, and are listed in the feed's `orphans`.
     """
     with warehouse.load(feed.name) as load:
         ledger = {"is_new": load.read_if_written(feed.ledger)}
-        new = unlisted(distinct_polls(polls, feed), "poll_id", ledger).drop(*ledger)
+        new = new_answers(distinct_polls(polls, feed), "poll_id", ledger, load.hold).drop(*ledger)
         refused_body = F.when(F.col("outcome") != LOADED, F.col("body"))
         with cached(judge_polls(new, feed).withColumn("body", refused_body)) as judged:
             outcomes = count_outcomes(judged)

@@ -2,7 +2,8 @@
 
 All records of a load are first reduced to one change per key, so each table is merged once. A
 change carries the key's newest values, its `first_arrival`, and its place in that order,
-`arrival`. Records without a key are changes of their own.
+`arrival`. Records without a key are changes of their own. A change `is_late` if an earlier load
+has applied a newer record, and then leaves the stored values as they are.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.names import clean_name
-from loadstone.operators.constraints import orphan_keys, require_none
+from loadstone.operators.constraints import orphan_keys
 from loadstone.operators.ordered import number_rows
-from loadstone.operators.upsert import highest_id, stored_identities
+from loadstone.operators.upsert import highest_id, stored_rows
 from loadstone.plans.polls.feeds import RECORD_ORDER, PollFeed
 from loadstone.session import concurrently
 from loadstone.sources.warehouse import Load
@@ -31,42 +32,54 @@ class RecordMerge:
     feed: PollFeed
 
     def run(self, stage: DataFrame) -> int:
-        """Merge the parent, check the links, then merge the children. Return the rows per table."""
+        """Merge the parent, then the children, checking their links. Return the rows per table."""
         load, feed = self.load, self.feed
         changes, last_id = concurrently(
             load.spark, partial(self._changes, stage), self._last_parent_id
         )
+        unchecked = list(map(self._unchecked, feed.children))
         parents = self._identified(feed.parent, changes, last_id)
-        newest = changes.where(F.isnotnull(feed.key)).drop("stored", "arrival")
+        keyed = changes.where(F.isnotnull(feed.key))
+        arrivals = keyed.select(feed.key, "first_arrival", "last_arrival")
 
         _, _, merged_rows, *child_rows = concurrently(
             load.spark,
-            partial(self._merge_parent, parents),
-            partial(load.merge, feed.newest, newest),
+            partial(load.merge, feed.parent, parents),
+            partial(load.merge, feed.arrivals, arrivals),
             changes.count,
             *(partial(self._child_rows, child, parents) for child in feed.children),
         )
-        merges = (partial(load.merge, *pair) for pair in zip(feed.children, child_rows))
-        concurrently(load.spark, *merges)
+        steps = []
+        for child, rows, earlier in zip(feed.children, child_rows, unchecked):
+            steps.append(partial(self._record_orphans, child, earlier.unionByName(rows, True)))
+            steps.append(partial(load.merge, child, rows))
+        concurrently(load.spark, *steps)
         return merged_rows
 
     def _changes(self, stage: DataFrame) -> DataFrame:
-        """Compute the changes, each with the identity of its `stored` parent row, if it has one."""
+        """Compute the changes, each with its `stored` parent row, if it has one."""
         load, feed, key = self.load, self.feed, self.feed.key
-        values = self._as_stored(stage)
-        records = values.withColumn("first_arrival", F.struct(*RECORD_ORDER))
-        keyed, keyless = records.where(F.isnotnull(key)), records.where(F.isnull(key))
-
+        values, arrival = self._as_stored(stage), F.struct(*RECORD_ORDER)
+        keyed, keyless = values.where(F.isnotnull(key)), values.where(F.isnull(key))
         keys = keyed.select(key).distinct()
-        if load.has(feed.newest):
-            keyed = keyed.unionByName(load.read(feed.newest).join(keys, key, "left_semi"))
-        newest = F.max_by(F.struct(*values.drop(key).columns), F.struct(*RECORD_ORDER))
+
+        record = F.struct(*values.drop(key).columns).alias("record")
+        ends = arrival.alias("first_arrival"), arrival.alias("last_arrival")
+        sightings = keyed.select(key, record, arrival.alias("now"), *ends)
+        if load.has(feed.arrivals):
+            earlier = load.read(feed.arrivals).join(keys, key, "left_semi")
+            sightings = sightings.unionByName(earlier, allowMissingColumns=True)
         changes = (
-            keyed.groupBy(key)
-            .agg(newest.alias("newest"), F.min("first_arrival").alias("first_arrival"))
-            .select(key, "newest.*", "first_arrival")
-            .join(stored_identities(load.read(feed.parent), keys), key, "left")
-            .unionByName(keyless, allowMissingColumns=True)
+            sightings.groupBy(key)
+            .agg(
+                F.max_by("record", "now").alias("new"),
+                F.min("first_arrival").alias("first_arrival"),
+                F.max("last_arrival").alias("last_arrival"),
+            )
+            .select(key, "new.*", "first_arrival", "last_arrival")
+            .withColumn("is_late", arrival < F.col("last_arrival"))
+            .join(stored_rows(load.read(feed.parent), keys), key, "left")
+            .unionByName(keyless.withColumn("first_arrival", arrival), allowMissingColumns=True)
         )
         return number_rows(changes, ["first_arrival"], "arrival", materialise=load.hold)
 
@@ -85,13 +98,16 @@ class RecordMerge:
             ids = ids.union(self.load.read(child).select(child.natural_key))
         return highest_id(ids)
 
-    def _merge_parent(self, parents: DataFrame) -> None:
-        table = self.feed.parent
-        self.load.merge(table, parents)
-        if self.feed.children:
-            linked = parents.where(F.isnotnull(self.feed.key))
-            orphans = orphan_keys(linked, "id", self.load.read(table), "id")
-            require_none(orphans, f"Child rows would refer to ids that {table.name} lacks")
+    def _unchecked(self, child: Table) -> DataFrame:
+        """The stored rows that may be orphans: all, unless the last check is still current."""
+        orphans = self.feed.orphans(child)
+        is_current = self.load.is_current(orphans, self.feed.parent, child)
+        return self.load.read(orphans if is_current else child)
+
+    def _record_orphans(self, child: Table, rows: DataFrame) -> None:
+        link = child.natural_key
+        missing = orphan_keys(rows, link, self.load.read(self.feed.parent), "id")
+        self.load.replace(self.feed.orphans(child), rows.join(missing, link))
 
     def _child_rows(self, child: Table, parents: DataFrame) -> DataFrame:
         """Compute a child table's changes. Those of a parent without a key stay unlinked."""
@@ -100,7 +116,7 @@ class RecordMerge:
         rows = parents.withColumn(link, parent_id).drop("stored")
         linked, unlinked = rows.where(F.isnotnull(link)), rows.where(F.isnull(link))
 
-        matched = linked.join(stored_identities(stored, linked.select(link)), link, "left")
+        matched = linked.join(stored_rows(stored, linked.select(link)), link, "left")
         changes = matched.unionByName(unlinked, allowMissingColumns=True)
         identified = self._identified(child, changes, highest_id(stored))
         return self.load.hold(identified.select(*child.columns))
@@ -114,8 +130,11 @@ class RecordMerge:
         """
         standing_id = self.load.record.standing_ids.setdefault(table.name, last_id)
         kept = F.when(F.col("stored.id") <= standing_id, F.col("stored.created_at"))
-        return changes.withColumns(
+        is_stale = F.col("is_late") & F.isnotnull("stored")
+        values = table.columns.keys() - {"id", "created_at", table.natural_key}
+        return changes.withColumn("is_stale", is_stale).withColumns(
             {
+                **{name: F.expr(f"IF(is_stale, stored.{name}, {name})") for name in values},
                 "id": F.coalesce("stored.id", F.col("arrival") + last_id),
                 "created_at": kept.otherwise(F.col("first_arrival.fetched_at")),
             }

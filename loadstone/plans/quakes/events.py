@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadstone.operators.reshape import computed_once
 from loadstone.operators.upsert import last_per_key
+from loadstone.plans.quakes.lookups import LOOKUPS
 from loadstone.plans.quakes.responses import UNFIT
 from loadstone.plans.quakes.stage import (
     BATCH_ORDER,
@@ -52,7 +53,7 @@ def winning_rows(accepted: DataFrame, order: Sequence[str] = BATCH_ORDER) -> Dat
 
 
 def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Upsert winning rows into each table, stamped with their load time.
+    """Upsert winning rows into each table, stamped with their load time, and into its lookups.
 
     Returns the merged ids, which can be read until the load ends.
     """
@@ -60,7 +61,14 @@ def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table]) -> Da
     needed = {"id"}.union(*(table.columns for table in tables))
     held = load.hold(stamped.select(*(name for name in stamped.columns if name in needed)))
     changes = held.withColumn("event_id", F.col("id"))
-    concurrently(load.spark, *(partial(load.merge, table, changes) for table in tables))
+    lookups = [lookup for lookup in LOOKUPS if lookup.source in tables and load.has(lookup.table)]
+    stale = [lookup for lookup in lookups if not lookup.is_current(load)]
+    concurrently(
+        load.spark,
+        *(partial(load.merge, table, changes) for table in tables),
+        *(partial(lookup.update, load, changes) for lookup in lookups if lookup not in stale),
+    )
+    concurrently(load.spark, *(partial(lookup.build, load) for lookup in stale))
     return held.select("id")
 
 

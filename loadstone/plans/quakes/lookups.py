@@ -2,47 +2,103 @@
 
 A copy has one folder per coarse band of its leading column and is sorted within it. A lookup
 opens only the bands that it overlaps, and there only the row groups whose bounds admit a match.
+
+Once a copy exists, every load merges its changes into it and publishes both together. A copy that
+is missing, or behind because its table was written in some other way, is never answered from.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import in_time_range, utc
 from loadstone.functions.values import any_of
-from loadstone.sources.warehouse import Warehouse
-from loadstone.tables import Table
-
-BY_TIME = Table("quake_events_by_time", "fact", "quakes_by_time", partition_by=("band",))
-BY_MAGNITUDE = Table("quake_events_by_mag", "fact", "quakes_by_mag", partition_by=("band",))
-BY_POSITION = Table(
-    "quake_locations_by_position", "detail", "quakes_by_position", partition_by=("band",)
-)
+from loadstone.session import concurrently
+from loadstone.sources.filesystem import held
+from loadstone.sources.warehouse import Load, Snapshot, Warehouse
+from loadstone.tables import QUAKE_EVENTS, QUAKE_LOCATIONS, Table
 
 LATITUDE_BAND_DEGREES = 15
 # Implausible values share the outermost bands, so that they cannot create folders without end.
 _OUTERMOST_BAND = 10
 
 
-def store_by_time(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish the copy of the fact that serves `time_range`, and return it."""
-    return _store(events, warehouse, BY_TIME, F.year("time"), ["time", "id"])
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """A copy of `source`, called `name`, with a folder per `band` and sorted by `order`."""
+
+    name: str
+    source: Table
+    band: Callable[[], Column]
+    order: tuple[str, ...]
+
+    @property
+    def table(self) -> Table:
+        """The copy, which belongs to the same group as its source."""
+        columns = {**self.source.columns, "band": "int"}
+        return replace(
+            self.source, name=self.name, columns=columns, partition_by=("band",), layout=self.order
+        )
+
+    def is_current(self, stored: Snapshot) -> bool:
+        """Tell whether the copy exists and has every change of its source."""
+        return stored.is_current(self.table, self.source)
+
+    def read(self, stored: Snapshot) -> DataFrame:
+        """The source's rows with their `band`: from the copy if it is current, else directly."""
+        if self.is_current(stored):
+            return stored.read(self.table)
+        return stored.read(self.source).withColumn("band", self.band())
+
+    def build(self, load: Load) -> None:
+        """Write the copy anew. The key ends its order, so one common value can span many tasks."""
+        order = ("band", *self.order, *self.source.key)
+        banded = load.read(self.source).withColumn("band", self.band())
+        load.replace(self.table, banded.repartitionByRange(*order).sortWithinPartitions(*order))
 
+    def update(self, load: Load, changes: DataFrame) -> None:
+        """Merge into the copy the changes that this load merges into its source."""
+        load.merge(self.table, changes.withColumn("band", self.band()))
 
-def store_by_magnitude(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish the copy of the fact that serves `magnitude_range`, and return it."""
-    return _store(events, warehouse, BY_MAGNITUDE, _band(F.col("mag")), ["mag", "mag_type", "id"])
 
+BY_TIME = Lookup("quake_events_by_time", QUAKE_EVENTS, lambda: F.year("time"), ("time",))
+BY_MAGNITUDE = Lookup(
+    "quake_events_by_mag", QUAKE_EVENTS, lambda: _band(F.col("mag")), ("mag", "mag_type")
+)
+BY_POSITION = Lookup(
+    "quake_locations_by_position",
+    QUAKE_LOCATIONS,
+    lambda: _band(F.col("latitude") / LATITUDE_BAND_DEGREES),
+    ("longitude", "latitude"),
+)
+LOOKUPS = (BY_TIME, BY_MAGNITUDE, BY_POSITION)
+
+
+def create_lookups(warehouse: Warehouse, lookups: Sequence[Lookup] = LOOKUPS) -> None:
+    """Build the copies that are missing or behind. From then on, loads keep them current."""
+    with warehouse.load(QUAKE_EVENTS.group) as load:
+        builds = [partial(lookup.build, load) for lookup in lookups if not lookup.is_current(load)]
+        concurrently(load.spark, *builds)
 
-def store_by_position(locations: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish the copy of the locations that serves `bounding_box`, and return it."""
-    band = _band(F.col("latitude") / LATITUDE_BAND_DEGREES)
-    return _store(locations, warehouse, BY_POSITION, band, ["longitude", "latitude", "event_id"])
+
+def find_events(warehouse: Warehouse, lookup: Lookup, bounds: Column) -> DataFrame:
+    """The events within `bounds`, such as a `time_range`, with their fact and location values."""
+    stored = warehouse.snapshot(QUAKE_EVENTS.group)
+    other_table = QUAKE_LOCATIONS if lookup.source is QUAKE_EVENTS else QUAKE_EVENTS
+    found, others = (
+        rows.withColumnRenamed("event_id", "id").drop("band", "updated_at")
+        for rows in (lookup.read(stored).where(bounds), stored.read(other_table))
+    )
+    # Once held, the matches are known to be few, which spares the other table a shuffle.
+    found = held(found)
+    return found.join(others.join(found, "id", "left_semi"), "id", "left")
 
 
 def time_range(start: date | datetime, end: date | datetime) -> Column:
@@ -79,14 +135,6 @@ def serve(copy: DataFrame, lookups: Mapping[str, Column], name_column: str) -> D
     return named.where(F.isnotnull(name_column)).drop("band")
 
 
-def _store(
-    rows: DataFrame, warehouse: Warehouse, table: Table, band: Column, order: Sequence[str]
-) -> DataFrame:
-    """`order` ends with the key, so that even one very common value spreads over several tasks."""
-    banded = rows.withColumn("band", band).repartitionByRange("band", *order)
-    return warehouse.publish(table, banded.sortWithinPartitions("band", *order))
-
-
 def _band(value: Column) -> Column:
     bounded = F.greatest(F.least(value, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
     return F.floor(bounded).cast("int")

@@ -14,7 +14,7 @@ from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.load import load_polls
 from loadstone.plans.quakes.load import load_quakes
 from loadstone.session import concurrently, literal_table
-from loadstone.sources.landing import has_landed, read_bodies
+from loadstone.sources.landing import has_landed, read_table
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import EVENT_TABLES, QUAKE_HISTORY, QUAKE_RESPONSES, Table
 
@@ -52,7 +52,7 @@ def run_feeds(
         table = polled.landing if polled else QUAKE_RESPONSES
         if not has_landed(spark, landing, table):
             return 0
-        answers = read_bodies(spark, landing, table)
+        answers = read_table(spark, landing, table)
         if polled:
             return load_polls(answers, warehouse, polled).merged_rows
         return load_quakes(answers, warehouse, dates=dates).merged_rows

@@ -1,14 +1,17 @@
-"""What the queries share: a warehouse to write to, and the fact joined with its details."""
+"""What the queries share: a warehouse to write to, and some inputs and summaries."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadstone.plans.quakes.events import join_details
 from loadstone.session import scratch_folder
 from loadstone.sources.landing import read_table
 from loadstone.sources.warehouse import Warehouse
-from loadstone.tables import QUAKE_EVENTS, Table
+from loadstone.tables import QUAKE_EVENTS, QUAKE_HISTORY, QUAKE_RESPONSES, Table
 
 # The address that request plans are shown with. No query contacts it.
 EXAMPLE_ENDPOINT = "https://quakes.example/query"
@@ -25,3 +28,17 @@ def standing_events(
     """The standing fact with the values of the given detail tables."""
     tables = (read_table(spark, data_dir, table) for table in (QUAKE_EVENTS, *details))
     return join_details(*tables, how=how)
+
+
+def quarterly_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The responses fetched before April 2024, and all the others, for queries of two loads."""
+    responses = read_table(spark, data_dir, QUAKE_RESPONSES)
+    is_early = F.coalesce(F.col("fetched_at") < date(2024, 4, 1), F.lit(False))
+    return responses.where(is_early), responses.where(~is_early)
+
+
+def with_history_rows(events: DataFrame, warehouse: Warehouse, how: str = "left") -> DataFrame:
+    """Join events to `history_rows`, the number of rows that history has of their `id`."""
+    history = warehouse.read(QUAKE_HISTORY).where(F.isnotnull("id"))
+    counts = history.groupBy("id").agg(F.count("*").alias("history_rows"))
+    return events.join(counts, "id", how).fillna({"history_rows": 0})

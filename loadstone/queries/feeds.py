@@ -8,7 +8,7 @@ from loadstone.plans.polls.feeds import JOKES_FEED, PEOPLE_FEED, PollFeed, usabl
 from loadstone.queries.common import new_warehouse
 from loadstone.queries.common_sql import REQUESTS_SQL
 from loadstone.reports import feeds
-from loadstone.sources.landing import read_bodies, read_table
+from loadstone.sources.landing import read_table
 from loadstone.tables import JOKE_POLLS, JOKES, PERSON_POLLS, QUAKE_HEADER, QUAKE_RESPONSES
 
 
@@ -77,6 +77,6 @@ def joke_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _polls(spark: SparkSession, data_dir: str) -> dict[PollFeed, DataFrame]:
     return {
-        PEOPLE_FEED: read_bodies(spark, data_dir, PERSON_POLLS),
+        PEOPLE_FEED: read_table(spark, data_dir, PERSON_POLLS),
         JOKES_FEED: read_table(spark, data_dir, JOKE_POLLS),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadstone.plans.polls.feeds import PEOPLE_FEED, usable_records
 from loadstone.queries.common import new_warehouse
 from loadstone.reports import people
-from loadstone.sources.landing import read_bodies, read_table
+from loadstone.sources.landing import read_table
 from loadstone.tables import PEOPLE, PERSON_LOCATIONS, PERSON_LOGINS, PERSON_POLLS
 
 _PERSONS = """
@@ -68,7 +68,7 @@ def person_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_and_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    polls = read_bodies(spark, data_dir, PERSON_POLLS)
+    polls = read_table(spark, data_dir, PERSON_POLLS)
     return (
         usable_records(polls, PEOPLE_FEED, only=["id.value", "email", "login.uuid"]),
         read_table(spark, data_dir, PEOPLE),

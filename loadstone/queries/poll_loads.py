@@ -20,7 +20,7 @@ from loadstone.plans.polls.keys import allot_ids, look_up_ids
 from loadstone.plans.polls.load import load_polls, read_with_standing_id, replace_stage
 from loadstone.queries.common import new_warehouse
 from loadstone.reports.people import people_overview
-from loadstone.sources.landing import read_bodies, read_table
+from loadstone.sources.landing import read_table
 from loadstone.tables import (
     JOKE_POLLS,
     JOKES,
@@ -35,7 +35,7 @@ from loadstone.tables import (
 def people_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all person polls into the people and both child tables; return every person."""
     warehouse = new_warehouse(spark, standing=data_dir)
-    load_polls(read_bodies(spark, data_dir, PERSON_POLLS), warehouse, PEOPLE_FEED)
+    load_polls(read_table(spark, data_dir, PERSON_POLLS), warehouse, PEOPLE_FEED)
     return people_overview(warehouse)
 
 
@@ -58,7 +58,7 @@ def joke_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the records of usable person polls, flat, with a `user_id` that is yet to be filled."""
-    records = usable_records(read_bodies(spark, data_dir, PERSON_POLLS), PEOPLE_FEED)
+    records = usable_records(read_table(spark, data_dir, PERSON_POLLS), PEOPLE_FEED)
     stage = records.drop("fetched_at").withColumn("user_id", F.lit(None).cast("long"))
     return new_warehouse(spark).publish(PEOPLE_FEED.stage, stage)
 
@@ -78,7 +78,7 @@ def joke_stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each polled person record the id of the stored person with its document number."""
-    records = usable_records(read_bodies(spark, data_dir, PERSON_POLLS), PEOPLE_FEED, ["id.value"])
+    records = usable_records(read_table(spark, data_dir, PERSON_POLLS), PEOPLE_FEED, ["id.value"])
     found = look_up_ids(records, read_table(spark, data_dir, PEOPLE), "id_value")
     return found.withColumnRenamed("id", "user_id")
 
@@ -94,7 +94,7 @@ def joke_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_child(spark: SparkSession, data_dir: str, child: Table) -> DataFrame:
     warehouse = new_warehouse(spark, standing=data_dir)
     feed = replace(PEOPLE_FEED, children=(child,))
-    load_polls(read_bodies(spark, data_dir, PERSON_POLLS), warehouse, feed)
+    load_polls(read_table(spark, data_dir, PERSON_POLLS), warehouse, feed)
     stored = warehouse.snapshot(PEOPLE.group)
     keys = stored.read(PEOPLE).select(F.col("id").alias("user_id"), "id_value")
     rows = salted_join(read_with_standing_id(stored, child), keys, "user_id", "left", spread="id")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadstone.plans.quakes import lookups
 from loadstone.plans.quakes.files import export_catalog, read_exported_catalog
+from loadstone.plans.quakes.load import load_quakes
 from loadstone.queries import common_sql as sql
-from loadstone.queries.common import new_warehouse, standing_events
-from loadstone.session import scratch_folder
+from loadstone.queries.common import new_warehouse, quarterly_responses, standing_events
+from loadstone.session import concurrently, scratch_folder
 from loadstone.sources.jdbc import DatabaseTable
 from loadstone.sources.landing import read_table
-from loadstone.tables import QUAKE_DETAILS, QUAKE_EVENTS, QUAKE_FIELDS, QUAKE_LOCATIONS
+from loadstone.tables import QUAKE_DETAILS, QUAKE_EVENTS, QUAKE_FIELDS
 
 # The session settings that name where to export to. Without an address, the export goes to a
 # database inside Spark's own process, which only the tasks of a local session can reach.
@@ -24,7 +27,7 @@ _EMBEDDED_DATABASE = "jdbc:derby:memory:loadstone;create=true"
 
 def time_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by time, and serve a day, a month and a year from that copy."""
-    copy = lookups.store_by_time(read_table(spark, data_dir, QUAKE_EVENTS), new_warehouse(spark))
+    copy = _stored_copy(spark, data_dir, lookups.BY_TIME)
     ranges = {
         "day": lookups.time_range(date(2000, 12, 31), date(2001, 1, 1)),
         "month": lookups.time_range(date(2021, 3, 1), date(2021, 4, 1)),
@@ -46,8 +49,7 @@ FROM catalog JOIN ranges ON time::DATE BETWEEN first_day AND last_day
 
 def magnitude_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by magnitude and scale, and serve three such ranges from that copy."""
-    events = read_table(spark, data_dir, QUAKE_EVENTS)
-    copy = lookups.store_by_magnitude(events, new_warehouse(spark))
+    copy = _stored_copy(spark, data_dir, lookups.BY_MAGNITUDE)
     ranges = {
         "local": lookups.magnitude_range(2.5, 3.5, "ml"),
         "moderate": lookups.magnitude_range(4.5, 6, "mb"),
@@ -67,8 +69,7 @@ FROM catalog JOIN ranges ON mag BETWEEN low AND high AND (scale IS NULL OR mag_t
 
 def bounding_box_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the locations by position, and serve three boxes, one across the 180th meridian."""
-    locations = read_table(spark, data_dir, QUAKE_LOCATIONS)
-    copy = lookups.store_by_position(locations, new_warehouse(spark))
+    copy = _stored_copy(spark, data_dir, lookups.BY_POSITION)
     boxes = {
         "inland": lookups.bounding_box(south=34, north=38, west=-120, east=-116),
         "dateline": lookups.bounding_box(south=-25, north=-17, west=176, east=-176),
@@ -90,6 +91,31 @@ LEFT JOIN quake_events ON id = event_id
 """
 
 
+def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve three lookups from the standing tables, and again after each of two loads."""
+    warehouse = new_warehouse(spark, standing=data_dir)
+    wanted = {
+        "recent": (lookups.BY_TIME, lookups.time_range(date(2023, 7, 1), date(2024, 5, 1))),
+        "moderate": (lookups.BY_MAGNITUDE, lookups.magnitude_range(4.5, 6, "mb")),
+        "dateline": (lookups.BY_POSITION, lookups.bounding_box(-25, -17, west=176, east=-176)),
+    }
+
+    def answer(load_no: int, name: str) -> DataFrame:
+        found = lookups.find_events(warehouse, *wanted[name])
+        labels = F.lit(load_no).alias("load_no"), F.lit(name).alias("lookup_name")
+        return found.select(*labels, "id", "time", "mag", "mag_type", "latitude", "longitude")
+
+    def answers(load_no: int) -> list[DataFrame]:
+        return concurrently(spark, *(partial(answer, load_no, name) for name in wanted))
+
+    lookups.create_lookups(warehouse)
+    served = answers(0)
+    for load_no, responses in enumerate(quarterly_responses(spark, data_dir), start=1):
+        load_quakes(responses, warehouse)
+        served += answers(load_no)
+    return reduce(DataFrame.union, served)
+
+
 def event_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole catalog as CSV files by year, and return what those files hold."""
     catalog = standing_events(spark, data_dir, *QUAKE_DETAILS).drop("updated_at")
@@ -125,3 +151,9 @@ SELECT id, type, status, timezone('UTC', time) AS time, {sql.finite("mag")} AS m
     timezone('UTC', updated_at) AS updated_at
 FROM quake_events
 """
+
+
+def _stored_copy(spark: SparkSession, data_dir: str, lookup: lookups.Lookup) -> DataFrame:
+    warehouse = new_warehouse(spark, standing=data_dir)
+    lookups.create_lookups(warehouse, [lookup])
+    return warehouse.read(lookup.table)

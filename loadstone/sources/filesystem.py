@@ -43,13 +43,10 @@ def make_folder(spark: SparkSession, location: str) -> None:
     files.mkdirs(path)
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """Read the small text file that sorts last among those matching a glob, if there is one."""
-    files, path = _locate(spark, pattern)
-    matches = files.globStatus(path)
-    if not matches:
-        return None
-    stream = files.open(matches[len(matches) - 1].getPath())
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small text file."""
+    files, path = _locate(spark, location)
+    stream = files.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -76,17 +73,26 @@ class TemporaryTables:
         self._spark = spark
         self._made: list[str] = []
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Write `rows` and read them back, so that Spark plans with their true size."""
         folder = scratch_folder(self._spark, "held")
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
         self._made.append(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Hold `rows` in the place of all earlier tables, as one pass of a loop does."""
+        latest = self.hold(rows)
+        self._remove(len(self._made) - 1)
+        return latest
+
     def close(self) -> None:
         """Remove the folders that `hold` made."""
-        while self._made:
-            files, path = _locate(self._spark, self._made.pop())
+        self._remove(len(self._made))
+
+    def _remove(self, count: int) -> None:
+        for _ in range(count):
+            files, path = _locate(self._spark, self._made.pop(0))
             files.delete(path, True)
 
 

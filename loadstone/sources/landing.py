@@ -8,8 +8,6 @@ from loadstone.session import prepare
 from loadstone.sources import filesystem
 from loadstone.tables import Table
 
-_BYTES_PER_CORE = 16 * 2**20
-
 
 def table_path(folder: str, table: Table) -> str:
     """The file or folder that holds a table."""
@@ -39,18 +37,6 @@ def read_landed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return empty_table(prepare(spark), table)
 
 
-def read_bodies(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read raw answers that are about to be decoded.
-
-    Bodies compress well and are costly to decode, so an input too small to keep every core busy
-    is dealt out over all of them. A larger input is not shuffled.
-    """
-    answers = read_table(spark, folder, table)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = filesystem.size_of(spark, table_path(folder, table)) < cores * _BYTES_PER_CORE
-    return answers.repartition(cores) if is_small else answers
-
-
 def read_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,10 +11,14 @@ A group of tables takes one writer at a time. Different groups may load side by
 from __future__ import annotations
 
 import json
+import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from itertools import count
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +31,11 @@ from loadstone.sources import filesystem
 from loadstone.sources.landing import empty_table, read_table
 from loadstone.tables import KEYED_TARGETS, Table
 
-# A merge rewrites a table of at most this many files whole; looking for matches would cost more.
-FEW_FILES = 16
-# A merge also rewrites files below this size, so that small increments do not pile up.
-SMALL_FILE_BYTES = 16 * 2**20
+# A merge makes files of this many rows, or of this share of the table if that is less.
+ROWS_PER_FILE = 2_000_000
+SHARE_PER_FILE = 1 / 8
+# It also takes in the files below this share of that size, so that increments do not pile up.
+_SMALL_FILE = 1 / 4
 
 
 @dataclass
@@ -41,13 +46,21 @@ class LoadRecord:
         number: How many loads the group has had.
         schemas: The columns as last written.
         paths: The current folders and files, relative to the table's own folder.
+        versions: The number of the load that last wrote a table.
+        appended: The folders that this load itself appended.
         standing_ids: The highest surrogate id that a table had before its feed first loaded it.
+        followed: The last load of another group's table that has been taken into account.
+        batch_order: The columns by which batches were last ranked against those of other loads.
     """
 
     number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
     paths: dict[str, list[str]] = field(default_factory=dict)
+    versions: dict[str, int] = field(default_factory=dict)
+    appended: dict[str, list[str]] = field(default_factory=dict, compare=False)
     standing_ids: dict[str, int] = field(default_factory=dict)
+    followed: dict[str, int] = field(default_factory=dict)
+    batch_order: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -66,20 +79,49 @@ class Warehouse:
         """The folder that holds all of a table's files, current or not."""
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def records_folder(self, group: str) -> str:
+        """The folder in which a file appears whenever a load of the group is published."""
+        return f"{self.root}/_loads/{group}"
+
+    def record_file(self, group: str, number: int) -> str:
+        """The file that publishes a group's load. Loads are numbered from 1, without gaps."""
+        return f"{self.records_folder(group)}/{number:010d}.json"
+
+    def read_record(self, group: str, number: int) -> LoadRecord:
+        """What a load published. Load 0 stands for the empty start."""
+        text = filesystem.read_text(self.spark, self.record_file(group, number)) if number else "{}"
+        return LoadRecord(**json.loads(text))
+
     def snapshot(self, group: str) -> Snapshot:
         """The tables of a group as last published, unaffected by later loads."""
-        text = filesystem.read_last(self.spark, f"{self.root}/_loads/{group}/*.json")
-        return Snapshot(self, group, LoadRecord(**json.loads(text)) if text else LoadRecord())
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, self.record_file(group, number))
+
+        # A binary search finds the last record without listing those of all earlier loads.
+        beyond = next(filter(is_unused, (2**power for power in count())))
+        last = bisect_left(range(1, beyond), True, key=is_unused)
+        return Snapshot(self, group, self.read_record(group, last))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows as last published."""
         return self.snapshot(table.group).read(table)
 
+    def read_together(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        """Several tables as last published, those of one group as of the same load."""
+        snapshots = {group: self.snapshot(group) for group in {table.group for table in tables}}
+        return {table: snapshots[table.group].read(table) for table in tables}
+
+    def read_standing(self, table: Table) -> DataFrame:
+        """The rows that a table with declared columns starts from, before any load."""
+        if self.standing and table in KEYED_TARGETS:
+            return read_table(self.spark, self.standing, table)
+        return empty_table(self.spark, table)
+
     def create_views(self, tables: Sequence[Table]) -> None:
         """Let the session's SQL read the tables by name, as last published."""
-        snapshots = {group: self.snapshot(group) for group in {table.group for table in tables}}
-        for table in tables:
-            snapshots[table.group].read(table).createOrReplaceTempView(table.name)
+        for table, rows in self.read_together(tables).items():
+            rows.createOrReplaceTempView(table.name)
 
     def load(self, group: str) -> AbstractContextManager[Load]:
         """Change the tables of a group, starting from their latest state."""
@@ -107,11 +149,12 @@ class Snapshot:
         Raises `FileExistsError` if another load has been published since this snapshot.
         """
         record = deepcopy(self.record)
+        record.appended.clear()
         with closing(filesystem.TemporaryTables(self.spark)) as scratch:
             yield Load(self.warehouse, self.group, record, scratch)
         if record != self.record:
             record.number += 1
-            location = f"{self.warehouse.root}/_loads/{self.group}/{record.number:010d}.json"
+            location = self.warehouse.record_file(self.group, record.number)
             filesystem.write_new(self.spark, location, json.dumps(asdict(record)))
 
     def has(self, table: Table) -> bool:
@@ -122,16 +165,26 @@ class Snapshot:
         """The stored rows; failing that the standing rows; failing that no rows."""
         if self.has(table):
             return self._read_paths(table, self.record.paths[table.name])
-        if self.warehouse.standing and table in KEYED_TARGETS:
-            return read_table(self.spark, self.warehouse.standing, table)
         if not table.columns:
             raise LookupError(f"{table.name} has not been written in {self.warehouse.root}")
-        return empty_table(self.spark, table)
+        return self.warehouse.read_standing(table)
 
     def read_if_written(self, table: Table) -> DataFrame | None:
         """The stored rows, or None before the table's first write."""
         return self.read(table) if self.has(table) else None
 
+    def read_appended_since(self, table: Table, number: int) -> DataFrame:
+        """The rows that the loads after load `number` appended, read where they were written."""
+        later = range(number + 1, self.record.number + 1)
+        records = (self.warehouse.read_record(self.group, each) for each in later)
+        paths = [path for record in records for path in record.appended.get(table.name, ())]
+        return self._read_paths(table, paths) if paths else empty_table(self.spark, table)
+
+    def is_current(self, derived: Table, *sources: Table) -> bool:
+        """Tell whether a table has been written, and none of its sources by a later load."""
+        versions = self.record.versions
+        return all(versions.get(derived.name, -1) >= versions.get(one.name, 0) for one in sources)
+
     def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
         folder = self.warehouse.folder(table)
         schema = table.ddl or StructType.fromJson(self.record.schemas[table.name])
@@ -162,7 +215,9 @@ class Load(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` without touching the table's existing files, and return them as stored."""
-        return self._write(table, rows, keep=self.record.paths.get(table.name, []))
+        stored = self._write(table, rows, keep=self.record.paths.get(table.name, []))
+        self.record.appended.setdefault(table.name, []).append(self.record.paths[table.name][-1])
+        return stored
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Upsert `changes`, one row per primary key, rewriting only the files that they affect.
@@ -170,30 +225,52 @@ class Load(Snapshot):
         `changes` is read more than once, so pass rows from `hold`. Spark then also knows whether
         their keys are small enough to broadcast, in which case the table is not shuffled.
         """
-        if not table.columns and not self.has(table):
-            self.append(table, changes)
-            return
-        affected, untouched = self._split_files(table, changes)
-        self._write(table, upsert(affected, changes, table.key), keep=untouched)
-
-    def _split_files(self, table: Table, changes: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Return the rows that a merge must rewrite, and the files that it can leave alone."""
-        stored = self.read(table)
-        files = stored.inputFiles() if self.has(table) else []
-        if len(files) <= FEW_FILES:
-            return stored, []
-        located = stored.select(
-            *table.key,
-            F.substring_index("_metadata.file_path", "/", -2).alias("file"),
-            F.col("_metadata.file_size").alias("file_size"),
-        )
-        matched = located.join(changes, list(table.key), "left_semi").select("file")
-        large = located.where(F.col("file_size") >= SMALL_FILE_BYTES).select("file")
-        clear = large.distinct().join(matched.distinct(), "file", "left_anti")
-        untouched = {row.file for row in clear.collect()}
-        affected = {"/".join(file.split("/")[-2:]) for file in files} - untouched
-        rows = self._read_paths(table, sorted(affected)) if affected else stored.limit(0)
-        return rows, sorted(untouched)
+        target = table.with_layout
+        if self.has(table):
+            stored = self.read(target)
+        elif table.columns:
+            stored = self._standing_with_layout(table)
+        else:
+            stored = changes.limit(0)
+
+        sizes, matched = self._survey(table, changes)
+        per_file = min(ROWS_PER_FILE, math.ceil(sum(sizes.values()) * SHARE_PER_FILE) or 1)
+        files = sizes.keys() - {None}
+        untouched = {file for file in files - matched if sizes[file] >= _SMALL_FILE * per_file}
+        if untouched:
+            affected = sorted(files - untouched)
+            stored = self._read_paths(target, affected) if affected else stored.limit(0)
+        rewritten = sum(size for file, size in sizes.items() if file not in untouched)
+        order = (*table.partition_by, *table.layout, *table.key)
+        merged = upsert(stored, changes, table.key)
+        laid_out = merged.repartitionByRange(round(rewritten / per_file) or 1, *order)
+        self._write(target, laid_out.sortWithinPartitions(*order), keep=sorted(untouched))
+
+    def _survey(self, table: Table, changes: DataFrame) -> tuple[dict[str | None, int], set[str]]:
+        """Count the rows of each file, None being those in no file yet, and find the matched files.
+
+        Keys are looked up in all files, since a change may move its row in the layout.
+        """
+        keys, no_file = changes.select(*table.key), F.lit(None).cast("string").alias("file")
+        rows = keys.select(no_file, F.lit(False).alias("matched"))
+        if self.has(table):
+            file = F.concat(F.lit("load="), F.substring_index("_metadata.file_path", "/load=", -1))
+            located = self.read(table).select(*table.key, file.alias("file"))
+            marked = keys.withColumn("matched", F.lit(True))
+            rows = rows.union(located.join(marked, list(table.key), "left").drop(*table.key))
+        elif table.columns:
+            rows = rows.union(self.read(table).select(no_file, F.lit(False)))
+        files = rows.groupBy("file").agg(F.count("*"), F.bool_or("matched")).collect()
+        sizes = {file and unquote(file): size for file, size, _ in files}
+        return sizes, {unquote(file) for file, _, matched in files if matched}
+
+    def _standing_with_layout(self, table: Table) -> DataFrame:
+        rows = self.read(table)
+        if borrowed := [name for name in table.layout if name not in table.columns]:
+            ((link, parent),) = table.foreign_keys.items()
+            lent = self.warehouse.read_standing(parent)
+            rows = rows.join(lent.select(F.col(*parent.key).alias(link), *borrowed), link, "left")
+        return rows
 
     def _write(self, table: Table, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         if table.group != self.group:
@@ -207,4 +284,5 @@ class Load(Snapshot):
         rows.write.partitionBy(*table.partition_by).parquet(folder)
         self.record.schemas[table.name] = rows.schema.jsonValue()
         self.record.paths[table.name] = [*keep, path]
+        self.record.versions[table.name] = self.record.number + 1
         return self._read_paths(table, [path])

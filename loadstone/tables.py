@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 LAYERS = ("stage", "history", "fact", "detail", "joke")
 
@@ -26,6 +26,8 @@ class Table:
         natural_key: A unique, nullable column by which a surrogate-keyed row is recognised.
         foreign_keys: Column to the parent table whose primary key it holds.
         partition_by: Columns that become folders.
+        layout: What a merge orders rows by, ahead of the key, so that rows which change together
+            share a file. A column that only the parent table has is stored too, but never shown.
     """
 
     name: str
@@ -36,12 +38,24 @@ class Table:
     natural_key: str | None = None
     foreign_keys: Mapping[str, Table] = field(default_factory=dict, repr=False)
     partition_by: tuple[str, ...] = ()
+    layout: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         """The columns as a Spark schema string."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def with_layout(self) -> Table:
+        """The table as a merge stores it: with the layout columns that it borrows from a parent."""
+        borrowed = {
+            name: parent.columns[name]
+            for parent in self.foreign_keys.values()
+            for name in self.layout
+            if name not in self.columns
+        }
+        return replace(self, columns={**self.columns, **borrowed}) if borrowed else self
+
 
 @dataclass(frozen=True)
 class QuakeField:
@@ -108,6 +122,7 @@ def _quake_detail(name: str, names: str) -> Table:
         columns=_quake_columns("event_id", names),
         key=("event_id",),
         foreign_keys={"event_id": QUAKE_EVENTS},
+        layout=("time",),
     )
 
 
@@ -174,6 +189,7 @@ QUAKE_EVENTS = Table(
     group="quake_events",
     columns=_quake_columns("id", "type status time mag mag_type"),
     key=("id",),
+    layout=("time",),
 )
 QUAKE_LOCATIONS = _quake_detail("quake_locations", "latitude longitude place")
 QUAKE_OBSERVATIONS = _quake_detail(

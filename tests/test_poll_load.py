@@ -1,9 +1,12 @@
 """The polled loads over several runs: stable ids, keyless records, late polls and failures."""
 
+import json
+
 import pytest
 
 from loadstone.plans.polls.feeds import JOKES_FEED, PEOPLE_FEED
 from loadstone.plans.polls.load import load_polls, refused_polls, replace_stage
+from loadstone.reports.feeds import schema_drift
 from loadstone.sources.warehouse import Load
 from loadstone.tables import (
     JOKE_POLLS,
@@ -67,6 +70,41 @@ def test_a_new_person_does_not_adopt_an_orphaned_login(spark, warehouse, load_pe
     assert tuples(warehouse.read(PERSON_LOGINS), "user_id", "uuid") == [(1, "orphan"), (2, "own")]
 
 
+def test_orphaned_children_are_recorded_by_every_load_and_stay(spark, warehouse, load_people):
+    def plant(child, user_id):
+        with warehouse.load(PEOPLE.group) as load:
+            load.append(child, frame(spark, child, [{"id": user_id, "user_id": user_id}]))
+
+    def orphans():
+        children = PEOPLE_FEED.children
+        return [tuples(warehouse.read(PEOPLE_FEED.orphans(child)), "user_id") for child in children]
+
+    plant(PERSON_LOCATIONS, 70)
+    for poll_id in (1, 2):
+        load_people(person_poll(poll_id, person("A-1"), person(None)))
+        assert orphans() == [[(70,)], []]
+    plant(PERSON_LOGINS, 90)
+    load_people(person_poll(3, person("A-2")))
+    assert orphans() == [[(70,)], [(90,)]]
+    assert (70,) in tuples(warehouse.read(PERSON_LOCATIONS), "user_id")
+
+
+def test_odd_extra_members_load_and_show_in_the_drift_report(spark, warehouse, load_people):
+    # Made-up extra members: a dotted twin of the key, a very deep object and a very long number.
+    deep = '{"a": ' * 1_200 + "9" * 5_000 + "}" * 1_200
+    record = json.dumps(person("REAL") | {"id.value": "EXTRA", "x": None}).replace("null", deep)
+    polls = [
+        person_poll(poll_id, body='{"results": [%s]}' % record, http_status=status)
+        for poll_id, status in enumerate((200, 500))
+    ]
+    assert load_people(*polls).outcomes == {"loaded": 1, "failed": 1}
+    assert tuples(warehouse.read(PEOPLE), "id_value") == [("REAL",)]
+
+    drift = schema_drift({PEOPLE_FEED: frame(spark, PERSON_POLLS, polls)})
+    expected = {("id.value", "string", 2), ("x" + ".a" * 1_200, "number", 1)}
+    assert expected < set(tuples(drift, "path", "json_type", "occurrences"))
+
+
 def test_a_failed_child_merge_publishes_no_parent_and_can_be_run_again(
     warehouse, load_people, monkeypatch
 ):

@@ -1,11 +1,14 @@
 """The seismic load over several runs: reruns, late answers, refusals and restarts."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadstone.plans.quakes import load as load_module
+from loadstone.plans.quakes import lookups
 from loadstone.plans.quakes.events import (
     QUARANTINE,
     REFUSED_BY_EVENTS,
@@ -14,8 +17,18 @@ from loadstone.plans.quakes.events import (
     read_catalog,
 )
 from loadstone.plans.quakes.history import REFUSED_BY_HISTORY, append_stage
-from loadstone.plans.quakes.load import HISTORY, backfill, load_quakes, refused_responses, run_day
-from loadstone.tables import QUAKE_EVENTS, QUAKE_HISTORY, QUAKE_RESPONSES, QUAKE_STAGE
+from loadstone.plans.quakes.load import (
+    EVENTS,
+    HISTORY,
+    LINEAGE,
+    backfill,
+    load_quakes,
+    rebuild_events,
+    refused_responses,
+    run_day,
+)
+from loadstone.session import concurrently
+from loadstone.tables import EVENT_TABLES, QUAKE_EVENTS, QUAKE_HISTORY, QUAKE_RESPONSES, QUAKE_STAGE
 from tests.support.feeds import event, hour, response
 from tests.support.rows import frame, tuples
 
@@ -70,6 +83,48 @@ def test_backfilled_ranges_let_the_later_date_beat_the_later_fetch(warehouse, an
         ("b", "old"),
         ("c", "2024"),
     ]
+    catalog = tuples(read_catalog(warehouse))
+    rebuild_events(warehouse)
+    assert tuples(read_catalog(warehouse)) == catalog
+
+
+def test_rerunning_a_day_leaves_the_files_of_other_months_alone(warehouse, answers):
+    def events_of(year, month):
+        time = f"{year}-{month:02d}-15T12:00:00Z"
+        return [event(f"{at}/{month}/{year}", time=time) for at in range(5)]
+
+    months = [(year, month) for year in range(2016, 2024) for month in range(1, 13)]
+    backfill(answers(*(response(at, *events_of(*one)) for at, one in enumerate(months))), warehouse)
+    before = {table: set(warehouse.read(table).inputFiles()) for table in (*EVENT_TABLES, LINEAGE)}
+
+    moved, *unmoved = events_of(2019, 6)
+    rerun = response(500, moved | {"time": "2022-01-01T00:00:00Z"}, *unmoved)
+    run_day(answers(rerun), warehouse, rerun["logical_date"])
+    for table, files in before.items():
+        rows = warehouse.read(table)
+        assert len(files) == 8 and len(files - set(rows.inputFiles())) == 1
+        assert tuples(rows.agg(F.count("*"), F.count_distinct(*table.key))) == [(480, 480)]
+
+
+def test_the_two_arms_load_side_by_side(spark, warehouse, answers):
+    load = partial(load_quakes, answers(response(1, event("a"))), warehouse)
+    concurrently(spark, *(partial(load, destinations=[arm]) for arm in (HISTORY, EVENTS)))
+    assert (warehouse.read(QUAKE_HISTORY).count(), warehouse.read(QUAKE_EVENTS).count()) == (1, 1)
+
+
+def test_a_lookup_that_is_behind_is_bypassed_until_a_load_rebuilds_it(spark, warehouse, answers):
+    def strong_events():
+        lookup, stored = lookups.BY_MAGNITUDE, warehouse.snapshot(QUAKE_EVENTS.group)
+        found = lookups.find_events(warehouse, lookup, lookups.magnitude_range(5, 9))
+        return lookup.is_current(stored), tuples(found, "id")
+
+    lookups.create_lookups(warehouse)
+    load_quakes(answers(response(1, event("a", mag=6))), warehouse)
+    assert strong_events() == (True, [("a",)])
+    warehouse.publish(QUAKE_EVENTS, frame(spark, QUAKE_EVENTS, [{"id": "b", "mag": 7}]))
+    assert strong_events() == (False, [("b",)])
+    load_quakes(answers(response(2, event("c", mag=8))), warehouse)
+    assert strong_events() == (True, [("b",), ("c",)])
 
 
 def test_refused_responses_are_kept_and_a_day_without_rows_keeps_the_stage(warehouse, answers):

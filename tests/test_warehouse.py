@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.plans.bootstrap import copy_standing, create_missing
-from loadstone.sources import warehouse as warehouse_module
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import JOKES, KEYED_TARGETS, LAYERS, PEOPLE, TARGETS, Table
 from tests.support.rows import frame, tuples, write_table
@@ -55,11 +54,7 @@ def test_held_rows_go_when_the_load_ends(spark, warehouse):
 
 
 @pytest.mark.parametrize(("changed", "rewritten"), [([5, 1_000], 1), ([1_000], 0)])
-def test_a_small_merge_leaves_the_other_files_alone(
-    spark, tmp_path, monkeypatch, changed, rewritten
-):
-    monkeypatch.setattr(warehouse_module, "FEW_FILES", 2)
-    monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", 0)
+def test_a_small_merge_leaves_the_other_files_alone(spark, tmp_path, changed, rewritten):
     warehouse = Warehouse(spark, str(tmp_path / "name with spaces"))
     before = warehouse.publish(
         FIRST, spark.range(100, numPartitions=10).withColumn("value", F.lit("old"))
@@ -73,6 +68,21 @@ def test_a_small_merge_leaves_the_other_files_alone(
     assert tuples(after) == sorted(expected.items())
 
 
+def test_small_increments_do_not_pile_up_as_files(spark, warehouse):
+    for ids in (range(800), *([key] for key in range(800, 805))):
+        with warehouse.load("pair") as load:
+            load.merge(FIRST, frame(spark, FIRST, ({"id": key} for key in ids)))
+    assert warehouse.read(FIRST).count() == 805
+    assert len(warehouse.read(FIRST).inputFiles()) == 9
+
+
+def test_the_last_of_many_loads_is_found(warehouse):
+    for number in range(20):
+        assert warehouse.snapshot("pair").record.number == number
+        with warehouse.load("pair") as load:
+            load.record.followed["other"] = number
+
+
 def test_setting_up_again_harms_no_table(spark, warehouse, tmp_path):
     for table in KEYED_TARGETS:
         write_table(tmp_path, table, [{"id": 1}] if table in (JOKES, PEOPLE) else [])
