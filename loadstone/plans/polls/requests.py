@@ -21,7 +21,7 @@ def fetch_polls(
     polls: DataFrame, feed: PollFeed, endpoint: str, landing: str, fetcher: Fetcher = Fetcher()
 ) -> None:
     """Make each poll, given once by `poll_id`, unless it has landed, be it as a failure."""
-    owed = polls.join(
-        read_landed(polls.sparkSession, landing, feed.landing), "poll_id", "left_anti"
-    )
-    land(fetcher.fetch(owed.withColumn("url", F.lit(endpoint)), ["poll_id"]), landing, feed.landing)
+    landed = read_landed(polls.sparkSession, landing, feed.landing)
+    owed = polls.join(landed, "poll_id", "left_anti").withColumn("url", F.lit(endpoint))
+    for answers in fetcher.fetch_in_slices(owed, ["poll_id"]):
+        land(answers, landing, feed.landing)

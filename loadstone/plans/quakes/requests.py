@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.functions.times import utc
 from loadstone.functions.values import request_failed
 from loadstone.operators.upsert import highest_id
 from loadstone.plans.quakes.responses import FIRST_DATE, QUAKE_CSV, REFUSALS, daily, judge_responses
@@ -89,10 +90,20 @@ def refused_days(responses: DataFrame, endpoint: str) -> DataFrame:
     return with_daily_request(days, endpoint).drop("starttime", "endtime")
 
 
-def fetch_days(dates: DataFrame, endpoint: str, landing: str, fetcher: Fetcher = Fetcher()) -> None:
-    """Request the window of each `logical_date`, given once each, and land all the answers."""
+def fetch_days(
+    dates: DataFrame,
+    endpoint: str,
+    landing: str,
+    fetcher: Fetcher = Fetcher(),
+    run_time: datetime | None = None,
+) -> None:
+    """Request the window of each `logical_date`, given once each, and land all the answers.
+
+    With a `run_time`, all of them count as fetched at that instant, in order of their dates.
+    """
     requests = with_daily_request(dates, endpoint).withColumn("probe_year", F.lit(None).cast("int"))
-    _fetch_and_land(requests, F.datediff("logical_date", F.lit("0001-01-01")), landing, fetcher)
+    ordinal = F.datediff("logical_date", F.lit("0001-01-01"))
+    _fetch_and_land(requests, ordinal, landing, fetcher, run_time)
 
 
 def fetch_years(
@@ -151,10 +162,17 @@ def _url(endpoint: str, start: Column, end: Column) -> Column:
     return F.concat(F.lit(f"{endpoint}?format=csv&starttime="), start, F.lit("&endtime="), end)
 
 
-def _fetch_and_land(requests: DataFrame, ordinal: Column, landing: str, fetcher: Fetcher) -> None:
+def _fetch_and_land(
+    requests: DataFrame,
+    ordinal: Column,
+    landing: str,
+    fetcher: Fetcher,
+    run_time: datetime | None = None,
+) -> None:
     """Land answers under ids above all landed ones. `ordinal` tells this run's requests apart."""
     landed = read_landed(requests.sparkSession, landing, QUAKE_RESPONSES)
     last_id = highest_id(landed, "request_id")
     numbered = requests.withColumn("request_id", ordinal.cast("long") + last_id + 1)
-    answers = fetcher.fetch(numbered, ["request_id", "logical_date", "probe_year"])
-    land(answers, landing, QUAKE_RESPONSES)
+    fetched_at = F.lit(utc(run_time)) if run_time else F.col("fetched_at")
+    for answers in fetcher.fetch_in_slices(numbered, ["request_id", "logical_date", "probe_year"]):
+        land(answers.withColumn("fetched_at", fetched_at), landing, QUAKE_RESPONSES)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-import http.client
+import logging
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from loadstone.sources.filesystem import TemporaryTables
+
 # Takes a request row and a timeout in seconds, and returns the status and the body. It raises
-# `OSError`, of which `TimeoutError` is one, if no answer comes.
+# an error if no answer comes.
 Service = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
 
 _ANSWER_FIELDS = (
@@ -38,7 +42,11 @@ def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
         response = error
     with response:
         charset = response.headers.get_content_charset("utf-8")
-        return response.status or 200, response.read().decode(charset, errors="replace")
+        status, body = response.status or 200, response.read()
+    try:
+        return status, body.decode(charset, errors="replace")
+    except (LookupError, ValueError):
+        return status, body.decode(errors="replace")
 
 
 @dataclass(frozen=True)
@@ -50,17 +58,33 @@ class Fetcher:
         timeout: The seconds that a request may wait.
         tasks: How many tasks share the requests; by default one for each core of the cluster.
         connections: How many requests each task has open at a time.
+        requests_per_task: A task's share of one slice, which is the most that a crash can lose.
     """
 
     service: Service = http_get
     timeout: float = 10.0
     tasks: int | None = None
     connections: int = 4
+    requests_per_task: int = 2048
+
+    def fetch_in_slices(self, requests: DataFrame, keep: Sequence[str]) -> Iterator[DataFrame]:
+        """Yield the `fetch` of one slice of the requests after the other, until all are made.
+
+        Land each before taking the next. The requests are fixed first, so that they may depend on
+        what had landed before.
+        """
+        spark = requests.sparkSession
+        with closing(TemporaryTables(spark)) as scratch:
+            slice_size = self._task_count(requests) * self.requests_per_task
+            gathered = requests.hint("rebalance").sortWithinPartitions(*keep)
+            planned = scratch.hold(gathered, rows_per_file=slice_size)
+            for file in sorted(planned.inputFiles()):
+                yield self.fetch(spark.read.schema(planned.schema).parquet(unquote(file)), keep)
 
     def fetch(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return each request's `keep` columns, then `fetched_at`, `http_status` and `body`.
 
-        A request without an answer gets a null status and body, and is not retried. Every
+        A request that fails in any way gets a null status and body, and is not retried. Every
         evaluation of the result asks again, so write it once before anything reads it.
         """
 
@@ -77,12 +101,18 @@ class Fetcher:
                         yield pa.record_batch(columns, schema.names)
 
         schema = StructType([*requests.select(*keep).schema.fields, *_ANSWER_FIELDS])
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks, *keep).mapInArrow(fetch_batches, schema)
+        dealt = requests.repartition(self._task_count(requests), *keep)
+        return dealt.mapInArrow(fetch_batches, schema)
+
+    def _task_count(self, requests: DataFrame) -> int:
+        return self.tasks or requests.sparkSession.sparkContext.defaultParallelism
 
-    def _ask(self, request: Mapping[str, Any]) -> tuple[datetime, int | None, str | None]:
+    def _ask(self, request: Mapping[str, Any]) -> tuple[datetime, int | None, bytes | None]:
         try:
             status, body = self.service(request, self.timeout)
-        except (OSError, http.client.HTTPException):
-            status, body = None, None
-        return datetime.now(timezone.utc), status, body
+            answer = int(status), None if body is None else body.encode(errors="replace")
+        except Exception as error:
+            # Any error that escaped would fail the task, and lose answers that come only once.
+            logging.getLogger(__name__).info("No answer from %s: %r", request.get("url"), error)
+            answer = None, None
+        return datetime.now(timezone.utc), *answer

@@ -7,14 +7,18 @@ from datetime import date
 from email.message import Message
 from uuid import uuid4
 
+import pytest
+
+from loadstone.plans.polls import requests as poll_requests
 from loadstone.plans.polls.feeds import JOKES_FEED
 from loadstone.plans.polls.requests import fetch_polls, next_polls
+from loadstone.plans.quakes.catch_up import catch_up
 from loadstone.plans.quakes.requests import fetch_days, fetch_years, owed_requests, start_year
 from loadstone.sources.http import Fetcher, http_get
-from loadstone.sources.landing import read_landed
-from loadstone.tables import JOKE_POLLS, QUAKE_RESPONSES
-from tests.support.feeds import csv_body, event
-from tests.support.rows import tuples
+from loadstone.sources.landing import land, read_landed
+from loadstone.tables import JOKE_POLLS, QUAKE_EVENTS, QUAKE_RESPONSES
+from tests.support.feeds import csv_body, event, hour, response
+from tests.support.rows import frame, tuples
 
 ENDPOINT = "https://quakes.example/query"
 
@@ -23,6 +27,57 @@ def test_http_get_decodes_by_the_declared_charset():
     assert http_get({"url": "data:text/plain;charset=latin-1,caf%E9"}, timeout=1) == (200, "café")
 
 
+@pytest.mark.parametrize("charset", ["utf8mb4", "base64", "idna"])
+def test_http_get_takes_an_unusable_charset_for_utf8(charset):
+    assert http_get({"url": f"data:text/plain;charset={charset},caf%C3%A9"}, 1) == (200, "café")
+
+
+def test_any_error_of_a_service_lands_as_one_failed_row(spark, tmp_path):
+    def erratic(request, timeout):
+        return [(200, "fine"), (200, "half \ud800"), ("no status", ""), None][request["poll_id"]]
+
+    polls = spark.range(5).toDF("poll_id")
+    fetch_polls(polls, JOKES_FEED, ENDPOINT, str(tmp_path), Fetcher(erratic))
+    landed = tuples(read_landed(spark, str(tmp_path), JOKE_POLLS), "poll_id", "http_status", "body")
+    assert landed == [(0, 200, "fine"), (1, 200, "half ?"), *((at, None, None) for at in (2, 3, 4))]
+
+
+def test_a_stopped_fetch_keeps_its_slices_and_does_not_repeat_them(spark, tmp_path, monkeypatch):
+    def fetch(body):
+        fetcher = Fetcher(lambda request, timeout: (200, body), tasks=2, requests_per_task=2)
+        fetch_polls(spark.range(10).toDF("poll_id"), JOKES_FEED, ENDPOINT, str(tmp_path), fetcher)
+
+    two_landings = iter([land, land])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(poll_requests, "land", lambda *given: next(two_landings)(*given))
+        fetch("first run")
+    fetch("second run")
+    landed = tuples(read_landed(spark, str(tmp_path), JOKE_POLLS), "poll_id", "body")
+    assert landed == list(enumerate(["first run"] * 8 + ["second run"] * 2))
+
+
+def test_catching_up_asks_for_missing_and_refused_days_and_loads_them(spark, tmp_path, warehouse):
+    days = [date(2024, 1, day) for day in range(1, 5)]
+    landed = [
+        response(1, event("good"), logical_date=days[0]),
+        response(2, event("once good"), logical_date=days[1]),
+        response(3, logical_date=days[1], body="<html>"),
+    ]
+    land(frame(spark, QUAKE_RESPONSES, landed), str(tmp_path), QUAKE_RESPONSES)
+    bodies = {day: csv_body([event(f"day {day}"), event("stuck", mag=day)]) for day in (1, 2, 3)}
+    fetcher = Fetcher(lambda request, timeout: (200, bodies[request["logical_date"].day]))
+
+    result = catch_up(warehouse, str(tmp_path), ENDPOINT, days[0], days[-1], fetcher, hour(99))
+    assert result.outcomes == {"loaded": 2, "failed": 1}
+    assert tuples(warehouse.read(QUAKE_EVENTS), "id", "mag", "updated_at") == [
+        ("day 2", 2.25, hour(99)),
+        ("day 3", 2.25, hour(99)),
+        ("good", 2.25, hour(1)),
+        ("once good", 2.25, hour(2)),
+        ("stuck", 3, hour(99)),
+    ]
+
+
 def test_http_get_returns_an_error_status_with_its_body(monkeypatch):
     def unavailable(url, timeout):
         raise urllib.error.HTTPError(url, 503, "", Message(), io.BytesIO(b"after %d s" % timeout))
@@ -74,9 +129,8 @@ def test_a_landed_poll_is_never_asked_again(spark, tmp_path):
 
 
 def test_the_probe_ignores_modern_rows_that_stray_into_old_years(spark, tmp_path):
-    stray, old = event("stray", time="2019-05-17T11:27:14Z"), event(
-        "old", time="1661-02-11T12:00:00Z"
-    )
+    stray = event("stray", time="2019-05-17T11:27:14Z")
+    old = event("old", time="1661-02-11T12:00:00Z")
     bodies = {1659: csv_body([]), 1660: csv_body([stray]), 1661: csv_body([stray, old])}
     service = Fetcher(lambda request, timeout: (200, bodies[request["probe_year"]]))
     fetch_years(spark, ENDPOINT, str(tmp_path), range(1659, 1662), service)
