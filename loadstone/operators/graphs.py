@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.operators.skew import salted_join
-from loadstone.session import checkpointed
+from loadstone.sources.filesystem import TemporaryTables, held
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -27,19 +28,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     component analysis", 2020). A hub's edges simply span several chunks.
     """
     edges = edges.toDF(*_ENDS).where("node != other")
-    passes = []
-    while not passes or not edges.isEmpty():
-        collapsed = checkpointed(_collapse(edges, len(passes), edges_per_chunk))
-        passes.append(collapsed.select("node", F.col("leader").alias("component")))
-        edges = collapsed.select("leader", F.explode("leaders")).toDF(*_ENDS).where("node != other")
-
-    labels = passes.pop()
-    while passes:
-        later = labels.toDF("component", "final")
-        labels = salted_join(passes.pop(), later, "component", "left", spread="node").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    with closing(TemporaryTables(edges.sparkSession)) as scratch:
+        passes = []
+        while not passes or not edges.isEmpty():
+            collapsed = scratch.hold(_collapse(edges, len(passes), edges_per_chunk))
+            passes.append(collapsed.select("node", F.col("leader").alias("component")))
+            merging = collapsed.select("leader", F.explode("leaders"))
+            edges = merging.toDF(*_ENDS).where("node != other")
+
+        labels = passes.pop()
+        while passes:
+            later = labels.toDF("component", "final")
+            labels = salted_join(passes.pop(), later, "component", "left", spread="node").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return held(labels)
 
 
 def with_component_totals(
@@ -50,7 +53,7 @@ def with_component_totals(
     `spread` is a column that tells rows apart, by which a giant component is split among tasks.
     """
     labels = connected_components(edges).toDF(node, "component")
-    labelled = checkpointed(
+    labelled = held(
         salted_join(rows, labels, node, "left", spread=spread).withColumn(
             "component", F.coalesce("component", node)
         )
@@ -65,26 +68,21 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     Roots have no row. Each pass replaces a node's known ancestor by that ancestor's own, so the
     distance covered doubles.
     """
-    paths = checkpointed(links).select(
-        "id",
-        "parent_id",
-        F.col("parent_id").alias("root_id"),
-        F.lit(1).alias("generation"),
-        F.lit(False).alias("arrived"),
-    )
-    while not (climbing := paths.where(~F.col("arrived"))).isEmpty():
-        onward = paths.select(
-            F.col("id").alias("root_id"), F.struct("root_id", "generation", "arrived").alias("next")
-        )
-        jumped = salted_join(climbing, onward, "root_id", "left", spread="id").select(
-            "id",
-            "parent_id",
-            F.coalesce("next.root_id", "root_id"),
-            F.col("generation") + F.zeroifnull("next.generation"),
-            F.coalesce("next.arrived", F.lit(True)),
-        )
-        paths = checkpointed(paths.where("arrived").union(jumped))
-    return paths.drop("arrived")
+    with closing(TemporaryTables(links.sparkSession)) as scratch:
+        start = "id", "parent_id", "parent_id AS root_id", "1 AS generation", "false AS arrived"
+        paths = scratch.hold(links.selectExpr(*start))
+        while not (climbing := paths.where(~F.col("arrived"))).isEmpty():
+            step = F.struct("root_id", "generation", "arrived").alias("next")
+            onward = paths.select(F.col("id").alias("root_id"), step)
+            jumped = salted_join(climbing, onward, "root_id", "left", spread="id").select(
+                "id",
+                "parent_id",
+                F.coalesce("next.root_id", "root_id"),
+                F.col("generation") + F.zeroifnull("next.generation"),
+                F.coalesce("next.arrived", F.lit(True)),
+            )
+            paths = scratch.supersede(paths.where("arrived").union(jumped))
+        return held(paths.drop("arrived"))
 
 
 def unite(leader: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -14,15 +14,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.geo import AXES, chord_km
 from loadstone.functions.times import micros
-from loadstone.operators.skew import salted_join
-from loadstone.session import checkpointed
+from loadstone.operators.skew import salted_join, salts_for
+from loadstone.sources.filesystem import held
 
 # The most points of a cell, and of a part of one, that a seeker compares one by one. The first is
 # higher because splitting even one cell takes several more passes.
@@ -32,6 +32,8 @@ _PARTS_BY_TIME = 16
 _PARTS_BY_AXIS = 4
 _PARTS_BY_ID = 16
 _DIMENSIONS = (*AXES, "t")
+# Comparing costs far more than shuffling, so a broadcast must not keep it in few tasks.
+_PAIRING = "merge"
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,7 @@ class Search:
 
         Both have a unique `id` and the coordinates `x`, `y` and `z`. Points have the time `t` in
         microseconds, and seekers `t_from` and `t_to`. No point is found twice by one seeker.
+        Seekers are taken to be no denser than the points, as when they are some of them.
         """
         frontier = self._with_cells_in_reach(seekers)
         points = points.select(
@@ -108,41 +111,49 @@ class Search:
             *(value.alias(name) for name, (_, value) in self.summaries.items()),
             F.xxhash64(*(self._cell_index(F.col(name), name) for name in _DIMENSIONS)).alias("box"),
         )
-        sizes = points.groupBy("box").count()
-        crowded = checkpointed(sizes.where(F.col("count") > SMALL_CELL).select("box"))
+        crowded = held(points.groupBy("box").count().where(F.col("count") > SMALL_CELL))
         if crowded.isEmpty():
-            return self._open(frontier, points)
+            return self._compared(frontier.join(self._contents(points).hint(_PAIRING), "box"))
 
+        visits = frontier.select("box", F.lit(0).alias("points")).union(crowded)
+        salts = _salts(visits)
         sparse, dense = (
-            salted_join(points, crowded, "box", how, spread="id") for how in (
-                "left_anti",
-                "left_semi",
-            )
+            salted_join(points, crowded, "box", how, spread="id", salts=salts)
+            for how in ("left_anti", "left_semi")
         )
         boxed = dense.withColumns(
             {"parent": F.col("box"), "box": F.xxhash64("box", *self.keep_apart)}
         )
-        found = self._descend(frontier.withColumnRenamed("box", "parent"), checkpointed(boxed))
-        return reduce(DataFrame.union, found, self._open(frontier, sparse))
+        found = self._descend(frontier.withColumnRenamed("box", "parent"), held(boxed), salts)
+        return reduce(DataFrame.union, found, self._open(frontier, sparse, salts))
 
-    def _descend(self, frontier: DataFrame, points: DataFrame) -> Iterator[DataFrame]:
-        """Yield what seekers find among the boxes of their `parent`, level by level."""
+    def _descend(
+        self, frontier: DataFrame, points: DataFrame, salts: DataFrame
+    ) -> Iterator[DataFrame]:
+        """Yield what seekers find among the boxes of their `parent`, level by level.
+
+        One count of a level's seekers gives the salts for all its joins.
+        """
         seeker = frontier.drop("parent").columns
+        parent = F.xxhash64("box", "split.by").alias("parent")
+        goals = self.least[:1] if self.least else ()
         while True:
-            met = checkpointed(self._meet(frontier, self._boxes(points)))
+            met = held(self._meet(frontier, self._boxes(points), salts))
             settled = met.where("settled").select(*seeker, *self.summaries)
-            unsettled = self._still_promising(met.where("NOT settled"), settled)
             yield settled
+            salts = _salts(met.where("NOT settled"), parent, *goals)
+            join = partial(salted_join, spread="id", salts=salts)
+            unsettled = self._still_promising(met.where("NOT settled"), settled, join)
             opening = unsettled.where(F.isnull("split")).select(*seeker, "box")
-            opened = opening.select("box").distinct()
-            yield self._open(opening, salted_join(points, opened, "box", "left_semi", spread="id"))
+            opened = join(points, opening.select("box").distinct(), "box", "left_semi")
+            yield self._open(opening, opened, salts)
 
             crowded = unsettled.where(F.isnotnull("split"))
             if crowded.isEmpty():
                 return
-            parent = F.xxhash64("box", "split.by").alias("parent")
             frontier = crowded.select(*seeker, parent)
-            points = checkpointed(_split(points, crowded.select("box", "split", parent).distinct()))
+            splits = crowded.select("box", "split", parent).distinct()
+            points = held(_split(join(points.drop("parent"), splits, "box")))
 
     def _cell_index(self, coordinate: Column, dimension: str) -> Column:
         extent = micros(self.reach.span) if dimension == "t" else 2 * self.reach.radius_km
@@ -167,7 +178,7 @@ class Search:
             *(aggregate(name).alias(name) for name, (aggregate, _) in self.summaries.items()),
         )
 
-    def _meet(self, frontier: DataFrame, boxes: DataFrame) -> DataFrame:
+    def _meet(self, frontier: DataFrame, boxes: DataFrame, salts: DataFrame) -> DataFrame:
         """Pair seekers with the boxes that matter to them. A crowded one says how to `split` it."""
         has_duration = F.col("low_t") < F.col("high_t")
         by = (
@@ -177,38 +188,48 @@ class Search:
             .otherwise("id")
         )
         bounds = (f"{end}_{name}" for end in ("low", "high") for name in _DIMENSIONS)
+        seeker = frontier.drop("parent").columns
         split = F.when(F.col("points") > SMALL_BOX, F.struct(by.alias("by"), *bounds))
         return (
-            _paired(frontier, boxes, "parent")
+            salted_join(frontier, boxes, "parent", spread="id", salts=salts, strategy=_PAIRING)
             .where(self.relevant & self.reach.touches_box())
             .withColumns({"settled": self.settled, "split": split})
-            .select(*frontier.drop("parent").columns, *self.summaries, "box", "settled", "split")
+            .select(*seeker, *self.summaries, "box", "points", "settled", "split")
         )
 
-    def _still_promising(self, unsettled: DataFrame, settled: DataFrame) -> DataFrame:
+    def _still_promising(
+        self, unsettled: DataFrame, settled: DataFrame, join: Callable[..., DataFrame]
+    ) -> DataFrame:
         if self.least is None:
             return unsettled
         goal, summary = self.least
         best = settled.groupBy(goal.alias("goal")).agg(F.min(summary).alias("best"))
-        compared = salted_join(
-            unsettled.withColumn("goal", goal), best, "goal", "left", spread="id"
-        )
+        compared = join(unsettled.withColumn("goal", goal), best, "goal", "left")
         promising = compared.where(F.isnull("best") | (F.col(summary) < F.col("best")))
-        return checkpointed(promising.drop("goal", "best", *self.summaries))
+        return held(promising.drop("goal", "best", *self.summaries))
+
+    def _open(self, seekers: DataFrame, points: DataFrame, salts: DataFrame) -> DataFrame:
+        contents = self._contents(points)
+        pairs = salted_join(seekers, contents, "box", spread="id", salts=salts, strategy=_PAIRING)
+        return self._compared(pairs)
+
+    def _contents(self, points: DataFrame) -> DataFrame:
+        return points.select("box", F.struct(*_DIMENSIONS).alias("point"), *self.summaries)
 
-    def _open(self, seekers: DataFrame, points: DataFrame) -> DataFrame:
-        contents = points.select("box", F.struct(*_DIMENSIONS).alias("point"), *self.summaries)
-        pairs = _paired(seekers, contents, "box")
+    def _compared(self, pairs: DataFrame) -> DataFrame:
         return pairs.where(self.relevant & self.reach.holds("point")).drop("box", "point")
 
 
-def _paired(seekers: DataFrame, contents: DataFrame, key: str) -> DataFrame:
-    """Comparing costs far more than shuffling, so a broadcast must not keep it in few tasks."""
-    return salted_join(seekers, contents.hint("merge"), key, spread="id")
+def _salts(visits: DataFrame, *other_keys: Column) -> DataFrame:
+    """Salts for each `box` by its visits or its `points`, and for other keys by their visits."""
+    sized = [("box", F.col("points")), *((key, F.lit(0)) for key in other_keys)]
+    keys = (F.struct(F.xxhash64(key).alias("hashed"), size.alias("size")) for key, size in sized)
+    size = F.greatest(F.count("*"), F.max("size"))
+    return salts_for(visits.select(F.inline(F.array(*keys))), size)
 
 
-def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move the points of crowded boxes into parts, once for each way that a box is split."""
+def _split(points: DataFrame) -> DataFrame:
+    """Move points into the parts of their `parent`, as their `split` says."""
 
     def part(dimension: str, parts: int) -> Column:
         bucket = F.width_bucket(
@@ -222,5 +243,4 @@ def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
         .when(by == "space", F.xxhash64(*(part(axis, _PARTS_BY_AXIS) for axis in AXES)))
         .otherwise(F.pmod(F.xxhash64("parent", "id"), _PARTS_BY_ID))
     )
-    moved = salted_join(points.drop("parent"), splits, "box", spread="id")
-    return moved.withColumn("box", F.xxhash64("parent", parts)).drop("split")
+    return points.withColumn("box", F.xxhash64("parent", parts)).drop("split")

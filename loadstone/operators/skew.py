@@ -1,52 +1,65 @@
-"""A join that stays balanced when a few keys hold much of one side."""
+"""A join that stays balanced when some keys hold much of one side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.session import shuffle_partitions
+from loadstone.sources.filesystem import held
+
 SAMPLE_FRACTION = 0.01
 # A key gets one salt for this many of its rows, up to one for each shuffle partition.
 ROWS_PER_SALT = 2_000
-MOST_SALTED_KEYS = 100
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread: str
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread: str,
+    salts: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to `table`, which has few rows per key.
+    """Join `rows`, in which any keys may be hot, null too, to `table`, which has few rows per key.
 
-    A sample finds the hottest keys, null included. Their rows are dealt to several salts by the
-    `spread` column, and their rows in `table` are repeated for each salt. The sample decides only
-    where rows meet, so the result is that of a plain join. `rows` is read twice.
+    A hot key's rows are dealt to several salts by the `spread` column, and its rows in `table` are
+    repeated for each salt. `salts` comes from `salts_for`. Without it, a sample of `rows` is
+    counted first. Salts decide only where rows meet, so the result is that of a plain join.
+    `strategy` is a join hint, such as `merge`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched rows of the salted table")
-    salts_by_hash = _hot_keys(rows, key)
-    if not salts_by_hash:
-        return rows.join(table, key, how)
 
-    entries = ", ".join(f"{hashed}L, {salts}" for hashed, salts in salts_by_hash.items())
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key)), F.lit(1))
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.join(right.hint(strategy) if strategy else right, list(keys), how)
+
+    if salts is None:
+        sample = rows.select(F.xxhash64(key).alias("hashed")).sample(SAMPLE_FRACTION, seed=0)
+        salts = salts_for(sample, F.count("*") / SAMPLE_FRACTION)
+        if salts.isEmpty():
+            return joined(rows, table, key)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        looked_up = side.withColumn("_hashed", F.xxhash64(key)).join(salts, "_hashed", "left")
+        return looked_up.withColumn("_salt", salt).drop("_hashed", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
     # The partition id separates exact copies. Unlike a random salt, it is the same on a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread, F.spark_partition_id()), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """Map the hashes of the most frequent keys to the number of salts that each deserves."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled_per_salt = ROWS_PER_SALT * SAMPLE_FRACTION
-    sample = rows.select(F.xxhash64(key).alias("hashed")).sample(SAMPLE_FRACTION, seed=0)
-    hottest = (
-        sample.groupBy("hashed")
-        .count()
-        .where(F.col("count") >= 2 * sampled_per_salt)
-        .orderBy(F.desc("count"))
-        .limit(MOST_SALTED_KEYS)
-    )
-    return {
-        hashed: min(partitions, int(sampled / sampled_per_salt))
-        for hashed, sampled in hottest.collect()
-    }
+    one = F.pmod(F.xxhash64(spread, "_origin"), count)
+    each = F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    dealt = salted(rows.withColumn("_origin", F.spark_partition_id()), one)
+    return joined(dealt, salted(table, each), key, "_salt").drop("_origin", "_salt")
+
+
+def salts_for(keys: DataFrame, size: Column) -> DataFrame:
+    """Hold a table of every hot key's number of salts, which several joins may share.
+
+    `keys` has the column `hashed`, the `xxhash64` of a join key, and the aggregate `size` gives
+    that key's rows. Spark broadcasts the table if its true size allows.
+    """
+    most = F.lit(shuffle_partitions(keys.sparkSession))
+    count = F.least(F.floor(size / ROWS_PER_SALT), most).alias("_salts")
+    return held(keys.groupBy(F.col("hashed").alias("_hashed")).agg(count).where("_salts > 1"))
