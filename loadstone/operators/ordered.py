@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadstone.functions.values import any_of
 from loadstone.session import checkpointed
 
 _SLICE = "_slice"
@@ -65,22 +64,25 @@ def with_preceding(
     folds = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     values = sliced.withColumns({**sums, **maxima})
 
-    def over_earlier(ordered: WindowSpec) -> dict[str, Column]:
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold.over(earlier) for name, fold in folds.items()}
+    def folded(ordered: WindowSpec, last_row: int) -> dict[str, Column]:
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: fold.over(so_far) for name, fold in folds.items()}
 
-    # Only the first key of a slice can have begun in an earlier one: one row per slice at most.
+    # Only the last key of a slice can go on in the next one, so there is one row per slice.
+    last_keys = F.broadcast(sliced.groupBy(_SLICE).agg(F.max(key).alias(key)))
+    next_slice = F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE)
     carried = (
-        values.groupBy(key, _SLICE)
+        values.join(last_keys, [key, _SLICE], "left_semi")
+        .groupBy(key, _SLICE)
         .agg(*(fold.alias(name) for name, fold in folds.items()))
-        .withColumns(over_earlier(Window.partitionBy(key).orderBy(_SLICE)))
-        .where(any_of(map(F.isnotnull, folds)))
-        .select(key, _SLICE, F.struct(*folds).alias("_carried"))
+        .coalesce(1)
+        .withColumns(folded(Window.partitionBy(key).orderBy(_SLICE), Window.currentRow))
+        .select(key, next_slice, F.struct(*folds).alias("_carried"))
     )
     corrected = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
     corrected |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     return (
-        values.withColumns(over_earlier(Window.partitionBy(key, _SLICE).orderBy(*order)))
+        values.withColumns(folded(Window.partitionBy(key, _SLICE).orderBy(*order), -1))
         .join(F.broadcast(carried), [key, _SLICE], "left")
         .withColumns(corrected)
         .drop("_carried")

@@ -80,9 +80,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kinds = dict(rows.dtypes)
     cells = ", ".join(
-        f"{at}, string(NULL), `{name}`" if kinds[
-            name
-        ] == "double" else f"{at}, `{name}`, double(NULL)"
+        f"{at}, string(NULL), `{name}`"
+        if kinds[name] == "double"
+        else f"{at}, `{name}`, double(NULL)"
         for at, name in enumerate(columns)
     )
     stacked = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (position, text, number)")

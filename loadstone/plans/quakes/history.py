@@ -24,7 +24,7 @@ from loadstone.plans.quakes.stage import (
     rows_of_batches,
     without_batches,
 )
-from loadstone.session import concurrently
+from loadstone.session import checkpointed, concurrently
 from loadstone.sources.warehouse import Load, Warehouse
 from loadstone.tables import QUAKE_FIELDS, QUAKE_HISTORY, Table
 
@@ -152,11 +152,9 @@ def versions(deliveries: DataFrame, tracked: Sequence[str]) -> DataFrame:
     sliced = in_slices(distinct, "id", ROW_ORDER)
     row = F.struct(*ROW_ORDER, "state")
     compared = with_preceding(sliced, "id", ROW_ORDER, maxima={"previous": row})
-    flagged = compared.withColumn("opens", ~F.col("state").eqNullSafe(F.col("previous.state")))
-    opens = F.col("opens")
-    numbered = with_preceding(
-        flagged.drop("previous"), "id", ROW_ORDER, sums={"opened_before": opens.cast("int")}
-    )
+    is_change, opens = ~F.col("state").eqNullSafe(F.col("previous.state")), F.col("opens")
+    flagged = checkpointed(compared.withColumn("opens", is_change).drop("previous"))
+    numbered = with_preceding(flagged, "id", ROW_ORDER, sums={"opened_before": opens.cast("int")})
 
     # A row that opens a version also closes the one before, so it is grouped with both.
     own = F.col("opened_before") + opens.cast("int")

@@ -114,11 +114,8 @@ def identity_groups(records: DataFrame, people: DataFrame, logins: DataFrame) ->
 
     Members that share a value are each linked to the least of them, never all to all.
     """
-    polled = records.select(
-        F.concat_ws(":", F.lit("poll"), "poll_id", "position").alias(
-            "member"
-        ), "id_value", "email", "login_uuid"
-    )
+    record = F.concat_ws(":", F.lit("poll"), "poll_id", "position").alias("member")
+    polled = records.select(record, "id_value", "email", "login_uuid")
     stored = people.select(_stored_member("id"), "id_value", "email")
     members = checkpointed(polled.unionByName(stored, allowMissingColumns=True))
 

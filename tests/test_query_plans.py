@@ -10,19 +10,16 @@ from pyspark.sql import functions as F
 
 from loadstone.operators.skew import salted_join
 from loadstone.operators.upsert import upsert
+from loadstone.plans.ledger import unlisted
 from loadstone.plans.polls.feeds import PEOPLE_FEED, accepted_records, judge_polls
 from loadstone.plans.quakes import lookups
 from loadstone.plans.quakes.events import winning_rows
-from loadstone.plans.quakes.history import append_stage, read_range
+from loadstone.plans.quakes.history import append_stage, read_range, versions
+from loadstone.plans.quakes.load import outranking
 from loadstone.plans.quakes.responses import run_ledger
+from loadstone.plans.quakes.stage import BATCH_ORDER
 from loadstone.sources.landing import read_table
-from loadstone.tables import (
-    PERSON_POLLS,
-    QUAKE_EVENTS,
-    QUAKE_LOCATIONS,
-    QUAKE_RESPONSES,
-    QUAKE_STAGE,
-)
+from loadstone.tables import PERSON_POLLS, QUAKE_RESPONSES, QUAKE_STAGE
 from tests.support.awkward_tables import write_awkward_tables
 
 
@@ -69,6 +66,35 @@ def test_a_small_upsert_does_not_shuffle_its_target(spark):
     )
 
 
+def shuffles_directly(rows, source: str) -> bool:
+    """Tell whether the rows of a `source` reach a shuffle before any broadcast semi join."""
+
+    def reaches(node, is_shuffled: bool) -> bool:
+        if node.nodeName() == "BroadcastHashJoin" and node.joinType().toString() == "LeftSemi":
+            is_shuffled = False
+        is_shuffled |= node.nodeName() == "Exchange"
+        children = map(node.children().apply, range(node.children().size()))
+        is_source = node.nodeName() == source
+        return (is_shuffled and is_source) or any(reaches(one, is_shuffled) for one in children)
+
+    return reaches(rows._jdf.queryExecution().executedPlan().initialPlan(), False)
+
+
+def test_a_small_load_shuffles_neither_the_ledger_nor_the_lineage(spark, read):
+    answers, ledger = read(QUAKE_RESPONSES), spark.range(10**12).toDF("request_id")
+    assert shuffles_directly(answers.join(ledger, "request_id", "left"), "Range")
+    assert not shuffles_directly(unlisted(answers, "request_id", {"new": ledger}), "Range")
+
+    stage = read(QUAKE_STAGE)
+    lineage = spark.range(10**12).selectExpr("string(id) id", "now() loaded_at", "id batch_id")
+    newer = outranking(winning_rows(stage), lineage, stage, BATCH_ORDER)
+    assert not shuffles_directly(newer, "Range")
+
+
+def test_event_versions_take_few_shuffles(read):
+    assert operators(versions(read(QUAKE_STAGE), ["mag", "status"])).count("Exchange") <= 5
+
+
 def test_a_salted_join_reads_only_the_columns_in_use(spark, tmp_path):
     spark.range(20_000).selectExpr("id", "0L AS key", "'wide' AS unused").write.parquet(
         f"{tmp_path}/rows"
@@ -88,24 +114,18 @@ def test_a_history_range_opens_only_its_partitions(read, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("table", "store", "lookup", "bounds", "column"),
+    ("copy", "lookup", "bounds", "column"),
     [
-        (
-            QUAKE_EVENTS,
-            lookups.store_by_time,
-            lookups.time_range,
-            (date(2000, 1, 1), date(2001, 1, 1), date(2022, 1, 1)),
-            "time",
-        ),
-        (QUAKE_EVENTS, lookups.store_by_magnitude, lookups.magnitude_range, (1, 4.1, 6), "mag"),
-        (QUAKE_LOCATIONS, lookups.store_by_position, lookups.bounding_box, (0, 36, 90), "latitude"),
+        (lookups.BY_TIME, lookups.time_range, [date(y, 1, 1) for y in (2000, 2001, 2022)], "time"),
+        (lookups.BY_MAGNITUDE, lookups.magnitude_range, (1, 4.1, 6), "mag"),
+        (lookups.BY_POSITION, lookups.bounding_box, (0, 36, 90), "latitude"),
     ],
     ids=["time", "magnitude", "position"],
 )
-def test_lookups_prune_folders_and_row_groups(
-    read, warehouse, table, store, lookup, bounds, column
-):
+def test_lookups_prune_folders_and_row_groups(read, warehouse, copy, lookup, bounds, column):
+    warehouse.publish(copy.source, read(copy.source))
+    lookups.create_lookups(warehouse, [copy])
     wanted = {"lower": lookup(*bounds[:2]), "upper": lookup(*bounds[1:])}
-    served = lookups.serve(store(read(table), warehouse), wanted, "name")
+    served = lookups.serve(copy.read(warehouse.snapshot(copy.source.group)), wanted, "name")
     assert "band" in detail(served, "PartitionFilters")
     assert f"GreaterThanOrEqual({column}," in detail(served, "PushedFilters")
