@@ -3,6 +3,10 @@
 A network's usual range of a measure runs from its 5th to its 95th percentile. A value's score is
 how many widths of that range it lies outside it, on a scale that turns logarithmic for large
 values, since most measures have a long tail.
+
+Few values make an uncertain range, which two rules allow for at every size. The percentiles move
+inwards by one value's share, so that a lone outlier is never the range's own end. And a network's
+range is blended with that of all networks, whose weight fades as its own values grow.
 """
 
 from __future__ import annotations
@@ -31,13 +35,14 @@ MEASURES = (
     "magerror",
     "magnst",
 )
-# With fewer values than this, a network is judged by the range of all networks together.
-FEWEST_VALUES = 50
+# In the blend, the range of all networks counts as this many values of the network's own.
+POOLED_WEIGHT = 10
 
 # Positions are not learned: any place on the globe is possible, and no other.
 _POSSIBLE = {"latitude": 90, "longitude": 180}
 _NARROWEST_RANGE = 0.25
 _QUANTILE_ACCURACY = 1_000
+_TAIL_PERCENT = 5
 
 
 def fit_usual_ranges(stage: DataFrame, warehouse: Warehouse) -> None:
@@ -47,8 +52,12 @@ def fit_usual_ranges(stage: DataFrame, warehouse: Warehouse) -> None:
     """
 
     def usual_range(name: str) -> Column:
-        bounds = F.percentile_approx(name, [0.05, 0.95], _QUANTILE_ACCURACY)
-        return F.when(F.count(name) >= FEWEST_VALUES, bounds).alias(name)
+        levels = F.expr(f"array({', '.join(f'{percent}E-2' for percent in range(101))})")
+        percentiles = F.percentile_approx(F.asinh(name), levels, _QUANTILE_ACCURACY)
+        one_value = F.round(F.try_divide(F.lit(100), F.count(name))).cast("int")
+        tail = F.least(_TAIL_PERCENT + one_value, F.lit(50))
+        ends = percentiles[tail].alias("low"), percentiles[100 - tail].alias("high")
+        return F.struct(*ends, F.count(name).alias("size")).alias(name)
 
     events = last_per_key(stage.where(F.isnotnull("id")), "id", ROW_ORDER).withColumns(
         {"net": or_unknown("net"), **{name: finite(name) for name in MEASURES}}
@@ -58,15 +67,27 @@ def fit_usual_ranges(stage: DataFrame, warehouse: Warehouse) -> None:
 
 
 def flag_anomalies(stage: DataFrame, warehouse: Warehouse, threshold: float = 2.0) -> DataFrame:
-    """List the values that are `impossible`, or `unusual` with a `score` above the threshold."""
+    """List the values that are `impossible`, or `unusual` with a `score` above the threshold.
+
+    `network_values` is the number of the network's own values behind the range, if it was learned.
+    """
     ranges = warehouse.read(USUAL_RANGES)
     overall = ranges.where(F.isnull("net")).select("usual").scalar()
     storable = stage.where(~holds_unfit_value()).withColumn("net", or_unknown("net"))
 
-    bounds = {name: f"coalesce(usual.{name}, overall.{name})" for name in MEASURES}
-    bounds |= {name: f"array(-{limit}D, {limit}D)" for name, limit in _POSSIBLE.items()}
-    checks = ", ".join(f"'{name}', {name}, {pair}[0], {pair}[1]" for name, pair in bounds.items())
-    one_row_each = f"stack({len(bounds)}, {checks}) AS (measure, value, usual_low, usual_high)"
+    def blended(name: str, end: str) -> str:
+        own, size = f"usual.{name}.{end}", f"zeroifnull(usual.{name}.size)"
+        total = f"zeroifnull({own}) * {size} + overall.{name}.{end} * {POOLED_WEIGHT}"
+        return f"sinh(({total}) / ({size} + {POOLED_WEIGHT}))"
+
+    bounds = {
+        name: f"{blended(name, 'low')}, {blended(name, 'high')}, zeroifnull(usual.{name}.size)"
+        for name in MEASURES
+    }
+    bounds |= {name: f"-{limit}D, {limit}D, NULL" for name, limit in _POSSIBLE.items()}
+    checks = ", ".join(f"'{name}', {name}, {usual}" for name, usual in bounds.items())
+    names = "measure, value, usual_low, usual_high, network_values"
+    one_row_each = f"stack({len(bounds)}, {checks}) AS ({names})"
 
     value, low, high = map(F.asinh, ("value", "usual_low", "usual_high"))
     score = F.greatest(low - value, value - high) / F.greatest(high - low, F.lit(_NARROWEST_RANGE))

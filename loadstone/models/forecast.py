@@ -6,6 +6,10 @@ No shape is assumed for this dependence: each class of magnitude and of age has
 own, fitted by expectation-maximisation (Marsan and Lengliné, "Extending earthquakes' reach through
 cascading", 2008).
 
+An event's triggering is shared between its own cell and the nearest others, the more evenly the
+nearer it lies to their border. The catalog's span is found without isolated dates, so that a
+mistyped year neither moves the forecast week nor thins out the background rate.
+
 Events are first counted by cell and day, so no pair of events is ever formed, and a cell has at
 most one row per day however busy it is. Both functions take the fact joined with its locations.
 """
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -25,14 +29,20 @@ from loadstone.functions.geo import degree_cell, valid_position
 from loadstone.models import linear
 from loadstone.session import checkpointed
 from loadstone.sources.warehouse import Warehouse
+from loadstone.tables import Table
 
 TRIGGERING_MODEL = linear.model_table("triggering_model")
+# The events that the last fit left out for lying before the catalog's span or after its end.
+OUTSIDE_SPAN = Table("events_outside_span", "model", "events_outside_span")
 
 FORECAST_DAYS = 7
 _MAP_CELLS = 180 * 360
 _CELL = ("cell_lat", "cell_lon")
 # A cell's activity is averaged as if this many quiet days came before the catalog.
 _QUIET_LEAD_DAYS = 365
+# A date is isolated unless this many other active days lie within this many usual gaps of it.
+_COMPANION_DAYS, _GAPS_APART = 3, 30
+_EPOCH = date(1970, 1, 1)
 _MOST_STEPS = 30
 # Fitting stops once a step gains less log-likelihood than this per event.
 _TOLERANCE = 1e-3
@@ -50,37 +60,43 @@ _TRIGGERS = {
 }
 
 
-def fit_triggering(events: DataFrame, warehouse: Warehouse) -> None:
-    """Fit the weights that make the catalog most likely under Poisson counts, and publish them."""
+def fit_triggering(events: DataFrame, warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Publish the weights that make the catalog most likely under Poisson counts.
+
+    `as_of` is the catalog's last day, by default the last that is not isolated. It is stored with
+    the weights, and the events beyond either end of the catalog are published in `OUTSIDE_SPAN`.
+    """
+    cell_days = checkpointed(_cell_days(events))
+    first, last = _span(cell_days, as_of)
+    warehouse.publish(OUTSIDE_SPAN, events.where(~_day().between(first, last)))
     by_day = Window.partitionBy(*_CELL).orderBy("day")
     recent = {
         name: F.zeroifnull(F.sum(magnitude).over(by_day.rangeBetween(-oldest, -youngest)))
         for name, (magnitude, youngest, oldest) in _TRIGGERS.items()
     }
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     active_days = checkpointed(
-        _cell_days(events).withColumns({**recent, "active_before": F.row_number().over(by_day) - 1})
+        cell_days.where(F.col("day").between(first, last))
+        .withColumns({**recent, "active_before": _active_days().over(earlier_days)})
+        .where("events > 0")
     )
-    first, last = active_days.agg(F.min("day"), F.max("day")).first()
-    weights = {} if first is None else _maximise_likelihood(active_days, first, last)
-    linear.store_weights(warehouse, TRIGGERING_MODEL, weights)
+    weights = {} if active_days.isEmpty() else _maximise_likelihood(active_days, first, last)
+    span = {"first_day": float(first), "last_day": float(last)}
+    linear.store_weights(warehouse, TRIGGERING_MODEL, weights | span)
 
 
 def forecast_week(events: DataFrame, warehouse: Warehouse, start: date | None = None) -> DataFrame:
-    """Forecast the week from `start` for each cell that had events before it.
+    """Forecast the week from `start` for each cell that had events in or next to it before then.
 
-    `start` is by default the day after the last event. `expected_events` is the sum of
+    `start` is by default the day after the fit's `as_of`. `expected_events` is the sum of
     `background_events` and `triggered_events`, each with what they go on to trigger in that week.
     """
     weights = linear.read_weights(warehouse, TRIGGERING_MODEL)
-    past = checkpointed(
-        _cell_days(events if start is None else events.where(F.col("time") < start))
-    )
-    catalog = past.agg(
-        F.zeroifnull(F.min("day")).alias("first"),
-        F.coalesce(F.unix_date(F.lit(start)), F.max("day") + 1, F.lit(0)).alias("start"),
-        *(F.zeroifnull(F.sum(name) / F.sum("events")).alias(name) for name in _MAGNITUDES),
-    ).first()
-    yields = _cascade_yields(weights, catalog.asDict())
+    start = start or _EPOCH + timedelta(weights["last_day"] + 1)
+    first_day, start_day = int(weights["first_day"]), (start - _EPOCH).days
+    past = checkpointed(_cell_days(events.where(_day().between(first_day, start_day - 1))))
+    shares = (F.zeroifnull(F.sum(name) / F.sum("events")).alias(name) for name in _MAGNITUDES)
+    yields = _cascade_yields(weights, past.agg(*shares).first().asDict())
 
     def still_triggered(magnitude: str) -> Column:
         """The events that a past day's events of one magnitude class cause in the week."""
@@ -90,14 +106,14 @@ def forecast_week(events: DataFrame, warehouse: Warehouse, start: date | None =
             )
             for age in range(_AGES_IN_DAYS[-1][-1] + 1)
         ]
-        return F.col(magnitude) * F.zeroifnull(F.get(F.lit(by_age), catalog.start - F.col("day")))
+        return F.col(magnitude) * F.zeroifnull(F.get(F.lit(by_age), start_day - F.col("day")))
 
-    activity = F.count("*") / (catalog.start - catalog["first"] + _QUIET_LEAD_DAYS)
+    activity = _active_days() / (start_day - first_day + _QUIET_LEAD_DAYS)
     background = weights.get("anywhere", 0.0) + weights.get("activity", 0.0) * activity
     return (
         past.groupBy(*_CELL)
         .agg(
-            F.date_from_unix_date(F.lit(catalog.start)).alias("week_start"),
+            F.lit(start).alias("week_start"),
             (background * sum(yields)).alias("background_events"),
             F.sum(sum(map(still_triggered, _MAGNITUDES))).alias("triggered_events"),
         )
@@ -105,14 +121,55 @@ def forecast_week(events: DataFrame, warehouse: Warehouse, start: date | None =
     )
 
 
+def _day() -> Column:
+    return F.unix_date(F.to_date("time"))
+
+
+def _active_days() -> Column:
+    return F.count_if(F.col("events") > 0)
+
+
+def _span(cell_days: DataFrame, as_of: date | None) -> tuple[int, int]:
+    """The first and last day that are not isolated. At most one row per date is collected."""
+    days = np.sort(cell_days.select("day").distinct().toArrow()["day"].to_numpy())
+    if as_of is not None:
+        days = days[days <= (as_of - _EPOCH).days]
+    if len(days) > _COMPANION_DAYS:
+        reach = _GAPS_APART * np.median(np.diff(days))
+        dense = np.flatnonzero(days[_COMPANION_DAYS:] - days[:-_COMPANION_DAYS] <= reach)
+        days = days[dense[0] : dense[-1] + _COMPANION_DAYS + 1] if len(dense) else days
+    last = (as_of - _EPOCH).days if as_of else int(days[-1]) if len(days) else 0
+    return int(days.min(initial=last)), last
+
+
 def _cell_days(events: DataFrame) -> DataFrame:
-    """Count events by cell and day, in all and by magnitude class."""
-    classes = (F.count_if(F.expr(test)).alias(name) for name, test in _MAGNITUDES.items())
+    """Count `events` by cell and day, and sum each magnitude class's shares of triggering there."""
+
+    def sides(coordinate: str, cell: str) -> Column:
+        """The own cell and the nearer neighbour along one axis, each with its share."""
+        off_centre = F.least(F.pmod(F.col(coordinate) - F.col(cell), 360), F.lit(1)) - 0.5
+        own = F.struct(F.lit(0).alias("step"), (1 - F.abs(off_centre)).alias("share"))
+        step = F.signum(off_centre).cast("int").alias("step")
+        return F.explode(F.array(own, F.struct(step, F.abs(off_centre).alias("share"))))
+
+    share = F.col("north.share") * F.col("east.share")
+    classes = (
+        F.sum(F.when(F.expr(test), share).otherwise(0)).alias(name)
+        for name, test in _MAGNITUDES.items()
+    )
+    reached = {
+        "cell_lat": F.expr("least(greatest(cell_lat + north.step, -90), 89)"),
+        "cell_lon": F.expr("pmod(cell_lon + east.step + 180, 360) - 180"),
+    }
     return (
         events.where(F.isnotnull("time") & valid_position())
-        .withColumns({**degree_cell(), "day": F.unix_date(F.to_date("time"))})
+        .withColumns({**degree_cell(), "day": _day()})
+        .withColumn("north", sides("latitude", "cell_lat"))
+        .withColumn("east", sides("longitude", "cell_lon"))
+        .where(share > 0)
+        .withColumns(reached)
         .groupBy(*_CELL, "day")
-        .agg(F.count("*").alias("events"), *classes)
+        .agg(F.expr("count_if(north.step = 0 AND east.step = 0) AS events"), *classes)
     )
 
 

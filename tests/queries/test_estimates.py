@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -139,7 +140,12 @@ def test_aftershock_forecast(found, data_dir):
         (min(math.floor(row["latitude"]), 89), (math.floor(row["longitude"]) + 180) % 360 - 180)
         for row in placed
     }
-    assert sorted((row.cell_lat, row.cell_lon) for row in found) == sorted(cells)
+    nearby = {
+        (latitude + north, (longitude + east + 180) % 360 - 180)
+        for (latitude, longitude), north, east in product(cells, (-1, 0, 1), (-1, 0, 1))
+    }
+    forecast_cells = {(row.cell_lat, row.cell_lon) for row in found}
+    assert cells <= forecast_cells <= nearby and len(forecast_cells) == len(found)
     assert {row.week_start for row in found} == {
         max(row["time"] for row in placed).date() + timedelta(1)
     }
@@ -151,9 +157,8 @@ def test_aftershock_forecast(found, data_dir):
 @result_of(estimates.measurement_anomalies)
 def test_measurement_anomalies(found, data_dir):
     stage = {(row["batch_id"], row["line_no"]): row for row in read_rows(data_dir, QUAKE_STAGE)}
-    assert len({(row["batch_id"], row["line_no"], row["measure"]) for row in found}) == len(
-        found
-    ) > 0
+    flagged = {(row["batch_id"], row["line_no"], row["measure"]) for row in found}
+    assert len(flagged) == len(found) > 0
     for row in found:
         assert stage[row["batch_id"], row["line_no"]][row["measure"]] == row["value"]
         assert not row["usual_low"] <= row["value"] <= row["usual_high"]

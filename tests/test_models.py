@@ -12,7 +12,7 @@ from loadstone.models import anomalies, event_types, forecast, location_error, z
 from loadstone.session import literal_table
 from loadstone.tables import QUAKE_LOCATIONS, QUAKE_STAGE
 from tests.support.feeds import hour
-from tests.support.rows import frame, tuples
+from tests.support.rows import assert_same_rows, frame, tuples
 
 ODD_NUMBERS = [None, math.nan, math.inf, -1e30]
 
@@ -80,24 +80,54 @@ def test_a_zone_spans_the_180th_meridian(spark, warehouse):
     assert distances == pytest.approx({"east": 111.19, "west": 111.19, "far": 0}, abs=0.01)
 
 
-def test_the_forecast_beats_each_cells_long_run_average(spark, warehouse):
+FIRST_DAY, CATALOG_DAYS, CELLS = datetime(2020, 1, 1), 1_000, range(8)
+
+
+def clustered_events() -> list[tuple[int, float, float]]:
+    """The cell, day and magnitude of background events, major shocks and their aftershocks."""
     chance = np.random.default_rng(3)
-    days, cells = 1_000, range(8)
-    events = [(cell, day, 2.0) for cell in cells for day in chance.uniform(0, days + 7, 100)]
-    shocks = (
-        [(int(chance.choice(cells)), day) for day in chance.uniform(0, days - 60, 25)]
-        + [(0, days - 0.5)]
-    )
-    for cell, day in shocks:
+    days = CATALOG_DAYS
+    events = [(cell, day, 2.0) for cell in CELLS for day in chance.uniform(0, days + 7, 100)]
+    shocks = [(int(chance.choice(CELLS)), day) for day in chance.uniform(0, days - 60, 25)]
+    for cell, day in [*shocks, (0, days - 0.5)]:
         delays = 0.3 * (100 ** chance.random(80) - 1)
         events += [(cell, day, 7.0), *((cell, day + delay, 2.0) for delay in delays)]
+    return events
 
-    first = datetime(2020, 1, 1)
-    rows = [(first + timedelta(day), cell + 0.5, 0.5, mag) for cell, day, mag in events]
-    rows += [(None, 0.5, 0.5, 7.0), (first, 99.0, 0.5, 7.0), (first, 0.5, 0.5, math.nan)]
-    catalog = literal_table(
-        spark, rows, "time timestamp, latitude double, longitude double, mag double"
-    )
+
+def catalog_of(spark, events, *other_rows):
+    rows = [(FIRST_DAY + timedelta(day), cell + 0.5, 0.5, mag) for cell, day, mag in events]
+    columns = "time timestamp, latitude double, longitude double, mag double"
+    return literal_table(spark, [*rows, *other_rows], columns)
+
+
+def test_isolated_dates_move_neither_the_forecast_week_nor_its_rates(spark, warehouse):
+    def forecast_with(*other_rows):
+        catalog = catalog_of(spark, clustered_events(), *other_rows)
+        forecast.fit_triggering(catalog, warehouse)
+        return forecast.forecast_week(catalog, warehouse).collect()
+
+    strays = [(datetime(year, 1, 1), 0.5, 0.5, 2.0) for year in (1820, 2204)]
+    assert_same_rows(forecast_with(), forecast_with(*strays))
+    assert tuples(warehouse.read(forecast.OUTSIDE_SPAN)) == strays
+
+
+def test_a_shock_at_a_cells_edge_raises_its_neighbours_rate(spark, warehouse):
+    def rates_with_shock_at(latitude):
+        catalog = catalog_of(spark, clustered_events(), (eve, latitude, 0.5, 7.0))
+        week = forecast.forecast_week(catalog, warehouse)
+        return dict(tuples(week, "cell_lat", "expected_events"))
+
+    eve = FIRST_DAY + timedelta(CATALOG_DAYS - 10)
+    forecast.fit_triggering(catalog_of(spark, clustered_events()), warehouse, as_of=eve.date())
+    central, northern = rates_with_shock_at(4.5), rates_with_shock_at(4.99)
+    assert northern[5] > central[5] + 10 and northern[3] == pytest.approx(central[3])
+
+
+def test_the_forecast_beats_each_cells_long_run_average(spark, warehouse):
+    events, first, days, cells = clustered_events(), FIRST_DAY, CATALOG_DAYS, CELLS
+    odd_rows = (None, 0.5, 0.5, 7.0), (first, 99.0, 0.5, 7.0), (first, 0.5, 0.5, math.nan)
+    catalog = catalog_of(spark, events, *odd_rows)
     start = first.date() + timedelta(days)
     forecast.fit_triggering(catalog.where(F.col("time") < start), warehouse)
     expected = dict(
@@ -113,9 +143,8 @@ def test_the_forecast_beats_each_cells_long_run_average(spark, warehouse):
     # The last shock's aftershocks that fall between half a day and seven and a half days after it.
     true_rate = 80 * math.log((1 + 7.5 / 0.3) / (1 + 0.5 / 0.3), 100)
     assert expected[0] == pytest.approx(true_rate, rel=0.2)
-    assert log_likelihood(expected) > log_likelihood(
-        {cell: past[cell] * 7 / days for cell in cells}
-    ) + 20
+    long_run_average = {cell: past[cell] * 7 / days for cell in cells}
+    assert log_likelihood(expected) > log_likelihood(long_run_average) + 20
 
 
 def test_a_value_is_judged_by_its_own_network(spark, warehouse):
@@ -142,3 +171,14 @@ def test_a_value_is_judged_by_its_own_network(spark, warehouse):
         ("new network", "dmin", "unusual"),
         ("off the globe", "latitude", "impossible"),
     }
+
+
+@pytest.mark.parametrize("size", [10, 49, 50])
+def test_a_wild_magnitude_is_flagged_among_few_events(spark, warehouse, size):
+    run = {"line_no": 1, "net": "aa", "loaded_at": hour(0)}
+    mags = [900.0, *np.linspace(1, 4, size - 1)]
+    rows = ({"id": str(at), "batch_id": at, "mag": mag, **run} for at, mag in enumerate(mags))
+    stage = frame(spark, QUAKE_STAGE, rows)
+    anomalies.fit_usual_ranges(stage, warehouse)
+    flagged = anomalies.flag_anomalies(stage, warehouse)
+    assert tuples(flagged, "measure", "value", "network_values") == [("mag", 900, size)]
