@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from loadstone.plans.ledger import LoadResult
 from loadstone.plans.maintenance import consolidate, superseded_folders
 from loadstone.plans.polls.feeds import POLL_FEEDS
 from loadstone.plans.polls.requests import fetch_polls, next_polls
-from loadstone.plans.quakes import requests
+from loadstone.plans.quakes import lookups, requests
+from loadstone.plans.quakes.catch_up import catch_up
 from loadstone.plans.quakes.events import read_catalog
 from loadstone.plans.quakes.files import (
     export_catalog,
@@ -22,11 +23,20 @@ from loadstone.plans.quakes.files import (
     stage_folder,
     staged_folder_summary,
 )
-from loadstone.plans.quakes.load import backfill, load_quakes, rebuild_events, run_day
+from loadstone.plans.quakes.load import (
+    LATEST_DATE,
+    LATEST_FETCH,
+    backfill,
+    load_quakes,
+    rebuild_events,
+    run_day,
+)
 from loadstone.plans.quakes.responses import FIRST_DATE, REFUSALS
 from loadstone.plans.run import FEED_TARGETS, QUAKES, run_feeds
 from loadstone.queries import find_queries
+from loadstone.reports.constraints import DECLARED_KEYS, DECLARED_LINKS, audit_keys, audit_links
 from loadstone.reports.feeds import request_log
+from loadstone.reports.reconciliation import reconcile
 from loadstone.session import prepare
 from loadstone.sources.http import Fetcher
 from loadstone.sources.jdbc import DatabaseTable
@@ -36,21 +46,17 @@ from loadstone.streaming import monitors
 from loadstone.streaming.loads import stream_polls, stream_quakes
 from loadstone.tables import (
     JOKE_POLLS,
+    KEYED_TARGETS,
     PERSON_POLLS,
     QUAKE_EVENTS,
     QUAKE_RESPONSES,
-    QUAKE_STAGE,
     TARGETS,
 )
 
-_SESSION_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+_SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 _TARGETS = {table.name: table for table in TARGETS}
-_MONITORS = ("daily-counts", "event-states", "feed-health", "strong-alerts")
+_MONITORS = ("daily-counts", "event-states", "feed-health", "freshness", "strong-alerts")
+_PRECEDENCES = {"fetch": LATEST_FETCH, "date": LATEST_DATE}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -63,8 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _bootstrap(spark: SparkSession, options: Namespace) -> None:
-    """Create the layers and target tables where absent, with the standing rows if given."""
-    create_missing(_warehouse(spark, options))
+    """Create the layers, tables and lookups where absent, with the standing rows if given."""
+    warehouse = _warehouse(spark, options)
+    create_missing(warehouse)
+    lookups.create_lookups(warehouse)
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
@@ -118,9 +126,17 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
     return _report(result, options.strict)
 
 
+def _catch_up(spark: SparkSession, options: Namespace) -> int:
+    """Fetch the missing and the refused logical dates of a range, and load the answers."""
+    source = options.landing, options.endpoint, options.first, options.last
+    fetcher = Fetcher(tasks=options.tasks)
+    result = catch_up(_warehouse(spark, options), *source, fetcher, options.run_time)
+    return _report(result, options.strict)
+
+
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Build the event tables from history, without the raw responses."""
-    rebuild_events(_warehouse(spark, options))
+    rebuild_events(_warehouse(spark, options), _PRECEDENCES.get(options.order))
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> None:
@@ -144,23 +160,51 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a feed's tables, or a monitor's, current as files land."""
     warehouse, every = _warehouse(spark, options), options.every
     landed = partial(read_stream, spark, options.landing, files_per_batch=options.files_per_batch)
+    staged = partial(monitors.staged_by_loads, warehouse)
     if options.job == QUAKES:
         query = stream_quakes(landed(QUAKE_RESPONSES), warehouse, every=every)
     elif feed := POLL_FEEDS.get(options.job):
         query = stream_polls(landed(feed.landing), warehouse, feed, every)
     elif options.job == "daily-counts":
-        query = monitors.count_by_day(landed(QUAKE_STAGE), warehouse, every)
+        query = monitors.count_by_day(staged(), warehouse, every)
     elif options.job == "event-states":
-        query = monitors.track_events(landed(QUAKE_STAGE), warehouse, every)
+        query = monitors.track_events(staged(), warehouse, every)
     elif options.job == "feed-health":
         log = request_log(*map(landed, (QUAKE_RESPONSES, PERSON_POLLS, JOKE_POLLS)))
         query = monitors.watch_feed_health(log, warehouse, every)
+    elif options.job == "freshness":
+        query = monitors.watch_freshness(warehouse, every)
     else:
-        known = warehouse.read(QUAKE_EVENTS)
-        query = monitors.alert_strong_events(landed(QUAKE_STAGE), known, warehouse, every)
+        # What loads have staged is in the fact by now, so only standing events count as known.
+        known = warehouse.read_standing(QUAKE_EVENTS)
+        query = monitors.alert_strong_events(staged(), known, warehouse, every)
     query.awaitTermination()
 
 
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Find the loaded events in a range of time, of magnitude or of position."""
+    if options.time:
+        wanted = lookups.BY_TIME, lookups.time_range(*options.time)
+    elif options.magnitude:
+        wanted = lookups.BY_MAGNITUDE, lookups.magnitude_range(*options.magnitude, options.scale)
+    else:
+        wanted = lookups.BY_POSITION, lookups.bounding_box(*options.box)
+    _deliver(lookups.find_events(_warehouse(spark, options), *wanted), options)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Check the loaded tables' keys or links, or each event against history."""
+    warehouse = _warehouse(spark, options)
+    tables = warehouse.read_together(KEYED_TARGETS)
+    if options.subject == "keys":
+        findings = audit_keys(tables, DECLARED_KEYS)
+    elif options.subject == "links":
+        findings = audit_links(tables, warehouse, DECLARED_LINKS)
+    else:
+        findings = reconcile(warehouse)
+    _deliver(findings, options)
+
+
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     """Publish the event catalog as CSV files by year, in a new folder."""
     export_catalog(read_catalog(_warehouse(spark, options)), options.folder)
@@ -245,7 +289,14 @@ def _parser() -> ArgumentParser:
     add("--first", type=date.fromisoformat, default=FIRST_DATE)
     add("--last", type=date.fromisoformat, default=date.max)
 
-    command("rebuild", _rebuild, warehouse)
+    add = command("catch-up", _catch_up, service, landing, warehouse, strict)
+    add("first", type=date.fromisoformat, help="the first logical date")
+    add("last", type=date.fromisoformat, help="the last one")
+    add("--run-time", type=datetime.fromisoformat, help="the fetch time to give every answer")
+
+    add = command("rebuild", _rebuild, warehouse)
+    add("--order", choices=_PRECEDENCES, help="which batch wins; by default as last loaded")
+
     command("maintain", _maintain, warehouse)
 
     add = command("ingest", _ingest, warehouse, output)
@@ -257,6 +308,17 @@ def _parser() -> ArgumentParser:
     add("--every", help="an interval such as '5 minutes'; without it, stop once caught up")
     add("--files-per-batch", type=int)
 
+    bounds = ArgumentParser(add_help=False)
+    add = bounds.add_mutually_exclusive_group(required=True).add_argument
+    add("--time", nargs=2, type=datetime.fromisoformat, metavar=("FROM", "BEFORE"))
+    add("--magnitude", nargs=2, type=float, metavar=("LOW", "HIGH"))
+    add("--box", nargs=4, type=float, metavar=("SOUTH", "NORTH", "WEST", "EAST"))
+    add = command("lookup", _lookup, warehouse, bounds, output)
+    add("--scale", help="with --magnitude, only this magnitude scale")
+
+    add = command("audit", _audit, warehouse, output)
+    add("subject", choices=["events", "keys", "links"])
+
     add = command("export-csv", _export_csv, warehouse)
     add("folder")
 

@@ -1,12 +1,19 @@
-"""The warehouse as a whole: setting it up, and running all feeds into it."""
+"""The warehouse as a whole: setting it up, running all feeds into it, and watching it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.functions.times import instant_text
 from loadstone.plans.bootstrap import copy_standing, create_missing, describe_targets
+from loadstone.plans.quakes.load import HISTORY, load_quakes
 from loadstone.plans.run import run_feeds
-from loadstone.queries.common import new_warehouse
+from loadstone.queries.common import new_warehouse, quarterly_responses
+from loadstone.reports.reconciliation import reconcile
+from loadstone.sources.landing import read_table
+from loadstone.sources.warehouse import Warehouse
+from loadstone.streaming.monitors import LOAD_FRESHNESS, watch_freshness
+from loadstone.tables import EVENT_TABLES, QUAKE_RESPONSES
 
 
 def layer_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +28,20 @@ def layer_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three feeds, and report what the run did to each target table."""
     return run_feeds(data_dir, new_warehouse(spark, standing=data_dir))
+
+
+def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the seismic feed, then tell of each event if it is whole and as current as history."""
+    warehouse = new_warehouse(spark, standing=data_dir)
+    load_quakes(read_table(spark, data_dir, QUAKE_RESPONSES), warehouse)
+    create_missing(warehouse, EVENT_TABLES)
+    return reconcile(Warehouse(spark, warehouse.root))
+
+
+def stream_load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load history in two parts, each followed by a run of the freshness monitor; return it."""
+    warehouse = new_warehouse(spark)
+    for responses in quarterly_responses(spark, data_dir):
+        load_quakes(responses, warehouse, destinations=[HISTORY])
+        watch_freshness(warehouse).awaitTermination()
+    return warehouse.read(LOAD_FRESHNESS).withColumn("newest_time", instant_text("newest_time"))

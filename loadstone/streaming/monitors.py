@@ -1,7 +1,7 @@
 """Running totals and alerts over streams of staged rows and of requests.
 
 Rows can arrive years late and must still count, so there are no watermarks and state is kept for
-every key. Run these with the RocksDB state store, as the command line does.
+every key, in RocksDB unless the session names another state store.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.functions.times import parse_instant
-from loadstone.functions.values import finite, request_failed
+from loadstone.functions.values import finite, or_unknown, request_failed
+from loadstone.plans.polls.feeds import POLL_FEEDS
+from loadstone.plans.quakes.requests import LAG_DAYS
 from loadstone.plans.quakes.stage import ROW_ORDER, reaches_warehouse
-from loadstone.sources.warehouse import Warehouse
-from loadstone.streaming.runner import keep_current, start_stream
-from loadstone.tables import Table
+from loadstone.sources.warehouse import Load, Warehouse
+from loadstone.streaming.runner import follow_appends, keep_current, start_stream
+from loadstone.tables import QUAKE_HISTORY, QUAKE_STAGE, Table
 
 DAILY_COUNTS = Table("daily_counts", "monitor", "daily_counts", key=("event_date",))
-EVENT_STATES = Table("event_states", "monitor", "event_states", key=("id",))
+EVENT_STATES = Table(
+    "event_states", "monitor", "event_states", key=("id",), layout=("first_loaded",)
+)
 FEED_HEALTH = Table("feed_health", "monitor", "feed_health", key=("feed", "window_start"))
 STRONG_ALERTS = Table(
     "strong_alerts",
@@ -35,17 +39,34 @@ STRONG_ALERTS = Table(
         "mag": "double",
     },
 )
+LOAD_FRESHNESS = Table(
+    "load_freshness",
+    layer="monitor",
+    group="load_freshness",
+    columns={
+        "net": "string",
+        "load_date": "date",
+        "deliveries": "bigint",
+        "fresh_deliveries": "bigint",
+        "newest_time": "timestamp",
+    },
+    key=("load_date", "net"),
+)
+
+
+def staged_by_loads(warehouse: Warehouse) -> DataFrame:
+    """Stream the rows that loads into history have staged. A load run twice stages them twice."""
+    files = f"{warehouse.folder(QUAKE_STAGE)}/load=*"
+    return warehouse.spark.readStream.schema(QUAKE_STAGE.ddl).parquet(files)
 
 
 def count_by_day(
     stage: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Maintain `DAILY_COUNTS`: each event day's deliveries, distinct events and top magnitude."""
-    deliveries = stage.select(
-        F.to_date(parse_instant(F.col("time"))).alias("event_date"), "id", finite("mag").alias(
-            "mag"
-        )
-    ).dropna(subset=["event_date", "id"])
+    event_date = F.to_date(parse_instant(F.col("time"))).alias("event_date")
+    dated = stage.select(event_date, "id", finite("mag").alias("mag"))
+    deliveries = dated.dropna(subset=["event_date", "id"])
     events = _distinct(deliveries.drop("mag")).withColumn("is_event", F.lit(True))
     totals = (
         deliveries.unionByName(events, allowMissingColumns=True)
@@ -88,8 +109,10 @@ def watch_feed_health(
     requests: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Maintain `FEED_HEALTH` from a `request_log`: failure rates over a day, every six hours."""
+    may_repeat = F.col("feed").isin([feed.name for feed in POLL_FEEDS.values() if feed.lands_twice])
     windows = (
-        _distinct(requests)
+        requests.where(~may_repeat)
+        .union(_distinct(requests.where(may_repeat)))
         .groupBy("feed", F.window("fetched_at", "24 hours", "6 hours"))
         .agg(F.count("*").alias("requests"), F.count_if(request_failed()).alias("failures"))
         .select("feed", F.col("window.start").alias("window_start"), "requests", "failures")
@@ -98,6 +121,31 @@ def watch_feed_health(
     return keep_current(windows, warehouse, FEED_HEALTH, every)
 
 
+def watch_freshness(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Maintain `LOAD_FRESHNESS` from history: each network's rows by the day they were loaded.
+
+    A row is fresh if its event is no older than the window that a run of that day asks for.
+    """
+    key = list(LOAD_FRESHNESS.key)
+    load_date = F.to_date("updated_at")
+
+    def add(load: Load, rows: DataFrame) -> None:
+        added = load.hold(
+            rows.groupBy(or_unknown("net").alias("net"), load_date.alias("load_date")).agg(
+                F.count("*").alias("deliveries"),
+                F.count_if(F.col("time") >= load_date - LAG_DAYS).alias("fresh_deliveries"),
+                F.max("time").alias("newest_time"),
+            )
+        )
+        so_far = load.read(LOAD_FRESHNESS).join(added, key, "left_semi")
+        sums = (F.sum(name).alias(name) for name in ("deliveries", "fresh_deliveries"))
+        newest = F.max("newest_time").alias("newest_time")
+        totals = added.unionByName(so_far).groupBy(*key).agg(*sums, newest)
+        load.merge(LOAD_FRESHNESS, load.hold(totals))
+
+    return follow_appends(warehouse, QUAKE_HISTORY, LOAD_FRESHNESS, add, every)
+
+
 def alert_strong_events(
     stage: DataFrame,
     standing_events: DataFrame,
@@ -119,12 +167,8 @@ def alert_strong_events(
             first = F.min(F.struct(*ROW_ORDER, "mag")).alias("first")
             candidates = load.hold(batch.groupBy("id").agg(first).select("id", "first.*"))
             # The semi joins spare the large tables a shuffle when the batch can be broadcast.
-            raised, standing = (
-                table.join(candidates, "id", "left_semi") for table in (
-                    load.read(STRONG_ALERTS),
-                    known,
-                )
-            )
+            raised = load.read(STRONG_ALERTS).join(candidates, "id", "left_semi")
+            standing = known.join(candidates, "id", "left_semi")
             alerts = candidates.join(raised, "id", "left_anti").join(standing, "id", "left")
             load.append(STRONG_ALERTS, alerts.where(~already_strong).fillna({"kind": "new"}))
 

@@ -7,9 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loadstone.sources.warehouse import Warehouse
+from loadstone.sources import filesystem
+from loadstone.sources.warehouse import Load, Warehouse
 from loadstone.tables import Table
 
+# State is kept for every key, so it lives in RocksDB, off the heap, and only changes are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -23,6 +33,9 @@ def start_stream(
     With an interval such as `5 minutes` the stream runs until stopped. Without, it ends once it
     has caught up. After a crash Spark replays the last batch, so handling one must be repeatable.
     """
+    settings = rows.sparkSession.conf
+    for setting, value in _STATE_SETTINGS.items():
+        settings.set(setting, settings.get(setting, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
@@ -43,3 +56,31 @@ def keep_current(
             load.merge(table, load.hold(changed))
 
     return start_stream(totals, warehouse, table.name, merge, every)
+
+
+def follow_appends(
+    warehouse: Warehouse,
+    source: Table,
+    target: Table,
+    absorb: Callable[[Load, DataFrame], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand the rows that loads append to `source`, each once, to a load of the `target`'s group.
+
+    The stream watches the records that publish loads, and reads their rows in place. A stream over
+    the table's own folder would also see stopped loads, and every row again after an upkeep. The
+    target notes the last load that it has absorbed, so a replayed batch adds nothing.
+    """
+
+    def catch_up(_: DataFrame) -> None:
+        published = warehouse.snapshot(source.group)
+        with warehouse.load(target.group) as load:
+            absorbed = load.record.followed.get(source.name, 0)
+            if absorbed < published.record.number:
+                absorb(load, published.read_appended_since(source, absorbed))
+                load.record.followed[source.name] = published.record.number
+
+    folder = warehouse.records_folder(source.group)
+    filesystem.make_folder(warehouse.spark, folder)
+    records = warehouse.spark.readStream.text(folder, pathGlobFilter="*.json")
+    return start_stream(records, warehouse, target.name, catch_up, every)

@@ -8,6 +8,7 @@ import pytest
 from loadstone.cli import main
 from loadstone.plans.quakes.files import read_exported_catalog
 from loadstone.sources.jdbc import DatabaseTable
+from loadstone.streaming import monitors
 from loadstone.tables import JOKES, QUAKE_EVENTS, QUAKE_HEADER, QUAKE_HISTORY, QUAKE_RESPONSES
 from tests.support.feeds import csv_body, event, joke, response
 from tests.support.rows import tuples, write_table
@@ -67,6 +68,25 @@ def test_a_strict_day_reports_refusals_and_its_events_can_be_exported(spark, pla
     assert tuples(DatabaseTable(url, "quake_events").read(spark, "time"), "id") == [("a",)]
 
 
+def test_lookups_audits_and_monitors_read_what_was_loaded(warehouse, places, tmp_path, capsys):
+    def shown(*arguments):
+        assert main([*arguments, places[1]]) == 0
+        return capsys.readouterr().out
+
+    write_table(tmp_path, QUAKE_RESPONSES, [response(1, event("new shock", mag=6))])
+    shown("bootstrap")
+    shown("load", places[0])
+    assert "new shock" in shown("lookup", "--time", "2024-01-08", "2024-01-09")
+    assert "new shock" in shown("lookup", "--box", "30", "40", "-120", "-110")
+    assert "new shock" not in shown("lookup", "--magnitude", "5", "7", "--scale=mb")
+    assert "|new shock|current|" in shown("audit", "events")
+    assert "quake_sources" in shown("audit", "links")
+    for job in ("daily-counts", "strong-alerts"):
+        shown("stream", job, places[0])
+    assert tuples(warehouse.read(monitors.DAILY_COUNTS), "events") == [(1,)]
+    assert tuples(warehouse.read(monitors.STRONG_ALERTS), "id", "kind") == [("new shock", "new")]
+
+
 def test_a_folder_is_loaded_once_however_often_it_is_ingested(warehouse, places, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
@@ -78,7 +98,6 @@ def test_a_folder_is_loaded_once_however_often_it_is_ingested(warehouse, places,
 
 def test_a_query_writes_its_result(spark, tmp_path):
     write_table(tmp_path, QUAKE_RESPONSES, [response(1)])
-    assert main(
-        ["query", "quake_run_ledger", f"--data={tmp_path}", f"--output={tmp_path}/out"]
-    ) == 0
+    arguments = ["quake_run_ledger", f"--data={tmp_path}", f"--output={tmp_path}/out"]
+    assert main(["query", *arguments]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out"), "outcome") == [("empty",)]

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from loadstone.plans.polls.feeds import JOKES_FEED
+from loadstone.plans.maintenance import consolidate
+from loadstone.plans.polls.feeds import JOKES_FEED, PEOPLE_FEED
+from loadstone.plans.quakes.load import HISTORY, load_quakes
 from loadstone.reports.feeds import request_log
 from loadstone.sources.landing import land, read_stream
 from loadstone.streaming import monitors
@@ -14,13 +16,15 @@ from loadstone.streaming.loads import stream_polls, stream_quakes
 from loadstone.tables import (
     JOKE_POLLS,
     JOKES,
+    PEOPLE,
+    PERSON_LOCATIONS,
     PERSON_POLLS,
     QUAKE_EVENTS,
     QUAKE_HISTORY,
     QUAKE_RESPONSES,
     QUAKE_STAGE,
 )
-from tests.support.feeds import event, hour, joke, poll, response
+from tests.support.feeds import event, hour, joke, person, person_poll, poll, response
 from tests.support.rows import frame, tuples
 
 
@@ -55,9 +59,8 @@ def staged(batch_id, event_id, **values):
 
 
 def test_quakes(warehouse, run_with_replay):
-    deliveries = [response(2, event("a", mag=2))], [
-        response(1, event("a", mag=1), event("b", mag=1))
-    ]
+    late = response(1, event("a", mag=1), event("b", mag=1))
+    deliveries = [response(2, event("a", mag=2))], [late]
     run_with_replay(stream_quakes, {QUAKE_RESPONSES: deliveries})
     assert tuples(warehouse.read(QUAKE_EVENTS), "id", "mag") == [("a", 2), ("b", 1)]
     assert warehouse.read(QUAKE_HISTORY).count() == 3
@@ -71,6 +74,34 @@ def test_polls(warehouse, run_with_replay):
     assert stored == [(1, "newer", hour(1)), (2, "once", hour(3))]
 
 
+def test_people(warehouse, run_with_replay):
+    newer = person_poll(2, person("A-1", nat="new", location_city="New"))
+    late = person_poll(1, person("A-1", nat="old", location_city="Old"), person("B-2", nat="b"))
+    run_with_replay(partial(stream_polls, feed=PEOPLE_FEED), {PERSON_POLLS: ([newer], [late])})
+    people = tuples(warehouse.read(PEOPLE), "id_value", "nat", "created_at")
+    assert people == [("A-1", "new", hour(1)), ("B-2", "b", hour(1))]
+    locations = tuples(warehouse.read(PERSON_LOCATIONS), "user_id", "city", "created_at")
+    assert len(locations) == 2 and locations[0] == (1, "New", hour(1))
+
+
+def test_freshness_counts_no_stopped_load_and_no_rewritten_row(spark, warehouse):
+    def load(request_id, *events):
+        answer = response(request_id, *events, fetched_at=hour(9 * 24))
+        load_quakes(frame(spark, QUAKE_RESPONSES, [answer]), warehouse, destinations=[HISTORY])
+
+    load(1, event("fresh"), event("old", time="2024-01-07T23:59:59Z"))
+    monitors.watch_freshness(warehouse).awaitTermination()
+    with pytest.raises(RuntimeError), warehouse.load(QUAKE_HISTORY.group) as stopped:
+        stopped.append(QUAKE_HISTORY, stopped.read(QUAKE_HISTORY))
+        raise RuntimeError
+    load(2, event("undated", time=None), event("newest", time="2024-01-09T00:00:00Z"))
+    consolidate(warehouse, most_folders=1)
+    for _ in range(2):
+        monitors.watch_freshness(warehouse).awaitTermination()
+    expected = [("aa", date(2024, 1, 10), 4, 2, hour(8 * 24))]
+    assert tuples(warehouse.read(monitors.LOAD_FRESHNESS)) == expected
+
+
 def test_daily_counts(warehouse, run_with_replay):
     late = [
         staged(1, "a", mag=float("nan")),
@@ -88,6 +119,8 @@ def test_event_states(warehouse, run_with_replay):
     run_with_replay(monitors.track_events, {QUAKE_STAGE: (first, late)})
     state = ("a", 2, hour(1), hour(2), 2.0, 2.0, hour(0), "reviewed", None)
     assert tuples(warehouse.read(monitors.EVENT_STATES)) == [state]
+    checkpoint = Path(warehouse.root, "_streams/event_states/offsets/1")
+    assert "RocksDBStateStoreProvider" in checkpoint.read_text()
 
 
 def test_feed_health(warehouse, run_with_replay):
