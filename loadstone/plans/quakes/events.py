@@ -58,7 +58,7 @@ def merge_winners(load: Load, winners: DataFrame, tables: Sequence[Table]) -> Da
     Returns the merged ids, which can be read until the load ends.
     """
     stamped = winners.withColumn("updated_at", F.col("loaded_at"))
-    needed = {"id"}.union(*(table.columns for table in tables))
+    needed = {"id"}.union(*(table.with_layout.columns for table in tables))
     held = load.hold(stamped.select(*(name for name in stamped.columns if name in needed)))
     changes = held.withColumn("event_id", F.col("id"))
     lookups = [lookup for lookup in LOOKUPS if lookup.source in tables and load.has(lookup.table)]

@@ -11,7 +11,7 @@ from loadstone.plans.quakes.events import join_details
 from loadstone.session import scratch_folder
 from loadstone.sources.landing import read_table
 from loadstone.sources.warehouse import Warehouse
-from loadstone.tables import QUAKE_EVENTS, QUAKE_HISTORY, QUAKE_RESPONSES, Table
+from loadstone.tables import QUAKE_EVENTS, QUAKE_HISTORY, Table
 
 # The address that request plans are shown with. No query contacts it.
 EXAMPLE_ENDPOINT = "https://quakes.example/query"
@@ -30,9 +30,8 @@ def standing_events(
     return join_details(*tables, how=how)
 
 
-def quarterly_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The responses fetched before April 2024, and all the others, for queries of two loads."""
-    responses = read_table(spark, data_dir, QUAKE_RESPONSES)
+def in_two_loads(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses fetched before April 2024, and all the others."""
     is_early = F.coalesce(F.col("fetched_at") < date(2024, 4, 1), F.lit(False))
     return responses.where(is_early), responses.where(~is_early)
 

@@ -12,11 +12,11 @@ from loadstone.plans.quakes import lookups
 from loadstone.plans.quakes.files import export_catalog, read_exported_catalog
 from loadstone.plans.quakes.load import load_quakes
 from loadstone.queries import common_sql as sql
-from loadstone.queries.common import new_warehouse, quarterly_responses, standing_events
+from loadstone.queries.common import in_two_loads, new_warehouse, standing_events
 from loadstone.session import concurrently, scratch_folder
 from loadstone.sources.jdbc import DatabaseTable
 from loadstone.sources.landing import read_table
-from loadstone.tables import QUAKE_DETAILS, QUAKE_EVENTS, QUAKE_FIELDS
+from loadstone.tables import QUAKE_DETAILS, QUAKE_EVENTS, QUAKE_FIELDS, QUAKE_RESPONSES
 
 # The session settings that name where to export to. Without an address, the export goes to a
 # database inside Spark's own process, which only the tasks of a local session can reach.
@@ -110,7 +110,8 @@ def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lookups.create_lookups(warehouse)
     served = answers(0)
-    for load_no, responses in enumerate(quarterly_responses(spark, data_dir), start=1):
+    loads = in_two_loads(read_table(spark, data_dir, QUAKE_RESPONSES))
+    for load_no, responses in enumerate(loads, start=1):
         load_quakes(responses, warehouse)
         served += answers(load_no)
     return reduce(DataFrame.union, served)

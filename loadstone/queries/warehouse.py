@@ -8,7 +8,7 @@ from loadstone.functions.times import instant_text
 from loadstone.plans.bootstrap import copy_standing, create_missing, describe_targets
 from loadstone.plans.quakes.load import HISTORY, load_quakes
 from loadstone.plans.run import run_feeds
-from loadstone.queries.common import new_warehouse, quarterly_responses
+from loadstone.queries.common import in_two_loads, new_warehouse
 from loadstone.reports.reconciliation import reconcile
 from loadstone.sources.landing import read_table
 from loadstone.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load history in two parts, each followed by a run of the freshness monitor; return it."""
     warehouse = new_warehouse(spark)
-    for responses in quarterly_responses(spark, data_dir):
+    for responses in in_two_loads(read_table(spark, data_dir, QUAKE_RESPONSES)):
         load_quakes(responses, warehouse, destinations=[HISTORY])
         watch_freshness(warehouse).awaitTermination()
     return warehouse.read(LOAD_FRESHNESS).withColumn("newest_time", instant_text("newest_time"))
