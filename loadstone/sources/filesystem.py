@@ -80,6 +80,12 @@ class TemporaryTables:
         self._made.append(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Hold `rows`, and have Spark free the shuffles behind them, which nothing needs again."""
+        cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        with setting(self._spark, cleanup, "true"):
+            return self.hold(rows)
+
     def supersede(self, rows: DataFrame) -> DataFrame:
         """Hold `rows` in the place of all earlier tables, as one pass of a loop does."""
         latest = self.hold(rows)
@@ -97,13 +103,8 @@ class TemporaryTables:
 
 
 def held(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into a scratch table that stays, for results that are read later.
-
-    The table outlives any executor, so Spark is told to free the shuffles behind it at once.
-    """
-    spark = rows.sparkSession
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return TemporaryTables(spark).hold(rows)
+    """Compute `rows` into a scratch table that stays, for results that are read later."""
+    return TemporaryTables(rows.sparkSession).settle(rows)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
