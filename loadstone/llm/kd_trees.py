@@ -27,9 +27,12 @@ from loadstone.llm.vectors import (
 from loadstone.session import literal_table, shuffle_partitions
 from loadstone.sources.filesystem import held
 
-SHARD_SIZE = 4096
+# Every query is sent to every shard, so shards are as large as a task's memory allows.
+SHARD_SIZE = 65_536
 LEAF_SIZE = 128
 
+_COMPONENTS_PER_SHARD = 2**22
+_FEWEST_LEAVES = 16
 _QUERIES_PER_BLOCK = 2048
 _WAVE_GROWTH = 16
 _MATCHES = "query_id long, vec_id long, score long"
@@ -64,7 +67,12 @@ def top_inner_products(
     """
     spark = candidates.sparkSession
     points, asked = held(finite_vectors(candidates)), held(finite_vectors(queries))
-    shards = -(-points.count() // shard_size)
+    size, components = points.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
+    shards = max(
+        -(-size // shard_size),
+        components // _COMPONENTS_PER_SHARD,
+        min(shuffle_partitions(spark), size // (_FEWEST_LEAVES * leaf_size)),
+    )
     blocks = -(-asked.count() // _QUERIES_PER_BLOCK)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,13 @@ def tune(
     """Find a narrow reach at which the sampled queries get `recall` of their true `k` nearest."""
     sample = _drawn(_directions(queries), sampled_queries)
     truth = rank_matches(_brute_force(index.vectors, sample, k), k)
-    homes = index.vectors.join(F.broadcast(truth), "vec_id").select("query_id", "lists").collect()
+    homes = (
+        index.vectors.join(F.broadcast(truth), "vec_id")
+        .withColumn("list", F.explode("lists"))
+        .groupBy("query_id", "vec_id")
+        .agg(F.collect_set("list"))
+        .collect()
+    )
     lists = len(index.graph.centroids)
     row_of = {query_id: row for row, query_id in enumerate(sample["vec_id"].to_pylist())}
     beam = _POSTING_BEAM
@@ -118,7 +124,7 @@ def tune(
         nodes, distances = _nearest_centroids(index.graph, sample["embedding"], beam)
         ratios = np.full((len(sample), lists), np.inf)
         np.put_along_axis(ratios, nodes, _ratios(distances), 1)
-        needed = np.sort([ratios[row_of[query_id], posted].min() for query_id, posted in homes])
+        needed = np.sort([ratios[row_of[query_id], posted].min() for query_id, _, posted in homes])
         # The beam may cause half of the misses, which leaves the other half to the ratio.
         if np.isfinite(needed).mean() >= (1 + recall) / 2:
             return Reach(beam, float(needed[int(np.ceil(recall * len(needed))) - 1]))

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
         frames.append(held(stage(spark, frames[-1], corpus_dir)))
     *kept, sequences = frames
     assert all(frame.dtypes == frames[0].dtypes for frame in kept)
-    given, good, clean, distinct, cut = (dict(bag(frame, "doc_id", "text").keys()) for frame in kept)
+    given, good, clean, distinct, cut = (dict(bag(rows, "doc_id", "text").keys()) for rows in kept)
 
     assert clean.items() < good.items() < given.items()
     assert distinct.keys() == {least for _, _, least in plain_groups(clean.items())}
