@@ -176,15 +176,15 @@ def _candidate_segments(texts: DataFrame, shared: DataFrame, min_length: int) ->
             runs = _signature_runs(data, bounds, min_length)
             wanted = pc.is_in(runs.signature.astype(np.int32), batch["signatures"].flatten())
             runs = _Runs(*(column[np.flatnonzero(wanted)] for column in runs))
-            lengths = runs.windows + min_length - 1
-            cut_out = data[ranges(bounds[runs.text] + runs.start, lengths)]
+            firsts = bounds[runs.text] + runs.start
+            extents = map(slice, firsts.tolist(), (firsts + runs.windows + min_length - 1).tolist())
             segments = {
                 "doc_id": batch["doc_id"].take(runs.text),
                 "text_hash": batch["text_hash"].take(runs.text),
                 "start": runs.start.astype(np.int32),
                 "windows": runs.windows.astype(np.int32),
                 "signature": runs.signature,
-                "bytes": split_bytes(cut_out, np.append(0, np.cumsum(lengths))),
+                "bytes": pa.array(map(data.tobytes().__getitem__, extents), pa.binary()),
             }
             yield _combine_copies(pa.record_batch(segments))
 
