@@ -233,7 +233,7 @@ class Load(Snapshot):
         else:
             stored = changes.limit(0)
 
-        sizes, matched = self._survey(table, changes)
+        sizes, matched = self._count_by_file(table, changes)
         per_file = min(ROWS_PER_FILE, math.ceil(sum(sizes.values()) * SHARE_PER_FILE) or 1)
         files = sizes.keys() - {None}
         untouched = {file for file in files - matched if sizes[file] >= _SMALL_FILE * per_file}
@@ -246,7 +246,9 @@ class Load(Snapshot):
         laid_out = merged.repartitionByRange(round(rewritten / per_file) or 1, *order)
         self._write(target, laid_out.sortWithinPartitions(*order), keep=sorted(untouched))
 
-    def _survey(self, table: Table, changes: DataFrame) -> tuple[dict[str | None, int], set[str]]:
+    def _count_by_file(
+        self, table: Table, changes: DataFrame
+    ) -> tuple[dict[str | None, int], set[str]]:
         """Count the rows of each file, None being those in no file yet, and find the matched files.
 
         Keys are looked up in all files, since a change may move its row in the layout.
