@@ -38,6 +38,8 @@ from loadstone.llm.tokens import (
 # Where a vocabulary marks word ends, a word's last character is shifted to a symbol of its own.
 _WORD_END_SHIFT = 0x200
 _REMEMBERED_PAIRS = 2**17
+# The rest of a longer word is a single edge, so that a huge word takes no node per symbol.
+_DEEPEST_BRANCH = 64
 
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -115,6 +117,7 @@ class Vocabulary:
                 spellings[merged] = spellings[left] + spellings[right]
                 self._origins[merged] = rank, left, right
             self._ranks[left, right] = rank
+        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
         self._endings = _endings_by_prefix(spellings)
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
@@ -122,34 +125,46 @@ class Vocabulary:
         """Encode non-empty words, doing the work for a shared prefix once."""
         endings, can_follow = self._endings, self._can_follow
         encodings = {}
-        # For each depth of the current path: the prefix's last token, and the depth it starts at.
-        path: list[tuple[int, int]] = [(-1, 0)]
-        waiting = [(1, symbol, node) for symbol, node in self._trie(words).items()]
+        # The last token of each prefix on the way to the current node, by its length.
+        path = [-1]
+        waiting = [(0, "", edge, node) for edge, node in self._trie(words).items()]
         while waiting:
-            depth, tail, node = waiting.pop()
-            while tail not in endings:
-                tail = tail[1:]
-            for token, length in endings[tail]:
-                if length == depth or can_follow(path[depth - length][0], token):
-                    path[depth:] = [(token, depth - length)]
-                    break
-            for symbol, below in node.items():
-                if symbol:
-                    waiting.append((depth + 1, tail + symbol, below))
+            depth, tail, edge, node = waiting.pop()
+            del path[depth + 1 :]
+            for symbol in edge:
+                depth, tail = depth + 1, tail + symbol
+                while tail not in endings:
+                    tail = tail[1:]
+                for token, length in endings[tail]:
+                    if length == depth or can_follow(path[depth - length], token):
+                        path.append(token)
+                        break
+            for edge, below in node.items():
+                if edge:
+                    waiting.append((depth, tail, edge, below))
                 else:
-                    encodings[below] = _read_back(path)
+                    encodings[below] = self._read_back(path)
         return encodings
 
     def _trie(self, words: Iterable[str]) -> dict:
-        """Nest dictionaries by symbol. The empty symbol leads to the word that ends at a node."""
+        """Nest dictionaries by edge. The empty edge leads to the word that ends at a node."""
         root: dict = {}
         for word in words:
-            node = root
-            for symbol in self._symbols(word):
-                node = node.get(symbol) or node.setdefault(symbol, {})
+            node, edges = root, self._symbols(word)
+            if len(edges) > _DEEPEST_BRANCH:
+                edges = [*edges[:_DEEPEST_BRANCH], edges[_DEEPEST_BRANCH:]]
+            for edge in edges:
+                node = node.get(edge) or node.setdefault(edge, {})
             node[""] = word
         return root
 
+    def _read_back(self, path: list[int]) -> bytes:
+        ids, depth = [], len(path) - 1
+        while depth:
+            ids.append(path[depth])
+            depth -= self._lengths[path[depth]]
+        return packed_ids(ids[::-1])
+
     def _symbols(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + self._end_shift)
 
@@ -208,14 +223,6 @@ def _endings_by_prefix(spellings: dict[int, str]) -> dict[str, tuple[tuple[int,
     return endings
 
 
-def _read_back(path: list[tuple[int, int]]) -> bytes:
-    ids, depth = [], len(path) - 1
-    while depth:
-        token, depth = path[depth]
-        ids.append(token)
-    return packed_ids(ids[::-1])
-
-
 def _byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte: itself if printable, else the next from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
