@@ -51,6 +51,7 @@ _MOST_REPEATS = 3
 # A feature's log ratio is discounted by this many standard errors, and then by this much more.
 _STANDARD_ERRORS, _LEAST_LOG_RATIO = 4.0, 1.0
 _RIDGE = 10.0
+_SPARSITY = 0.02
 _STEPS = 400
 _STEP_SIZE = 0.3
 
@@ -215,7 +216,9 @@ def _minimise(
 
     A weight is the evidence for its feature times a gain that all features share, plus a correction
     that a ridge keeps small. So every well-attested word counts, even if the examples could be told
-    apart without it (compare Wang and Manning, "Baselines and bigrams", 2012).
+    apart without it (compare Wang and Manning, "Baselines and bigrams", 2012). A shared floor is
+    taken off. A small cost on all weights raises it until only the features that are needed remain,
+    lest many chance associations add up in a long, clean text.
     """
     labels, counts = examples["label"].to_numpy(), swaps["count"].to_numpy()
     present, lost, gained = (
@@ -224,21 +227,25 @@ def _minimise(
     )
     pair_weights = 2 * fairness * len(labels) * counts / max(1, counts.sum())
 
-    def gradient(corrections: np.ndarray, gain: float, bias: float) -> np.ndarray:
-        weights = evidence * (gain + corrections)
+    def weights_at(point: np.ndarray) -> np.ndarray:
+        corrections, (gain, floor, _) = np.split(point, [-3])
+        return np.maximum(evidence * (gain + corrections) - floor, 0)
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        corrections, (gain, _, bias) = np.split(point, [-3])
+        weights = weights_at(point)
         errors = sigmoid(present.times(weights) + bias) - labels
         shifts = pair_weights * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(shifts) - gained.transposed_times(shifts)
-        by_feature = evidence * (present.transposed_times(errors) + unfairness)
-        # The empty text counts as one more clean example.
-        shared = [by_feature.sum() + gain, errors.sum() + sigmoid(bias)]
-        return np.append(by_feature + _RIDGE * corrections, shared)
+        by_weight = (present.transposed_times(errors) + unfairness + _SPARSITY) * (weights > 0)
+        # The gain is drawn towards 1, and the empty text counts as one more clean example.
+        shared = [evidence @ by_weight + gain - 1, -by_weight.sum(), errors.sum() + sigmoid(bias)]
+        return np.append(evidence * by_weight + _RIDGE * corrections, shared)
 
-    point, momentum, energy = np.zeros((3, len(evidence) + 2))
+    point, momentum, energy = np.zeros((3, len(evidence) + 3))
     for step in range(_STEPS):
-        slope = gradient(point[:-2], *point[-2:])
+        slope = gradient(point)
         momentum = 0.9 * momentum + 0.1 * slope
         energy = 0.9 * energy + 0.1 * slope**2
         point -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(energy) + 1e-9)
-        point[:-2] = np.maximum(point[:-2], -point[-2])
-    return np.append(evidence * (point[-2] + point[:-2]), point[-1])
+    return np.append(weights_at(point), point[-1])
