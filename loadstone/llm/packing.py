@@ -43,18 +43,15 @@ def cut_pieces(documents: DataFrame, capacity: int) -> DataFrame:
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     step = capacity * ID_BYTES
-    piece = F.explode(F.expr(f"sequence(0, int((length(ids) - 1) div {step}))")).alias("piece")
+    # A filter on empty pieces would be pushed below the encoder, which would then run twice.
+    pieces = F.expr(f"IF(length(ids) > 0, sequence(0, int((length(ids) - 1) div {step})), NULL)")
     ids = F.expr(f"substring(ids, piece * {step} + 1, {step})")
-    return (
-        documents.select("doc_id", "ids", piece)
-        .select(
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * capacity).alias("start"),
-            (F.length(ids) / ID_BYTES).cast("long").alias("length"),
-            ids.alias("ids"),
-        )
-        .where("length > 0")
+    return documents.select("doc_id", "ids", F.explode(pieces).alias("piece")).select(
+        "doc_id",
+        "piece",
+        (F.col("piece").cast("long") * capacity).alias("start"),
+        (F.length(ids) / ID_BYTES).cast("long").alias("length"),
+        ids.alias("ids"),
     )
 
 

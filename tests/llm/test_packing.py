@@ -91,6 +91,11 @@ def test_no_rows(spark):
     assert assemble_sequences(place_pieces(pieces, 16)).collect() == []
 
 
+def test_texts_are_encoded_once(spark, corpus_dir):
+    pieces = queries.token_pieces(queries.read_corpus_table(spark, corpus_dir, "documents"))
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("encode(") == 1
+
+
 def test_the_sample_corpus(spark, corpus_dir):
     expected = Counter()
     for doc_id, text in sample_rows(corpus_dir, "documents", "doc_id", "text"):
