@@ -52,7 +52,10 @@ _MULTIPLIER = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 # `windows` consecutive windows of a document, the first of which begins at byte `start`.
 _RUN = "doc_id long, text_hash long, start int, windows int"
-_SEGMENT = f"{_RUN}, signature long, bytes binary"
+# The same with their text, which the document may have at several `starts`.
+_SEGMENT = (
+    "doc_id long, text_hash long, windows int, signature long, bytes binary, starts array<int>"
+)
 
 
 def remove_repeats(
@@ -206,6 +209,7 @@ def _repeated_runs(segments: DataFrame, min_length: int, shard_bytes: int) -> Da
     window = F.expr(f"substring(bytes, skipped + 1, {min_length})")
     singles = held(
         undecided.join(crowded, "shard", "left_semi")
+        .withColumn("start", F.explode("starts"))
         .withColumn("skipped", F.explode(F.expr("sequence(0, windows - 1)")))
         .withColumns(
             {
@@ -215,7 +219,7 @@ def _repeated_runs(segments: DataFrame, min_length: int, shard_bytes: int) -> Da
                 "bytes": window,
             }
         )
-        .select(segments.columns)
+        .drop("shard", "starts", "skipped")
         .mapInArrow(lambda batches: map(_combine_copies, batches), _SEGMENT)
     )
     undecided_singles = singles.where(F.isnotnull("signature"))
@@ -229,7 +233,8 @@ def _repeated_runs(segments: DataFrame, min_length: int, shard_bytes: int) -> Da
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, min_length), _RUN)
     )
-    return found.union(segments.union(singles).where(F.isnull("signature")).select(found.columns))
+    decided = segments.union(singles).where(F.isnull("signature"))
+    return found.union(decided.withColumn("start", F.explode("starts")).select(found.columns))
 
 
 def _search_shard(shard: pa.Table, min_length: int) -> pa.Table:
@@ -249,37 +254,42 @@ def _search_shard(shard: pa.Table, min_length: int) -> pa.Table:
         names[ordered[1:]] = names[ordered[0]] + np.cumsum(is_new)
         previous = bucket[-1:]
 
-    counts = segments["windows"].to_numpy()
-    owners = np.repeat(np.arange(len(counts)), counts)
-    skipped = ranges(np.zeros_like(counts), counts)
+    places = pc.list_parent_indices(segments["starts"]).to_numpy()
+    counts = segments["windows"].to_numpy()[places]
+    owners, skipped = np.repeat(places, counts), ranges(np.zeros_like(counts), counts)
+    starts = np.repeat(segments["starts"].flatten().to_numpy(), counts) + skipped
     windows = names[bounds[copies.indices.to_numpy()[owners]] + skipped]
     repeated = np.flatnonzero(_comes_later(windows, segments["doc_id"].to_numpy()[owners]))
-    runs = _joined_runs(segments, owners[repeated], skipped[repeated], np.ones_like(repeated))
+    runs = _joined_runs(segments, owners[repeated], starts[repeated], np.ones_like(repeated))
     return pa.table(runs)
 
 
 def _combine_copies(segments: pa.RecordBatch) -> pa.RecordBatch:
     """Spare the shuffle the segments of which the batch has a copy in an earlier document.
 
-    All their windows are repeats, so they go on as runs without a signature and bytes.
+    All their windows are repeats, so they go on as runs without a signature and bytes. Copies
+    within the earliest document, as in periodic text, become one row with several `starts`.
     """
     copies = segments["bytes"].dictionary_encode().indices.to_numpy()
     is_later = _comes_later(copies, segments["doc_id"].to_numpy())
     later = np.flatnonzero(is_later)
-    runs = _joined_runs(segments, later, 0, segments["windows"].to_numpy()[later])
-    blank = [None] * len(runs["start"])
-    decided = pa.record_batch(runs | {"signature": blank, "bytes": blank}, schema=segments.schema)
-    return pa.concat_batches([segments.filter(~is_later), decided])
+    extents = (segments[name].to_numpy()[later] for name in ("start", "windows"))
+    decided = pa.table(_joined_runs(segments, later, *extents))
+    undecided = pa.table(segments.filter(~is_later))
+    keys = ["doc_id", "text_hash", "windows", "signature", "bytes"]
+    combined = (
+        pa.concat_tables([undecided, decided], promote_options="default")
+        .group_by(keys, use_threads=False)
+        .aggregate([("start", "distinct")])
+    )
+    return pa.record_batch([column.combine_chunks() for column in combined], [*keys, "starts"])
 
 
 def _joined_runs(
-    segments: pa.RecordBatch, rows: np.ndarray, skipped: np.ndarray | int, windows: np.ndarray
+    segments: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """Take `windows` windows from each of these rows, and join those that follow one another."""
-    doc_ids, hashes, starts = (
-        segments[name].to_numpy()[rows] for name in ("doc_id", "text_hash", "start")
-    )
-    starts = starts + skipped
+    """Make a run in the document of each of these rows, and join those that follow one another."""
+    doc_ids, hashes = (segments[name].to_numpy()[rows] for name in ("doc_id", "text_hash"))
     before = np.cumsum(windows) - windows
     firsts = np.flatnonzero(run_starts(doc_ids, hashes, starts - before))
     return {
