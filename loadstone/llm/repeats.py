@@ -18,6 +18,7 @@ Hashes decide only where windows meet. Whether they are equal is always judged o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +37,7 @@ from loadstone.llm.batches import (
 )
 from loadstone.llm.suffix_array import SuffixSorter, words_at_every_byte
 from loadstone.session import shuffle_partitions
-from loadstone.sources.filesystem import held
+from loadstone.sources.filesystem import TemporaryTables, held
 
 SHARD_BYTES = 2**20
 
@@ -45,6 +46,8 @@ _SUFFIXES_PER_BUCKET = 2**16
 _SHARDS_PER_SIGNATURE_GROUP = 8
 _GROUPS_PER_PARTITION = 4
 _CROWDED_TIMES_MEAN = 3
+# Segments overlap, so their shuffle is the largest. Only one pass's share is on disk at a time.
+_SHARD_PASSES = 2
 _MOST_WINDOWS_PER_SEGMENT = 1024
 _WINDOWS_HASHED_AT_ONCE = 2**15
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
@@ -98,14 +101,15 @@ def _with_cuts(
     key = F.col("doc_id").cast("long"), F.xxhash64(text_bytes()).alias("text_hash")
     texts = documents.select(*key, text_bytes().alias("text"))
     texts = texts.where(F.isnotnull("doc_id") & (F.length("text") >= min_length))
-    shared = held(_shared_signatures(texts, min_length, shard_bytes))
-    segments = held(_candidate_segments(texts, shared, min_length))
     span = F.struct("start", (F.col("start") + F.col("windows") + min_length - 1).alias("end"))
-    spans = held(
-        _repeated_runs(segments, min_length, shard_bytes)
-        .groupBy("doc_id", "text_hash")
-        .agg(_merged(F.sort_array(F.collect_set(span))).alias("removed"))
-    )
+    with closing(TemporaryTables(documents.sparkSession)) as scratch:
+        shared = scratch.settle(_shared_signatures(texts, min_length, shard_bytes))
+        segments = scratch.settle(_candidate_segments(texts, shared, min_length))
+        spans = held(
+            _repeated_runs(segments, min_length, shard_bytes, scratch)
+            .groupBy("doc_id", "text_hash")
+            .agg(_merged(F.sort_array(F.collect_set(span))).alias("removed"))
+        )
     text = F.col("given.text").cast("string").cast("binary")
     return (
         documents.select(*key, F.struct("*").alias("given"))
@@ -195,7 +199,9 @@ def _candidate_segments(texts: DataFrame, shared: DataFrame, min_length: int) ->
     return candidates.mapInArrow(cut, _SEGMENT)
 
 
-def _repeated_runs(segments: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
+def _repeated_runs(
+    segments: DataFrame, min_length: int, shard_bytes: int, scratch: TemporaryTables
+) -> DataFrame:
     """Deal the segments to shards of even size, and return the runs of repeated windows."""
     undecided = segments.where(F.isnotnull("signature"))
     weight = F.sum(F.col("windows") + min_length - 1).alias("weight")
@@ -203,11 +209,11 @@ def _repeated_runs(segments: DataFrame, min_length: int, shard_bytes: int) -> Da
     shards = _group_count(segments, size, shard_bytes)
     shard = F.pmod(F.xxhash64("signature"), F.lit(shards)).alias("shard")
     weights = undecided.groupBy(shard).agg(weight)
-    crowded = held(weights.where(F.col("weight") > _CROWDED_TIMES_MEAN * size / shards))
+    crowded = scratch.settle(weights.where(F.col("weight") > _CROWDED_TIMES_MEAN * size / shards))
     undecided = undecided.select("*", shard)
 
     window = F.expr(f"substring(bytes, skipped + 1, {min_length})")
-    singles = held(
+    singles = scratch.settle(
         undecided.join(crowded, "shard", "left_semi")
         .withColumn("start", F.explode("starts"))
         .withColumn("skipped", F.explode(F.expr("sequence(0, windows - 1)")))
@@ -225,16 +231,20 @@ def _repeated_runs(segments: DataFrame, min_length: int, shard_bytes: int) -> Da
     undecided_singles = singles.where(F.isnotnull("signature"))
     # All windows of a signature were dealt again, or none, so equal windows still share a shard.
     all_shards = _group_count(segments, size + undecided_singles.count() * min_length, shard_bytes)
-    found = (
+    dealt = (
         undecided.join(crowded, "shard", "left_anti")
         .select(segments.columns)
         .union(undecided_singles)
         .withColumn("shard", F.pmod(F.xxhash64("signature"), F.lit(all_shards)))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, min_length), _RUN)
+        .drop("signature")
     )
     decided = segments.union(singles).where(F.isnull("signature"))
-    return found.union(decided.withColumn("start", F.explode("starts")).select(found.columns))
+    runs = decided.select("doc_id", "text_hash", F.explode("starts").alias("start"), "windows")
+    for turn in range(_SHARD_PASSES):
+        some = dealt.where(F.col("shard") % _SHARD_PASSES == turn).groupBy("shard")
+        found = some.applyInArrow(lambda shard: _search_shard(shard, min_length), _RUN)
+        runs = runs.union(scratch.settle(found))
+    return runs
 
 
 def _search_shard(shard: pa.Table, min_length: int) -> pa.Table:
