@@ -7,7 +7,6 @@ from loadstone.plans.polls.feeds import PEOPLE_FEED
 from loadstone.plans.polls.load import load_polls, read_with_standing_id
 from loadstone.plans.quakes.events import read_catalog
 from loadstone.plans.quakes.load import load_quakes
-from loadstone.sources import warehouse as warehouse_module
 from loadstone.sources.landing import read_table
 from loadstone.sources.warehouse import Warehouse
 from loadstone.tables import PERSON_POLLS, QUAKE_HISTORY, QUAKE_RESPONSES
@@ -23,10 +22,8 @@ from tests.support.sequential import (
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path, monkeypatch):
-    """A warehouse on awkward standing tables, whose merges rewrite only the files they match."""
-    monkeypatch.setattr(warehouse_module, "FEW_FILES", 0)
-    monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", 0)
+def warehouse(spark, tmp_path):
+    """A warehouse on awkward standing tables."""
     write_awkward_tables(tmp_path, seed=5)
     return Warehouse(spark, str(tmp_path / "warehouse"), standing=str(tmp_path))
 
