@@ -1,11 +1,11 @@
-"""A join that stays balanced when some keys hold much of one side."""
+"""Keeping tasks balanced when some keys, or some files, hold much of the work."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.session import shuffle_partitions
+from loadstone.session import fits_broadcast, shuffle_partitions
 from loadstone.sources.filesystem import held
 
 SAMPLE_FRACTION = 0.01
@@ -13,6 +13,14 @@ SAMPLE_FRACTION = 0.01
 ROWS_PER_SALT = 2_000
 
 
+def dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows to all tasks by a unique `key`, ahead of work that costs far more than moving them.
+
+    The number of partitions is stated, or Spark would merge them again by their size in bytes.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -28,7 +36,8 @@ def salted_join(
     A hot key's rows are dealt to several salts by the `spread` column, and its rows in `table` are
     repeated for each salt. `salts` comes from `salts_for`. Without it, a sample of `rows` is
     counted first. Salts decide only where rows meet, so the result is that of a plain join.
-    `strategy` is a join hint, such as `merge`.
+    `strategy` is a join hint, such as `merge`. Without one, a `table` within the session's limit
+    is broadcast instead, which leaves `rows` where they are and so needs no salts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched rows of the salted table")
@@ -36,6 +45,8 @@ def salted_join(
     def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
         return left.join(right.hint(strategy) if strategy else right, list(keys), how)
 
+    if strategy is None and fits_broadcast(table):
+        return joined(rows, F.broadcast(table), key)
     if salts is None:
         sample = rows.select(F.xxhash64(key).alias("hashed")).sample(SAMPLE_FRACTION, seed=0)
         salts = salts_for(sample, F.count("*") / SAMPLE_FRACTION)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.values import any_of
+from loadstone.operators.skew import dealt_out
 from loadstone.tables import Table
 
 LOADED = "loaded"
@@ -63,12 +64,13 @@ def new_answers(
 
     Spark takes a filtered table to be as large as the whole, so the keys are held to show how few
     they are. Ids rise as answers land, so the least new one then lets the scan skip the old files.
+    New answers lie together in a few files, so they are dealt out for all tasks to decode.
     """
     if not answers.inputFiles() or any(ledger is None for ledger in ledgers.values()):
-        return unlisted(answers, key, ledgers)
+        return dealt_out(unlisted(answers, key, ledgers), key)
     new = hold(unlisted(hold(answers.select(key).distinct()), key, ledgers))
     first_new = new.agg(F.min(key)).first()[0]
-    return answers.where(F.col(key) >= F.lit(first_new)).join(new, key)
+    return dealt_out(answers.where(F.col(key) >= F.lit(first_new)).join(new, key), key)
 
 
 def count_outcomes(judged: DataFrame) -> Counter[str]:

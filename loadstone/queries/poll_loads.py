@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.operators.skew import salted_join
+from loadstone.operators.skew import dealt_out, salted_join
 from loadstone.plans.polls.feeds import (
     JOKES_FEED,
     PEOPLE_FEED,
@@ -58,7 +58,8 @@ def joke_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the records of usable person polls, flat, with a `user_id` that is yet to be filled."""
-    records = usable_records(read_table(spark, data_dir, PERSON_POLLS), PEOPLE_FEED)
+    polls = dealt_out(read_table(spark, data_dir, PERSON_POLLS), "poll_id")
+    records = usable_records(polls, PEOPLE_FEED)
     stage = records.drop("fetched_at").withColumn("user_id", F.lit(None).cast("long"))
     return new_warehouse(spark).publish(PEOPLE_FEED.stage, stage)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadstone.operators.skew import salted_join
 from loadstone.operators.upsert import upsert
-from loadstone.plans.ledger import unlisted
+from loadstone.plans.ledger import new_answers, unlisted
 from loadstone.plans.polls.feeds import PEOPLE_FEED, accepted_records, judge_polls
 from loadstone.plans.quakes import lookups
 from loadstone.plans.quakes.events import winning_rows
@@ -18,6 +18,8 @@ from loadstone.plans.quakes.history import append_stage, read_range, versions
 from loadstone.plans.quakes.load import outranking
 from loadstone.plans.quakes.responses import run_ledger
 from loadstone.plans.quakes.stage import BATCH_ORDER
+from loadstone.session import shuffle_partitions
+from loadstone.sources.filesystem import held
 from loadstone.sources.landing import read_table
 from loadstone.tables import PERSON_POLLS, QUAKE_RESPONSES, QUAKE_STAGE
 from tests.support.awkward_tables import write_awkward_tables
@@ -95,7 +97,20 @@ def test_event_versions_take_few_shuffles(read):
     assert operators(versions(read(QUAKE_STAGE), ["mag", "status"])).count("Exchange") <= 5
 
 
-def test_a_salted_join_reads_only_the_columns_in_use(spark, tmp_path):
+def test_the_new_answers_of_one_file_are_decoded_by_all_tasks(spark, read):
+    answers = read(QUAKE_RESPONSES)
+    for ledger in (None, answers.limit(3)):
+        new = new_answers(answers.coalesce(1), "request_id", {"is_new": ledger}, held)
+        assert new.select(F.spark_partition_id()).distinct().count() == shuffle_partitions(spark)
+
+
+def test_a_join_with_a_small_table_neither_samples_nor_shuffles_the_rows(spark):
+    rows = spark.range(10**12).selectExpr("id", "IF(id < 0, 0L, raise_error('read')) AS key")
+    joined = salted_join(rows, spark.range(1).toDF("key"), "key", spread="id")
+    assert "Exchange" not in operators(joined)
+
+
+def test_a_salted_join_reads_only_the_columns_in_use(spark, tmp_path, as_on_a_cluster):
     spark.range(20_000).selectExpr("id", "0L AS key", "'wide' AS unused").write.parquet(
         f"{tmp_path}/rows"
     )
