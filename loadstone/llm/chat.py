@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstone.sources.filesystem import held
+
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
@@ -31,6 +33,11 @@ _PART = ("conv_id", "part")
 _MESSAGE_ORDER = ("turn", "message_id")
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that holds a `turn`, from 0 and never null."""
+    return F.expr(f"greatest(turn, 0) div {turns_per_part}")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Replay a log into final messages: `conv_id`, `part`, `turn`, `message_id`, `role`, `text`.
 
@@ -44,7 +51,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
         .select(
             "conv_id",
-            F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part"),
+            part_of_turn(turns_per_part).alias("part"),
             *_MESSAGE_ORDER,
             F.struct(
                 "seq",
@@ -135,35 +142,43 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     """Read rendered conversations back, and give each one's counts and SHA-256 digests.
 
     `turns_sha256` covers role, line break, text and line break of every turn, and `loss_sha256`
-    the text under the loss mask. Spark hashes only whole values, so unlike the formatting itself
-    this audit needs a conversation to fit in one row.
+    the text under the loss mask. A conversation of one part is hashed where it lies. Spark hashes
+    only whole values, so unlike the formatting itself this audit needs the parts of a longer one
+    to fit in one row.
     """
 
     def as_lines(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
-    part = F.struct(
-        "part",
-        F.array_join(F.transform("turns", as_lines), "").alias("lines"),
-        text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
-    return (
-        rendered.withColumn("turns", parsed_turns(F.col("text")))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .withColumn("loss", F.array_join("parts.loss", ""))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            "formatted_chars",
+    def read_back(parts: DataFrame) -> DataFrame:
+        return parts.withColumn("turns", parsed_turns(F.col("text"))).select(
+            *_PART,
+            F.size("turns").cast("long").alias("n_turns"),
+            F.array_join(F.transform("turns", as_lines), "").alias("lines"),
+            text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
+            F.length("text").cast("long").alias("formatted_chars"),
         )
+
+    def end_to_end(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    rendered = rendered.select(*_PART, "text", "loss_spans")
+    continued = held(rendered.where("part > 0").select("conv_id").distinct()).toDF("continued")
+    is_continued = F.col("conv_id").eqNullSafe(F.col("continued"))
+    short, long = (
+        read_back(rendered.join(continued, is_continued, how)) for how in ("left_anti", "left_semi")
+    )
+    gathered = long.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(end_to_end(name).alias(name) for name in ("lines", "loss")),
+    )
+    return gathered.unionByName(short.drop("part")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
