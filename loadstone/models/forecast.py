@@ -40,7 +40,7 @@ _MAP_CELLS = 180 * 360
 _CELL = ("cell_lat", "cell_lon")
 # A cell's activity is averaged as if this many quiet days came before the catalog.
 _QUIET_LEAD_DAYS = 365
-# A date is isolated unless this many other active days lie within this many usual gaps of it.
+# A date is isolated unless this many other active days lie within this many mean gaps of it.
 _COMPANION_DAYS, _GAPS_APART = 3, 30
 _EPOCH = date(1970, 1, 1)
 _MOST_STEPS = 30
@@ -135,7 +135,9 @@ def _span(cell_days: DataFrame, as_of: date | None) -> tuple[int, int]:
     if as_of is not None:
         days = days[days <= (as_of - _EPOCH).days]
     if len(days) > _COMPANION_DAYS:
-        reach = _GAPS_APART * np.median(np.diff(days))
+        # Events come in bursts, so the median gap says nothing of the quiet spells between them.
+        middle_half = days[len(days) // 4 : -(len(days) // 4)]
+        reach = _GAPS_APART * np.diff(middle_half).mean()
         dense = np.flatnonzero(days[_COMPANION_DAYS:] - days[:-_COMPANION_DAYS] <= reach)
         days = days[dense[0] : dense[-1] + _COMPANION_DAYS + 1] if len(dense) else days
     last = (as_of - _EPOCH).days if as_of else int(days[-1]) if len(days) else 0

@@ -112,6 +112,16 @@ def test_isolated_dates_move_neither_the_forecast_week_nor_its_rates(spark, ware
     assert tuples(warehouse.read(forecast.OUTSIDE_SPAN)) == strays
 
 
+def test_short_bursts_at_the_ends_of_a_sparse_catalog_are_not_isolated(spark, warehouse):
+    bursts = [(0, start + day, 2.0) for start in range(0, 2_001, 200) for day in (0, 1)]
+    stray = (datetime(2204, 1, 1), 0.5, 0.5, 2.0)
+    catalog = catalog_of(spark, bursts, stray)
+    forecast.fit_triggering(catalog, warehouse)
+    assert tuples(warehouse.read(forecast.OUTSIDE_SPAN)) == [stray]
+    week = forecast.forecast_week(catalog, warehouse)
+    assert tuples(week, "week_start") == [(FIRST_DAY.date() + timedelta(2_002),)]
+
+
 def test_a_shock_at_a_cells_edge_raises_its_neighbours_rate(spark, warehouse):
     def rates_with_shock_at(latitude):
         catalog = catalog_of(spark, clustered_events(), (eve, latitude, 0.5, 7.0))
