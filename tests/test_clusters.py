@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from loadstone.operators import proximity
+from loadstone.operators import proximity, skew
 from loadstone.queries import seismicity
 from loadstone.tables import EVENT_TABLES
 from tests.support.rows import assert_same_rows, run_sql, write_table
@@ -50,6 +50,7 @@ def swarms(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.mark.parametrize("may_broadcast", [True, False], ids=["broadcast", "salted"])
 @pytest.mark.parametrize(
     ("query", "all_pairs"),
     [
@@ -61,8 +62,9 @@ def swarms(tmp_path_factory) -> str:
     ids=["followers", "duplicates", "chains", "sequences"],
 )
 def test_splitting_crowded_boxes_loses_and_doubles_nothing(
-    spark, swarms, monkeypatch, query, all_pairs
+    spark, swarms, monkeypatch, query, all_pairs, may_broadcast
 ):
+    monkeypatch.setattr(skew, "fits_broadcast", lambda _: may_broadcast)
     monkeypatch.setattr(proximity, "SMALL_CELL", 12)
     monkeypatch.setattr(proximity, "SMALL_BOX", 12)
     assert_same_rows(query(spark, swarms), run_sql(swarms, all_pairs))
