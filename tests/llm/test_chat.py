@@ -88,5 +88,16 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, tmp_path):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_parts_are_gathered_under_a_null_id_and_without_a_first_part(spark):
+    turns = [(None, 0, "a"), (None, 5, "b"), (1, 3, "c"), (1, 7, "d"), (2, None, "e"), (2, 1, "f")]
+    log = [(conv_id, turn, 0, 0, "message", "assistant", text) for conv_id, turn, text in turns]
+    rendered = render(fold_events(table(spark, log, EVENT), turns_per_part=2))
+    found = conversation_digests(rendered.withColumn("continued", F.lit("clashing")))
+    assert bag(found, "conv_id", "n_turns", "loss_sha256") == Counter(
+        (conv_id, 2, sha256(loss).hexdigest())
+        for conv_id, loss in [(None, b"ab"), (1, b"cd"), (2, b"ef")]
+    )
+
+
 def test_no_rows(spark):
     assert conversation_digests(render(fold_events(table(spark, [], EVENT)))).collect() == []
