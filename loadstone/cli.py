@@ -37,7 +37,7 @@ from loadstone.queries import find_queries
 from loadstone.reports.constraints import DECLARED_KEYS, DECLARED_LINKS, audit_keys, audit_links
 from loadstone.reports.feeds import request_log
 from loadstone.reports.reconciliation import reconcile
-from loadstone.session import prepare
+from loadstone.session import START_SETTINGS, prepare
 from loadstone.sources.http import Fetcher
 from loadstone.sources.jdbc import DatabaseTable
 from loadstone.sources.landing import read_landed, read_stream
@@ -53,7 +53,6 @@ from loadstone.tables import (
     TARGETS,
 )
 
-_SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 _TARGETS = {table.name: table for table in TARGETS}
 _MONITORS = ("daily-counts", "event-states", "feed-health", "freshness", "strong-alerts")
 _PRECEDENCES = {"fetch": LATEST_FETCH, "date": LATEST_DATE}
@@ -63,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("loadstone").config(map=_SESSION_SETTINGS).getOrCreate()
+        SparkSession.builder.appName("loadstone").config(map=START_SETTINGS).getOrCreate()
     )
     return options.run(prepare(spark), options) or 0
 

@@ -25,6 +25,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Recommended for a new session. They change no result, and Spark reads them only when it starts.
+START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every load runs the same plans, so their generated code is kept, under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Otherwise each column expression costs several calls to the JVM to note its source line.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the stored tables depend on. Tuning is left to the caller."""
