@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loadstone.llm.vectors import (
     as_matrix,
     best_matches,
+    contenders,
     finite_vectors,
     places_in_run,
     rank_matches,
@@ -66,7 +67,7 @@ def top_inner_products(
     id that several rows share counts once, with its best score. Scores saturate at 64 bits.
     """
     spark = candidates.sparkSession
-    points, asked = held(finite_vectors(candidates)), held(finite_vectors(queries))
+    points, asked = held(contenders(finite_vectors(candidates), k)), held(finite_vectors(queries))
     size, components = points.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
     shards = max(
         -(-size // shard_size),

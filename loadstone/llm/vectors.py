@@ -20,6 +20,17 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where(F.isnotnull("vec_id") & is_finite).distinct()
 
 
+def contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The `finite_vectors` that can be among a query's `k` best, whatever the query.
+
+    Copies of a vector tie, ties go to the smaller id, and a query passes over only its own id. So
+    no copy after the first `k` + 1 can win, and searching without them gives the same result.
+    Spark applies the limit before it shuffles too, so a much-copied vector crowds no task.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("copy", place).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """Vectors as rows of doubles, filled up with zeros to the longest, or cut to `width`."""
     lengths = pc.list_value_length(vectors).to_numpy()
