@@ -4,6 +4,9 @@ The design is that of Chen et al., "SPANN", 2021. Only the centroids are in memo
 and the lists are a table. A vector near a boundary is posted to several lists, and a query reads
 the lists whose centroid is within some ratio of the distance to its nearest one.
 
+A list meets its queries in tiles: a bounded part of its members with a bounded lane of those that
+visit it. So neither a long list nor a popular one falls to a single task.
+
 How far a search has to look depends on the data. So `tune` compares a bounded sample of queries
 with brute force over all rows, and picks the narrowest search that reaches the recall asked for.
 """
@@ -11,6 +14,7 @@ with brute force over all rows, and picks the narrowest search that reaches the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.llm.batches import run_starts
 from loadstone.llm.centroids import CentroidGraph, balanced_centroids, ordered_sums, unit_rows
-from loadstone.llm.vectors import as_matrix, best_matches, finite_vectors, rank_matches
+from loadstone.llm.vectors import as_matrix, best_matches, contenders, finite_vectors, rank_matches
 from loadstone.session import literal_table, shuffle_partitions
-from loadstone.sources.filesystem import held
+from loadstone.sources.filesystem import TemporaryTables, held
+
+TILE = ("list", "part", "lane")
+TILE_SIDE = 8192
 
 _SAMPLED_PER_LIST = 16
 _POSTING_BEAM = 16
@@ -31,23 +37,19 @@ _POSTING_BEAM = 16
 _BOUNDARY_RATIO = 1.2
 # Added to squared distances, so that their ratio means something for a vector on a centroid.
 _SLACK = 1e-3
-_QUERIES_PER_BLOCK = 512
+_COSINES_AT_ONCE = 2**20
+_EXACT_COSINES_AT_ONCE = 2**14
 _ROUNDING = 1e-12
 _MATCHES = "query_id long, vec_id long, score double"
+_MATCH_FIELDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Index:
-    """The indexed `vectors`, and their `postings`: `list`, `part` and that part's `members`.
-
-    `ids_per_list` counts the distinct ids of each list, and `parts` has a row for every part.
-    """
+    """The `graph` of centroids, and all `vectors`, each stored once with the `lists` it is in."""
 
     graph: CentroidGraph
     vectors: DataFrame
-    postings: DataFrame
-    parts: DataFrame
-    ids_per_list: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -59,49 +61,29 @@ class Reach:
 
 
 def build_index(
-    rows: DataFrame,
-    *,
-    vectors_per_list: int = 64,
-    most_lists: int = 8192,
-    most_replicas: int = 8,
-    part_size: int = 1024,
+    rows: DataFrame, *, vectors_per_list: int = 64, most_lists: int = 8192, most_replicas: int = 8
 ) -> Index:
     """Index every usable `vec_id` and `embedding`. Other columns are ignored.
 
-    The centroids are fitted on a sample of 16 vectors per list, so at most 16 * `most_lists`. A
-    list that outgrows `part_size`, as that of a much-copied vector does, is split into parts that
-    are all searched. Rows with a null id, a null or zero vector, or a null or non-finite component
-    take no part. A shorter vector ends in zeros.
+    The centroids are fitted on a sample of 16 vectors per list, so at most 16 * `most_lists`. Rows
+    with a null id, a null or zero vector, or a null or non-finite component take no part. A shorter
+    vector ends in zeros.
     """
     spark = rows.sparkSession
-    vectors = held(_directions(rows))
-    lists = min(most_lists, vectors.count() // vectors_per_list + 1)
-    sample = _drawn(vectors, lists * _SAMPLED_PER_LIST)["embedding"]
-    points = unit_rows(as_matrix(sample)) if len(sample) else np.ones((1, 1))
-    graph = CentroidGraph(balanced_centroids(points, lists))
+    with closing(TemporaryTables(spark)) as scratch:
+        vectors = scratch.settle(_directions(rows))
+        lists = min(most_lists, vectors.count() // vectors_per_list + 1)
+        sample = _drawn(vectors, lists * _SAMPLED_PER_LIST)["embedding"]
+        points = unit_rows(as_matrix(sample)) if len(sample) else np.ones((1, 1))
+        graph = CentroidGraph(balanced_centroids(points, lists))
 
-    @F.arrow_udf("array<int>")
-    def lists_of(embeddings: pa.Array) -> pa.Array:
-        nodes, distances = _nearest_centroids(graph, embeddings, _POSTING_BEAM)
-        chosen = _replicas(graph.centroids, nodes, distances, most_replicas)
-        bounds = np.append(0, np.cumsum(chosen.sum(axis=1)))
-        return pa.ListArray.from_arrays(bounds, nodes[chosen].astype(np.int32))
-
-    spread = vectors.repartition(shuffle_partitions(spark), "vec_id", "embedding")
-    vectors = held(spread.withColumn("lists", lists_of("embedding")))
-    posted = vectors.select(F.explode("lists").alias("list"), "vec_id", "embedding")
-    sizes = posted.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id")).collect()
-    ids_per_list = np.zeros(len(graph.centroids), np.int64)
-    for number, _, ids in sizes:
-        ids_per_list[number] = ids
-    splits = [(number, -(-size // part_size)) for number, size, _ in sizes]
-    parts = F.broadcast(literal_table(spark, splits, "list int, parts long"))
-    postings = held(
-        posted.join(parts, "list")
-        .groupBy("list", F.pmod(F.xxhash64("vec_id", "embedding"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
-    )
-    return Index(graph, vectors, postings, parts, ids_per_list)
+        @F.arrow_udf("array<int>")
+        def lists_of(embeddings: pa.Array) -> pa.Array:
+            nodes, distances = _nearest_centroids(graph, embeddings, _POSTING_BEAM)
+            return _as_lists(nodes, _replicas(graph.centroids, nodes, distances, most_replicas))
+
+        spread = vectors.repartition(shuffle_partitions(spark), "vec_id", "embedding")
+        return Index(graph, held(spread.withColumn("lists", lists_of("embedding"))))
 
 
 def tune(
@@ -132,40 +114,59 @@ def tune(
     return Reach(lists, np.inf)
 
 
-def search(index: Index, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
+def search(
+    index: Index, queries: DataFrame, k: int, reach: Reach, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """Return `query_id`, `rank`, `vec_id` and `score` of the `k` nearest other vectors found.
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query gets
     fewer than `k` rows only if there are no more candidates. Queries that could not be indexed get
     none. An id that several rows share counts once, with its best score.
     """
-    graph, is_ample = index.graph, index.ids_per_list > k
 
-    def select_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, distances = _nearest_centroids(graph, batch["embedding"], reach.beam)
-            # Whatever the ratio, a query goes on to the first list that can fill its result, and
-            # to all lists if it finds none such.
-            suffices = is_ample[nodes]
-            is_needed = np.cumsum(suffices, axis=1) == suffices
-            rows, columns = np.nonzero(is_needed | (_ratios(distances) <= reach.ratio))
-            yield _query_blocks(batch, rows, nodes[rows, columns])
-            everywhere = np.meshgrid(np.flatnonzero(~suffices.any(axis=1)), range(len(is_ample)))
-            yield _query_blocks(batch, *map(np.ravel, everywhere))
-
-    def scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["queries"], batch["members"])
-            yield _best_of([_matches(block.values, part.values, k) for block, part in pairs], k)
-
-    asked = _directions(queries)
-    visits = (
-        asked.mapInArrow(select_lists, f"list int, queries array<{asked.schema.simpleString()}>")
-        .join(index.parts, "list")
-        .select("list", "queries", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    def scan(lane: pa.Table, part: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_matches(lane, part, k), _MATCH_FIELDS)
+
+    # The number of tasks is stated, since comparing costs far more than the bytes suggest.
+    visits, postings = (
+        side.repartition(shuffle_partitions(queries.sparkSession), *TILE).groupBy(*TILE)
+        for side in tiles(index, queries, k, reach, tile_side)
     )
-    met = visits.join(index.postings, ["list", "part"])
-    return rank_matches(met.mapInArrow(scan_lists, _MATCHES), k)
+    return rank_matches(visits.cogroup(postings).applyInArrow(scan, _MATCHES), k)
+
+
+def tiles(
+    index: Index, queries: DataFrame, k: int, reach: Reach, tile_side: int
+) -> tuple[DataFrame, DataFrame]:
+    """The visits and the postings that a search compares: a `TILE`, `vec_id` and `embedding`.
+
+    A list's members are dealt to parts and its visitors to lanes, about `tile_side` to each at
+    most, and every part meets every lane. A list that no query visits has no tile.
+    """
+    members = held(contenders(index.vectors, k))
+    counts = F.count("*"), F.count_distinct("vec_id")
+    sizes = _by_list(members).groupBy("list").agg(*counts).collect()
+    is_ample = np.zeros(len(index.graph.centroids), bool)
+    is_ample[[number for number, _, ids in sizes if ids > k]] = True
+    visitors = held(_with_lists_in_reach(_directions(queries), index.graph, reach, is_ample))
+    visits = dict(_by_list(visitors).groupBy("list").count().collect())
+    cuts = [
+        (number, -(-size // tile_side), -(-visits[number] // tile_side))
+        for number, size, _ in sizes
+        if number in visits
+    ]
+    grid = F.broadcast(literal_table(queries.sparkSession, cuts, "list int, parts int, lanes int"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            _by_list(side)
+            .join(grid, "list")
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}s").cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*TILE, "vec_id", "embedding")
+        )
+
+    return dealt(visitors, "lane", "part"), dealt(members, "part", "lane")
 
 
 def measured_recall(
@@ -216,49 +217,69 @@ def _replicas(
     return chosen
 
 
-def _query_blocks(queries: pa.RecordBatch, rows: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
-    """Gather the queries that visit each list into blocks of a bounded size."""
-    order = np.argsort(lists, kind="stable")
-    begins = run_starts(lists[order])
-    begins[::_QUERIES_PER_BLOCK] = True
-    bounds = np.append(np.flatnonzero(begins), len(order))
-    blocks = pa.ListArray.from_arrays(bounds, queries.to_struct_array().take(rows[order]))
-    return pa.record_batch({"list": lists[order][begins].astype(np.int32), "queries": blocks})
+def _with_lists_in_reach(
+    queries: DataFrame, graph: CentroidGraph, reach: Reach, is_ample: np.ndarray
+) -> DataFrame:
+    """Add the `lists` that each query reads.
+
+    Whatever the ratio, a query goes on to the first list that is ample, so can fill its result, and
+    to all lists if it finds none such.
+    """
+
+    @F.arrow_udf("array<int>")
+    def lists_of(embeddings: pa.Array) -> pa.Array:
+        nodes, distances = _nearest_centroids(graph, embeddings, reach.beam)
+        suffices = is_ample[nodes]
+        is_needed = np.cumsum(suffices, axis=1) == suffices
+        lists = _as_lists(nodes, is_needed | (_ratios(distances) <= reach.ratio))
+        return pc.if_else(suffices.any(axis=1), lists, None)
+
+    all_lists = F.sequence(F.lit(0), F.lit(len(is_ample) - 1))
+    return queries.withColumn("lists", F.coalesce(lists_of("embedding"), all_lists))
+
+
+def _as_lists(nodes: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    bounds = np.append(0, np.cumsum(chosen.sum(axis=1)))
+    return pa.ListArray.from_arrays(bounds, nodes[chosen].astype(np.int32))
+
+
+def _by_list(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.explode("lists").alias("list"), "vec_id", "embedding")
 
 
 def _brute_force(vectors: DataFrame, sample: pa.Table, k: int) -> DataFrame:
     """Compare a bounded sample of queries with all rows, block by block."""
-    blocks = [batch.to_struct_array() for batch in sample.to_batches(_QUERIES_PER_BLOCK)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in filter(len, blocks):
-                yield _best_of([_matches(block, batch.to_struct_array(), k)], k)
+            yield from _matches(sample, pa.table(batch), k)
 
     return vectors.select("vec_id", "embedding").mapInArrow(compare, _MATCHES)
 
 
-def _matches(queries: pa.StructArray, members: pa.StructArray, k: int) -> tuple[np.ndarray, ...]:
-    """The query ids, member ids and cosines of each query's `k` nearest members."""
-    (query_ids, asked), (ids, posted) = queries.flatten(), members.flatten()
-    query_ids, ids = query_ids.to_numpy(), ids.to_numpy()
-    width = max(pc.max(pc.list_value_length(side)).as_py() for side in (asked, posted))
-    asked, posted = unit_rows(as_matrix(asked, width)), unit_rows(as_matrix(posted, width))
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, asked @ posted.T, -np.inf)
+def _matches(queries: pa.Table, members: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Yield each query's `k` nearest members with their cosines, a block of queries at a time."""
+    sides = queries, members
+    if not all(map(len, sides)):
+        return
+    query_ids, ids = (side["vec_id"].to_numpy() for side in sides)
+    width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in sides)
+    asked, posted = (unit_rows(as_matrix(side["embedding"], width)) for side in sides)
     # A matrix product rounds by position, so it only shortlists. Repeated ids lengthen the list.
     depth = min(len(ids), k + len(ids) - len(np.unique(ids)))
-    floors = np.partition(rough, -depth, axis=1)[:, -depth, None] - _ROUNDING
-    rows, columns = np.nonzero(is_other & (rough >= floors))
-    cosines = np.zeros(len(rows))
-    for at in range(0, len(rows), 2**14):
-        some = slice(at, at + 2**14)
-        cosines[some] = ordered_sums(asked[rows[some]] * posted[columns[some]])
-    kept = best_matches(rows, ids[columns], cosines, k)
-    return query_ids[rows[kept]], ids[columns[kept]], cosines[kept]
-
-
-def _best_of(matches: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
-    columns = list(map(np.concatenate, zip(*matches)))
-    kept = best_matches(*columns, k)
-    return pa.record_batch([column[kept] for column in columns], ["query_id", "vec_id", "score"])
+    for block in _slices(len(asked), -(-_COSINES_AT_ONCE // len(ids))):
+        is_other = query_ids[block, None] != ids
+        rough = np.where(is_other, asked[block] @ posted.T, -np.inf)
+        floors = np.partition(rough, -depth, axis=1)[:, -depth, None] - _ROUNDING
+        rows, columns = np.nonzero(is_other & (rough >= floors))
+        rows += block.start
+        cosines = np.zeros(len(rows))
+        for some in _slices(len(rows), _EXACT_COSINES_AT_ONCE):
+            cosines[some] = ordered_sums(asked[rows[some]] * posted[columns[some]])
+        kept = best_matches(rows, ids[columns], cosines, k)
+        found = [query_ids[rows[kept]], ids[columns[kept]], cosines[kept]]
+        yield pa.record_batch(found, schema=_MATCH_FIELDS)
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(at, at + step) for at in range(0, length, step))

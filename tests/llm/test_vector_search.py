@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadstone.llm import posting_lists, queries
 from loadstone.llm.centroids import CentroidGraph, balanced_centroids, unit_rows
 from loadstone.llm.kd_trees import KdTree, quantized, top_inner_products
+from loadstone.llm.vectors import contenders
 from tests.llm.support import bag, sample_rows, table
 
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [1.0])]
@@ -60,6 +61,13 @@ def test_quantizing_rounds_down_and_keeps_odd_components(spark):
     assert found == [128, -1, 0, 2.56e32, math.inf, None]
 
 
+def test_copies_that_cannot_win_are_left_out_before_the_shuffle(spark):
+    copies = [(at, [1.0, 2.0]) for at in range(100, 0, -1)]
+    kept = contenders(vectors(spark, [*copies, (200, [2.0, 1.0])]).repartition(3), k=2)
+    assert sorted(row.vec_id for row in kept.collect()) == [1, 2, 3, 200]
+    assert "row_number(), 3, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_trees_are_exact_over_many_shards(spark, as_on_a_cluster):
     rows = [*odd_rows(4), (710, []), (715, [0.0] * 6), (720, [2.0**60, 1.0]), (721, [1.0, 2.0**80])]
     given = vectors(spark, rows + UNUSABLE)
@@ -99,14 +107,22 @@ def test_centroids_share_skewed_points_evenly_and_the_graph_finds_the_nearest():
 def test_the_widest_search_of_the_lists_is_exact(spark, as_on_a_cluster, small_batches):
     rows = odd_rows(10**6)
     given = vectors(spark, [*rows, *UNUSABLE, (710, []), (715, [0.0] * 6)])
-    index = posting_lists.build_index(given, vectors_per_list=30, part_size=40)
-    assert index.postings.agg(F.max(F.size("members"))).first()[0] < 80
+    index = posting_lists.build_index(given, vectors_per_list=30)
     reach = posting_lists.Reach(beam=100, ratio=math.inf)
-    found = posting_lists.search(index, given.where("vec_id % 5 = 0"), 5, reach)
+    found = posting_lists.search(index, given.where("vec_id % 5 = 0"), 5, reach, tile_side=40)
     expected = brute_force(rows, [row for row in rows if row[0] % 5 == 0], cosine)
     assert as_scores(found) == pytest.approx(expected, abs=1e-14)
 
 
+def test_a_long_and_popular_list_is_cut_on_both_sides(spark):
+    points = np.random.default_rng(0).normal(size=(400, 4))
+    given = vectors(spark, list(enumerate(points.tolist())))
+    index = posting_lists.build_index(given, most_lists=1)
+    for side in posting_lists.tiles(index, given, 5, posting_lists.Reach(1, 1), tile_side=40):
+        sizes = [row["count"] for row in side.groupBy(*posting_lists.TILE).count().collect()]
+        assert len(sizes) == 10 * 10 and max(sizes) < 80
+
+
 def test_a_tuned_search_reads_few_lists_and_reaches_its_recall(spark):
     points = np.random.default_rng(0).normal(size=(8000, 8))
     given = vectors(spark, list(enumerate(points.tolist())))
