@@ -12,6 +12,7 @@ open. So a seeker meets a bounded number of rows per box, however many points sh
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial, reduce
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.geo import AXES, chord_km
 from loadstone.functions.times import micros
 from loadstone.operators.skew import salted_join, salts_for
-from loadstone.sources.filesystem import held
+from loadstone.sources.filesystem import TemporaryTables, held
 
 # The most points of a cell, and of a part of one, that a seeker compares one by one. The first is
 # higher because splitting even one cell takes several more passes.
@@ -97,12 +98,16 @@ class Search:
     time_first: bool = False
     cell_size: int = 2
 
-    def run(self, seekers: DataFrame, points: DataFrame) -> DataFrame:
-        """Return the seekers' columns with the summaries of each box or point that they find.
+    def run(
+        self, seekers: DataFrame, points: DataFrame, conclude: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply `conclude` to the seekers' columns with the summaries of each box or point found.
 
         Both have a unique `id` and the coordinates `x`, `y` and `z`. Points have the time `t` in
         microseconds, and seekers `t_from` and `t_to`. No point is found twice by one seeker.
         Seekers are taken to be no denser than the points, as when they are some of them.
+
+        Where cells are crowded, only the conclusion is kept and the tables of the levels go.
         """
         frontier = self._with_cells_in_reach(seekers)
         points = points.select(
@@ -111,24 +116,28 @@ class Search:
             *(value.alias(name) for name, (_, value) in self.summaries.items()),
             F.xxhash64(*(self._cell_index(F.col(name), name) for name in _DIMENSIONS)).alias("box"),
         )
-        crowded = held(points.groupBy("box").count().where(F.col("count") > SMALL_CELL))
-        if crowded.isEmpty():
-            return self._compared(frontier.join(self._contents(points).hint(_PAIRING), "box"))
-
-        visits = frontier.select("box", F.lit(0).alias("points")).union(crowded)
-        salts = _salts(visits)
-        sparse, dense = (
-            salted_join(points, crowded, "box", how, spread="id", salts=salts)
-            for how in ("left_anti", "left_semi")
-        )
-        boxed = dense.withColumns(
-            {"parent": F.col("box"), "box": F.xxhash64("box", *self.keep_apart)}
-        )
-        found = self._descend(frontier.withColumnRenamed("box", "parent"), held(boxed), salts)
-        return reduce(DataFrame.union, found, self._open(frontier, sparse, salts))
+        with closing(TemporaryTables(points.sparkSession)) as scratch:
+            sizes = points.groupBy("box").count()
+            crowded = scratch.settle(sizes.where(F.col("count") > SMALL_CELL))
+            if crowded.isEmpty():
+                pairs = frontier.join(self._contents(points).hint(_PAIRING), "box")
+                return conclude(self._compared(pairs))
+
+            visits = frontier.select("box", F.lit(0).alias("points")).union(crowded)
+            salts = scratch.settle(_salts(visits))
+            sparse, dense = (
+                salted_join(points, crowded, "box", how, spread="id", salts=salts)
+                for how in ("left_anti", "left_semi")
+            )
+            parts = {"parent": F.col("box"), "box": F.xxhash64("box", *self.keep_apart)}
+            boxed = scratch.settle(dense.withColumns(parts))
+            visitors = frontier.withColumnRenamed("box", "parent")
+            levels = self._descend(visitors, boxed, salts, scratch)
+            found = reduce(DataFrame.union, levels, self._open(frontier, sparse, salts))
+            return held(conclude(found))
 
     def _descend(
-        self, frontier: DataFrame, points: DataFrame, salts: DataFrame
+        self, frontier: DataFrame, points: DataFrame, salts: DataFrame, scratch: TemporaryTables
     ) -> Iterator[DataFrame]:
         """Yield what seekers find among the boxes of their `parent`, level by level.
 
@@ -138,12 +147,14 @@ class Search:
         parent = F.xxhash64("box", "split.by").alias("parent")
         goals = self.least[:1] if self.least else ()
         while True:
-            met = held(self._meet(frontier, self._boxes(points), salts))
+            met = scratch.settle(self._meet(frontier, self._boxes(points), salts))
             settled = met.where("settled").select(*seeker, *self.summaries)
             yield settled
-            salts = _salts(met.where("NOT settled"), parent, *goals)
+            unsettled = met.where("NOT settled")
+            salts = scratch.settle(_salts(unsettled, parent, *goals))
             join = partial(salted_join, spread="id", salts=salts)
-            unsettled = self._still_promising(met.where("NOT settled"), settled, join)
+            if self.least:
+                unsettled = scratch.settle(self._still_promising(unsettled, settled, join))
             opening = unsettled.where(F.isnull("split")).select(*seeker, "box")
             opened = join(points, opening.select("box").distinct(), "box", "left_semi")
             yield self._open(opening, opened, salts)
@@ -153,7 +164,7 @@ class Search:
                 return
             frontier = crowded.select(*seeker, parent)
             splits = crowded.select("box", "split", parent).distinct()
-            points = held(_split(join(points.drop("parent"), splits, "box")))
+            points = scratch.settle(_split(join(points.drop("parent"), splits, "box")))
 
     def _cell_index(self, coordinate: Column, dimension: str) -> Column:
         extent = micros(self.reach.span) if dimension == "t" else 2 * self.reach.radius_km
@@ -200,13 +211,11 @@ class Search:
     def _still_promising(
         self, unsettled: DataFrame, settled: DataFrame, join: Callable[..., DataFrame]
     ) -> DataFrame:
-        if self.least is None:
-            return unsettled
         goal, summary = self.least
         best = settled.groupBy(goal.alias("goal")).agg(F.min(summary).alias("best"))
         compared = join(unsettled.withColumn("goal", goal), best, "goal", "left")
         promising = compared.where(F.isnull("best") | (F.col(summary) < F.col("best")))
-        return held(promising.drop("goal", "best", *self.summaries))
+        return promising.drop("goal", "best", *self.summaries)
 
     def _open(self, seekers: DataFrame, points: DataFrame, salts: DataFrame) -> DataFrame:
         contents = self._contents(points)

@@ -49,7 +49,7 @@ def salted_join(
         return joined(rows, F.broadcast(table), key)
     if salts is None:
         sample = rows.select(F.xxhash64(key).alias("hashed")).sample(SAMPLE_FRACTION, seed=0)
-        salts = salts_for(sample, F.count("*") / SAMPLE_FRACTION)
+        salts = held(salts_for(sample, F.count("*") / SAMPLE_FRACTION))
         if salts.isEmpty():
             return joined(rows, table, key)
 
@@ -66,11 +66,11 @@ def salted_join(
 
 
 def salts_for(keys: DataFrame, size: Column) -> DataFrame:
-    """Hold a table of every hot key's number of salts, which several joins may share.
+    """A table of every hot key's number of salts, which several joins may share.
 
     `keys` has the column `hashed`, the `xxhash64` of a join key, and the aggregate `size` gives
-    that key's rows. Spark broadcasts the table if its true size allows.
+    that key's rows. Hold the table before use, so that Spark broadcasts it if its size allows.
     """
     most = F.lit(shuffle_partitions(keys.sparkSession))
     count = F.least(F.floor(size / ROWS_PER_SALT), most).alias("_salts")
-    return held(keys.groupBy(F.col("hashed").alias("_hashed")).agg(count).where("_salts > 1"))
+    return keys.groupBy(F.col("hashed").alias("_hashed")).agg(count).where("_salts > 1")

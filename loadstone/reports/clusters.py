@@ -54,11 +54,14 @@ def count_followers(
         settled=reach.covers_box() & (on_first_day | (F.col("first") > day_end)),
     )
     seekers = strong.withColumns({"t_from": t + 1, "t_to": t + micros(reach.span)})
-    totals = search.run(seekers.drop("time", "mag"), points).groupBy("id").agg(
+    figures = (
         F.sum("events").alias("followers"),
         F.sum(F.when(on_first_day, F.col("events"))).alias("first_day"),
         F.max("strongest").alias("max_follower_mag"),
     )
+    totals = search.run(
+        seekers.drop("time", "mag"), points, lambda found: found.groupBy("id").agg(*figures)
+    )
     counted = strong.select("id", "time", "mag").join(totals, "id", "left")
     return counted.fillna(0, ["followers", "first_day"])
 
@@ -78,7 +81,8 @@ def duplicate_pairs(events: DataFrame, reach: Reach = SAME_SHOCK) -> DataFrame:
         settled=F.col("points") == 1,
         cell_size=8,
     )
-    pairs = search.run(points.withColumns({"t_from": t - span, "t_to": t + span}), points)
+    seekers = points.withColumns({"t_from": t - span, "t_to": t + span})
+    pairs = search.run(seekers, points, lambda found: found.drop("t_from", "t_to"))
     ends = F.struct("id", "net"), F.struct("other.id", "other.net")
     squared_chord = squared_length(*(F.col(axis) - F.col(f"other.{axis}") for axis in AXES))
     return pairs.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)}).select(
@@ -104,8 +108,8 @@ def trace_main_shocks(events: DataFrame, reach: Reach = PARENTS) -> DataFrame:
         time_first=True,
     )
     seekers = points.withColumns({"t_from": t - micros(reach.span), "t_to": t - 1})
-    latest = F.min(F.struct(-F.col("latest.t"), "latest.id"))
-    parents = search.run(seekers, points).groupBy("id").agg(latest["id"].alias("parent_id"))
+    parent = F.min(F.struct(-F.col("latest.t"), "latest.id"))["id"].alias("parent_id")
+    parents = search.run(seekers, points, lambda found: found.groupBy("id").agg(parent))
     return points.join(follow_to_root(parents), "id", "left").select(
         "id",
         "parent_id",
@@ -135,7 +139,7 @@ def group_sequences(events: DataFrame, reach: Reach = SEQUENCE_LINKS) -> DataFra
     return with_component_totals(
         points.select("id", "time", "clique"),
         "clique",
-        search.run(seekers, points).select("clique", "other"),
+        search.run(seekers, points, lambda found: found.select("clique", "other").distinct()),
         totals=[
             F.min("id").alias("sequence_id"),
             F.count("*").alias("sequence_size"),
