@@ -27,7 +27,9 @@ def contenders(vectors: DataFrame, k: int) -> DataFrame:
     no copy after the first `k` + 1 can win, and searching without them gives the same result.
     Spark applies the limit before it shuffles too, so a much-copied vector crowds no task.
     """
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    # The hash comes first, so that the sort seldom has to compare whole vectors.
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding")
+    place = F.row_number().over(copies.orderBy("vec_id"))
     return vectors.withColumn("copy", place).where(F.col("copy") <= k + 1).drop("copy")
 
 
