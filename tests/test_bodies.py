@@ -73,6 +73,21 @@ def test_a_very_long_csv_field_is_kept_whole(header):
     assert decode_csv(f'{header}\na,1,"{place}"\n') == [[("a", 1.0, place, False)]]
 
 
+def test_a_large_batch_of_csv_is_decoded_whole_but_a_few_mb_at_a_time(spark):
+    class ShortOfMemory(CsvFormat):
+        def decode(self, bodies):
+            if len(bodies) > 1 and bodies.nbytes > 4_000_000:
+                raise MemoryError(f"{bodies.nbytes} bytes at once")
+            return super().decode(bodies)
+
+    lengths = [None, *range(50_000, 50_100), 5_000_000, None, *range(60_000, 60_100), None]
+    bodies = [size and f"Id,mag,place\n{at},1,{'x' * size}\n" for at, size in enumerate(lengths)]
+    answers = spark.createDataFrame(list(enumerate(bodies)), "number int, body string").coalesce(1)
+    decoded = ShortOfMemory(CSV.columns).with_rows(answers)
+    found = decoded.selectExpr("number", "rows.id", "length(rows[0].place)").collect()
+    assert found == [(at, size and [str(at)], size) for at, size in enumerate(lengths)]
+
+
 TEXTS = st.text(alphabet='a ,"\\\r\n\0é🌋﻿', min_size=1)
 ROWS = st.lists(
     st.tuples(TEXTS, st.none() | st.floats(allow_nan=False), st.none() | TEXTS), max_size=4
