@@ -18,10 +18,17 @@ from loadstone.plans.quakes.history import append_stage, read_range, versions
 from loadstone.plans.quakes.load import outranking
 from loadstone.plans.quakes.responses import run_ledger
 from loadstone.plans.quakes.stage import BATCH_ORDER
-from loadstone.session import shuffle_partitions
+from loadstone.session import setting, shuffle_partitions
 from loadstone.sources.filesystem import held
-from loadstone.sources.landing import read_table
-from loadstone.tables import PERSON_POLLS, QUAKE_RESPONSES, QUAKE_STAGE
+from loadstone.sources.landing import empty_table, land, read_table
+from loadstone.sources.warehouse import Warehouse
+from loadstone.tables import (
+    PERSON_POLLS,
+    QUAKE_EVENTS,
+    QUAKE_LOCATIONS,
+    QUAKE_RESPONSES,
+    QUAKE_STAGE,
+)
 from tests.support.awkward_tables import write_awkward_tables
 
 
@@ -93,6 +100,54 @@ def test_a_small_load_shuffles_neither_the_ledger_nor_the_lineage(spark, read):
     assert not shuffles_directly(newer, "Range")
 
 
+@pytest.fixture
+def many_events(spark):
+    """Made-up events whose files are within the limit for broadcasts, though their ids are not."""
+    rows = spark.range(30_000, numPartitions=1).selectExpr(
+        "format_string('event%015d', id) AS id", "float(5) AS mag", "float(1) AS latitude"
+    )
+    for table in (QUAKE_EVENTS, QUAKE_LOCATIONS):
+        rows = rows.unionByName(empty_table(spark, table), allowMissingColumns=True)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "256k"):
+        yield held(rows.withColumn("event_id", F.col("id")))
+
+
+def test_a_large_merge_broadcasts_no_keys(spark, many_events, tmp_path, monkeypatch):
+    for table in (QUAKE_EVENTS, QUAKE_LOCATIONS):
+        land(many_events, str(tmp_path), table)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", standing=str(tmp_path))
+    frame, used = type(many_events), []
+
+    def noting_operators(action):
+        return lambda rows: used.extend(operators(rows)) or action(rows)
+
+    monkeypatch.setattr(frame, "collect", noting_operators(frame.collect))
+    monkeypatch.setattr(frame, "write", property(noting_operators(frame.write.fget)))
+    for latitude in (2.0, 3.0):
+        with warehouse.load(QUAKE_LOCATIONS.group) as load:
+            load.merge(QUAKE_LOCATIONS, many_events.withColumn("latitude", F.lit(latitude)))
+
+    assert "BroadcastExchange" not in used and "SortMergeJoin" in used
+    assert warehouse.read(QUAKE_LOCATIONS).groupBy("latitude").count().collect() == [(3, 30_000)]
+
+
+def test_a_large_load_broadcasts_neither_its_ids_nor_the_lineage(spark, many_events):
+    ids = many_events.selectExpr("id", "timestamp'2024-01-01' AS loaded_at", "1L AS batch_id")
+    batches = ids.withColumn("batch_id", F.expr("IF(endswith(id, '7'), 2L, 0L)"))
+    stage = held(batches.unionByName(empty_table(spark, QUAKE_STAGE), allowMissingColumns=True))
+    newer = outranking(winning_rows(stage), ids, stage, BATCH_ORDER)
+    assert "BroadcastExchange" not in operators(newer)
+    assert newer.count() == 3_000
+
+
+def test_a_lookup_with_many_matches_does_not_broadcast_them(many_events, warehouse):
+    for table in (QUAKE_EVENTS, QUAKE_LOCATIONS):
+        warehouse.publish(table, many_events)
+    found = lookups.find_events(warehouse, lookups.BY_MAGNITUDE, lookups.magnitude_range(4, 6))
+    assert "BroadcastExchange" not in operators(found)
+    assert found.groupBy("mag", "latitude").count().collect() == [(5, 1, 30_000)]
+
+
 def test_event_versions_take_few_shuffles(read):
     assert operators(versions(read(QUAKE_STAGE), ["mag", "status"])).count("Exchange") <= 5
 
